@@ -1,9 +1,9 @@
 """Month and weekday effects on order value, separated from changes in the product mix.
 
-A sale's fitted revenue is a product level times a month effect times a weekday effect. They are
-found by iterative proportional fitting, so that fitted and actual revenue agree for every product,
-month and weekday. The product levels never leave the cluster: each iteration works them out in
-Spark and collects only the 84 month-by-weekday sums.
+A sale's fitted revenue is a product level times a month effect times a weekday effect, and fitted
+and actual revenue must agree for every product, month and weekday. That is a Poisson regression.
+Given the 19 effects, each product's level has a closed form, so Newton's method runs on the effects
+alone. The levels never leave the cluster: an iteration collects one row per month and weekday.
 """
 
 import logging
@@ -21,15 +21,16 @@ from tillwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_GRID = (len(MONTHS), len(WEEKDAYS))
+# What each effect belongs to. A cell's ``month`` and ``weekday`` are positions in this list.
+_ITEMS = [("month", month) for month in MONTHS] + [("weekday", day) for day in WEEKDAYS]
 
-# Sweeps between months and weekdays per iteration. They need no Spark job, so they are cheap.
-_SWEEPS = 50
+# Keeps a step finite along directions that the data leave open, such as the overall scale.
+_RIDGE = 1e-9
 
 
 @dataclass(frozen=True)
 class CalendarFit:
-    """The effects, the iterations used, and the largest relative gap left in any month or weekday."""
+    """The effects, the iterations used, and the largest relative gap left in a month or weekday."""
 
     effects: DataFrame
     iterations: int
@@ -37,114 +38,91 @@ class CalendarFit:
 
 
 def fit_calendar_effects(
-    transactions: DataFrame, tolerance: float = 1e-10, max_iterations: int = 200
+    transactions: DataFrame, tolerance: float = 1e-10, max_iterations: int = 100
 ) -> CalendarFit:
     """Fit the dated, named sales with positive revenue. Each kind of effect averages 1."""
     products = materialize(_product_cells(transactions))
-    cells = products.select(F.inline("cells"))
-
-    effects = np.ones(sum(_GRID))
-    tried: list[tuple[np.ndarray, np.ndarray]] = []
-    previous_mismatch = np.inf
+    effects = np.ones(len(_ITEMS))
     for iteration in range(1, max_iterations + 1):
-        actual, fitted = _actual_and_fitted(products, effects)
-        mismatch = float(np.abs(_ratio(_margins(fitted), _margins(actual)) - 1).max())
-        if mismatch <= tolerance or iteration == max_iterations:
+        actual, fitted, curvature = _measure(products, effects)
+        size = np.where(actual > 0, actual, 1.0)
+        mismatch = float(np.abs((fitted - actual) / size).max())
+        if mismatch <= tolerance:
             break
-        if mismatch > 2 * previous_mismatch:
-            tried.clear()
-        previous_mismatch = mismatch
-        tried.append((np.log(effects), np.log(_correction(actual, fitted))))
-        effects = np.exp(_extrapolate(tried[-len(effects) :]))
-    if mismatch > tolerance:
+        step = np.linalg.solve(curvature + np.diag(_RIDGE * size), actual - fitted)
+        # Shortened like this, a step always improves the fit (Bach, "Self-concordant analysis for
+        # logistic regression", 2010). Near the solution it is the full Newton step.
+        reach = sum(map(np.ptp, np.split(step, [len(MONTHS)])))
+        effects *= np.exp(step * np.log1p(reach) / reach)
+    else:
         log.warning("calendar effects are still off by %g after %d iterations", mismatch, iteration)
 
-    present = _margins(actual) > 0
-    for kind, shown in zip(np.split(effects, _GRID[:1]), np.split(present, _GRID[:1])):
-        kind /= kind[shown].mean() if shown.any() else 1
-    return CalendarFit(_effect_table(cells, effects), iteration, mismatch)
+    for kind in (slice(len(MONTHS)), slice(len(MONTHS), None)):
+        present = effects[kind][actual[kind] > 0]
+        effects[kind] /= present.mean() if present.size else 1
+    return CalendarFit(_effect_table(products, effects), iteration, mismatch)
 
 
 def _product_cells(transactions: DataFrame) -> DataFrame:
     """Per product: its revenue, and its at most 84 ``cells`` of a month and a weekday."""
-    cell = ((F.month("date") - 1) * len(WEEKDAYS) + F.weekday("date")).alias("cell")
     return (
         drop_missing(transactions, ["date", "product_name"])
         .where(F.col("revenue") > 0)
-        .groupBy("product_name", cell)
+        .withColumns({"month": F.month("date") - 1, "weekday": F.weekday("date") + len(MONTHS)})
+        .groupBy("product_name", "month", "weekday")
         .agg(*orders_and_revenue())
         .groupBy("product_name")
         .agg(
             F.sum("revenue").alias("product_revenue"),
-            F.collect_list(F.struct("cell", "orders", "revenue")).alias("cells"),
+            F.collect_list(F.struct("month", "weekday", "orders", "revenue")).alias("cells"),
         )
         .drop("product_name")
     )
 
 
-def _actual_and_fitted(products: DataFrame, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Revenue by month and weekday, as it is and as fitted with the levels these effects imply."""
-    weights = constant_array(np.outer(*np.split(effects, _GRID[:1])).ravel().tolist(), "double")
-    exposure = F.aggregate(
-        "cells", F.lit(0.0), lambda so_far, each: so_far + each.orders * weights[each.cell]
-    )
-    sums = (
-        products.withColumn("level", F.col("product_revenue") / exposure)
-        .select("level", F.inline("cells"))
-        .groupBy("cell")
-        .agg(F.sum("revenue"), F.sum(F.col("level") * F.col("orders") * weights[F.col("cell")]))
-    )
-    actual, fitted = np.zeros(_GRID), np.zeros(_GRID)
-    for cell, actual_sum, fitted_sum in sums.collect():
-        actual.flat[cell], fitted.flat[cell] = actual_sum, fitted_sum
-    return actual, fitted
-
-
-def _margins(grid: np.ndarray) -> np.ndarray:
-    return np.concatenate([grid.sum(axis=1), grid.sum(axis=0)])
-
-
-def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
-    """The quotient, and 1 for a month or weekday without sales."""
-    return np.divide(top, bottom, out=np.ones_like(top), where=bottom > 0)
+def _measure(products: DataFrame, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per item its actual and fitted revenue, and how the fitted one moves with each log effect."""
+    weight = "c.orders * effects[c.month] * effects[c.weekday]"
 
+    def summed(cells: str) -> str:
+        return f"aggregate({cells}, 0D, (so_far, c) -> so_far + {weight})"
 
-def _correction(actual: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """Factors per month and weekday that close their gaps while product levels stay as they are."""
-    by_weekday = np.ones(len(WEEKDAYS))
-    for _ in range(_SWEEPS):
-        by_month = _ratio(actual.sum(axis=1), fitted @ by_weekday)
-        by_weekday = _ratio(actual.sum(axis=0), by_month @ fitted)
-    return np.concatenate([by_month, by_weekday])
-
-
-def _extrapolate(tried: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The next point to try, from earlier points and their steps (Anderson acceleration).
-
-    When products sell in few months each, plain steps creep and would take hundreds of Spark jobs.
-    """
-    points, steps = map(np.array, zip(*tried))
-    plain = points[-1] + steps[-1]
-    blend = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-12)[0]
-    leap = -np.diff(points + steps, axis=0).T @ blend
-    return plain + leap / max(1.0, np.abs(leap).max())
+    of_item = summed("filter(cells, c -> item IN (c.month, c.weekday))")
+    cells = (
+        products.withColumn("effects", constant_array(effects.tolist(), "double"))
+        .selectExpr("*", f"{summed('cells')} AS exposure")
+        .selectExpr("*", f"transform(effects, (effect, item) -> {of_item} / exposure) AS shares")
+        .selectExpr("effects", "shares", "product_revenue / exposure AS level", "explode(cells) AS c")
+        .selectExpr("c.*", "shares", f"level * {weight} AS fitted")
+        .groupBy("month", "weekday")
+        .agg(
+            F.sum("revenue"),
+            F.sum("fitted"),
+            *(F.expr(f"sum(fitted * shares[{item}])") for item in range(len(_ITEMS))),
+        )
+    )
+    actual, fitted, curvature = np.zeros_like(effects), np.zeros_like(effects), np.diag(0 * effects)
+    for month, weekday, revenue, fit, *absorbed_by_levels in cells.collect():
+        member = np.isin(range(len(_ITEMS)), [month, weekday])
+        actual += member * revenue
+        fitted += member * fit
+        curvature += np.outer(member, member * fit - absorbed_by_levels)
+    return actual, fitted, curvature
 
 
-def _effect_table(cells: DataFrame, effects: np.ndarray) -> DataFrame:
-    names = [("month", month) for month in MONTHS] + [("weekday", day) for day in WEEKDAYS]
+def _effect_table(products: DataFrame, effects: np.ndarray) -> DataFrame:
     described = constant_array(
         (
             {"dimension": dimension, "item": item, "effect": effect}
-            for (dimension, item), effect in zip(names, effects.tolist())
+            for (dimension, item), effect in zip(_ITEMS, effects.tolist())
         ),
         "struct<dimension: string, item: string, effect: double>",
     )
-    month = F.floor(F.col("cell") / len(WEEKDAYS))
-    weekday = len(MONTHS) + F.col("cell") % len(WEEKDAYS)
     return (
-        cells.withColumn("margin", F.explode(F.array(month, weekday)))
-        .groupBy("margin")
+        products.select(F.inline("cells"))
+        .withColumn("position", F.explode(F.array("month", "weekday")))
+        .groupBy("position")
         .agg(*added_up("orders", "revenue"))
-        .withColumn("margin", described[F.col("margin")])
-        .select("margin.dimension", "margin.item", "orders", "revenue", "margin.effect")
+        .withColumn("fit", described[F.col("position")])
+        .select("fit.dimension", "fit.item", "orders", "revenue", "fit.effect")
     )

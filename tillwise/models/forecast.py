@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_between
-from tillwise.functions.measures import zero_if_null
 from tillwise.operators.trends import daily_totals
 from tillwise.sources.scratch import materialize
 

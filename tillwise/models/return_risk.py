@@ -12,6 +12,7 @@ from tillwise.functions.measures import added_up, total, zero_if_null
 from tillwise.functions.parsing import as_decimal, as_quantity
 from tillwise.operators.alignment import attach_scalars
 from tillwise.operators.ranking import whole_summary
+from tillwise.operators.skew import join_lookup
 from tillwise.sources.scratch import materialize
 
 # Every value starts as if this many returns had been seen for it at the overall odds.
@@ -41,11 +42,13 @@ def train(labelled: DataFrame) -> DataFrame:
     """Learn ``feature``, ``value`` and ``weight`` from raw rows that have ``is_return``."""
     features = {INTERCEPT: F.lit("")} | _features()
     counts = materialize(
-        labelled.withColumns(features)
-        .unpivot("is_return", list(features), "feature", "value")
+        labelled.groupBy(*_features())
+        .agg(*_outcomes())
+        .withColumns(features)
+        .unpivot(["returns", "sales"], list(features), "feature", "value")
         .where(F.isnotnull("value"))
         .groupBy("feature", "value")
-        .agg(*_outcomes())
+        .agg(*added_up("returns", "sales"))
     )
     is_intercept, returns, odds = F.col("feature") == INTERCEPT, F.col("returns"), F.col("odds")
     overall = counts.where(is_intercept).agg(
@@ -57,16 +60,13 @@ def train(labelled: DataFrame) -> DataFrame:
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``return_probability`` to raw rows. A stored ``model`` is broadcast while it is small."""
-    scored, log_odds = rows, F.lit(0.0)
-    for name, value in ({INTERCEPT: None} | _features()).items():
-        weights = model.where(F.col("feature") == name)
-        if value is None:
-            log_odds += weights.agg(total("weight")).scalar()
-            continue
-        known = weights.select(F.struct("value", "weight").alias(f"_{name}"))
-        scored = scored.join(known, value == F.col(f"_{name}.value"), "left")
-        log_odds += zero_if_null(f"_{name}.weight")
+    """Add ``return_probability`` to raw rows, from a stored ``model``."""
+    feature = F.col("feature")
+    scored, log_odds = rows, model.where(feature == INTERCEPT).agg(total("weight")).scalar()
+    for name, value in _features().items():
+        weights = model.where(feature == name).selectExpr("value AS _value", f"weight AS _{name}")
+        scored = join_lookup(scored.withColumn("_value", value), weights, ["_value"], "row_seq")
+        log_odds += zero_if_null(f"_{name}")
     return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("return_probability"))
 
 

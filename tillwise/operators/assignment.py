@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import DEFAULT_SEED, index_below, unit_draw, weighted_choice
 from tillwise.functions.money import as_return
+from tillwise.operators.skew import join_lookup
 
 # The usual shares of rows that lack a value, and that are returns.
 MASK_RATES = {"city": 0.03, "revenue": 0.02}
@@ -57,9 +58,9 @@ def assign_product(
         "category", "slot AS assigned_slot", "product_name AS assigned_product"
     )
     return (
-        df.join(sizes, "category", "left")
+        join_lookup(df, sizes, ["category"], key)
         .withColumn("assigned_slot", slot.cast("int"))
-        .join(names, ["category", "assigned_slot"], "left")
+        .transform(join_lookup, names, ["category", "assigned_slot"], key)
         .select(*df.columns, "assigned_slot", "assigned_product")
     )
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillwise.domains import UNKNOWN_CITY
 from tillwise.functions import dates
+from tillwise.functions.measures import added_up, total
 from tillwise.functions.money import estimated_margin
 from tillwise.functions.parsing import FIELD_READERS, as_day, as_decimal, as_quantity, typed_fields
-from tillwise.functions.measures import added_up, total
 from tillwise.operators.alignment import densify
 from tillwise.operators.outliers import percentile_band, trim_outliers
 from tillwise.operators.ranking import dedup_keep_first
@@ -58,6 +58,11 @@ def select_returns(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("revenue") < 0)
 
 
+def possible_returns(raw: DataFrame) -> DataFrame:
+    """The raw rows with a minus sign in their amount. Sparing the rest the parsing saves most work."""
+    return raw.where(F.col("revenue").contains("-"))
+
+
 def select_sales(transactions: DataFrame) -> DataFrame:
     """The rows with revenue of zero or more. Rows without an amount are not sales."""
     return transactions.where(F.col("revenue") >= 0)
@@ -88,33 +93,27 @@ def add_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def type_fields(raw: DataFrame) -> DataFrame:
-    """Type the fields of every row, and add what went wrong.
+def _is_unreadable(name: str) -> Column:
+    return F.isnotnull(name) & FIELD_READERS[name](name).isNull()
 
-    ``bad_fields`` lists the unreadable fields, ``rejected`` says whether an essential one is among
-    them, and for a rejected row ``as_received`` keeps the text of the five typed fields.
-    """
+
+def rejection_reason() -> Column:
+    """Why a raw row is rejected, such as ``unreadable date``; null if it is not."""
+    return F.coalesce(*(F.when(_is_unreadable(f), f"unreadable {f}") for f in ESSENTIAL_FIELDS))
+
+
+def type_fields(raw: DataFrame, **from_text: Column) -> DataFrame:
+    """Type the fields, with null for unreadable values, and add columns derived from their text."""
     require_columns(raw, FIELDS, "the raw table")
-    read = {name: F.col(f"_{name}") for name in FIELD_READERS}
-    bad = {name: F.isnotnull(name) & value.isNull() for name, value in read.items()}
-    rejected = F.greatest(*(bad[name] for name in ESSENTIAL_FIELDS))
-    findings = {
-        "bad_fields": F.concat_ws(",", *(F.when(is_bad, name) for name, is_bad in bad.items())),
-        "rejected": rejected,
-        "as_received": F.when(rejected, F.struct(*FIELD_READERS)),
-    }
-    return (
-        raw.withColumns({f"_{name}": value for name, value in typed_fields().items()})
-        .withColumns(read | findings)
-        .select(*raw.columns, *findings)
-    )
+    return raw.withColumns(typed_fields() | from_text)
 
 
-def rejection_reason() -> Column:
-    """Why a row of `type_fields` is rejected, such as ``unreadable date``; null if it is not."""
-    essential = F.array_intersect(F.split("bad_fields", ","), F.lit(list(ESSENTIAL_FIELDS)))
-    reason = F.concat(F.lit("unreadable "), F.array_join(essential, " and "))
-    return F.when(F.col("rejected"), reason)
+def diagnose_fields(raw: DataFrame) -> DataFrame:
+    """Type the fields; list the unreadable ones as ``bad_fields`` and say if the row is ``rejected``."""
+    unreadable = (F.when(_is_unreadable(name), name) for name in FIELD_READERS)
+    return type_fields(
+        raw, bad_fields=F.concat_ws(",", *unreadable), rejected=rejection_reason().isNotNull()
+    )
 
 
 @dataclass(frozen=True)
@@ -143,28 +142,36 @@ class RoutedRows:
         return self._part("rejected").withColumns(texts).drop("as_received")
 
 
+def _early_fate() -> Column:
+    """The fate of a typed row with its ``reason`` that leaves before repeats are looked for."""
+    return (
+        F.when(F.isnotnull("reason"), "rejected")
+        .when(F.isnull("revenue"), "no_revenue")
+        .when(F.col("revenue") < 0, "return")
+    )
+
+
 def route_rows(raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER) -> RoutedRows:
     """Sort raw rows into first sales, returns and rejected rows with one scan and one shuffle.
 
     ``order_by`` gives the input order and must identify a row.
     """
-    revenue = F.col("revenue")
-    route = F.when(F.col("rejected"), "rejected").when(revenue < 0, "return")
-    routed = type_fields(raw).select(
+    typed = type_fields(raw, reason=rejection_reason(), as_received=F.struct(*FIELD_READERS))
+    routed = typed.select(
         *order_by,
         *FIELDS,
-        "as_received",
-        rejection_reason().alias("reason"),
-        route.when(revenue >= 0, "sale").otherwise("no_revenue").alias("route"),
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("as_received")).alias("as_received"),
+        _early_fate().otherwise("sale").alias("route"),
     )
     # Only sales compete for an id. Any other row is made a group of its own.
     apart = F.when(F.col("route") != "sale", F.struct(*order_by))
-    return RoutedRows(dedup_keep_first(routed, ["transaction_id", apart], order_by))
+    return RoutedRows(dedup_keep_first(routed, ["route", "transaction_id", apart], order_by))
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The typed rows that are not rejected."""
-    return type_fields(raw).where(~F.col("rejected")).select(*raw.columns)
+    return type_fields(raw, reason=rejection_reason()).where(F.isnull("reason")).drop("reason")
 
 
 def clean_transactions(
@@ -190,14 +197,9 @@ def clean_transactions(
 def reconcile(raw: DataFrame) -> DataFrame:
     """For each of `FATES`, how many raw rows and how much revenue met it."""
     revenue, fate = F.col("revenue"), F.col("fate")
-    early_fate = (
-        F.when(F.col("rejected"), "rejected")
-        .when(revenue.isNull(), "no_revenue")
-        .when(revenue < 0, "return")
-    )
     groups = (
-        type_fields(raw)
-        .withColumn("fate", early_fate)
+        type_fields(raw, reason=rejection_reason())
+        .withColumn("fate", _early_fate())
         .groupBy("fate", F.when(fate.isNull(), F.col("transaction_id")))
         .agg(
             F.count("*").alias("row_count"),

@@ -4,7 +4,7 @@ Sales are aggregated once to their own category, channel and quarter. Only those
 sales, are then copied into the up to eight settings that show them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.domains import ALL, MONTHS, QUARTERS, SEGMENTS, SHORT_WEEKDAYS
@@ -18,6 +18,7 @@ from tillwise.operators.profiling import distinct_sorted
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
 from tillwise.operators.sketches import distinct_estimate, distinct_sketch
+from tillwise.operators.skew import join_lookup
 from tillwise.operators.slices import FILTERS
 from tillwise.sources.scratch import materialize
 
@@ -119,16 +120,14 @@ def approx_distinct_customers(sales: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """The KPIs and peak month for each of a log of filter requests.
 
-    Every setting is answered once, however often it was asked for. The answers are stored before
-    the join so that their size is known: while small they are broadcast and the log is not
-    shuffled at all; beyond that adaptive execution splits the popular settings.
+    Every setting is answered once, however often it was asked for.
     """
-    month: Column = F.col("month")
+    month = F.col("month")
     merit = F.when(month.isNotNull(), F.struct("revenue", -month))
     answers = _setting_totals(sales, month).groupBy(*FILTERS).agg(
         *added_up("orders", "revenue"), month_label(F.max_by(month, merit)).alias("peak_month")
     )
-    answered = requests.join(materialize(answers), list(FILTERS), "left")
+    answered = join_lookup(requests, materialize(answers), FILTERS, "request_id")
     return answered.fillna(0, ["orders", "revenue"]).select(
         "request_id", "orders", "revenue", order_value(), "peak_month"
     )

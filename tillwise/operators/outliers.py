@@ -3,8 +3,10 @@
 These steps scan their input more than once, so give them a stored or materialized table.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import constant_array
 from tillwise.functions.measures import total
 from tillwise.operators.quantiles import OrderStatistics, group_percentiles
+from tillwise.operators.skew import join_lookup
 from tillwise.sources.scratch import materialize
 
 # The percentiles between which amounts count as ordinary.
@@ -67,52 +70,69 @@ def outlier_count(df: DataFrame, col: str = "revenue") -> DataFrame:
     return df.agg(F.count_if(~percentile_band(df, col).holds(col)).alias("outliers"))
 
 
-def outliers_by_group(df: DataFrame, keys: Sequence[str], col: str = "revenue") -> DataFrame:
+def outliers_by_group(
+    df: DataFrame, keys: Sequence[str], col: str = "revenue", row_key: str = "transaction_id"
+) -> DataFrame:
     """The rows strictly outside their own group's band, with the band and the ``side`` they are on.
 
-    Rows with a null key are left out. The bands are broadcast while they are small; beyond that
-    the join is shuffled, and adaptive execution splits the partitions of best-selling groups.
+    Rows with a null key are left out.
     """
     df = df.dropna(subset=list(keys))
     bands = materialize(group_percentiles(df, keys, col, lower_bound=LOW, upper_bound=HIGH))
     value = F.col(col)
     low, high = value < F.col("lower_bound"), value > F.col("upper_bound")
-    outside = df.join(bands, list(keys)).where(low | high)
+    outside = join_lookup(df, bands, keys, row_key, "inner").where(low | high)
     side = F.when(low, "low").otherwise("high").alias("side")
     return outside.select(*df.columns, "group_rows", "lower_bound", "upper_bound", side)
 
 
+class _Trim(NamedTuple):
+    """One pass of `repeated_trim`: the bounds it finds, and those of the pass before."""
+
+    round_no: int
+    lower_bound: float
+    upper_bound: float
+    lower_before: float
+    upper_before: float
+
+
+def _successive_trims(values: OrderStatistics, max_passes: int) -> Iterator[_Trim]:
+    # Without ties each pass keeps the same share, so one scan can look near all likely bounds.
+    kept_shares = [(HIGH - LOW) ** n for n in range(1, max_passes + 1)]
+    values.percentiles([(1 + side * kept) / 2 for kept in kept_shares for side in (-1, 1)])
+
+    alive, before = range(values.count), (-math.inf, math.inf)
+    for round_no in range(1, max_passes + 1):
+        if not alive:
+            return
+        bounds = values.percentiles([LOW, HIGH], among=alive)
+        yield _Trim(round_no, *bounds, *before)
+        survivors = values.ranks_between(*bounds)
+        if survivors == alive:
+            return
+        alive, before = survivors, bounds
+
+
 def repeated_trim(df: DataFrame, max_passes: int = 10) -> DataFrame:
     """Trim revenue again and again: one row per pass, until one removes nothing or leaves nothing.
 
     The survivors of a trim are a run of consecutive ranks, so all passes share one count of the
     distinct amounts and the table itself is read only once.
     """
-    amounts = materialize(df.groupBy("revenue").agg(F.count("*").alias("rows")))
-    values = OrderStatistics(amounts, "revenue", weight="rows")
-
-    passes, alive, before = [], range(values.count), {}
-    while alive and len(passes) < max_passes:
-        lower, upper = values.percentiles([LOW, HIGH], among=alive)
-        passes.append({"round_no": len(passes) + 1, "lower_bound": lower, "upper_bound": upper})
-        passes[-1] |= before
-        survivors = values.ranks_between(lower, upper)
-        if survivors == alive:
-            break
-        alive, before = survivors, {"lower_before": lower, "upper_before": upper}
-
-    layout = (
-        "struct<round_no: int, lower_bound: double, upper_bound: double,"
-        " lower_before: double, upper_before: double>"
-    )
     revenue = F.col("revenue")
-    entered = (F.col("round_no") == 1) | revenue.between(
-        F.col("lower_before"), F.col("upper_before")
+    amounts = materialize(df.groupBy(revenue).agg(F.count("*").alias("rows")))
+    trims = constant_array(
+        (
+            trim._asdict()
+            for trim in _successive_trims(OrderStatistics(amounts, "revenue", "rows"), max_passes)
+        ),
+        "struct<round_no: int, lower_bound: double, upper_bound: double,"
+        " lower_before: double, upper_before: double>",
     )
+    entered = revenue.between(F.col("lower_before"), F.col("upper_before"))
     survived = revenue.between(F.col("lower_bound"), F.col("upper_bound"))
     return (
-        amounts.where(revenue.isNotNull())
-        .select("*", F.inline(constant_array(passes, layout)))
+        amounts.select("*", F.inline(trims))
         .groupBy("round_no", "lower_bound", "upper_bound")
         .agg(
             total("rows", entered).alias("rows_before"),

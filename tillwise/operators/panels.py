@@ -1,31 +1,30 @@
 """All panels of the dashboard, or all sections of the report, from a single scan of the sales."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.domains import ALL, MONTHS, REPORT_YEAR, SEGMENTS, SHORT_WEEKDAYS, WEEKDAYS
 from tillwise.functions import ColumnOrName, column
-from tillwise.functions.dates import month_label
 from tillwise.functions.measures import added_up, order_value, orders_and_revenue, percent
-from tillwise.operators.alignment import select_labels
 from tillwise.operators.cleaning import add_features, drop_missing
 from tillwise.operators.insights import return_rate
-from tillwise.operators.ranking import domain_position, top, top_per_group, with_position
-from tillwise.operators.revenue import TOP_PRODUCTS, best_in_chart_order
-from tillwise.operators.slices import filter_equals, slice_transactions
+from tillwise.operators.ranking import domain_position, top_per_group
+from tillwise.operators.revenue import TOP_PRODUCTS
+from tillwise.operators.slices import slice_transactions
 from tillwise.sources.tables import constant_table
 
 _PLACE = ("panel", "item", "sub_item")
 
-# The dashboard rows that are shown even when no sale falls into them.
-_STANDING_ROWS = (
-    [("kpi", "total", "")]
-    + [("month", month, "") for month in MONTHS]
-    + [("segment", segment, "") for segment in SEGMENTS]
-    + [("heatmap", day, month) for day in SHORT_WEEKDAYS for month in MONTHS]
-)
+# The places that are shown even when no sale falls into them.
+_SEGMENT_PLACES = [("segment", segment, "") for segment in SEGMENTS]
+_DASHBOARD_PLACES = [
+    ("kpi", "total", ""),
+    *(("month", month, "") for month in MONTHS),
+    *_SEGMENT_PLACES,
+    *(("heatmap", day, month) for day in SHORT_WEEKDAYS for month in MONTHS),
+]
 
 
 def summary_cells(transactions: DataFrame) -> DataFrame:
@@ -42,10 +41,35 @@ def summary_cells(transactions: DataFrame) -> DataFrame:
 
 
 def _place(panel: str, item: ColumnOrName, sub_item: ColumnOrName | None = None) -> Column:
+    """Where a cell counts in one panel. A null item or sub-item keeps it out of that panel."""
     parts = (F.lit(panel), column(item), F.lit("") if sub_item is None else column(sub_item))
     return F.struct(*(part.alias(name) for part, name in zip(parts, _PLACE)))
 
 
+def _segment_place() -> Column:
+    segment = F.col("customer_segment")
+    return _place("segment", F.when(segment.isin(*SEGMENTS), segment))
+
+
+def _totals(cells: DataFrame, places: Sequence[Column], standing: Sequence[tuple]) -> DataFrame:
+    """Count each cell in all its ``places``. The ``standing`` places appear even without cells."""
+    empty = constant_table(cells.sparkSession, standing, **dict.fromkeys(_PLACE, "string"))
+    return (
+        cells.select(F.inline(F.array(*places)), "orders", "revenue")
+        .transform(drop_missing, _PLACE)
+        .unionByName(empty, allowMissingColumns=True)
+        .groupBy(*_PLACE)
+        .agg(*added_up("orders", "revenue"))
+    )
+
+
+def _only_best_products(totals: DataFrame) -> DataFrame:
+    # Only products compete for a place. Any other row is made a group of its own.
+    contest = F.when(F.col("panel") != "product", F.struct(*_PLACE))
+    best_first = (F.desc("revenue"), "item", "sub_item")
+    return top_per_group(totals, [contest], TOP_PRODUCTS, *best_first).drop("position")
+
+
 def dashboard_snapshot(
     sales: DataFrame,
     category: str = ALL,
@@ -58,28 +82,18 @@ def dashboard_snapshot(
     ``pct`` is a category's share of its panel. On the KPI row it is the return rate of
     ``returns_base``, which defaults to the unfiltered ``sales``.
     """
-    segment, panel = F.col("customer_segment"), F.col("panel")
-    places = F.array(
+    places = [
         _place("kpi", F.when(F.col("by_day"), "total")),
         _place("month", "month_name"),
-        _place("segment", F.when(segment.isin(*SEGMENTS), segment)),
-        _place("heatmap", F.substring("day_of_week", 1, 3), "month_name"),
         _place("category", "category"),
+        _segment_place(),
+        _place("heatmap", F.substring("day_of_week", 1, 3), "month_name"),
         _place("product", "product_name", "category"),
-    )
-    standing = constant_table(sales.sparkSession, _STANDING_ROWS, **dict.fromkeys(_PLACE, "string"))
-    totals = (
-        summary_cells(slice_transactions(sales, category, channel, quarter))
-        .select(F.inline(places), "orders", "revenue")
-        .transform(drop_missing, _PLACE)
-        .unionByName(standing, allowMissingColumns=True)
-        .groupBy(*_PLACE)
-        .agg(*added_up("orders", "revenue"))
-    )
-    # Only products compete for a place. Any other row is made a group of its own.
-    contest = F.when(panel != "product", F.struct(*_PLACE))
-    shown = top_per_group(totals, [contest], TOP_PRODUCTS, F.desc("revenue"), "item", "sub_item")
+    ]
+    cells = summary_cells(slice_transactions(sales, category, channel, quarter))
+    shown = _only_best_products(_totals(cells, places, _DASHBOARD_PLACES))
 
+    panel = F.col("panel")
     share = percent("revenue", F.sum("revenue").over(Window.partitionBy(panel)))
     rate = return_rate(sales if returns_base is None else returns_base).scalar()
     pct = F.when(panel == "category", share).when(panel == "kpi", rate)
@@ -87,30 +101,37 @@ def dashboard_snapshot(
 
 
 def report_sections(cells: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """The data behind the report's five charts and its peak month, as rows tagged by ``section``.
+    """From `summary_cells`: the report's five charts and peak month, as rows tagged by ``section``.
 
-    ``cells`` come from `summary_cells` and are read once per section, so store them first. Only
-    the trend and the peak are limited to ``year``. Fails if a customer segment has no rows.
+    Only the trend and the peak are limited to ``year``. Fails if a customer segment has no rows.
     """
-
-    def totals(*keys: str, of: DataFrame = cells) -> DataFrame:
-        return drop_missing(of, keys).groupBy(*keys).agg(*added_up("orders", "revenue"))
-
-    def section(name: str, rows: DataFrame, *items: ColumnOrName) -> DataFrame:
-        placed = rows.select(_place(name, *items).alias("place"), "position", "orders", "revenue")
-        return placed.select("place.*", "position", "orders", "revenue", order_value())
-
-    months = totals("month", of=filter_equals(cells, "year", year))
-    segments = select_labels(totals("customer_segment"), "customer_segment", SEGMENTS)
-    heatmap = totals("day_of_week", "month_name").withColumn(
-        "position", domain_position("day_of_week", WEEKDAYS)
+    month = F.when(F.col("year") == year, F.col("month_name"))
+    places = [
+        _place("trend", month),
+        _place("peak", month),
+        _place("category", "category"),
+        _segment_place(),
+        _place("heatmap", "day_of_week", "month_name"),
+        _place("product", "product_name"),
+    ]
+    complaint = F.raise_error(F.concat(F.lit("no rows for customer_segment "), "item"))
+    totals = _totals(cells, places, _SEGMENT_PLACES)
+    shown = _only_best_products(totals.where(F.when(F.col("orders") == 0, complaint).otherwise(True)))
+
+    section, month_no = F.col("panel"), domain_position("item", MONTHS)
+
+    def rank(*order: ColumnOrName) -> Column:
+        return F.row_number().over(Window.partitionBy(section).orderBy(*order))
+
+    position = (
+        F.when(section == "trend", month_no)
+        .when(section == "peak", rank(F.desc("revenue"), month_no))
+        .when(section == "segment", domain_position("item", SEGMENTS))
+        .when(section == "heatmap", domain_position("item", WEEKDAYS))
+        .otherwise(rank("revenue", "item"))
     )
-    sections = (
-        section("trend", months.withColumn("position", F.col("month")), month_label("month")),
-        section("peak", top(months, 1, F.desc("revenue"), "month"), month_label("month")),
-        section("category", with_position(totals("category"), "revenue", "category"), "category"),
-        section("segment", segments, "customer_segment"),
-        section("heatmap", heatmap, "day_of_week", "month_name"),
-        section("product", best_in_chart_order(totals("product_name")), "product_name"),
+    return (
+        shown.select(*_PLACE, position.alias("position"), "orders", "revenue", order_value())
+        .where((section != "peak") | (F.col("position") == 1))
+        .withColumnRenamed("panel", "section")
     )
-    return reduce(DataFrame.union, sections).withColumnRenamed("panel", "section")

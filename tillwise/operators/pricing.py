@@ -1,8 +1,4 @@
-"""The product catalog, and pricing and checking transactions against it.
-
-Joins with the catalog carry no hint. Spark broadcasts it while its files are under
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles and splits hot keys beyond that.
-"""
+"""The product catalog, and pricing and checking transactions against it."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -16,6 +12,7 @@ from tillwise.functions.formatting import format_id
 from tillwise.functions.measures import total
 from tillwise.functions.money import BILLING_STEP, expected_revenue, net_revenue, seasonal_factor
 from tillwise.functions.parsing import typed_fields
+from tillwise.operators.skew import join_lookup
 
 FIRST_ORDER_DAY = dt.date(REPORT_YEAR, 1, 1)
 
@@ -46,18 +43,23 @@ def flatten_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
-def list_prices(products: DataFrame) -> DataFrame:
-    """The ``list_price`` of each category and product name; the first, if it is listed twice."""
-    return products.groupBy("category", "product_name").agg(
-        F.min_by("base_price", "slot").alias("list_price"), F.lit(True).alias("is_listed")
+def with_list_price(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``list_slot`` and ``list_price`` of the first catalog entry for each row's product."""
+    product = ["category", "product_name"]
+    first_entries = products.groupBy(*product).agg(
+        F.min("slot").alias("list_slot"), F.min_by("base_price", "slot").alias("list_price")
     )
+    return join_lookup(transactions, first_entries, product, "transaction_id")
 
 
 def lookup_product(
-    df: DataFrame, products: DataFrame, on: Sequence[str] = ("category", "slot"), how: str = "inner"
+    orders: DataFrame,
+    products: DataFrame,
+    on: Sequence[str] = ("category", "slot"),
+    how: str = "inner",
 ) -> DataFrame:
-    """Attach the entry of the flattened catalog that each row addresses."""
-    return df.join(products, list(on), how)
+    """Attach the entry of the flattened catalog that each order addresses."""
+    return join_lookup(orders, products, on, "order_no", how)
 
 
 def price_orders(
@@ -88,12 +90,12 @@ def price_orders(
 def audit_prices(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """The transactions with a pricing ``issue``: ``unlisted``, else ``price``, else ``revenue``."""
     issue = (
-        F.when(F.isnull("is_listed"), "unlisted")
+        F.when(F.isnull("list_slot"), "unlisted")
         .when(F.col("base_price") != F.col("list_price"), "price")
         .when(F.abs(F.col("revenue") - F.col("expected_revenue")) > BILLING_STEP, "revenue")
     )
     return (
-        transactions.join(list_prices(products), ["category", "product_name"], "left")
+        with_list_price(transactions, products)
         .withColumn("expected_revenue", expected_revenue())
         .withColumn("issue", issue)
         .where(F.isnotnull("issue"))

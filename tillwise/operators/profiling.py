@@ -12,6 +12,7 @@ from tillwise.functions.measures import rounded_percent, total
 from tillwise.functions.parsing import as_decimal
 from tillwise.operators.ranking import whole_summary, with_position
 from tillwise.operators.running import running
+from tillwise.operators.skew import join_lookup
 from tillwise.schema import CLEAN, FIELDS
 from tillwise.sources.scratch import materialize
 
@@ -138,12 +139,14 @@ def clean_summary(sales: DataFrame) -> DataFrame:
 def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated transaction id: its ``copies``, ``versions`` and ``differing_fields``.
 
-    Equal rows are merged first and versions second, each before its shuffle, so neither a flood of
+    A pass over the ids alone finds the few that repeat, and only their rows are compared. Equal
+    rows are merged first and versions second, each before its shuffle, so neither a flood of
     identical re-sends nor a placeholder id with millions of versions gathers in one task.
     """
     key, *others = FIELDS
+    repeated = materialize(raw.groupBy(key).count().where(F.col("count") > 1).select(key))
     versions = (
-        raw.where(F.isnotnull(key))
+        join_lookup(raw, repeated, [key], "row_seq", "left_semi")
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("copies"), F.min("row_seq").alias("first_row_seq"))
     )
@@ -152,13 +155,9 @@ def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    return (
-        versions.groupBy(key)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.min("first_row_seq").alias("first_row_seq"),
-            F.concat_ws(",", *map(differs, others)).alias("differing_fields"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy(key).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min("first_row_seq").alias("first_row_seq"),
+        F.concat_ws(",", *map(differs, others)).alias("differing_fields"),
     )

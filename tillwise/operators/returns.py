@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import days_between
 from tillwise.functions.measures import percent, total
 from tillwise.functions.parsing import typed_fields
-from tillwise.operators.cleaning import coerce_numeric, drop_missing, select_returns
+from tillwise.operators.cleaning import (
+    coerce_numeric,
+    drop_missing,
+    possible_returns,
+    select_returns,
+)
 from tillwise.operators.ranking import dedup_keep_first
+from tillwise.operators.skew import join_lookup
+from tillwise.sources.scratch import materialize
 
 
 def dated_amounts(raw: DataFrame) -> DataFrame:
@@ -53,29 +60,26 @@ def net_revenue_by_month(raw: DataFrame) -> DataFrame:
 def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     """Each return with the customer's latest purchase of that product on or before its date.
 
-    Returns are never paired with all earlier sales. Each customer and product is reduced to one
-    row per day, holding that day's first sale, and the latest sale is carried forward over those
-    days. So even the guest account's best seller is no larger than the calendar.
+    Returns are never paired with all earlier sales. Each returned purchase is reduced to one row
+    per day, holding that day's first sale, and the latest sale is carried forward over those days.
+    So even the guest account's best seller is no larger than the calendar.
     """
-    rows, is_return = dated_amounts(raw), F.col("is_return")
-    purchase = ["customer_id", "product_name"]
+    keys = ["customer_id", "product_name"]
+    needed = [*keys, "date", "row_seq", "revenue"]
+    returns = materialize(select_returns(dated_amounts(possible_returns(raw))).select(*needed))
 
-    sale_seq = F.when(~is_return, F.col("row_seq"))
+    sale_seq = F.when(~F.col("is_return"), F.col("row_seq"))
     days = (
-        drop_missing(rows, purchase)
-        .groupBy(*purchase, "date")
-        .agg(
-            F.min(sale_seq).alias("sale_row_seq"),
-            F.min_by("revenue", sale_seq).alias("sale_revenue"),
-            F.bool_or(is_return).alias("has_return"),
-        )
+        join_lookup(dated_amounts(raw), returns.select(*keys).distinct(), keys, "row_seq", "left_semi")
+        .groupBy(*keys, "date")
+        .agg(F.min(sale_seq).alias("row_seq"), F.min_by("revenue", sale_seq).alias("revenue"))
     )
-    sale = F.struct("sale_row_seq", F.col("date").alias("sale_date"), "sale_revenue")
-    so_far = Window.partitionBy(*purchase).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.when(F.isnotnull("sale_row_seq"), sale), ignorenulls=True).over(so_far)
-    matches = days.select(*purchase, "date", "has_return", latest.alias("sale")).where("has_return")
+    sale = F.struct(*(F.col(name).alias(f"sale_{name}") for name in ("row_seq", "date", "revenue")))
+    so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(F.isnotnull("row_seq"), sale), ignorenulls=True).over(so_far)
+    matches = materialize(days.select(*keys, "date", latest.alias("sale")))
 
-    return select_returns(rows).join(matches, [*purchase, "date"], "left").select(
+    return join_lookup(returns, matches, [*keys, "date"], "row_seq").select(
         F.col("row_seq").alias("return_row_seq"),
         F.col("date").alias("return_date"),
         F.abs("revenue").alias("returned_value"),

@@ -71,7 +71,7 @@ def monthly_trend(sales: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
         "revenue",
         (rank == 1).alias("is_peak"),
         _revenue_label(),
-    ).orderBy("month")
+    )
 
 
 def peak_month(sales: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -120,9 +120,8 @@ def weekday_month_heatmap(sales: DataFrame) -> DataFrame:
 
 def without_empty_months(heatmap: DataFrame) -> DataFrame:
     """Drop the month columns of a heatmap that are null on every weekday."""
-    months = [month.lower() for month in MONTHS]
-    filled = heatmap.agg(*(F.count(month).alias(month) for month in months)).first()
-    return heatmap.select(*(name for name in heatmap.columns if name not in months or filled[name]))
+    days = heatmap.take(len(WEEKDAYS))
+    return heatmap.drop(*(name for name in heatmap.columns if all(d[name] is None for d in days)))
 
 
 def weekday_month_heatmap_dense(sales: DataFrame) -> DataFrame:
@@ -147,13 +146,8 @@ def top_products_table(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     return _with_product_labels(best.select("position", *products.columns))
 
 
-def best_in_chart_order(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``k`` product names with most revenue, numbered for a bar chart: the best comes last."""
-    best = products.orderBy(F.desc("revenue"), "product_name").limit(k)
-    return with_position(best, "revenue", "product_name")
-
-
 def top_products(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``k`` best-selling product names across categories, in chart order."""
-    best = best_in_chart_order(revenue_by(sales, "product_name"), k)
-    return best.select("product_name", "position", "revenue")
+    """The ``k`` best-selling product names across categories, in chart order: the best comes last."""
+    best = revenue_by(sales, "product_name").orderBy(F.desc("revenue"), "product_name").limit(k)
+    ranked = with_position(best, "revenue", "product_name")
+    return ranked.select("product_name", "position", "revenue")

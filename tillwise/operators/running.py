@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import ColumnOrName, column
 from tillwise.functions.literals import constant_array
 from tillwise.functions.measures import zero_if_null
-
-RANGES_PER_PARTITION = 4
-MIN_RANGES, MAX_RANGES = 32, 32_768
-SAMPLED_ROWS_PER_RANGE = 20
+from tillwise.operators.skew import MAX_PIECES, SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
 
 
 def running(
@@ -42,7 +39,7 @@ def running(
     place = F.struct(*keys, *(column(part).alias(f"_{i}") for i, part in enumerate(order)))
     cuts, cut_keys = _choose_cuts(df, keys, place)
 
-    is_cut = F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, cut_keys)) or 'NULL'})")
+    is_cut = F.expr(f"{key_hash(keys)} IN ({', '.join(map(str, cut_keys)) or 'NULL'})")
     place_type = df.select(place).schema[0].dataType.simpleString()
     cuts_before = _count_smaller(F.sort_array(constant_array(cuts, place_type)), len(cuts), place)
     ranged = df.withColumn("_range", F.when(is_cut, cuts_before).otherwise(0))
@@ -59,7 +56,7 @@ def running(
     if not cuts:
         return local.drop("_range", "_opens_range")
 
-    # At most two rows per cut, and there are at most MAX_RANGES cuts: safe to broadcast.
+    # At most two rows per cut, and there are at most MAX_PIECES cuts: safe to broadcast.
     carried = F.broadcast(_carried_in(ranged.where(is_cut), keys, place, sums, totals, previous))
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_range")]
     return local.join(carried, same_range, "left").select(
@@ -81,24 +78,17 @@ def number_rows(
     return running(df, keys, order, sums={name: F.lit(1)})
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-
-
 def _choose_cuts(df: DataFrame, keys: Sequence[str], place: Column) -> tuple[list[dict], list[int]]:
     """Places that cut large keys into ranges of about equal size, and the hashes of those keys."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(max(partitions * RANGES_PER_PARTITION, MIN_RANGES), MAX_RANGES)
-    fraction = min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(df.count(), 1))
     nth = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
     cuts = (
-        df.select(F.expr(_key_hash(keys)).alias("_key"), place.alias("_place"))
-        .sample(fraction, seed=0)
+        sample_for_pieces(df)
+        .select(F.expr(key_hash(keys)).alias("_key"), place.alias("_place"))
         .withColumn("_nth", nth)
-        .where(F.col("_nth") % SAMPLED_ROWS_PER_RANGE == 0)
+        .where(F.col("_nth") % SAMPLED_ROWS_PER_PIECE == 0)
         .select("_key", F.to_json("_place"))
         .collect()
-    )[:MAX_RANGES]
+    )[:MAX_PIECES]
     return [json.loads(cut) for _, cut in cuts], sorted({key for key, _ in cuts})
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.domains import DISCOUNT_SHARES, QUANTITY_SHARES, SEGMENTS
 from tillwise.functions.money import BILLING_STEP
 from tillwise.operators.alignment import attach_scalars, densify
-from tillwise.operators.pricing import flatten_catalog, list_prices
+from tillwise.operators.pricing import flatten_catalog, with_list_price
+from tillwise.operators.skew import join_lookup
 from tillwise.schema import FIELDS, TRANSACTION, require_types
 
 # Each rule's name and the condition under which a row breaks it. A null condition breaks nothing.
@@ -18,18 +19,18 @@ RULES = {
     "odd_discount": f"discount_pct NOT IN {tuple(DISCOUNT_SHARES)}",
     "unknown_segment": f"customer_segment NOT IN {SEGMENTS}",
     "unknown_category": "category IS NOT NULL AND is_category IS NULL",
-    "unknown_product": "category IS NOT NULL AND product_name IS NOT NULL AND is_listed IS NULL",
+    "unknown_product": "category IS NOT NULL AND product_name IS NOT NULL AND list_slot IS NULL",
 }
 
 
 def offenders(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``transaction_id`` and broken ``rules`` of every row that breaks one of `RULES`."""
     require_types(transactions, TRANSACTION, "the transactions")
-    categories = catalog.select("category", F.lit(True).alias("is_category")).distinct()
+    categories = catalog.select("category", F.lit(True).alias("is_category"))
     broken = F.array_compact(F.array(*(F.when(F.expr(test), rule) for rule, test in RULES.items())))
     return (
-        transactions.join(categories, "category", "left")
-        .join(list_prices(flatten_catalog(catalog)), ["category", "product_name"], "left")
+        join_lookup(transactions, categories, ["category"], "transaction_id")
+        .transform(with_list_price, flatten_catalog(catalog))
         .where(" OR ".join(f"({test})" for test in RULES.values()))
         .select("transaction_id", broken.alias("rules"))
     )

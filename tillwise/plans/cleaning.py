@@ -9,6 +9,7 @@ from tillwise.functions.parsing import FIELD_READERS
 from tillwise.operators import cleaning, profiling, ranking
 from tillwise.operators.outliers import percentile_band
 from tillwise.schema import FIELDS
+from tillwise.session import together
 from tillwise.sources.csv_files import sink_csv
 from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.tables import read_posted, read_raw, write_report, write_table
@@ -48,9 +49,12 @@ def clean_transactions(
     """
     out = output_folder(spark, output_dir, "clean_transactions")
     run = CleaningRun.of(read_raw(spark, data_dir))
-    write_table(run.rejected, f"{out}/rejected")
-    write_table(run.returns, f"{out}/returns")
-    clean = write_table(run.clean, f"{out}/clean")
+    clean, *_ = together(
+        spark,
+        lambda: write_table(run.clean, f"{out}/clean"),
+        lambda: write_table(run.returns, f"{out}/returns"),
+        lambda: write_table(run.rejected, f"{out}/rejected"),
+    )
     write_report(spark, f"{out}/outlier_report", run.outlier_report)
     return clean
 
@@ -61,7 +65,7 @@ def export_returns(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``returns`` and a ``report`` of their number.
     """
     out = output_folder(spark, output_dir, "export_returns")
-    accepted = cleaning.accepted_rows(read_raw(spark, data_dir))
+    accepted = cleaning.accepted_rows(cleaning.possible_returns(read_raw(spark, data_dir)))
     returns = materialize(cleaning.select_returns(accepted).select("row_seq", *FIELDS))
     sink_csv(returns.select(*FIELDS), f"{out}/returns")
     write_report(spark, f"{out}/report", {"returns": returns.count()})
@@ -80,7 +84,7 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's typed values, which of them are unreadable and whether that rejects it."""
-    typed = cleaning.type_fields(read_raw(spark, data_dir))
+    typed = cleaning.diagnose_fields(read_raw(spark, data_dir))
     return typed.select("row_seq", *FIELD_READERS, "bad_fields", "rejected")
 
 

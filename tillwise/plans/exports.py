@@ -1,5 +1,6 @@
 """Jobs over a folder of raw CSV exports. See `tillwise.sources.exports` for how lines are judged."""
 
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tillwise.operators import profiling
 from tillwise.operators.running import number_rows
 from tillwise.plans.cleaning import CleaningRun
 from tillwise.schema import CLEAN, FIELDS
+from tillwise.session import together
 from tillwise.sources import exports, folders
 from tillwise.sources.csv_files import scan_clean_csv, sink_csv
 from tillwise.sources.numbered import NumberedFolders
@@ -18,7 +20,10 @@ from tillwise.sources.tables import write_report, write_table
 
 # The tables that each load of `load_new_exports` adds to.
 LOAD_TABLES = {
-    "raw": f"file_name string, {', '.join(f'{name} string' for name in FIELDS)}",
+    "raw": (
+        "file_name string, part_no int, split_start bigint, row_no bigint, "
+        + ", ".join(f"{name} string" for name in FIELDS)
+    ),
     "quarantine": "file_name string, line_text string, reason string",
     "manifest": (
         "file_name string, status string, total_lines bigint, skipped_lines bigint,"
@@ -33,10 +38,11 @@ def ingest_raw_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
     Writes the lines of refused files and the rejected lines to ``quarantine``.
     """
     out = output_folder(spark, output_dir, "ingest_raw_csv")
-    judged = exports.judge_lines(exports.read_lines(spark, input_dir))
+    judged = exports.judge_exports(spark, input_dir)
     write_table(exports.quarantined_lines(judged), f"{out}/quarantine")
-    numbered = number_rows(exports.accepted_lines(judged), ["file_name"], ["line_seq"], "record_no")
-    return exports.split_fields(numbered).select("file_name", "record_no", *FIELDS)
+    records = exports.accepted_records(judged)
+    numbered = number_rows(records, ["file_name"], exports.LINE_ORDER, "record_no")
+    return numbered.select("file_name", "record_no", *FIELDS)
 
 
 def clean_csv_exports(
@@ -48,16 +54,21 @@ def clean_csv_exports(
     and the reports ``input_overview``, ``outlier_report`` and ``clean_summary``.
     """
     out = output_folder(spark, output_dir, "clean_csv_exports")
-    judged = exports.judge_lines(exports.read_lines(spark, input_dir))
-    raw = exports.split_fields(exports.accepted_lines(judged))
-    run = CleaningRun.of(raw, order_by=["file_name", "line_seq"])
-
-    write_table(exports.quarantined_lines(judged), f"{out}/bad_lines")
-    write_table(run.rejected.drop("line_seq"), f"{out}/rejected")
-    sink_csv(run.returns.select(*FIELDS), f"{out}/returns")
-    sink_csv(run.clean.select(*CLEAN.names), f"{out}/clean")
-    write_records(profiling.raw_overview(raw), f"{out}/input_overview")
-    write_records(profiling.clean_summary(run.clean), f"{out}/clean_summary")
+    judged = exports.judge_exports(spark, input_dir)
+    raw = exports.accepted_records(judged)
+    run, *_ = together(
+        spark,
+        lambda: CleaningRun.of(raw, order_by=["file_name", *exports.LINE_ORDER]),
+        lambda: write_table(exports.quarantined_lines(judged), f"{out}/bad_lines"),
+        lambda: write_records(profiling.raw_overview(raw), f"{out}/input_overview"),
+    )
+    together(
+        spark,
+        lambda: sink_csv(run.clean.select(*CLEAN.names), f"{out}/clean"),
+        lambda: sink_csv(run.returns.select(*FIELDS), f"{out}/returns"),
+        lambda: write_table(run.rejected.drop(*exports.LINE_ORDER), f"{out}/rejected"),
+        lambda: write_records(profiling.clean_summary(run.clean), f"{out}/clean_summary"),
+    )
     write_report(spark, f"{out}/outlier_report", run.outlier_report)
     return scan_clean_csv(spark, f"{out}/clean")
 
@@ -73,16 +84,19 @@ def load_new_exports(
     """
     out = output_folder(spark, output_dir, "load_new_exports")
     loads = NumberedFolders(spark, out, "load")
-    new = exports.list_exports(spark, input_dir).join(
-        read_loaded(spark, out, "manifest"), "file_name", "left_anti"
-    )
-    for files in batched(new.orderBy("entry").toLocalIterator(), files_per_load):
-        judged = exports.judge_lines(exports.read_lines(spark, input_dir, [f.entry for f in files]))
-        records = exports.split_fields(exports.accepted_lines(judged))
+    listed = read_loaded(spark, out, "manifest")
+    new = exports.list_exports(spark, input_dir).join(listed, "file_name", "left_anti")
+    # One name per new file, which is less than the file listing that Spark itself holds.
+    for entries in batched(sorted(export.entry for export in new.collect()), files_per_load):
+        judged = exports.judge_exports(spark, input_dir, entries)
+        tables = {
+            "raw": exports.accepted_records(judged),
+            "quarantine": exports.quarantined_lines(judged),
+            "manifest": exports.manifest(judged),
+        }
         with folders.publishing(spark, loads.folder(loads.next_number())) as building:
-            records.write.parquet(f"{building}/raw")
-            exports.quarantined_lines(judged).write.parquet(f"{building}/quarantine")
-            exports.manifest(judged).write.parquet(f"{building}/manifest")
+            writes = (partial(df.write.parquet, f"{building}/{name}") for name, df in tables.items())
+            together(spark, *writes)
     return read_loaded(spark, out, "manifest")
 
 

@@ -16,6 +16,7 @@ from tillwise.operators.keyed import KeyedTable
 from tillwise.operators.ranking import dedup_keep_first
 from tillwise.plans import read_sales
 from tillwise.schema import CLEAN, FIELDS, TABLES, TRANSACTION
+from tillwise.session import together
 from tillwise.sources.numbered import AppendLog
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import read_posted, read_raw, read_table, write_report, write_table
@@ -69,16 +70,15 @@ def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_folder(spark, output_dir, "merge_new_sales")
     table = AppendLog(spark, f"{out}/sales", _MERGED)
-    table.store(_posted_copy(spark, data_dir), 0)
-
     raw = read_raw(spark, data_dir)
-    reason = F.coalesce(F.when(F.isnull("transaction_id"), "no transaction id"), cleaning.rejection_reason())
-    judged = cleaning.type_fields(raw.withColumn("text", F.struct("row_seq", *FIELDS)))
-    judged = judged.withColumn("reason", reason)
-    write_table(judged.where(F.isnotnull("reason")).select("text.*", "reason"), f"{out}/quarantine")
-
+    together(
+        spark,
+        lambda: table.store(_posted_copy(spark, data_dir), 0),
+        lambda: write_table(_unmergeable(raw), f"{out}/quarantine"),
+    )
     candidates = (
-        judged.where(F.isnotnull("transaction_id") & ~F.col("rejected"))
+        raw.transform(cleaning.drop_missing, ["transaction_id"])
+        .transform(cleaning.accepted_rows)
         .transform(cleaning.select_sales)
         .transform(cleaning.fill_missing)
         .transform(dedup_keep_first)
@@ -86,7 +86,11 @@ def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     is_new, outcome = F.isnull("origin"), Observation()
     new_sales = (
         candidates.join(table.read().select("transaction_id", "origin"), "transaction_id", "left")
-        .observe(outcome, F.count_if(is_new).alias("inserted"), F.count("origin").alias("already_present"))
+        .observe(
+            outcome,
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(~is_new).alias("already_present"),
+        )
         .where(is_new)
         .select(*FIELDS, F.lit("new").alias("origin"))
     )
@@ -95,6 +99,13 @@ def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
+def _unmergeable(raw: DataFrame) -> DataFrame:
+    """The raw rows without an id or with an unreadable date or quantity, and the ``reason``."""
+    no_id = F.when(F.isnull("transaction_id"), "no transaction id")
+    reason = F.coalesce(no_id, cleaning.rejection_reason())
+    return raw.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def upsert_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -106,9 +117,11 @@ def upsert_corrections(
     out = output_folder(spark, output_dir, "upsert_corrections")
     changes = read_table(spark, data_dir, "transaction_corrections")
     table = KeyedTable(spark, f"{out}/sales", _CORRECTED, "transaction_id", corrections.latest_first())
-    table.seed(_posted_copy(spark, data_dir))
-    write_table(corrections.unusable(changes), f"{out}/quarantine")
-
+    together(
+        spark,
+        lambda: table.seed(_posted_copy(spark, data_dir)),
+        lambda: write_table(corrections.unusable(changes), f"{out}/quarantine"),
+    )
     known = table.read().select("transaction_id", "origin")
     origin = F.when(F.col("origin").isin("posted", "amended"), "amended").otherwise("inserted")
     winners = corrections.winning(changes).join(known, "transaction_id", "left")

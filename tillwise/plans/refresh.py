@@ -9,6 +9,7 @@ from tillwise.operators.panels import dashboard_snapshot
 from tillwise.operators.slices import filter_options
 from tillwise.plans.cleaning import clean_transactions
 from tillwise.schema import SEQUENCED_CLEAN
+from tillwise.session import together
 from tillwise.sources import folders
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import table_path, write_table
@@ -44,5 +45,8 @@ def _run_stage(spark: SparkSession, folder: str, build: Callable[[str], object])
 
 
 def _write_opening_view(clean: DataFrame, folder: str) -> None:
-    write_table(filter_options(clean), f"{folder}/filter_options")
-    write_table(dashboard_snapshot(clean), f"{folder}/opening_view")
+    together(
+        clean.sparkSession,
+        lambda: write_table(filter_options(clean), f"{folder}/filter_options"),
+        lambda: write_table(dashboard_snapshot(clean), f"{folder}/opening_view"),
+    )

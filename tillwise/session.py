@@ -1,16 +1,17 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Starting a Spark session, and small aids for running work on one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split the hot keys of a shuffled join even where that costs a later step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression multiplies planning time.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,8 +19,46 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, whatever ``spark-submit`` chose applies."""
+    """Start or join a session. The jobs run on any other session too.
+
+    Without ``master``, whatever ``spark-submit`` chose applies.
+    """
     builder = SparkSession.builder.appName("tillwise")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for as long as the block runs."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that feed several writes, for as long as the block runs."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones leave no cores idle.
+
+    Waits for all of them, then returns their results in order or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions import ColumnOrName, column
 from tillwise.functions.dates import iso_date
 from tillwise.functions.formatting import plain_number
-from tillwise.functions.literals import constant_array
 from tillwise.schema import CLEAN, FIELDS, RAW_TEXT
 from tillwise.sources import folders
 
@@ -24,6 +22,7 @@ MISSING_TOKENS = (
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,10 +31,9 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def null_if_missing(text: ColumnOrName) -> Column:
+def null_if_missing(col: str) -> Column:
     """Null for each of `MISSING_TOKENS`, else the text unchanged."""
-    text = column(text)
-    return F.when(~F.array_contains(constant_array(MISSING_TOKENS, "string"), text), text)
+    return F.expr(f"CASE WHEN {col} NOT IN {MISSING_TOKENS} THEN {col} END")
 
 
 def file_position() -> Column:

@@ -2,16 +2,20 @@
 
 Files are read as lines and judged line by line, so that a large file is split among tasks, a
 stray quote cannot swallow the lines after it, and every refused line can be shown as it came.
+
+An export is one file. A very large one may instead be a folder, called ``<name>`` or
+``file_name=<name>``, of parts that follow each other in name order.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.schema import FIELDS, RAW_TEXT
+from tillwise.session import overriding
 from tillwise.sources import folders
-from tillwise.sources.csv_files import DIALECT, file_position, null_if_missing
+from tillwise.sources.csv_files import DIALECT, null_if_missing
 from tillwise.sources.scratch import materialize
 
 HEADER = ",".join(FIELDS)
@@ -19,98 +23,113 @@ HEADER = ",".join(FIELDS)
 # What becomes of a line.
 ACCEPTED, SKIPPED, REJECTED, REFUSED = "accepted", "skipped", "rejected", "refused"
 
+# The columns that sort the lines of one export, however it was split among tasks.
+LINE_ORDER = ("part_no", "split_start", "row_no")
+
 # A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive repeats keep
 # the match linear and off the call stack however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PARTS_FOLDER = "file_name="
 
+# Spark reckons 4 MB for opening a file, and so gives the few large exports among many small ones
+# to the same task. Parsing text is slow enough for opening to count for far less.
+_BALANCED_SCAN = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def _percent_decoded(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _with_export_name(files: DataFrame, folder: str) -> DataFrame:
-    """Replace ``uri`` by the ``entry`` of ``folder`` it lies in and that export's ``file_name``."""
+    """Add the ``entry`` of ``folder`` that each ``uri`` lies in, and that export's ``file_name``."""
     start = len(folders.uri(files.sparkSession, folder).rstrip("/")) + 2
-    below_folder = F.substr("uri", F.lit(start))
-    entry = F.col("entry")
+    entry = _percent_decoded(F.substring_index(F.substr("uri", F.lit(start)), "/", 1))
     parts_of = _percent_decoded(F.substr(entry, F.lit(len(_PARTS_FOLDER) + 1)))
-    return (
-        files.withColumn("entry", _percent_decoded(F.substring_index(below_folder, "/", 1)))
-        .withColumn("file_name", F.when(entry.startswith(_PARTS_FOLDER), parts_of).otherwise(entry))
-        .drop("uri")
-    )
+    name = F.when(entry.startswith(_PARTS_FOLDER), parts_of).otherwise(entry)
+    return files.withColumns({"entry": entry, "file_name": name})
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``entry`` and ``file_name`` of each export in ``folder`` that is not empty."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.load(folders.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
     uris = files.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("uri"))
-    return _with_export_name(uris, folder).distinct()
+    return _with_export_name(uris, folder).drop("uri").distinct()
 
 
-def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
-    """``file_name``, ``line_seq`` and ``line_text`` of all exports in ``folder``, or of some.
+def _without_framing(line: Column) -> Column:
+    framed = line.startswith(_BYTE_ORDER_MARK) | line.endswith("\r")
+    return F.when(framed, F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")).otherwise(line)
 
-    An export is one file. A very large one may instead be a folder of parts that follow each other
-    in name order, called ``<name>`` or ``file_name=<name>``.
-    """
-    paths = [folder] if entries is None else [f"{folder}/{entry}" for entry in entries]
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = spark.read.text(
         [folders.without_wildcards(path) for path in paths], lineSep="\n", recursiveFileLookup=True
     )
-    lines = text.select(
+    return text.select(
         F.col("_metadata.file_path").alias("uri"),
-        file_position().alias("line_seq"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_no"),
         F.col("value").alias("line_text"),
+        _without_framing(F.col("value")).alias("text"),
     )
-    return _with_export_name(lines, folder).select("file_name", "line_seq", "line_text")
 
 
-def _without_framing(line: Column) -> Column:
-    framed = line.startswith(_BYTE_ORDER_MARK) | line.endswith("\r")
-    return F.when(framed, F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")).otherwise(line)
+def _check_headers(lines: DataFrame, folder: str) -> DataFrame:
+    """Per ``uri``: its export's name, its place in the export, and whether that ``has_header``."""
+    splits = lines.groupBy("uri", "split_start").agg(
+        F.min_by(F.col("text") == HEADER, "row_no").alias("opens_with_header")
+    )
+    export = Window.partitionBy("file_name").orderBy("uri", "split_start")
+    numbered = _with_export_name(splits, folder).select(
+        "uri",
+        "split_start",
+        "file_name",
+        F.row_number().over(export).alias("part_no"),
+        F.first("opens_with_header").over(export).alias("has_header"),
+    )
+    return numbered.where(F.col("split_start") == 0).drop("split_start")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``verdict``, and store the result divided by verdict.
+def judge_exports(
+    spark: SparkSession, folder: str, entries: Sequence[str] | None = None
+) -> DataFrame:
+    """Parse all exports in ``folder``, or the given ones, into a stored row per line.
 
-    Every line of a file that does not start with the header is refused. In other files, empty and
-    header lines are skipped, lines of twelve well-quoted fields accepted, and the rest rejected.
+    Each row has a ``verdict``. Every line of an export that does not start with the header is
+    refused. In other exports, empty and header lines are skipped, lines of twelve well-quoted
+    fields accepted, and the rest rejected.
     """
-    text = F.col("_text")
-    lines = lines.withColumn("_text", _without_framing(F.col("line_text")))
-    headers = materialize(
-        lines.groupBy("file_name").agg(F.min_by(text == HEADER, "line_seq").alias("_has_header"))
-    )
+    paths = [folder] if entries is None else [f"{folder}/{entry}" for entry in entries]
+    text, accepted = F.col("text"), F.col("verdict") == ACCEPTED
     verdict = (
-        F.when(~F.col("_has_header"), REFUSED)
+        F.when(~F.col("has_header"), REFUSED)
         .when(text.isin("", HEADER), SKIPPED)
         .when(text.rlike(_RECORD), ACCEPTED)
         .otherwise(REJECTED)
     )
-    judged = lines.join(headers, "file_name", "left").select(
-        "file_name", "line_seq", "line_text", verdict.alias("verdict")
-    )
-    return materialize(judged, partition_by=["verdict"])
-
-
-def accepted_lines(judged: DataFrame) -> DataFrame:
-    """The lines that hold a record."""
-    return judged.where(F.col("verdict") == ACCEPTED).drop("verdict")
-
-
-def split_fields(accepted: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by the twelve text fields, unquoted, with missing values as null."""
-    record = F.from_csv(_without_framing(F.col("line_text")), RAW_TEXT.simpleString(), DIALECT)
-    others = [name for name in accepted.columns if name != "line_text"]
-    fields = (null_if_missing(f"_record.{name}").alias(name) for name in FIELDS)
-    return accepted.withColumn("_record", record).select(*others, *fields)
+    record = F.when(accepted, F.from_csv(text, RAW_TEXT.simpleString(), DIALECT))
+    with overriding(spark, _BALANCED_SCAN):
+        lines = _read_lines(spark, paths)
+        files = materialize(_check_headers(lines, folder))
+        judged = lines.join(files, "uri").withColumn("verdict", verdict).withColumn("record", record)
+        return materialize(
+            judged.select(
+                "file_name",
+                *LINE_ORDER,
+                "verdict",
+                F.when(~accepted, F.col("line_text")).alias("line_text"),
+                *(null_if_missing(f"record.{name}").alias(name) for name in FIELDS),
+            )
+        )
+
+
+def accepted_records(judged: DataFrame) -> DataFrame:
+    """The twelve text fields of every accepted line, unquoted and with missing values as null."""
+    return judged.where(F.col("verdict") == ACCEPTED).select("file_name", *LINE_ORDER, *FIELDS)
 
 
 def quarantined_lines(judged: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,13 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
+    """Whether there are files, and they hold at most ``limit`` bytes together."""
+    places = (_locate(spark, unquote(each)) for each in uris)
+    sizes = accumulate(files.getFileStatus(location).getLen() for files, location in places)
+    return bool(uris) and all(size <= limit for size in sizes)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when files under ``path`` are added, removed or resized."""
     files, location = _locate(spark, path)

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwise.functions.parsing import typed_fields
 from tillwise.schema import FIELDS, RAW_TEXT
 from tillwise.sources import folders
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"items array<{RAW_TEXT.simpleString()}>, malformed string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -36,14 +40,16 @@ def from_records(messages: DataFrame, payload: str = "payload") -> DataFrame:
     are null. In a readable one, a missing member or an unreadable value nulls only that field.
     """
     # Spark's parser stops after the first JSON value and overlooks whatever follows. So the
-    # payload is parsed as the first item of a list whose second item is a checksum of the payload:
-    # the parser only finds that checksum in second place if the payload was a single, whole value.
+    # payload is parsed as the middle item of a list, between two seals that hold its checksum. The
+    # seals end up in first and third place only if the payload is a single, whole value.
     checksum = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{FIELDS[0]}":"'), checksum, F.lit('"}]'))
-    record, trailer = F.get("_items", 0), F.get("_items", 1)
-    readable = record.isNotNull() & trailer[FIELDS[0]].eqNullSafe(checksum)
+    seal = F.concat(F.lit(f'{{"{FIELDS[0]}":"'), checksum, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, payload, seal), F.lit("]}"))
+    opening, record, closing = (F.get("_envelope.items", place) for place in range(3))
+    is_sealed = opening[FIELDS[0]].eqNullSafe(checksum) & closing[FIELDS[0]].eqNullSafe(checksum)
+    readable = is_sealed & record.isNotNull() & F.isnull("_envelope.malformed")
     return (
-        messages.withColumn("_items", F.from_json(wrapped, T.ArrayType(RAW_TEXT), _STRICT_JSON))
+        messages.withColumn("_envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
         .withColumns({"readable": readable, "_record": F.when(readable, record)})
         .select(*messages.columns, "readable", "_record.*")
         .withColumns(typed_fields())

@@ -38,8 +38,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table survives the loss of executors, later passes read only the columns
-    they need, and the planner knows its true size: a join broadcasts it only while it is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond that.
+    they need, and its true size is known when a join decides whether to broadcast it.
     """
     spark = df.sparkSession
     path = f"{folders.create_temporary(spark, shared_folder(spark))}/rows"

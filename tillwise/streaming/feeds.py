@@ -1,39 +1,41 @@
-"""Streams of the declared tables."""
+"""Streams of Parquet files."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tillwise.schema import TABLES
+from tillwise.schema import require_columns
 from tillwise.sources import folders
-from tillwise.sources.tables import read_table, table_path
 
 MIN_REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+MAX_ROWS_PER_PIECE = 100_000
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, layout: T.StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that lie or land in ``folder``, under the declared layout of ``table``."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that lie or land in ``folder``, under a declared layout."""
+    return spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, layout: T.StructType, work_dir: str) -> DataFrame:
     """A stored table as a stream of several batches, for a backfill.
 
     A table of many files is streamed where it lies. A batch cannot be less than a file, so a table
     of only one or two is first cut into smaller files in ``work_dir``, which a restart reuses.
     """
-    stored = read_table(spark, data_dir, table)
-    folder, files = table_path(data_dir, table), len(stored.inputFiles())
+    stored = spark.read.parquet(path)
+    require_columns(stored, layout.names, path)
+    files = len(stored.inputFiles())
     if files < MIN_REPLAY_BATCHES:
         if not folders.exists(spark, work_dir):
-            rows_per_file = math.ceil(stored.count() / MIN_REPLAY_BATCHES)
+            rows_per_file = min(math.ceil(stored.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_PIECE)
+            writer = stored.select(*layout.names).write.option("maxRecordsPerFile", rows_per_file)
             with folders.publishing(spark, work_dir) as building:
-                stored.write.option("maxRecordsPerFile", rows_per_file).parquet(building)
-        folder = work_dir
+                writer.parquet(building)
+        path = work_dir
         files = sum(name.endswith(".parquet") for name in folders.entries(spark, work_dir))
     per_batch = min(max(round(files / MIN_REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return follow_folder(spark, folder, table, per_batch)
+    return follow_folder(spark, path, layout, per_batch)

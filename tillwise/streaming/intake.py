@@ -1,6 +1,5 @@
 """Streams that take in new business: each appends rows, quarantines some and keeps daily totals."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import utc_day
 from tillwise.operators import pricing
 from tillwise.schema import FIELDS, TABLES
+from tillwise.session import cached, together
 from tillwise.sources.numbered import append_batch
 from tillwise.sources.records import from_records
 from tillwise.sources.tables import read_table
-from tillwise.streaming.job import StoredTotals, StreamJob, computed_once
+from tillwise.streaming.job import StoredTotals, StreamJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,6 +25,10 @@ class IngestRecords(StreamJob):
     """
 
     source_table = "transaction_records"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     @cached_property
     def totals(self) -> StoredTotals:
@@ -37,12 +41,6 @@ class IngestRecords(StreamJob):
             " return_rows bigint, net_revenue double",
         )
 
-    def settings(self) -> Mapping[str, str]:
-        return {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-
     def transform(self, feed: DataFrame) -> DataFrame:
         return from_records(feed.dropDuplicates(["message_id"]))
 
@@ -58,10 +56,14 @@ class IngestRecords(StreamJob):
             (revenue < 0).cast("int").alias("return_rows"),
             revenue.alias("net_revenue"),
         )
-        with computed_once(rows):
-            append_batch(typed, f"{self.folder}/transactions", batch)
-            append_batch(unreadable, f"{self.folder}/quarantine", batch)
+        with cached(rows):
+            # Alone at first, so that the remembered ids are updated by one job only.
             self.totals.add(increments, batch)
+            together(
+                self.spark,
+                lambda: append_batch(typed, f"{self.folder}/transactions", batch),
+                lambda: append_batch(unreadable, f"{self.folder}/quarantine", batch),
+            )
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -86,23 +88,23 @@ class PriceOrders(StreamJob):
             "date date, category string, orders bigint, unpriced_orders bigint, revenue double",
         )
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        reason = F.when(~F.col("is_listed"), "no catalog entry").when(F.isnull("date"), "no day")
-        return pricing.price_orders(feed, self._products).withColumn("reason", reason)
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        priced = rows.where(F.isnull("reason")).select(*pricing.PRICED_COLUMNS)
-        refused = rows.where(F.isnotnull("reason")).select(*TABLES[self.source_table].names, "reason")
+        reason = F.when(~F.col("is_listed"), "no catalog entry").when(F.isnull("date"), "no day")
+        orders = pricing.price_orders(rows, self._products).withColumn("reason", reason)
+        priced = orders.where(F.isnull("reason")).select(*pricing.PRICED_COLUMNS)
+        refused = orders.where(F.isnotnull("reason")).select(*rows.columns, "reason")
         increments = priced.select(
             *self.intake.keys,
             F.lit(1).alias("orders"),
             F.isnull("revenue").cast("int").alias("unpriced_orders"),
             "revenue",
         )
-        with computed_once(rows):
-            append_batch(priced, f"{self.folder}/priced", batch)
-            append_batch(refused, f"{self.folder}/quarantine", batch)
-            self.intake.add(increments, batch)
+        together(
+            self.spark,
+            lambda: append_batch(priced, f"{self.folder}/priced", batch),
+            lambda: append_batch(refused, f"{self.folder}/quarantine", batch),
+            lambda: self.intake.add(increments, batch),
+        )
 
     def result(self) -> DataFrame:
         return self.intake.read()

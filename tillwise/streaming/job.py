@@ -1,17 +1,20 @@
 """What all streaming jobs share: starting, resuming and replaying, and stored totals."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.measures import added_up
+from tillwise.schema import TABLES
+from tillwise.session import overriding
 from tillwise.sources.numbered import VersionedTable
 from tillwise.sources.scratch import output_folder
-from tillwise.streaming.feeds import replay_table
+from tillwise.sources.tables import table_path
+from tillwise.streaming.feeds import follow_folder, replay_table
 
 
 class StreamJob(ABC):
@@ -22,20 +25,25 @@ class StreamJob(ABC):
     """
 
     source_table: str
+    source_columns: Sequence[str] | None = None
     output_mode = "append"
+    # Session settings that apply to this job's stream only.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, output_dir, type(self).__name__)
 
+    @property
+    def layout(self) -> T.StructType:
+        """The declared columns that the job reads."""
+        declared = TABLES[self.source_table]
+        return T.StructType([declared[name] for name in self.source_columns or declared.names])
+
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return feed
 
-    def settings(self) -> Mapping[str, str]:
-        """Session settings that apply to this job's stream only."""
-        return {}
-
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one batch of transformed rows."""
@@ -51,82 +59,56 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._take_batch)
+            .foreachBatch(self.store)
         )
-        with _overriding(self.spark, self.settings()):
+        # A stream copies the session's settings as it starts.
+        with overriding(self.spark, self.settings):
             return writer.start()
 
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """`start` on the Parquet files that lie or land in ``folder``."""
+        return self.start(follow_folder(self.spark, folder, self.layout), every)
+
     def replay(self, data_dir: str) -> DataFrame:
         """Stream the stored source table through the job and return the `result`."""
-        feed = replay_table(self.spark, data_dir, self.source_table, f"{self.folder}/feed")
+        source = table_path(data_dir, self.source_table)
+        feed = replay_table(self.spark, source, self.layout, f"{self.folder}/feed")
         self.start(feed).awaitTermination()
         return self.result()
 
-    def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        self.store(rows, batch)
-
-
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need only change that long."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
+class AggregatingJob(StreamJob):
+    """A job whose transform is a streaming aggregation, so each batch holds the changed groups.
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that feeds several tables, for as long as the block runs."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
+    The state has a row per group and not per sale, and rows are pre-aggregated before they reach
+    it. So a few partitions hold it, and every further one would cost a commit per batch.
+    """
 
-def consume(rows: DataFrame) -> None:
-    """Compute a batch whose output is stored already. Spark saves its state only if it is read."""
-    rows.write.format("noop").mode("append").save()
+    output_mode = "update"
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
 
 class StoredTotals(VersionedTable):
-    """A small table of measures by non-null ``keys``. Each batch leaves a version of its number."""
+    """A table of measures by ``keys``. Each batch leaves a version with the batch's number."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: str):
         super().__init__(spark, path, T.StructType.fromDDL(columns))
-        self.keys = list(keys)
+        self.keys = keys
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Put ``changed`` in place of all stored rows with the same keys."""
-        with computed_once(changed):
-            kept = self.read().join(changed, self.keys, "left_anti")
-            if not self.store(changed.unionByName(kept), batch):
-                consume(changed)
+        both = changed.withColumn("age", F.lit(0)).unionByName(self.read().withColumn("age", F.lit(1)))
+        newest = F.min("age").over(Window.partitionBy(*self.keys))
+        current = both.withColumn("newest", newest).where("age = newest")
+        self._advance(current.select(*self.layout.names), changed, batch)
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add ``increments`` to the stored measures."""
         measures = [name for name in self.layout.names if name not in self.keys]
-        summed = self.read().unionByName(increments).groupBy(*self.keys).agg(*added_up(*measures))
-        if not self.store(summed, batch):
-            consume(increments)
-
-
-class AggregatingJob(StreamJob):
-    """A job whose transform is a streaming aggregation, so each batch holds the changed groups.
-
-    The state has a row per group and not per sale, and rows are pre-aggregated before they reach
-    it. A few partitions hold it at any scale, and every further one would cost a commit per batch.
-    """
-
-    output_mode = "update"
-    state_partitions = 4
+        summed = increments.unionByName(self.read()).groupBy(*self.keys).agg(*added_up(*measures))
+        self._advance(summed, increments, batch)
 
-    def settings(self) -> Mapping[str, str]:
-        return {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+    def _advance(self, table: DataFrame, batch_rows: DataFrame, batch: int) -> None:
+        if not self.store(table, batch):
+            # The batch is a repeat, but Spark saves a stream's state only if the batch is read.
+            batch_rows.write.format("noop").mode("append").save()

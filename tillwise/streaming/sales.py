@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import cleaning, corrections
 from tillwise.operators.keyed import KeyedTable
 from tillwise.schema import FIELDS, SEQUENCED_CLEAN, TABLES
+from tillwise.session import cached, together
 from tillwise.sources.numbered import append_batch
 from tillwise.sources.tables import read_posted
-from tillwise.streaming.job import StreamJob, computed_once
+from tillwise.streaming.job import StreamJob
 
 
 class CleanSales(StreamJob):
@@ -29,10 +30,13 @@ class CleanSales(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         routed = cleaning.route_rows(rows)
-        with computed_once(routed.rows):
-            append_batch(routed.rejected, f"{self.folder}/rejected", batch)
-            append_batch(routed.returns, f"{self.folder}/returns", batch)
+        with cached(routed.rows):
             self.sales.apply(cleaning.add_features(routed.sales), batch)
+            together(
+                self.spark,
+                lambda: append_batch(routed.returns, f"{self.folder}/returns", batch),
+                lambda: append_batch(routed.rejected, f"{self.folder}/rejected", batch),
+            )
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -54,8 +58,11 @@ class ApplyCorrections(StreamJob):
         return KeyedTable(self.spark, path, layout, "transaction_id", corrections.latest_first())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        append_batch(corrections.unusable(rows), f"{self.folder}/quarantine", batch)
-        self.sales.apply(corrections.winning(rows), batch)
+        together(
+            self.spark,
+            lambda: self.sales.apply(corrections.winning(rows), batch),
+            lambda: append_batch(corrections.unusable(rows), f"{self.folder}/quarantine", batch),
+        )
 
     def result(self) -> DataFrame:
         return corrections.not_voided(self.sales.read()).select(*FIELDS, "correction_id")

@@ -11,7 +11,7 @@ from tillwise.functions.parsing import as_day, as_decimal
 from tillwise.operators.cleaning import add_features, drop_missing
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
-from tillwise.streaming.job import AggregatingJob, StoredTotals, computed_once
+from tillwise.streaming.job import AggregatingJob, StoredTotals
 
 # A row is late if it arrives more than this many days after its date.
 LATE_AFTER_DAYS = 2
@@ -23,6 +23,7 @@ class DashboardTotals(AggregatingJob):
     """Keeps ``totals`` per category, channel and month."""
 
     source_table = "posted_transactions"
+    source_columns = ("date", "category", "channel", "revenue")
 
     @cached_property
     def totals(self) -> StoredTotals:
@@ -54,6 +55,7 @@ class QualityMonitor(AggregatingJob):
     """Keeps ``daily_counts`` of the raw feed's defects per UTC day of arrival."""
 
     source_table = "raw_transactions"
+    source_columns = ("received_at", "date", "revenue", "city")
 
     @cached_property
     def counts(self) -> StoredTotals:
@@ -98,6 +100,9 @@ class TopProducts(AggregatingJob):
     """
 
     source_table = "posted_transactions"
+    source_columns = ("date", "product_name", "revenue")
+    # There may be any number of products, so this state is spread like any other shuffle.
+    settings = {}
 
     @cached_property
     def weekly(self) -> StoredTotals:
@@ -106,7 +111,7 @@ class TopProducts(AggregatingJob):
             self.spark,
             f"{self.folder}/weekly",
             ["week", "product_name"],
-            "week date, product_name string, orders bigint, revenue double",
+            "week date, product_name string, orders bigint, revenue double, changed_in bigint",
         )
 
     @cached_property
@@ -124,19 +129,17 @@ class TopProducts(AggregatingJob):
         return sales.groupBy(*self.weekly.keys).agg(*orders_and_revenue())
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        self.weekly.upsert(rows.withColumn("changed_in", F.lit(batch)), batch)
         starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WEEKS_PER_WINDOW)))
-        window_start = F.explode(starts).alias("window_start")
-        with computed_once(rows):
-            self.weekly.upsert(rows, batch)
-            windows = (
-                self.weekly.read()
-                .select("*", window_start)
-                .join(rows.select(window_start).distinct(), "window_start", "left_semi")
-                .groupBy("window_start", "product_name")
-                .agg(*added_up("orders", "revenue"))
-            )
-            order = (F.desc("revenue"), "product_name")
-            self.rankings.upsert(top_per_group(windows, ["window_start"], TOP_PRODUCTS, *order), batch)
+        weeks = self.weekly.read().withColumn("window_start", F.explode(starts))
+        changed = weeks.where(F.col("changed_in") == batch).select("window_start").distinct()
+        windows = (
+            weeks.join(changed, "window_start", "left_semi")
+            .groupBy("window_start", "product_name")
+            .agg(*added_up("orders", "revenue"))
+        )
+        order = (F.desc("revenue"), "product_name")
+        self.rankings.upsert(top_per_group(windows, ["window_start"], TOP_PRODUCTS, *order), batch)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
