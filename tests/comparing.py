@@ -1,5 +1,8 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Comparing results with DuckDB statements and with what lies in output folders."""
 
+import csv
+import io
+import json
 import math
 from pathlib import Path
 
@@ -52,3 +55,21 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert df.dtypes == list(zip(result.columns, types)), f"{df.dtypes} {result.columns} {types}"
         assert_same_rows(df, result.fetchall())
+
+
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that ``sql`` gives over the tables in ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def stored_records(folder: Path) -> list[dict]:
+    """The JSON records that a job wrote to ``folder``."""
+    lines = (line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
+def stored_csv(folder: Path) -> list[dict]:
+    """The CSV records that a job wrote to ``folder``, as another CSV reader sees them."""
+    texts = (part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
