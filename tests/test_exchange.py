@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from tests.comparing import assert_same_rows, query, stored_csv, stored_records
-from tests.odd_tables import AWKWARD_TEXTS
-from tillwise.plans import exchange, report_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, query, stored_csv, stored_records
+from tests.odd_tables import AWKWARD_TEXTS, odd_rows
+from tillwise.plans import dashboard, dashboard_sql, exchange, report, report_sql
 from tillwise.schema import CLEAN, FIELDS
 from tillwise.session import overriding
 from tillwise.sources import csv_files
@@ -104,3 +104,19 @@ def test_each_message_is_stored_once_as_typed_or_quarantined(spark, odd_dir, tmp
     quarantine, typed = (spark.read.parquet(str(tmp_path / name)) for name in ("quarantine", "transactions"))
     assert_same_rows(quarantine.drop("sent_at"), [m for m in messages if not _is_one_object(m[1] or "")])
     assert typed.count() + quarantine.count() == len(messages)
+
+
+def test_report_and_dashboard_read_the_clean_csv_like_a_table(spark, odd_dir, tables, tmp_path):
+    exchange.clean_csv_round_trip(spark, odd_dir, tmp_path)
+    files = str(tmp_path / "clean")
+    # CSV cannot tell empty text from null.
+    as_table = tables(
+        posted_transactions=[
+            {name: value for name, value in row.items() if value != ""}
+            for row in odd_rows()["posted_transactions"]
+        ]
+    )
+    sections = report.revenue_report_from_csv(spark, files)
+    assert_matches_sql(sections, report_sql.REVENUE_REPORT, as_table)
+    view = dashboard.dashboard_view_from_csv(spark, files, "Gadgets", "Newsletter")
+    assert_matches_sql(view, dashboard_sql.DASHBOARD_SNAPSHOT, as_table)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.schema import SchemaError
 from tillwise.session import overriding, together
-from tillwise.sources import scratch
+from tillwise.sources import numbered, scratch
 from tillwise.sources.tables import read_posted, write_table
 
 
@@ -57,3 +57,13 @@ def test_overridden_settings_come_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), overriding(spark, settings):
         together(spark, spark.range(5).count, lambda: 1 / 0)
     assert spark.conf.getAll == before
+
+
+def test_a_versioned_table_prunes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbered, "VERSIONS_KEPT", 2)
+    for versions in ([0], [0, 1, 2, 3, 4]):
+        table = numbered.VersionedTable(spark, str(tmp_path), spark.range(0).schema)
+        for version in versions:
+            table.store(spark.range(version), version)
+    assert table.numbers() == [0, 3, 4]
+    assert table.read().count() == 4

@@ -61,6 +61,7 @@ STATEMENTS = {
     profiling.total_null_count: profiling_sql.TOTAL_NULL_COUNT,
     profiling.negative_count: profiling_sql.NEGATIVE_COUNT,
     profiling.value_shares: profiling_sql.VALUE_SHARES,
+    profiling.spelling_variants: profiling_sql.SPELLING_VARIANTS,
     profiling.duplicate_id_conflicts: profiling_sql.DUPLICATE_ID_CONFLICTS,
     profiling.preview_rows: profiling_sql.FIRST_RAW_ROWS,
     profiling.preview: profiling_sql.FIRST_POSTED_ROWS,
@@ -80,6 +81,8 @@ STATEMENTS = {
     report.peak_month: report_sql.PEAK_MONTH,
     report.year_over_year_revenue: report_sql.YEAR_OVER_YEAR_REVENUE,
     report.daily_revenue_rolling: report_sql.DAILY_REVENUE_ROLLING,
+    report.unusual_days: report_sql.UNUSUAL_DAYS,
+    report.revenue_bridge: report_sql.REVENUE_BRIDGE,
     report.category_revenue: report_sql.CATEGORY_REVENUE,
     report.discount_effect: report_sql.DISCOUNT_EFFECT,
     report.segment_summary: report_sql.SEGMENT_SUMMARY,
@@ -127,6 +130,7 @@ STATEMENTS = {
     pricing.estimate_missing_revenue: pricing_sql.MISSING_REVENUE,
     ledger.publish_by_quarter: ledger_sql.QUARTER_FIGURES,
     ledger.merge_new_sales: ledger_sql.MERGED_SALES,
+    ledger.resent_sale_conflicts: ledger_sql.RESENT_SALE_CONFLICTS,
     ledger.upsert_corrections: ledger_sql.CORRECTED_SALES,
     ledger.restate_monthly_revenue: ledger_sql.RESTATED_MONTHS,
     exchange.clean_csv_round_trip: exchange_sql.CLEAN_ROWS_FROM_CSV,

@@ -46,7 +46,7 @@ def test_restarted_cleaning_routes_every_row_once(spark, odd_dir, tmp_path):
 
 
 def test_restarted_ingestion_stores_every_message_once(spark, odd_dir, tmp_path):
-    result = _run_with_stops(spark, intake.stream_ingest_records, odd_dir, tmp_path, "daily_totals/version")
+    result = _run_with_stops(spark, intake.stream_ingest_records, odd_dir, tmp_path, "totals/version")
     assert_matches_sql(result, results_sql.DAILY_MESSAGE_TOTALS, odd_dir)
     for table, condition in {"transactions": "readable", "quarantine": "NOT readable"}.items():
         expected = f"SELECT DISTINCT message_id FROM {exchange_sql.DELIVERIES} WHERE {condition}"

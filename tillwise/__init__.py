@@ -1,7 +1,5 @@
 """Cleaning and analysis of retail sales transactions on Apache Spark.
 
-Layers, each built only on the ones before it:
-
 * ``functions``: column expressions.
 * ``sources``: reading and writing tables, CSV files and JSON records.
 * ``operators`` and ``models``: DataFrame in, DataFrame out.

@@ -1,8 +1,12 @@
-"""Daily revenue forecasts per category: yearly growth times month, weekday and payday factors."""
+"""Daily revenue forecasts per category: yearly growth times month, weekday and payday factors.
+
+All categories are fitted at once, by windows over their daily totals. A window holds one row per
+calendar day at most, however many sales there are.
+"""
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_between
@@ -17,60 +21,82 @@ MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 # Each calendar factor, and how many ordinary days of evidence pull it towards 1.
 CALENDAR_FACTORS = ((F.month, 2), (F.weekday, 20), (F.dayofmonth, 40))
 
-# While learning, a day counts as at most this multiple of its month's mean: a flash sale or one
+# While learning, a day counts as at most this multiple of its month's median: a flash sale or one
 # bulk order says little about other days.
 SPIKE_LIMIT = 2.0
 
 
 def forecast_category_revenue(transactions: DataFrame, start: dt.date, days: int) -> DataFrame:
-    """For ``days`` days from ``start``: ``actual_revenue``, a flat ``baseline`` and the ``forecast``.
+    """For ``days`` days from ``start``: ``actual_revenue``, ``baseline`` and ``forecast``.
 
     Only rows before ``start`` are learned from, and only categories with such rows appear. The
-    baseline is the daily mean of the 365 days before ``start``. All categories are fitted at once
-    by windows over their daily totals.
+    baseline is the daily mean of the 365 days before ``start``. The forecast is that of a typical
+    day, which keeps absolute errors low; rare large orders put the true total somewhat above it.
     """
-    daily = materialize(daily_totals(transactions))
-    age, seen, fit = days_between("date", F.lit(start)), F.col("seen"), F.col("fit")
-    last_day = F.lit(start + dt.timedelta(days=days - 1))
+    seen, fit = F.col("seen"), F.col("fit")
+    limit = SPIKE_LIMIT * F.median(F.when(seen > 0, seen)).over(_within(F.trunc("date", "month")))
+    tamed = F.when(seen > limit, limit).when(seen < 0, 0.0).otherwise(seen)
     series = (
+        _daily_series(materialize(daily_totals(transactions)), start, days)
+        .withColumn("baseline", _seen_in_year(1) / YEAR)
+        .withColumn("seen", tamed)
+        .withColumn("fit", _growth() ** (-F.col("age") / YEAR))
+        .withColumn("fit", fit * _factor(0))
+    )
+    for part, prior_days in CALENDAR_FACTORS:
+        series = series.withColumn("fit", fit * _factor(prior_days, part("date")))
+
+    # A category that sells nothing on most days keeps its mean, as zero would be of no use.
+    typical = F.median(F.try_divide(seen, fit)).over(_within())
+    forecast = fit * F.when(typical > 0, typical).otherwise(1.0)
+    return (
+        series.withColumn("forecast", forecast)
+        .where(F.col("age") <= 0)
+        .selectExpr("category", "date", "revenue AS actual_revenue", "baseline", "forecast")
+    )
+
+
+def _within(*parts: Column) -> WindowSpec:
+    return Window.partitionBy("category", *parts)
+
+
+def _daily_series(daily: DataFrame, start: dt.date, days: int) -> DataFrame:
+    """Every day from a category's first sale on, its ``age``, and what may be ``seen`` of it."""
+    age, last_day = days_between("date", F.lit(start)), F.date_add(F.lit(start), days - 1)
+    return (
         daily.where(age > 0)
         .groupBy("category")
-        .agg(F.min("date").alias("first_date"))
-        .select("category", F.explode(F.sequence("first_date", last_day)).alias("date"))
+        .agg(F.min("date").alias("first_day"))
+        .select("category", F.explode(F.sequence("first_day", last_day)).alias("date"))
         .join(daily, ["category", "date"], "left")
         .fillna(0)
-        .withColumn("seen", F.when(age > 0, F.col("revenue")))
+        .withColumns({"age": age, "seen": F.when(age > 0, F.col("revenue"))})
     )
 
-    def within(*parts: Column):
-        return Window.partitionBy("category", *parts)
 
-    last_year = F.sum(F.when(age <= YEAR, seen)).over(within())
-    year_before = F.sum(F.when(age.between(YEAR + 1, 2 * YEAR), seen)).over(within())
-    measured = F.when(F.max(age).over(within()) >= 2 * YEAR, F.try_divide(last_year, year_before))
-    growth = F.least(F.greatest(F.coalesce(measured, F.lit(1.0)), F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
-    series = series.withColumns({"baseline": last_year / YEAR, "fit": growth ** (-age / YEAR)})
+def _seen_in_year(years_back: int) -> Column:
+    in_year = F.ceil(F.col("age") / YEAR) == years_back
+    return F.sum(F.when(in_year, F.col("seen"))).over(_within())
 
-    usual = F.avg(F.when(seen > 0, seen)).over(within(F.trunc("date", "month")))
-    tamed = F.when(seen > SPIKE_LIMIT * usual, SPIKE_LIMIT * usual).when(seen < 0, 0.0)
-    series = series.withColumn("seen", tamed.otherwise(seen))
 
-    def factor(prior_days: int, *parts: Column) -> Column:
-        fitted = F.when(seen.isNotNull(), fit)
-        prior = prior_days * F.avg(fitted).over(within(*parts))
-        sums = (F.sum(value).over(within(*parts)) + prior for value in (seen, fitted))
-        return F.coalesce(F.try_divide(*sums), F.lit(1.0))
+def _growth() -> Column:
+    """The last year over the one before; 1 for a category with less than two years of sales."""
+    has_two_years = F.max("age").over(_within()) >= 2 * YEAR
+    measured = F.when(has_two_years, F.try_divide(_seen_in_year(1), _seen_in_year(2)))
+    growth = F.coalesce(measured, F.lit(1.0))
+    return F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
 
-    series = series.withColumn("fit", fit * factor(0))
-    for part, prior_days in CALENDAR_FACTORS:
-        series = series.withColumn("fit", fit * factor(prior_days, part("date")))
-    return series.where(age <= 0).select(
-        "category", "date", F.col("revenue").alias("actual_revenue"), "baseline", fit.alias("forecast")
-    )
+
+def _factor(prior_days: int, *parts: Column) -> Column:
+    """Seen over fitted revenue on the past days that share ``parts`` with a day."""
+    fitted, alike = F.when(F.isnotnull("seen"), F.col("fit")), _within(*parts)
+    prior = prior_days * F.avg(fitted).over(alike)
+    ratio = F.try_divide(F.sum("seen").over(alike) + prior, F.sum(fitted).over(alike) + prior)
+    return F.coalesce(ratio, F.lit(1.0))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """Per category: the summed absolute error of the forecast and of the baseline, and their ratio."""
+    """Per category: the summed absolute error of forecast and baseline, and their ratio."""
     forecast, baseline = (
         F.sum(F.abs(F.col(name) - F.col("actual_revenue"))) for name in ("forecast", "baseline")
     )

@@ -174,6 +174,16 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return type_fields(raw, reason=rejection_reason()).where(F.isnull("reason")).drop("reason")
 
 
+def first_sales(raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER) -> DataFrame:
+    """The first acceptable sale of every transaction id, typed and with a city."""
+    return (
+        raw.transform(accepted_rows)
+        .transform(select_sales)
+        .transform(fill_missing)
+        .transform(dedup_keep_first, order_by=order_by)
+    )
+
+
 def clean_transactions(
     raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
@@ -183,10 +193,7 @@ def clean_transactions(
     """
     kept = [name for name in FIELDS if name in (*fields, "date", "revenue")]
     return (
-        raw.transform(accepted_rows)
-        .transform(select_sales)
-        .transform(fill_missing)
-        .transform(dedup_keep_first, order_by=order_by)
+        first_sales(raw, order_by)
         .select(*order_by, *kept)
         .transform(materialize)
         .transform(trim_outliers)

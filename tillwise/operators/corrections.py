@@ -1,11 +1,12 @@
 """Back-office amendments and cancellations, which may arrive repeatedly and out of order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import added_up, orders_and_revenue
 from tillwise.operators.cleaning import drop_missing, fill_missing
 from tillwise.operators.ranking import dedup_keep_first
+from tillwise.schema import FIELDS
 
 AMEND, VOID = "amend", "void"
 MONTH_KEYS = ("year", "month", "category")
@@ -42,7 +43,24 @@ def not_voided(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("change_kind").eqNullSafe(VOID))
 
 
-def _by_month(transactions: DataFrame):
+def disagreements(posted: DataFrame, resent: DataFrame) -> DataFrame:
+    """The ids for which two tables with one row per id differ, where, and by how much revenue."""
+    key, *others = FIELDS
+    differing = (F.expr(f"if(posted.{name} <=> resent.{name}, NULL, '{name}')") for name in others)
+    return (
+        posted.alias("posted")
+        .join(resent.alias("resent"), key)
+        .select(
+            key,
+            "resent.row_seq",
+            F.concat_ws(",", *differing).alias("differing_fields"),
+            (F.col("resent.revenue") - F.col("posted.revenue")).alias("revenue_difference"),
+        )
+        .where(F.col("differing_fields") != "")
+    )
+
+
+def _by_month(transactions: DataFrame) -> GroupedData:
     dated = drop_missing(transactions, ["date", "category"])
     return dated.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "category")
 

@@ -17,14 +17,19 @@ from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import distinct_sorted
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
-from tillwise.operators.sketches import distinct_estimate, distinct_sketch
+from tillwise.operators.sketches import distinct_estimate, sketch_input
 from tillwise.operators.skew import join_lookup
 from tillwise.operators.slices import FILTERS
+from tillwise.session import overriding
 from tillwise.sources.scratch import materialize
 
 # Sketches of buyers have two to the power of this many registers: a standard error of 0.8%.
 BUYER_PRECISION = 14
 
+# By default a task that meets more than 128 cells sorts all its rows. Sketches are small enough
+# for it to hold far more.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 _PANEL_ITEMS = (
     [("month", month) for month in MONTHS]
     + [("segment", segment) for segment in SEGMENTS]
@@ -110,9 +115,13 @@ def top_products_per_slice(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame
 
 def approx_distinct_customers(sales: DataFrame) -> DataFrame:
     """Exact ``orders`` and estimated distinct ``customers`` of every setting with sales."""
-    cells = sales.groupBy(*FILTERS).agg(
-        F.count("*").alias("orders"), distinct_sketch("customer_id", BUYER_PRECISION).alias("buyers")
+    cells = (
+        sales.withColumn("buyer", sketch_input("customer_id"))
+        .groupBy(*FILTERS)
+        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("buyer", BUYER_PRECISION).alias("buyers"))
     )
+    with overriding(sales.sparkSession, _SKETCHES_IN_MEMORY):
+        cells = materialize(cells)
     settings = _in_every_setting(cells).groupBy(*FILTERS)
     return settings.agg(*added_up("orders"), distinct_estimate("buyers").alias("customers"))
 

@@ -63,7 +63,7 @@ class KeyedTable:
         latest = self._snapshots.numbers()[-1:]
         pending = [n for n in self._changes.numbers() if n >= max(latest, default=0)]
         snapshot = self._snapshots.load(latest, self._snapshots.layout)
-        changes = self._changes.load(pending, self._changes.layout)
+        changes = self._changes.read(pending)
         if not pending:
             return snapshot
         if not latest:

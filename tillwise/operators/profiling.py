@@ -68,13 +68,18 @@ def distinct_first_seen(df: DataFrame, col: str = "channel", order_by: str = "ro
     return with_position(firsts, "_first", col).drop("_first")
 
 
+def _value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A stored table of ``field``, non-null ``value`` and ``row_count``, from one scan."""
+    values = df.unpivot([], list(fields), "field", "value").where(F.isnotnull("value"))
+    return materialize(values.groupBy("field", "value").agg(F.count("*").alias("row_count")))
+
+
 def value_shares(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Frequency tables of several text fields from one scan, most frequent value first.
 
     A field may have any number of values: they are ranked in parallel.
     """
-    values = df.unpivot([], list(fields), "field", "value").where(F.isnotnull("value"))
-    counts = materialize(values.groupBy("field", "value").agg(F.count("*").alias("row_count")))
+    counts = _value_counts(df, fields)
     ranked = running(
         counts,
         ["field"],
@@ -94,6 +99,23 @@ def value_share(df: DataFrame, col: str = "category") -> DataFrame:
     return value_shares(df, [col]).drop("field").withColumnRenamed("value", col)
 
 
+def spelling_variants(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The values that differ from a more frequent ``usual_value`` only in case or white space.
+
+    Of equally frequent spellings, the last in code point order counts as the usual one.
+    """
+    plain = F.lower(F.trim(F.regexp_replace("value", r"\s+", " ")))
+    counts = _value_counts(df, fields).withColumn("plain", plain)
+    usual = counts.groupBy("field", "plain").agg(F.max(F.struct("row_count", "value")).alias("top"))
+    return (
+        counts.join(usual, ["field", "plain"])
+        .where("value != top.value")
+        .selectExpr(
+            "field", "value", "row_count", "top.value AS usual_value", "top.row_count AS usual_rows"
+        )
+    )
+
+
 def raw_overview(raw: DataFrame) -> DataFrame:
     """``measure`` and ``value``: the shape, repeats, negative amounts and gaps of a raw table."""
     copies = F.col("_copies")

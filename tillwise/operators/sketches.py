@@ -26,13 +26,13 @@ def _merge_group() -> Column:
     return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")
 
 
-def distinct_sketch(col: str, precision: int = DISTINCT_PRECISION) -> Column:
-    """Aggregate the non-null values of ``col`` into a HyperLogLog sketch that can be merged."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(col), F.xxhash64(col)), precision)
+def sketch_input(col: str) -> Column:
+    """A text as a number for ``hll_sketch_agg``, which is slower on text and skips empty text."""
+    return F.when(F.isnotnull(col), F.xxhash64(col))
 
 
 def distinct_estimate(sketches: str) -> Column:
-    """Aggregate sketches from `distinct_sketch` into an estimate of their distinct values."""
+    """Aggregate HyperLogLog sketches into an estimate of their distinct values."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
@@ -61,13 +61,17 @@ def flag_approx_outliers(df: DataFrame, col: str = "revenue") -> DataFrame:
 def approx_profile(df: DataFrame) -> DataFrame:
     """Per text column: exact rows, nulls and longest value, and estimated distinct values."""
     parts = (
-        df.select("*", _merge_group())
+        df.select(
+            _merge_group(),
+            *(F.length(name).alias(f"{name}_length") for name in df.columns),
+            *(sketch_input(name).alias(name) for name in df.columns),
+        )
         .groupBy("_merge_group")
         .agg(
             F.count("*").alias("_rows"),
             *(F.count(name).alias(f"{name}_filled") for name in df.columns),
-            *(F.max(F.length(name)).alias(f"{name}_length") for name in df.columns),
-            *(distinct_sketch(name).alias(f"{name}_sketch") for name in df.columns),
+            *(F.max(f"{name}_length").alias(f"{name}_length") for name in df.columns),
+            *(F.hll_sketch_agg(name, DISTINCT_PRECISION).alias(name) for name in df.columns),
         )
     )
     rows = total("_rows")
@@ -77,7 +81,7 @@ def approx_profile(df: DataFrame) -> DataFrame:
             rows.alias("row_count"),
             (rows - total(f"{name}_filled")).alias("null_count"),
             F.max(f"{name}_length").alias("max_length"),
-            distinct_estimate(f"{name}_sketch").alias("distinct_values"),
+            distinct_estimate(name).alias("distinct_values"),
         )
         for name in df.columns
     )

@@ -7,7 +7,7 @@ discount levels and not by the number of sales.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import orders_and_revenue, percent_change, total
+from tillwise.functions.measures import orders_and_revenue, percent_change, total, zero_if_null
 from tillwise.operators.alignment import attach_scalars
 from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import date_range
@@ -70,3 +70,56 @@ def discount_effect(transactions: DataFrame) -> DataFrame:
     undiscounted = F.max(F.when(F.col("discount_points") == 0, F.col("aov")))
     baseline = undiscounted.over(Window.partitionBy("category"))
     return levels.withColumn("aov_change_pct", percent_change("aov", baseline))
+
+
+def unusual_days(transactions: DataFrame, deviations: float = 5.0, weeks: int = 4) -> DataFrame:
+    """The days on which a category had far more or far fewer orders than usual.
+
+    Usual is the mean of the same weekday in the ``weeks`` before and after. A day is reported if it
+    is at least ``deviations`` away from that, in units of the chance variation of such a count.
+    """
+    orders, usual = F.col("orders"), F.col("usual_orders")
+    same_weekday = Window.partitionBy("category", F.weekday("date")).orderBy("date")
+    around = same_weekday.rowsBetween(-weeks, weeks)
+    others = F.try_divide(F.sum(orders).over(around) - orders, F.count("*").over(around) - 1)
+    return (
+        fill_days(materialize(daily_totals(transactions)))
+        .withColumn("usual_orders", others)
+        .withColumn("deviations", (orders - usual) / F.sqrt(usual + 1))
+        .where(F.abs("deviations") >= deviations)
+    )
+
+
+def revenue_bridge(sales: DataFrame, year: int) -> DataFrame:
+    """Per category, five parts that add up to the change in revenue from the year before.
+
+    Products sold in both years give the effects of ``volume`` (more units overall), ``mix`` (units
+    moving between products) and ``price`` (revenue per unit of each product). The others are
+    ``launched`` or ``discontinued``. Only named products with a positive quantity count.
+    """
+    sides = {"before": F.col("year") == year - 1, "after": F.col("year") == year}
+    products = (
+        drop_missing(sales, ["category", "product_name"])
+        .where((F.col("quantity") > 0) & F.col("year").between(year - 1, year))
+        .groupBy("category", "product_name")
+        .agg(
+            *(total("revenue", rows).alias(side) for side, rows in sides.items()),
+            *(total("quantity", rows).alias(f"units_{side}") for side, rows in sides.items()),
+        )
+    )
+    before, after, units_before, units_after = map(F.col, products.columns[2:])
+    lasting = (units_before > 0) & (units_after > 0)
+    base = total(before, lasting)
+    at_old_mix = base * zero_if_null(
+        F.try_divide(total(units_after, lasting), total(units_before, lasting))
+    )
+    at_old_prices = total(units_after * F.try_divide(before, units_before), lasting)
+    return products.groupBy("category").agg(
+        total(before).alias("revenue_before"),
+        (at_old_mix - base).alias("volume"),
+        (at_old_prices - at_old_mix).alias("mix"),
+        (total(after, lasting) - at_old_prices).alias("price"),
+        total(after, ~lasting).alias("launched"),
+        (0.0 - total(before, ~lasting)).alias("discontinued"),
+        total(after).alias("revenue_after"),
+    )

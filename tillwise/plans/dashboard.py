@@ -10,6 +10,7 @@ from tillwise.operators import alignment, cubes, insights, panels, revenue, slic
 from tillwise.operators.cleaning import coerce_numeric
 from tillwise.plans import read_sales
 from tillwise.schema import FIELDS
+from tillwise.sources.csv_files import scan_clean_csv
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import read_posted, read_raw, read_table, write_table
 
@@ -25,6 +26,13 @@ def dashboard_view(
     return panels.dashboard_snapshot(read_sales(spark, data_dir), category, channel, quarter)
 
 
+def dashboard_view_from_csv(
+    spark: SparkSession, input_dir: str, category: str = ALL, channel: str = ALL, quarter: str = ALL
+) -> DataFrame:
+    """The KPIs and all five panels for one filter setting, from clean CSV files."""
+    return panels.dashboard_snapshot(scan_clean_csv(spark, input_dir), category, channel, quarter)
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view of gadgets sold through the newsletter."""
     return dashboard_view(spark, data_dir, category="Gadgets", channel="Newsletter")

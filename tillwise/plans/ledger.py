@@ -13,7 +13,6 @@ from tillwise.functions.formatting import quarter_label
 from tillwise.functions.measures import added_up, orders_and_revenue
 from tillwise.operators import cleaning, corrections
 from tillwise.operators.keyed import KeyedTable
-from tillwise.operators.ranking import dedup_keep_first
 from tillwise.plans import read_sales
 from tillwise.schema import CLEAN, FIELDS, TABLES, TRANSACTION
 from tillwise.session import together
@@ -76,13 +75,7 @@ def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: table.store(_posted_copy(spark, data_dir), 0),
         lambda: write_table(_unmergeable(raw), f"{out}/quarantine"),
     )
-    candidates = (
-        raw.transform(cleaning.drop_missing, ["transaction_id"])
-        .transform(cleaning.accepted_rows)
-        .transform(cleaning.select_sales)
-        .transform(cleaning.fill_missing)
-        .transform(dedup_keep_first)
-    )
+    candidates = cleaning.first_sales(cleaning.drop_missing(raw, ["transaction_id"]))
     is_new, outcome = F.isnull("origin"), Observation()
     new_sales = (
         candidates.join(table.read().select("transaction_id", "origin"), "transaction_id", "left")
@@ -106,6 +99,12 @@ def _unmergeable(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
+def resent_sale_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales that merging passes over because their id is posted, though their values differ."""
+    resent = cleaning.first_sales(read_raw(spark, data_dir))
+    return corrections.disagreements(read_posted(spark, data_dir), resent)
+
+
 def upsert_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

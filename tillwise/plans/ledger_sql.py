@@ -1,6 +1,7 @@
 """The results of `tillwise.plans.ledger`, stated in DuckDB's SQL."""
 
 from tillwise.plans.shared_sql import CLEANING_STEPS, FIELD_LIST, SALES
+from tillwise.schema import FIELDS
 
 QUARTER_FIGURES = f"""
 SELECT coalesce(year || '-Q' || quarter, 'undated') AS period, count(*) AS orders,
@@ -15,6 +16,17 @@ UNION ALL
 SELECT {FIELD_LIST}, 'new' FROM first_sales ANTI JOIN posted_transactions USING (transaction_id)
 WHERE transaction_id IS NOT NULL"""
 
+_DIFFERING = ", ".join(
+    f"CASE WHEN p.{name} IS DISTINCT FROM r.{name} THEN '{name}' END" for name in FIELDS[1:]
+)
+
+RESENT_SALE_CONFLICTS = f"""
+WITH {CLEANING_STEPS}
+SELECT transaction_id, r.row_seq, concat_ws(',', {_DIFFERING}) AS differing_fields,
+       r.revenue - p.revenue AS revenue_difference
+FROM posted_transactions p JOIN first_sales r USING (transaction_id) WHERE differing_fields <> ''
+"""
+
 CORRECTION_STEPS = f"""
 winners AS (
     SELECT * REPLACE (coalesce(city, 'Unknown') AS city) FROM transaction_corrections

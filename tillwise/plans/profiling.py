@@ -56,6 +56,11 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(read_raw(spark, data_dir), DESCRIPTIVE_FIELDS)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that are another's but for case or spacing, and so split a group in reports."""
+    return profiling.spelling_variants(read_raw(spark, data_dir), DESCRIPTIVE_FIELDS)
+
+
 def frequent_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """The customers, products and ids that dominate the raw feed, such as the guest account."""
     return sketches.frequent_values(read_raw(spark, data_dir), KEY_FIELDS, min_share)

@@ -7,7 +7,7 @@ from tillwise.operators import alignment, insights, panels, ranking, revenue, tr
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.operators.revenue import TOP_PRODUCTS
 from tillwise.plans import read_sales
-from tillwise.sources.csv_files import sink_csv
+from tillwise.sources.csv_files import scan_clean_csv, sink_csv
 from tillwise.sources.records import write_records
 from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.tables import read_posted, read_raw, write_table
@@ -25,6 +25,14 @@ def revenue_report(
     return write_revenue_report(read_posted(spark, data_dir), year, out)
 
 
+def revenue_report_from_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The revenue report of the clean CSV files in ``input_dir``."""
+    out = output_folder(spark, output_dir, "revenue_report")
+    return write_revenue_report(scan_clean_csv(spark, input_dir), year, out)
+
+
 def write_revenue_report(transactions: DataFrame, year: int, output_dir: str) -> DataFrame:
     """Run `revenue_report` on any table of typed sales."""
     cells = materialize(panels.summary_cells(transactions))
@@ -92,6 +100,16 @@ def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_rolling(read_posted(spark, data_dir))
 
 
+def unusual_days(spark: SparkSession, data_dir: str, deviations: float = 5.0) -> DataFrame:
+    """The days when a category sold far more or less than usual: flash sales and gaps in the feed."""
+    return trends.unusual_days(read_posted(spark, data_dir), deviations)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Why each category's revenue moved since the year before: volume, mix, price and range."""
+    return trends.revenue_bridge(read_sales(spark, data_dir), year)
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and revenue share of every category, ranked and labelled."""
     return revenue.category_revenue(read_posted(spark, data_dir))

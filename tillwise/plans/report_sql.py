@@ -90,6 +90,34 @@ SELECT *, sum(revenue) OVER (PARTITION BY category ORDER BY date ROWS 6 PRECEDIN
        sum(revenue) OVER (PARTITION BY category, year(date) ORDER BY date) AS revenue_ytd
 FROM days"""
 
+UNUSUAL_DAYS = f"""
+WITH days AS ({DAILY_REVENUE_ROLLING})
+SELECT d.category, d.date, d.orders, d.revenue, avg(other.orders) AS usual_orders,
+       (d.orders - usual_orders) / sqrt(usual_orders + 1) AS deviations
+FROM (SELECT *, date + 7 * unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS other_date FROM days) d
+JOIN days other ON other.category = d.category AND other.date = d.other_date
+GROUP BY d.category, d.date, d.orders, d.revenue HAVING abs(deviations) >= 5"""
+
+REVENUE_BRIDGE = f"""
+WITH yearly AS (
+    SELECT category, product_name, year, sum(quantity) AS units, sum(revenue) AS revenue
+    FROM {SALES} WHERE quantity > 0 AND category IS NOT NULL AND product_name IS NOT NULL
+    GROUP BY ALL),
+products AS (
+    SELECT category, a.units AS u0, b.units AS u1, a.revenue AS r0, b.revenue AS r1,
+           sum(a.revenue) FILTER (b.units > 0) OVER (PARTITION BY category)
+           / sum(a.units) FILTER (b.units > 0) OVER (PARTITION BY category) AS mean_price
+    FROM (FROM yearly WHERE year = 2022) a
+    FULL JOIN (FROM yearly WHERE year = 2023) b USING (category, product_name))
+SELECT category, coalesce(sum(r0), 0) AS revenue_before,
+       coalesce(sum((u1 - u0) * mean_price), 0) AS volume,
+       coalesce(sum(u1 * (r0 / u0 - mean_price)), 0) AS mix,
+       coalesce(sum(u1 * (r1 / u1 - r0 / u0)), 0) AS price,
+       coalesce(sum(r1) FILTER (u0 IS NULL), 0) AS launched,
+       coalesce(sum(-r0) FILTER (u1 IS NULL), 0) AS discontinued,
+       coalesce(sum(r1), 0) AS revenue_after
+FROM products GROUP BY category"""
+
 CATEGORY_REVENUE = f"""
 SELECT category, sum(revenue) AS revenue,
        {share("sum(revenue)", "sum(sum(revenue)) OVER ()")} AS share_pct,

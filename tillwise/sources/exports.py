@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import join_lookup
 from tillwise.schema import FIELDS, RAW_TEXT
 from tillwise.session import overriding
 from tillwise.sources import folders
@@ -115,7 +116,8 @@ def judge_exports(
     with overriding(spark, _BALANCED_SCAN):
         lines = _read_lines(spark, paths)
         files = materialize(_check_headers(lines, folder))
-        judged = lines.join(files, "uri").withColumn("verdict", verdict).withColumn("record", record)
+        named = join_lookup(lines, files, ["uri"], "row_no")
+        judged = named.withColumn("verdict", verdict).withColumn("record", record)
         return materialize(
             judged.select(
                 "file_name",

@@ -88,6 +88,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a path to build in, which becomes ``folder`` only if the block finishes.
@@ -110,7 +116,7 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     try:
         yield building.toString()
     except BaseException:
-        files.delete(building, True)
+        delete(spark, building.toString())
         raise
     if replace and files.exists(target):
         stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())

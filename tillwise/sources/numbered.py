@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from tillwise.sources import folders
 
+VERSIONS_KEPT = 5
+
 
 class NumberedFolders:
     """The folders ``<label>-000000``, ``<label>-000001``, ... under one path."""
@@ -61,9 +63,9 @@ class AppendLog(NumberedFolders):
         super().__init__(spark, path, "batch")
         self.layout = layout
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of every batch numbered above ``after``."""
-        return self.load([number for number in self.numbers() if number > after], self.layout)
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        return self.load(self.numbers() if batches is None else batches, self.layout)
 
 
 def append_batch(df: DataFrame, path: str, number: int) -> None:
@@ -72,11 +74,24 @@ def append_batch(df: DataFrame, path: str, number: int) -> None:
 
 
 class VersionedTable(NumberedFolders):
-    """A table that is rewritten: its rows are those of its highest version."""
+    """A table that is rewritten: its rows are those of its highest version.
+
+    Of the versions that this object writes it keeps the last `VERSIONS_KEPT`, so that a slow reader
+    can finish. It never removes a version that it found.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: T.StructType):
         super().__init__(spark, path, "version")
         self.layout = layout
+        self._written: list[int] = []
+
+    def store(self, df: DataFrame, number: int) -> bool:
+        if not super().store(df, number):
+            return False
+        self._written.append(number)
+        if len(self._written) > VERSIONS_KEPT:
+            folders.delete(self.spark, self.folder(self._written.pop(0)))
+        return True
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version."""

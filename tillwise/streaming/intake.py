@@ -4,69 +4,81 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillwise.functions.dates import utc_day
+from tillwise.functions.dates import utc_day, utc_hour
+from tillwise.functions.measures import added_up
 from tillwise.operators import pricing
-from tillwise.schema import FIELDS, TABLES
+from tillwise.schema import FIELDS
 from tillwise.session import cached, together
-from tillwise.sources.numbered import append_batch
+from tillwise.sources.numbered import AppendLog, append_batch
 from tillwise.sources.records import from_records
 from tillwise.sources.tables import read_table
 from tillwise.streaming.job import StoredTotals, StreamJob
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MESSAGE_MEASURES = ("messages", "unreadable", "sale_rows", "return_rows", "net_revenue")
 
 
 class IngestRecords(StreamJob):
-    """Appends each JSON message once to ``transactions`` or ``quarantine``; keeps ``daily_totals``.
+    """Appends each JSON message once to ``transactions`` or ``quarantine``, and keeps ``totals``.
 
-    A message may be delivered again at any time, so every message id is remembered. That state
-    holds only ids, is spread over the cluster, and is kept on disk by RocksDB.
+    A message may be delivered again at any time, so streaming state would have to hold every id
+    for ever. But a copy has the ``sent_at`` of its original, and the totals record which batches
+    hold messages of which hour. Each batch is checked against the ids of just those.
     """
 
     source_table = "transaction_records"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
     @cached_property
     def totals(self) -> StoredTotals:
-        """The stored totals per UTC day of sending."""
+        """The stored totals per hour of sending and batch of arrival."""
         return StoredTotals(
             self.spark,
-            f"{self.folder}/daily_totals",
-            ["sent_day"],
-            "sent_day date, messages bigint, unreadable bigint, sale_rows bigint,"
-            " return_rows bigint, net_revenue double",
+            f"{self.folder}/totals",
+            ["sent_hour", "batch"],
+            "sent_hour timestamp, batch bigint, messages bigint, unreadable bigint,"
+            " sale_rows bigint, return_rows bigint, net_revenue double",
         )
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return from_records(feed.dropDuplicates(["message_id"]))
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        readable, revenue = F.col("readable"), F.col("revenue")
-        typed = rows.where(readable).select("message_id", "sent_at", *FIELDS)
-        unreadable = rows.where(~readable).select(*TABLES[self.source_table].names)
-        increments = rows.select(
-            utc_day("sent_at").alias("sent_day"),
-            F.lit(1).alias("messages"),
-            (~readable).cast("int").alias("unreadable"),
-            (revenue >= 0).cast("int").alias("sale_rows"),
-            (revenue < 0).cast("int").alias("return_rows"),
-            revenue.alias("net_revenue"),
+        unseen = rows.dropDuplicates(["message_id"]).join(
+            self._earlier_ids(rows, batch), "message_id", "left_anti"
         )
-        with cached(rows):
-            # Alone at first, so that the remembered ids are updated by one job only.
-            self.totals.add(increments, batch)
+        readable, revenue = F.col("readable"), F.col("revenue")
+        with cached(from_records(unseen)) as messages:
+            typed = messages.where(readable).select("message_id", "sent_at", *FIELDS)
+            unreadable = messages.where(~readable).select(*rows.columns)
+            increments = messages.select(
+                utc_hour("sent_at").alias("sent_hour"),
+                F.lit(batch).alias("batch"),
+                F.lit(1).alias("messages"),
+                (~readable).cast("int").alias("unreadable"),
+                (revenue >= 0).cast("int").alias("sale_rows"),
+                (revenue < 0).cast("int").alias("return_rows"),
+                revenue.alias("net_revenue"),
+            )
+            append_batch(typed, f"{self.folder}/transactions", batch)
             together(
                 self.spark,
-                lambda: append_batch(typed, f"{self.folder}/transactions", batch),
                 lambda: append_batch(unreadable, f"{self.folder}/quarantine", batch),
+                lambda: self.totals.add(increments, batch),
             )
 
+    def _earlier_ids(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The ids in those earlier batches that could hold an original of one of ``rows``."""
+        hours = rows.select(utc_hour("sent_at").alias("sent_hour")).distinct()
+        shared = self.totals.read().where(F.col("batch") < batch).join(hours, "sent_hour")
+        batches = [row.batch for row in shared.select("batch").distinct().collect()]
+        ids = T.StructType([self.layout["message_id"]])
+        typed, unreadable = (
+            AppendLog(self.spark, f"{self.folder}/{table}", ids).read(batches)
+            for table in ("transactions", "quarantine")
+        )
+        return typed.union(unreadable)
+
     def result(self) -> DataFrame:
-        return self.totals.read()
+        days = self.totals.read().groupBy(utc_day("sent_hour").alias("sent_day"))
+        return days.agg(*added_up(*_MESSAGE_MEASURES))
 
 
 class PriceOrders(StreamJob):
