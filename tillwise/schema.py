@@ -44,7 +44,6 @@ CLEAN = _layout(
 )
 
 _ROW_SEQ = _layout(row_seq=T.LongType())
-SEQUENCED_TRANSACTION = _layout(_ROW_SEQ, TRANSACTION)
 SEQUENCED_CLEAN = _layout(_ROW_SEQ, CLEAN)
 
 TABLES = {
