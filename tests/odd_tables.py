@@ -125,6 +125,7 @@ def _export_lines(rng: random.Random, size: int) -> list[dict]:
         "b.csv": header,
         "B two [1].csv": "\N{BYTE ORDER MARK}" + header + "\r",
         "50%+a=b.csv": header,
+        "Décor 小型.csv": header,
         "foreign.csv": ",".join(reversed(FIELDS)),
         "blank first.csv": "",
     }

@@ -20,12 +20,6 @@ def estimated_margin(revenue: ColumnOrName, rate: float = MARGIN_RATE) -> Column
     return column(revenue) * rate
 
 
-def _without_sine_noise(factor: float) -> float:
-    """0.8 for 0.7999999999999999: the last bit decides amounts that fall on a half step."""
-    short = round(factor, 6)
-    return short if abs(factor - short) < 1e-12 else factor
-
-
 def seasonal_factor(
     month: ColumnOrName, amplitude: float = SEASON_AMPLITUDE, phase: float = SEASON_PHASE
 ) -> Column:
@@ -34,7 +28,7 @@ def seasonal_factor(
     The twelve factors are a lookup table, so no sine is taken per row.
     """
     curve = (1 + amplitude * math.sin((m - phase) * math.pi / 6) for m in range(1, 13))
-    return F.get(constant_array(map(_without_sine_noise, curve), "double"), column(month) - 1)
+    return F.get(constant_array(curve, "double"), column(month) - 1)
 
 
 def discounted_amount(

@@ -48,7 +48,7 @@ def forecast_category_revenue(transactions: DataFrame, start: dt.date, days: int
 
     # A category that sells nothing on most days keeps its mean, as zero would be of no use.
     typical = F.median(F.try_divide(seen, fit)).over(_within())
-    forecast = fit * F.when(typical > 0, typical).otherwise(1.0)
+    forecast = F.rint(fit * F.when(typical > 0, typical).otherwise(1.0))
     return (
         series.withColumn("forecast", forecast)
         .where(F.col("age") <= 0)

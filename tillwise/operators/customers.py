@@ -14,6 +14,7 @@ from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.quantiles import OrderStatistics
 from tillwise.operators.revenue import revenue_by
 from tillwise.operators.running import running
+from tillwise.session import together
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import constant_table
 
@@ -55,18 +56,14 @@ def _score(customers: DataFrame, merit: Column) -> Column:
 def value_scores(transactions: DataFrame) -> DataFrame:
     """Every customer's totals and their scores from 1 to 5 for recency, frequency and revenue."""
     customers = customer_totals(transactions)
-    return customers.select(
-        "customer_id",
-        "orders",
-        "revenue",
-        order_value(),
-        "first_date",
-        "last_date",
-        "recency_days",
-        _score(customers, -F.col("recency_days")).alias("recency_score"),
-        _score(customers, F.col("orders")).alias("frequency_score"),
-        _score(customers, F.col("revenue")).alias("revenue_score"),
+    scores = together(
+        customers.sparkSession,
+        lambda: _score(customers, -F.col("recency_days")).alias("recency_score"),
+        lambda: _score(customers, F.col("orders")).alias("frequency_score"),
+        lambda: _score(customers, F.col("revenue")).alias("revenue_score"),
     )
+    history = ("first_date", "last_date", "recency_days")
+    return customers.select("customer_id", "orders", "revenue", order_value(), *history, *scores)
 
 
 def order_sequence(transactions: DataFrame) -> DataFrame:

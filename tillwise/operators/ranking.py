@@ -14,7 +14,7 @@ def whole_summary() -> WindowSpec:
 
     It runs in a single task. For rows that grow with the data use `tillwise.operators.running`.
     """
-    return Window.partitionBy(F.lit(0))
+    return Window.partitionBy()
 
 
 def with_position(summary: DataFrame, *order: ColumnOrName) -> DataFrame:

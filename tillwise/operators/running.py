@@ -116,7 +116,7 @@ def _carried_in(
         *(F.sum(value).alias(name) for name, value in (sums | totals).items()),
         *(F.max_by(value, place).alias(name) for name, value in previous.items()),
     )
-    in_key = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_range")
+    in_key = Window.partitionBy(*keys).orderBy("_range")
     earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
     later = in_key.rowsBetween(1, Window.unboundedFollowing)
 

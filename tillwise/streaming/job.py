@@ -27,8 +27,11 @@ class StreamJob(ABC):
     source_table: str
     source_columns: Sequence[str] | None = None
     output_mode = "append"
-    # Session settings that apply to this job's stream only.
-    settings: Mapping[str, str] = {}
+    # Session settings for this job's stream only. This one lets a small cached batch shrink to a
+    # few partitions, so that it does not leave a tiny file for every shuffle partition.
+    settings: Mapping[str, str] = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+    }
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark

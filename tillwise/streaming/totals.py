@@ -1,4 +1,4 @@
-"""Streaming aggregations whose changed groups are upserted into a stored table after each batch."""
+"""Streams that bring stored totals and rankings up to date after each batch."""
 
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from tillwise.functions.parsing import as_day, as_decimal
 from tillwise.operators.cleaning import add_features, drop_missing
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
-from tillwise.streaming.job import AggregatingJob, StoredTotals
+from tillwise.streaming.job import AggregatingJob, StoredTotals, StreamJob
 
 # A row is late if it arrives more than this many days after its date.
 LATE_AFTER_DAYS = 2
@@ -92,7 +92,7 @@ class QualityMonitor(AggregatingJob):
         return self.counts.read()
 
 
-class TopProducts(AggregatingJob):
+class TopProducts(StreamJob):
     """Keeps ``weekly`` totals per product and the ``rankings`` of sliding four-week windows.
 
     A sale is counted once, in its week. Windows are added up from weeks, and only the windows that
@@ -101,8 +101,6 @@ class TopProducts(AggregatingJob):
 
     source_table = "posted_transactions"
     source_columns = ("date", "product_name", "revenue")
-    # There may be any number of products, so this state is spread like any other shuffle.
-    settings = {}
 
     @cached_property
     def weekly(self) -> StoredTotals:
@@ -111,7 +109,7 @@ class TopProducts(AggregatingJob):
             self.spark,
             f"{self.folder}/weekly",
             ["week", "product_name"],
-            "week date, product_name string, orders bigint, revenue double, changed_in bigint",
+            "week date, product_name string, orders bigint, revenue double",
         )
 
     @cached_property
@@ -125,16 +123,18 @@ class TopProducts(AggregatingJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        sales = drop_missing(feed, ["date", "product_name"]).withColumn("week", week_start("date"))
-        return sales.groupBy(*self.weekly.keys).agg(*orders_and_revenue())
+        return drop_missing(feed, ["date", "product_name"]).select(
+            week_start("date").alias("week"), "product_name", F.lit(1).alias("orders"), "revenue"
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.weekly.upsert(rows.withColumn("changed_in", F.lit(batch)), batch)
+        self.weekly.add(rows, batch)
         starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WEEKS_PER_WINDOW)))
-        weeks = self.weekly.read().withColumn("window_start", F.explode(starts))
-        changed = weeks.where(F.col("changed_in") == batch).select("window_start").distinct()
+        window_start = F.explode(starts).alias("window_start")
         windows = (
-            weeks.join(changed, "window_start", "left_semi")
+            self.weekly.read()
+            .select("*", window_start)
+            .join(rows.select(window_start).distinct(), "window_start", "left_semi")
             .groupBy("window_start", "product_name")
             .agg(*added_up("orders", "revenue"))
         )
