@@ -53,7 +53,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert df.dtypes == list(zip(result.columns, types)), f"{df.dtypes} {result.columns} {types}"
+        expected = list(zip(result.columns, types))
+        assert df.dtypes == expected, f"{df.dtypes} != {expected}"
         assert_same_rows(df, result.fetchall())
 
 
@@ -65,7 +66,8 @@ def query(sql: str, data_dir: str) -> list[tuple]:
 
 def stored_records(folder: Path) -> list[dict]:
     """The JSON records that a job wrote to ``folder``."""
-    lines = (line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines())
+    parts = sorted(folder.glob("part-*"))
+    lines = (line for part in parts for line in part.read_bytes().splitlines())
     return [json.loads(line) for line in lines]
 
 

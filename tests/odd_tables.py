@@ -33,11 +33,11 @@ UNUSUAL_VALUES = {
         "2023-01-01T00", "01/02/2023", "2023-01-01\n", "\t2023-01-01", "２０２３-01-01", "2024-02-29",
     ],
     "quantity": ["+2", " 3 ", "-128", "127", "128", "007", "1.5", "1.0", "two", "", "1e1", "٣"],
-    "base_price": ["9223372036854775807", "9223372036854775808", "-5", "1,000", "5.0", "on request"],
+    "base_price": [str(2**63 - 1), str(2**63), "-5", "1,000", "5.0", "on request"],
     "discount_pct": ["10%", "0,1", ".5", "1.", "5e-2", "NaN", "."],
     "revenue": [
-        "-0.0", "0", " 5000 ", "1.5E+04", "-2e3", "+7000", "1e999", "-1e999", "1e-999", "NaN", "inf",
-        "Infinity", "1d", "0x10", "1_000", "1,000", "Rp 9000", "-", "", "1e", "2500.5",
+        "-0.0", "0", " 5000 ", "1.5E+04", "-2e3", "+7000", "1e999", "-1e999", "1e-999", "NaN",
+        "inf", "Infinity", "1d", "0x10", "1_000", "1,000", "Rp 9000", "-", "", "1e", "2500.5",
     ],
 }
 
@@ -88,7 +88,9 @@ def _typed(rng: random.Random) -> dict:
         "quantity": rng.choice([1, 1, 1, 2, 3, 0, -1, 127, None]),
         "base_price": rng.choice([2500, 10_000, 10_000, 1_350_000, 0, None]),
         "discount_pct": rng.choice([0.0, 0.0, -0.0, 0.05, 0.1, 0.2, 0.125, 0.005, 1.0, None]),
-        "revenue": rng.choice([0.0, 2500.0, 2500.0, 3500.5, -4000.0] + [rng.randrange(900) * 5e3] * 7),
+        "revenue": rng.choice(
+            [0.0, 2500.0, 2500.0, 3500.5, -4000.0] + [rng.randrange(900) * 5e3] * 7
+        ),
         "city": rng.choice(["North"] * 30 + AWKWARD_TEXTS + [None] * 5),
         "customer_segment": rng.choice(SEGMENTS),
         "channel": rng.choice(CHANNELS),
@@ -119,7 +121,8 @@ def _export_lines(rng: random.Random, size: int) -> list[dict]:
         csv.writer(text, quoting=quoting, lineterminator="").writerow(values)
         good = text.getvalue()
         damaged = ["", "\r", " ", header, good[:30], good + ",x", good + '"', ' "x"' + good]
-        return rng.choice([good] * 30 + [good + "\r", "\N{BYTE ORDER MARK}" + good, "#" + good, "," * 11] + damaged)
+        unusual = [good + "\r", "\N{BYTE ORDER MARK}" + good, "#" + good, "," * 11]
+        return rng.choice([good] * 30 + unusual + damaged)
 
     openings = {
         "b.csv": header,
@@ -142,7 +145,7 @@ def _message(rng: random.Random, n: int) -> dict:
     members = [*record.items(), ("Revenue", 1), ("extra", {"revenue": [2]})]
     members = dict(rng.sample(members, len(members) - rng.randrange(3)))
     good = json.dumps(members, default=str, ensure_ascii=rng.random() < 0.5)
-    damaged = [None, "", "null", "5", "[]", f"[{good}]", good[:-1], good + "x", good + good, "{'a':1}"]
+    damaged = [None, "", "null", "5", "[]", f"[{good}]", good[:-1], good + "x", good * 2, "{'a':1}"]
     payload = rng.choice([good] * 30 + ["{}", f" {good}\n"] + damaged)
     return {"message_id": n, "sent_at": _instant(rng), "payload": payload}
 
@@ -184,7 +187,8 @@ def _catalog() -> list[dict]:
     def entry(name: str | None, price: int | None) -> dict:
         return {"product_name": name, "base_price": price}
 
-    gadgets = [entry("Lamp", 1_350_000), entry("Lamp", 2500), None, entry(None, 5), entry("Soap", None)]
+    lamp_twice = [entry("Lamp", 1_350_000), entry("Lamp", 2500)]
+    gadgets = [*lamp_twice, None, entry(None, 5), entry("Soap", None)]
     return [
         {"category": "Gadgets", "products": gadgets},
         {"category": "Apparel", "products": [entry("Soap", 10_000), entry("Lamp", 2500)]},

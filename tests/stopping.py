@@ -10,7 +10,7 @@ from tillwise.sources import folders
 
 @contextmanager
 def stopped_at(suffix: str, after: bool = False) -> Iterator[None]:
-    """The block must fail just before, or just after, a folder ending in ``suffix`` is published."""
+    """The block must fail just before, or after, a folder ending in ``suffix`` is published."""
     rename = folders._rename
 
     def rename_and_stop(files, source, target):

@@ -19,7 +19,12 @@ def test_the_cleaning_job_writes_every_kind_of_row_to_its_place(spark, example_d
 
     assert_same_rows(
         clean.select("transaction_id", "revenue", "city"),
-        [("T1", 1e5, "North"), ("T2", 2e5, "Unknown"), ("T3", 3e5, "South"), ("T6", 4e5, "Unknown")],
+        [
+            ("T1", 1e5, "North"),
+            ("T2", 2e5, "Unknown"),
+            ("T3", 3e5, "South"),
+            ("T6", 4e5, "Unknown"),
+        ],
     )
     returns = spark.read.parquet(str(tmp_path / "returns"))
     assert returns.select("transaction_id", "revenue", "city").collect() == [("T3", -5e4, None)]
@@ -55,7 +60,9 @@ def test_every_row_and_rupiah_is_accounted_for(spark, example_dir):
 
 
 def test_the_overview_of_the_example(spark, tables):
-    overview = dict(profiling.raw_overview(spark, tables(raw_transactions=raw_rows(LINES))).collect())
+    overview = dict(
+        profiling.raw_overview(spark, tables(raw_transactions=raw_rows(LINES))).collect()
+    )
     assert {name: value for name, value in overview.items() if value} == {
         "rows": 10,
         "columns": 12,
@@ -86,7 +93,9 @@ def test_a_missing_field_is_named(spark, example_dir):
         (cleaning.narrow_integer, "unreadable quantity: 200"),
     ],
 )
-def test_strict_conversion_fails_on_bad_text_but_not_on_null(spark, example_dir, tables, job, complaint):
+def test_strict_conversion_fails_on_bad_text_but_not_on_null(
+    spark, example_dir, tables, job, complaint
+):
     with pytest.raises(Exception, match=complaint):
         job(spark, example_dir, strict=True).collect()
     only_nulls = tables(raw_transactions=[{"row_seq": 1}])
@@ -95,7 +104,9 @@ def test_strict_conversion_fails_on_bad_text_but_not_on_null(spark, example_dir,
 
 def test_the_operator_equals_the_job_however_rows_are_partitioned(spark, odd_dir):
     shuffled = read_raw(spark, odd_dir).repartition(7)
-    assert_same_rows(steps.clean_transactions(shuffled), cleaning.clean_transactions(spark, odd_dir))
+    assert_same_rows(
+        steps.clean_transactions(shuffled), cleaning.clean_transactions(spark, odd_dir)
+    )
 
 
 def test_removing_repeats_twice_changes_nothing(spark, odd_dir):

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+from itertools import batched
 
 import pytest
 
@@ -17,8 +18,8 @@ from tillwise.sources.records import from_records
 
 
 def test_values_are_written_in_the_agreed_text_form(spark, tables, tmp_path):
-    row = {"transaction_id": "T1", "date": dt.date(2023, 1, 1), "revenue": -16198000.0, "row_seq": 1}
-    exchange.clean_csv_round_trip(spark, tables(posted_transactions=[row | {"city": ' a "b" '}]), tmp_path)
+    row = dict(transaction_id="T1", date=dt.date(2023, 1, 1), revenue=-16198000.0, city=' a "b" ')
+    exchange.clean_csv_round_trip(spark, tables(posted_transactions=[row]), tmp_path)
     (part,) = tmp_path.glob("clean/part-*")
     assert part.read_text().splitlines() == [
         ",".join(CLEAN.names),
@@ -28,7 +29,8 @@ def test_values_are_written_in_the_agreed_text_form(spark, tables, tmp_path):
 
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     rng = random.Random(3)
-    rows = [tuple("".join(rng.choices(AWKWARD_TEXTS, k=rng.randint(1, 3))) for _ in "abc") for _ in range(4000)]
+    texts = ("".join(rng.choices(AWKWARD_TEXTS, k=rng.randint(1, 3))) for _ in range(12_000))
+    rows = list(batched(texts, 3))
     df = spark.createDataFrame(rows, "a string, b string, c string")
     csv_files.sink_csv(df, str(tmp_path / "texts"))
     read_back = csv_files.scan_csv(spark, str(tmp_path / "texts"), df.schema)
@@ -39,7 +41,9 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
 def test_a_raw_scan_keeps_file_order_across_splits(spark, tmp_path):
     ids = [f"T{n}" for n in range(3000)]
     for name, part in {"a.csv": ids[:1000], "b.csv": ids[1000:]}.items():
-        (tmp_path / name).write_text("\n".join([HEADER, *(f"{each},NA,na{',' * 9}" for each in part)]))
+        (tmp_path / name).write_text(
+            "\n".join([HEADER, *(f"{each},NA,na{',' * 9}" for each in part)])
+        )
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         rows = csv_files.scan_raw_csv(spark, str(tmp_path)).orderBy("row_seq").collect()
     assert len({row.row_seq.split for row in rows}) > 5
@@ -54,15 +58,20 @@ def test_a_scan_refuses_a_foreign_header(spark, tmp_path):
 
 def test_records_hold_exactly_the_twelve_fields_in_order(spark, data_dir, tmp_path):
     returned = exchange.export_records(spark, data_dir, tmp_path).collect()
-    expected = query("SELECT * EXCLUDE (row_seq) REPLACE (date::VARCHAR AS date) FROM posted_transactions", data_dir)
-    for records in ([json.loads(row.record) for row in returned], stored_records(tmp_path / "records")):
+    expected = query(
+        "SELECT * EXCLUDE (row_seq) REPLACE (date::VARCHAR AS date) FROM posted_transactions",
+        data_dir,
+    )
+    delivered = stored_records(tmp_path / "records")
+    for records in ([json.loads(row.record) for row in returned], delivered):
         assert {tuple(record) for record in records} == {FIELDS}
         assert sorted(tuple(record.values()) for record in records) == sorted(expected)
     assert all(json.loads(record)["transaction_id"] == key for key, record in returned)
 
 
 def test_product_records_hold_the_rows_of_the_product_table(spark, data_dir):
-    records = [json.loads(row.record).values() for row in exchange.product_records(spark, data_dir).collect()]
+    found = exchange.product_records(spark, data_dir).collect()
+    records = [json.loads(row.record).values() for row in found]
     table = f"SELECT * EXCLUDE (revenue, aov) FROM ({report_sql.PRODUCT_SUMMARY})"
     assert_same_rows(records, query(table, data_dir))
 
@@ -80,11 +89,25 @@ def _is_one_object(payload: str) -> bool:
 def test_only_one_whole_object_is_readable(spark):
     # Made-up payloads, most of them corrupted on purpose.
     whole = '{"city": "a\\"b\\u00e9", "revenue": -1.5e3, "extra": [{"quantity": null}, true]}'
-    pieces = [*'{}[],:"\\\' \t\n\x0b\x000-.ex', "NaN", "/**/", "},{", '{"transaction_id":"1"}]', "\N{BYTE ORDER MARK}"]
+    characters = "{}[],:\"\\' \t\n\x0b\x000-.ex\N{BYTE ORDER MARK}"
+    pieces = [*characters, "NaN", "/**/", "},{", '{"transaction_id":"1"}]']
     payloads = {whole[:at] for at in range(len(whole) + 1)}
-    payloads |= {whole[:at] + piece + whole[at + gap :] for at in range(len(whole) + 1) for piece in pieces for gap in (0, 1)}
-    payloads |= {'{"revenue": NaN}', '{},{"transaction_id":"1"}]', '{}],"items":[{}', "null", "[{}]", '"{}"'}
-    found = from_records(spark.createDataFrame([(each,) for each in payloads], "payload string")).collect()
+    payloads |= {
+        whole[:at] + piece + whole[at + overwritten :]
+        for at in range(len(whole) + 1)
+        for piece in pieces
+        for overwritten in (0, 1)
+    }
+    payloads |= {
+        '{"revenue": NaN}',
+        '{},{"transaction_id":"1"}]',
+        '{}],"items":[{}',
+        "null",
+        "[{}]",
+        '"{}"',
+    }
+    messages = spark.createDataFrame([(each,) for each in payloads], "payload string")
+    found = from_records(messages).collect()
     assert [row.payload for row in found if row.readable != _is_one_object(row.payload)] == []
     assert all(row.revenue is None for row in found if not row.readable)
 
@@ -101,8 +124,12 @@ def test_numbers_are_judged_as_written(spark):
 def test_each_message_is_stored_once_as_typed_or_quarantined(spark, odd_dir, tmp_path):
     exchange.ingest_records(spark, odd_dir, tmp_path)
     messages = query("SELECT DISTINCT message_id, payload FROM transaction_records", odd_dir)
-    quarantine, typed = (spark.read.parquet(str(tmp_path / name)) for name in ("quarantine", "transactions"))
-    assert_same_rows(quarantine.drop("sent_at"), [m for m in messages if not _is_one_object(m[1] or "")])
+    quarantine, typed = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("quarantine", "transactions")
+    )
+    assert_same_rows(
+        quarantine.drop("sent_at"), [m for m in messages if not _is_one_object(m[1] or "")]
+    )
     assert typed.count() + quarantine.count() == len(messages)
 
 

@@ -57,13 +57,19 @@ def numbered_records(files):
 
 
 def bad_lines(files):
-    return [(name, line) for name, verdict, line, _ in read_plainly(files) if verdict.startswith("re")]
+    return [
+        (name, line) for name, verdict, line, _ in read_plainly(files) if verdict.startswith("re")
+    ]
 
 
 @pytest.mark.parametrize("split_size", ["128m", "2k"])
-def test_records_are_numbered_in_file_order_however_files_are_split(spark, files, tmp_path, split_size):
+def test_records_are_numbered_in_file_order_however_files_are_split(
+    spark, files, tmp_path, split_size
+):
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
-        found = exports.ingest_raw_csv(spark, land(tmp_path / "in [x] 100%", files), tmp_path / "out")
+        found = exports.ingest_raw_csv(
+            spark, land(tmp_path / "in [x] 100%", files), tmp_path / "out"
+        )
     assert_same_rows(found, numbered_records(files))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert_same_rows(quarantine.drop("reason"), bad_lines(files))
@@ -85,7 +91,9 @@ def test_any_well_quoted_text_is_read_exactly(spark, tmp_path):
 
     csv.field_size_limit(1_000_000)
     very_long = '"' + 'a,""' * 100_000 + '"' + "," * 11
-    files = {"a.csv": [HEADER, very_long, *(",".join(field() for _ in FIELDS) for _ in range(2000))]}
+    files = {
+        "a.csv": [HEADER, very_long, *(",".join(field() for _ in FIELDS) for _ in range(2000))]
+    }
     assert_same_rows(exports.ingest_raw_csv(spark, land(tmp_path, files)), numbered_records(files))
 
 
@@ -97,17 +105,21 @@ def test_an_export_may_come_in_parts(spark, files, tmp_path):
 
 
 def test_cleaning_files_equals_cleaning_their_records(spark, files, tables, tmp_path):
-    rows = [dict(zip(FIELDS, record[2:]), row_seq=n) for n, record in enumerate(numbered_records(files))]
+    rows = [
+        dict(zip(FIELDS, record[2:]), row_seq=n) for n, record in enumerate(numbered_records(files))
+    ]
     as_table, out = tables(raw_transactions=rows), tmp_path / "out"
     for _ in range(2):
         clean = exports.clean_csv_exports(spark, land(tmp_path / "in", files), out)
 
-    assert_matches_sql(clean, f"SELECT * EXCLUDE (row_seq) FROM ({cleaning_sql.CLEAN_TRANSACTIONS})", as_table)
+    expected = f"SELECT * EXCLUDE (row_seq) FROM ({cleaning_sql.CLEAN_TRANSACTIONS})"
+    assert_matches_sql(clean, expected, as_table)
     fates = {fate: rows for fate, rows, _ in query(cleaning_sql.CLEANING_RECONCILIATION, as_table)}
     assert len(stored_csv(out / "returns")) == fates["return"]
     assert spark.read.parquet(str(out / "rejected")).count() == fates["rejected"]
     assert spark.read.parquet(str(out / "bad_lines")).count() == len(bad_lines(files))
-    assert stored_records(out / "outlier_report")[0]["outliers_removed"] == fates["below_band"] + fates["above_band"]
+    outliers = fates["below_band"] + fates["above_band"]
+    assert stored_records(out / "outlier_report")[0]["outliers_removed"] == outliers
     assert stored_records(out / "clean_summary")[0]["clean_rows"] == fates["clean"]
     overview = [record.values() for record in stored_records(out / "input_overview")]
     assert_same_rows(overview, query(profiling_sql.RAW_OVERVIEW, as_table))

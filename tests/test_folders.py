@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillwise.schema import SchemaError
 from tillwise.session import overriding, together
@@ -13,7 +12,7 @@ def test_a_failed_write_leaves_the_earlier_output_and_no_litter(spark, tmp_path)
     path = str(tmp_path / "table")
     write_table(spark.range(3), path)
     with pytest.raises(Exception, match="broken"):
-        write_table(spark.range(9).where(F.when(F.col("id") > 5, F.raise_error("broken")).otherwise(True)), path)
+        write_table(spark.range(9).where("if(id > 5, raise_error('broken'), true)"), path)
     assert spark.read.parquet(path).count() == 3
     assert [each.name for each in tmp_path.iterdir()] == ["table"]
 
@@ -46,7 +45,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_stored_table_must_have_its_declared_columns(spark, odd_dir, tmp_path):
-    read_posted(spark, odd_dir).drop("city").write.parquet(str(tmp_path / "posted_transactions.parquet"))
+    without_city = read_posted(spark, odd_dir).drop("city")
+    without_city.write.parquet(str(tmp_path / "posted_transactions.parquet"))
     with pytest.raises(SchemaError, match="posted_transactions lacks the columns: city"):
         read_posted(spark, tmp_path)
 

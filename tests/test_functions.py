@@ -22,7 +22,16 @@ def evaluate(spark):
 
 def test_only_real_days_in_the_one_format_are_read(evaluate):
     readable = {"2024-02-29": dt.date(2024, 2, 29), "  2023-01-01 ": dt.date(2023, 1, 1)}
-    unreadable = ["2023-02-29", "2023-05", "2023-1-01", "0000-01-01", "2023-01-01\n", "2023", "", None]
+    unreadable = [
+        "2023-02-29",
+        "2023-05",
+        "2023-1-01",
+        "0000-01-01",
+        "2023-01-01\n",
+        "2023",
+        "",
+        None,
+    ]
     found = evaluate(parsing.as_day("x"), [*readable, *unreadable])
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
@@ -81,12 +90,15 @@ def test_scaled_labels_round_the_exact_value_half_even(evaluate, unit, decimals)
 
 
 def test_unscaled_labels_have_commas(evaluate):
-    assert evaluate(formatting.format_currency("x"), [1234566.5, None], "double") == ["Rp 1,234,566", None]
+    amounts = evaluate(formatting.format_currency("x"), [1234566.5, None], "double")
+    assert amounts == ["Rp 1,234,566", None]
     assert evaluate(formatting.format_count("x"), [14250, 0], "bigint") == ["14,250", "0"]
 
 
 def test_a_signed_percentage_shows_the_sign_of_the_unrounded_value(evaluate):
-    found = evaluate(formatting.format_percent("x", signed=True), [-1.25, -0.01, 0.0, 1234.5, None], "double")
+    found = evaluate(
+        formatting.format_percent("x", signed=True), [-1.25, -0.01, 0.0, 1234.5, None], "double"
+    )
     assert found == ["-1.2%", "-0.0%", "+0.0%", "+1234.5%", None]
 
 
@@ -122,7 +134,8 @@ def test_orders_are_billed_half_even_to_thousands(evaluate):
         (2500, None, 0.0, 3): None,
     }
     amount = money.net_revenue("x.p", "x.q", "x.d", money.seasonal_factor("x.m"))
-    assert evaluate(amount, billed, "struct<p: bigint, q: tinyint, d: double, m: int>") == [*billed.values()]
+    found = evaluate(amount, billed, "struct<p: bigint, q: tinyint, d: double, m: int>")
+    assert found == list(billed.values())
 
 
 def test_shares_of_counts_round_as_exact_fractions(evaluate):

@@ -185,7 +185,9 @@ def _compare(spark, job, data_dir, is_empty):
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected cases, started side by side: one small job alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     threads = ThreadPoolExecutor(6)
     yield {
         (job, folder): threads.submit(

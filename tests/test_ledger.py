@@ -33,7 +33,7 @@ def test_merging_reports_and_quarantines_and_inserts_nothing_twice(spark, tables
     without_id = LINES[0].removeprefix("T1")
     data_dir = tables(
         raw_transactions=raw_rows([*LINES, *UNREADABLE_LINES, without_id]),
-        posted_transactions=[{"transaction_id": "T1", "revenue": 1.0, "city": "East", "row_seq": 1}],
+        posted_transactions=[dict(transaction_id="T1", revenue=1.0, city="East", row_seq=1)],
     )
     with stopped_at("sales/batch-000001"):
         ledger.merge_new_sales(spark, data_dir, tmp_path)
@@ -52,9 +52,12 @@ def test_merging_nothing_reports_zeros(spark, empty_dir, tmp_path):
     assert stored_records(tmp_path / "report") == [{"inserted": 0, "already_present": 0}]
 
 
-def test_corrections_may_come_in_any_pieces_with_stops_and_repeats(spark, odd_dir, tables, tmp_path):
+def test_corrections_may_come_in_any_pieces_with_stops_and_repeats(
+    spark, odd_dir, tables, tmp_path
+):
     rows = odd_rows()
-    newest_first = sorted(rows["transaction_corrections"], key=lambda row: row["corrected_at"])[::-1]
+    oldest_first = sorted(rows["transaction_corrections"], key=lambda row: row["corrected_at"])
+    newest_first = oldest_first[::-1]
     newer, older = (
         tables(**rows | {"transaction_corrections": part})
         for part in (newest_first[:150], newest_first[150:])
@@ -75,7 +78,8 @@ def test_unusable_corrections_are_quarantined_once_with_a_reason(spark, tables,
     }
     columns = ("transaction_id", "change_kind", "revenue")
     rows = [dict(zip(columns, case), correction_id=n) for n, case in enumerate(cases.values())]
-    assert ledger.upsert_corrections(spark, tables(transaction_corrections=rows * 2), tmp_path).isEmpty()
+    data_dir = tables(transaction_corrections=rows * 2)
+    assert ledger.upsert_corrections(spark, data_dir, tmp_path).isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("reason", *columns)
     assert_same_rows(quarantine, [(reason, *case) for reason, case in cases.items()])
 
@@ -107,7 +111,9 @@ def test_a_keyed_table_is_current_after_every_batch_and_compaction(spark, tmp_pa
         expected |= {key: min(rank, expected.get(key, rank)) for key, rank in rows}
         assert_same_rows(table.read(), expected.items())
     table.compact()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "snapshots" / "version-000005")), expected.items())
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "snapshots" / "version-000005")), expected.items()
+    )
 
 
 def test_a_refresh_exposes_only_whole_stages_and_keeps_finished_ones(spark, odd_dir, tmp_path):
@@ -125,7 +131,8 @@ def test_a_refresh_exposes_only_whole_stages_and_keeps_finished_ones(spark, odd_
     cleaned = _files(tmp_path)
     view = refresh.refresh_dashboard(spark, odd_dir, tmp_path)
     assert_matches_sql(view, dashboard_sql.OPENING_VIEW, odd_dir)
-    assert {file.parent.name for file in _files(tmp_path) ^ cleaned} == {"filter_options", "opening_view"}
+    rewritten = {file.parent.name for file in _files(tmp_path) ^ cleaned}
+    assert rewritten == {"filter_options", "opening_view"}
 
 
 def test_a_refresh_of_other_data_starts_afresh(spark, odd_dir, tables, tmp_path):

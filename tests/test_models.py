@@ -88,13 +88,17 @@ def test_calendar_effects_balance_every_month_and_weekday(spark, data_dir, tmp_p
     assert stored_records(tmp_path / "report")[0]["mismatch"] < 1e-9
 
 
-def test_calendar_effects_see_through_a_product_mix_that_changes_every_month(spark, tables, tmp_path):
+def test_calendar_effects_see_through_a_product_mix_that_changes_every_month(
+    spark, tables, tmp_path
+):
     by_month, by_weekday = np.linspace(0.5, 1.5, 12), np.linspace(1.2, 0.8, 7)
     rows = [
         {
             "date": day,
             "product_name": f"P{day.month + newer}",
-            "revenue": 2.0 ** (day.month + newer) * by_month[day.month - 1] * by_weekday[day.weekday()],
+            "revenue": math.ldexp(
+                by_month[day.month - 1] * by_weekday[day.weekday()], day.month + newer
+            ),
         }
         for day in (dt.date(2023, 1, 1) + dt.timedelta(n) for n in range(365))
         for newer in ([0, 1] if day.day == 28 else [0])
@@ -108,9 +112,14 @@ def test_calendar_effects_see_through_a_product_mix_that_changes_every_month(spa
 def test_the_forecast_beats_the_baseline_on_a_held_out_quarter(spark, large_dir, tmp_path):
     modeling.forecast_category_revenue(spark, large_dir, tmp_path)
     sizes = dict(
-        query("SELECT category, count(*) FROM posted_transactions WHERE date < '2024-04-01' GROUP BY 1", large_dir)
+        query(
+            """SELECT category, count(*) FROM posted_transactions
+               WHERE date < '2024-04-01' GROUP BY 1""",
+            large_dir,
+        )
     )
-    ratios = [row["error_ratio"] for row in stored_records(tmp_path / "errors") if sizes[row["category"]] >= 20_000]
+    errors = stored_records(tmp_path / "errors")
+    ratios = [row["error_ratio"] for row in errors if sizes[row["category"]] >= 20_000]
     assert ratios and max(ratios) <= 0.9
 
 
@@ -172,7 +181,11 @@ def test_later_returns_change_no_score(spark, tables):
 
 def _standardized(customers: pd.DataFrame) -> np.ndarray:
     features = np.column_stack(
-        [customers.recency_days, np.log1p(customers.orders), np.log1p(customers.revenue.clip(lower=0))]
+        [
+            customers.recency_days,
+            np.log1p(customers.orders),
+            np.log1p(customers.revenue.clip(lower=0)),
+        ]
     )
     return (features - features.mean(axis=0)) / features.std(axis=0)
 

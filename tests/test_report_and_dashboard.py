@@ -52,7 +52,10 @@ def test_an_empty_slice_keeps_its_standing_rows(clean):
     view = panels.dashboard_snapshot(clean, quarter=3)
     assert_same_rows(
         view.groupBy("panel", "orders", "revenue", "aov").count(),
-        [(panel, 0, 0.0, None, n) for panel, n in dict(kpi=1, month=12, segment=4, heatmap=84).items()],
+        [
+            (panel, 0, 0.0, None, rows)
+            for panel, rows in {"kpi": 1, "month": 12, "segment": 4, "heatmap": 84}.items()
+        ],
     )
     cards = insights.kpi_summary(slices.slice_transactions(clean, quarter=3), clean)
     assert [card.label for card in cards.collect()] == ["Rp 0.00B", "0", None, "0.0%"]
@@ -71,9 +74,15 @@ def test_the_one_scan_view_equals_the_separate_panels(spark, medium_dir, setting
     def panel(name, *columns):
         return [[row[column] for column in columns] for row in view if row.panel == name]
 
-    assert_same_rows(panel("month", "item", "revenue"), revenue.monthly_revenue_dense(sliced).drop("month"))
-    assert_same_rows(panel("category", "item", "revenue", "pct"), revenue.category_revenue_share(sliced))
-    assert_same_rows(panel("segment", "item", "revenue"), revenue.segment_revenue_dense(sliced).drop("position"))
+    assert_same_rows(
+        panel("month", "item", "revenue"), revenue.monthly_revenue_dense(sliced).drop("month")
+    )
+    assert_same_rows(
+        panel("category", "item", "revenue", "pct"), revenue.category_revenue_share(sliced)
+    )
+    assert_same_rows(
+        panel("segment", "item", "revenue"), revenue.segment_revenue_dense(sliced).drop("position")
+    )
     assert_same_rows(
         panel("product", "item", "sub_item", "orders", "revenue", "aov"),
         revenue.top_products_table(sliced).drop("position", "revenue_fmt", "aov_fmt"),
@@ -87,9 +96,13 @@ def test_the_one_scan_view_equals_the_separate_panels(spark, medium_dir, setting
     assert panel("kpi", "revenue", "orders", "aov", "pct") == [pytest.approx(cards)]
 
 
-def test_the_report_writes_each_section_and_survives_a_failed_rerun(spark, odd_dir, posted_dir, tmp_path):
+def test_the_report_writes_each_section_and_survives_a_failed_rerun(
+    spark, odd_dir, posted_dir, tmp_path
+):
     rows = report.revenue_report(spark, odd_dir, tmp_path).count()
-    sections = {folder.name.removeprefix("section=") for folder in tmp_path.glob("sections/section=*")}
+    sections = {
+        folder.name.removeprefix("section=") for folder in tmp_path.glob("sections/section=*")
+    }
     assert sections == {"trend", "peak", "category", "segment", "heatmap", "product"}
     findings = report.key_insights(spark, odd_dir).first().asDict()
     assert stored_records(tmp_path / "key_insights") == [pytest.approx(findings)]
@@ -103,7 +116,7 @@ def test_the_written_heatmap_has_only_months_with_rows(spark, posted_dir, tmp_pa
     report.weekday_month_heatmap(spark, posted_dir, tmp_path)
     matrix = stored_csv(tmp_path / "heatmap")
     assert [day["day_of_week"] for day in matrix] == list(WEEKDAYS)
-    assert matrix[-1] == {"day_of_week": "Sunday", "position": "7", "apr": "", "jan": "0.1", "oct": "0.4"}
+    assert matrix[-1] == dict(day_of_week="Sunday", position="7", apr="", jan="0.1", oct="0.4")
 
 
 def test_top_products_are_also_delivered_as_records(spark, odd_dir, tmp_path):
@@ -125,16 +138,20 @@ def test_sorting_puts_unlisted_values_and_nulls_last(spark):
     def values(rows):
         return [row.x for row in rows.collect()]
 
-    assert values(ranking.sort_by_domain(df, "x", SEGMENTS)) == ["New", "Loyal", "Guest", "Staff", None]
+    in_business_order = ranking.sort_by_domain(df, "x", SEGMENTS)
+    assert values(in_business_order) == ["New", "Loyal", "Guest", "Staff", None]
     assert values(ranking.sort_by(df, "x")) == ["Guest", "Loyal", "New", "Staff", None]
-    assert values(ranking.sort_by(df, "x", ascending=False)) == ["Staff", "New", "Loyal", "Guest", None]
+    descending = ranking.sort_by(df, "x", ascending=False)
+    assert values(descending) == ["Staff", "New", "Loyal", "Guest", None]
 
 
 def test_validation_lists_each_offender_with_its_rules(spark, clean, tables, tmp_path):
     good = clean.where("transaction_id = 'T1'").first().asDict()
     bad = good | {"transaction_id": "T2", "revenue": -1.0, "quantity": None, "product_name": "Sope"}
     catalog = [{"category": "Beauty", "products": [{"product_name": "Soap"}] * 2}]
-    profiling.validate_posted(spark, tables(posted_transactions=[good, bad], product_catalog=catalog), tmp_path)
+    profiling.validate_posted(
+        spark, tables(posted_transactions=[good, bad], product_catalog=catalog), tmp_path
+    )
     assert spark.read.parquet(str(tmp_path / "offenders")).collect() == [
         ("T2", ["missing_field", "negative_revenue", "odd_revenue", "unknown_product"])
     ]

@@ -53,7 +53,9 @@ def test_running_columns_equal_a_plain_loop(spark, size, keys):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_hot_key_is_spread_over_tasks(spark, keys):
     rows = 60_000
-    df = spark.range(rows).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 999))
+    df = spark.range(rows).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 999)
+    )
     settings = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -80,7 +80,8 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, monk
     ],
 )
 def test_first_rows_per_key_are_chosen_before_the_shuffle_too(spark, medium_dir, job):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(job(spark, medium_dir)))
+    plan = plan_of(job(spark, medium_dir))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize("job", [report.top_products, profiling.preview_rows])

@@ -27,9 +27,12 @@ def _assert_rank(values, estimate, p, error):
 
 
 def test_percentiles_per_category(spark, data_dir):
-    exact = dict(query("SELECT category, list(revenue) FROM posted_transactions GROUP BY 1", data_dir))
+    exact = dict(
+        query("SELECT category, list(revenue) FROM posted_transactions GROUP BY 1", data_dir)
+    )
     found = outliers.approx_quantile_bounds(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted(product(exact.keys() - {None}, [1, 25, 50, 75, 99]))
+    wanted = product(exact.keys() - {None}, [1, 25, 50, 75, 99])
+    assert sorted(row[:2] for row in found) == sorted(wanted)
     for row in found:
         assert row.row_count == len(exact[row.category])
         _assert_rank(exact[row.category], row.revenue, row.percent / 100, 0.001)
@@ -49,7 +52,8 @@ def test_outlier_flags_follow_one_pair_of_bounds(spark, data_dir):
 
 def test_distinct_customers_per_filter_setting(spark, data_dir):
     orders, buyers = Counter(), defaultdict(set)
-    cells = "SELECT category, channel, quarter(date)::VARCHAR, list(customer_id) FROM posted_transactions GROUP BY ALL"
+    cells = """SELECT category, channel, quarter(date)::VARCHAR, list(customer_id)
+               FROM posted_transactions GROUP BY ALL"""
     for *cell, customers in query(cells, data_dir):
         for setting in product(*({"All", value} - {None} for value in cell)):
             orders[setting] += len(customers)
@@ -75,10 +79,13 @@ def test_frequent_keys_are_found_and_rare_ones_are_not(spark, data_dir, partitio
     raw = read_raw(spark, data_dir).repartition(partitions)
     found = sketches.frequent_values(raw, profiling.KEY_FIELDS).collect()
     for field in profiling.KEY_FIELDS:
-        counts = dict(query(f"SELECT {field}, count({field}) FROM raw_transactions GROUP BY 1", data_dir))
+        counts = dict(
+            query(f"SELECT {field}, count({field}) FROM raw_transactions GROUP BY 1", data_dir)
+        )
         rows = sum(counts.values())
         reported = [row for row in found if row.field == field]
-        assert {row.value for row in reported} >= {key for key, n in counts.items() if n >= 0.002 * rows}
+        frequent = {key for key, count in counts.items() if count >= 0.002 * rows}
+        assert {row.value for row in reported} >= frequent
         for row in reported:
             assert row.field_rows == rows
             assert counts[row.value] >= 0.001 * rows
@@ -86,12 +93,16 @@ def test_frequent_keys_are_found_and_rare_ones_are_not(spark, data_dir, partitio
 
 
 def test_the_guest_account_and_the_placeholder_id_are_frequent(spark, medium_dir):
-    assert {"CUST00000", "TXN00000"} <= {row.value for row in profiling.frequent_keys(spark, medium_dir).collect()}
+    found = profiling.frequent_keys(spark, medium_dir).collect()
+    assert {"CUST00000", "TXN00000"} <= {row.value for row in found}
 
 
 def test_the_sample_represents_every_category(spark, data_dir):
-    sample = {row.transaction_id: row for row in profiling.sample_by_category(spark, data_dir).collect()}
-    groups = "SELECT category, list(transaction_id), list(revenue), list(row_seq) FROM posted_transactions GROUP BY 1"
+    sample = {
+        row.transaction_id: row for row in profiling.sample_by_category(spark, data_dir).collect()
+    }
+    groups = """SELECT category, list(transaction_id), list(revenue), list(row_seq)
+                FROM posted_transactions GROUP BY 1"""
     for category, ids, *measures in query(groups, data_dir):
         chosen = np.array([each in sample for each in ids])
         rows = [sample[each] for each in ids if each in sample]

@@ -14,7 +14,7 @@ def _appended(spark, folder, column):
 
 
 def _run_with_stops(spark, job, data_dir, folder, table):
-    """Stop before batch 1 reaches ``table``, then after batch 1 and 2 did but were not committed."""
+    """Stop before batch 1 reaches ``table``, then after batches 1 and 2 did, uncommitted."""
     for number, after in ((1, False), (1, True), (2, True)):
         with stopped_at(f"{table}-{number:06d}", after):
             job(spark, data_dir, folder)
@@ -42,11 +42,14 @@ def test_restarted_cleaning_routes_every_row_once(spark, odd_dir, tmp_path):
         "returns": f"({cleaning_sql.EXPORTED_RETURNS})",
         "rejected": f"({cleaning_sql.TYPED_RAW_FIELDS}) WHERE rejected",
     }.items():
-        assert_same_rows(_appended(spark, tmp_path / table, "row_seq"), query(f"SELECT row_seq FROM {rows}", odd_dir))
+        expected = query(f"SELECT row_seq FROM {rows}", odd_dir)
+        assert_same_rows(_appended(spark, tmp_path / table, "row_seq"), expected)
 
 
 def test_restarted_ingestion_stores_every_message_once(spark, odd_dir, tmp_path):
-    result = _run_with_stops(spark, intake.stream_ingest_records, odd_dir, tmp_path, "totals/version")
+    result = _run_with_stops(
+        spark, intake.stream_ingest_records, odd_dir, tmp_path, "totals/version"
+    )
     assert_matches_sql(result, results_sql.DAILY_MESSAGE_TOTALS, odd_dir)
     for table, condition in {"transactions": "readable", "quarantine": "NOT readable"}.items():
         expected = f"SELECT DISTINCT message_id FROM {exchange_sql.DELIVERIES} WHERE {condition}"

@@ -92,7 +92,7 @@ def _measure(products: DataFrame, effects: np.ndarray) -> tuple[np.ndarray, np.n
         products.withColumn("effects", constant_array(effects.tolist(), "double"))
         .selectExpr("*", f"{summed('cells')} AS exposure")
         .selectExpr("*", f"transform(effects, (effect, item) -> {of_item} / exposure) AS shares")
-        .selectExpr("effects", "shares", "product_revenue / exposure AS level", "explode(cells) AS c")
+        .selectExpr("*", "product_revenue / exposure AS level", "explode(cells) AS c")
         .selectExpr("c.*", "shares", f"level * {weight} AS fitted")
         .groupBy("month", "weekday")
         .agg(

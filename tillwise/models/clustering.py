@@ -36,7 +36,7 @@ _DIGITS = 9
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each customer with ``cluster_no``, each cluster's centre and size, and the feature scaling."""
+    """The customers with ``cluster_no``, each cluster's centre and size, and the scaling."""
 
     customers: DataFrame
     centres: DataFrame
@@ -45,7 +45,8 @@ class Clustering:
 
 def cluster_customers(transactions: DataFrame, k: int = 4, seed: int = DEFAULT_SEED) -> Clustering:
     """Divide the customers into ``k`` groups by their standardized `FEATURES`."""
-    totals = customer_totals(transactions).select("customer_id", "recency_days", "orders", "revenue")
+    totals = customer_totals(transactions)
+    totals = totals.select("customer_id", "recency_days", "orders", "revenue")
     count, scaling = _scaling(totals)
     points = totals.withColumns(
         {

@@ -87,7 +87,7 @@ def quality(scored: DataFrame) -> DataFrame:
     rows = F.col("returns") + F.col("sales")
     return sums.select(
         rows.alias("scored_rows"),
-        F.try_divide("outranked", F.col("returns").cast("double") * F.col("sales")).alias("roc_auc"),
+        F.try_divide(F.try_divide("outranked", "returns"), "sales").alias("roc_auc"),
         F.try_divide("expected_returns", rows).alias("mean_probability"),
         F.try_divide("returns", rows).alias("return_share"),
     )

@@ -48,7 +48,7 @@ def assign_range(
 def assign_product(
     df: DataFrame, key: str, products: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``assigned_slot`` and ``assigned_product``: an equally likely entry of the row's category.
+    """Add ``assigned_slot`` and ``assigned_product``: any entry of the row's category.
 
     ``products`` is the flattened catalog. Both are null if it has no entry for the category.
     """
@@ -72,7 +72,7 @@ def mask_values(
     seed: int = DEFAULT_SEED,
     prefix: str = "",
 ) -> DataFrame:
-    """Null a share of each column of ``rates``, independently. A ``prefix`` masks copies instead."""
+    """Null a share of each column of ``rates``, independently; with ``prefix``, of a copy."""
     return df.withColumns(
         {
             prefix + name: F.when(unit_draw(key, f"mask {name}", seed) >= rate, F.col(name))

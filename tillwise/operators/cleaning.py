@@ -44,7 +44,7 @@ def parse_date(df: DataFrame, col: str = "date", strict: bool = True) -> DataFra
 
 
 def narrow_integer(df: DataFrame, col: str = "quantity", strict: bool = True) -> DataFrame:
-    """Turn a column into 8-bit integers. What does not fit is an error, or null if not ``strict``."""
+    """Turn a column into 8-bit integers. Anything else is an error, or null if not ``strict``."""
     return _convert(df, col, as_quantity, strict)
 
 
@@ -59,7 +59,7 @@ def select_returns(transactions: DataFrame) -> DataFrame:
 
 
 def possible_returns(raw: DataFrame) -> DataFrame:
-    """The raw rows with a minus sign in their amount. Sparing the rest the parsing saves most work."""
+    """The raw rows with a minus sign in their amount: a cheap filter to apply before parsing."""
     return raw.where(F.col("revenue").contains("-"))
 
 
@@ -109,7 +109,7 @@ def type_fields(raw: DataFrame, **from_text: Column) -> DataFrame:
 
 
 def diagnose_fields(raw: DataFrame) -> DataFrame:
-    """Type the fields; list the unreadable ones as ``bad_fields`` and say if the row is ``rejected``."""
+    """Type the fields, list the unreadable ones as ``bad_fields``, and flag ``rejected`` rows."""
     unreadable = (F.when(_is_unreadable(name), name) for name in FIELD_READERS)
     return type_fields(
         raw, bad_fields=F.concat_ws(",", *unreadable), rejected=rejection_reason().isNotNull()
@@ -235,5 +235,6 @@ def reconcile(raw: DataFrame) -> DataFrame:
         entry(F.lit("duplicate"), rows - ids, F.col("repeated_revenue")),
     )
     entries = F.when(fate.isNull(), of_sales).otherwise(F.array(entry(fate, rows, revenue)))
-    totals = amounts.select(F.inline(entries)).groupBy("fate").agg(*added_up("row_count", "revenue"))
+    by_fate = amounts.select(F.inline(entries)).groupBy("fate")
+    totals = by_fate.agg(*added_up("row_count", "revenue"))
     return densify(totals, "fate", FATES).drop("position")

@@ -13,7 +13,7 @@ MONTH_KEYS = ("year", "month", "category")
 
 
 def latest_first() -> list[Column]:
-    """The order in which changes to one transaction win. An uncorrected row, with nulls, is last."""
+    """The order in which changes to one transaction win. An uncorrected row comes last."""
     return [F.desc_nulls_last("corrected_at"), F.desc_nulls_last("correction_id")]
 
 

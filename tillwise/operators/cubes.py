@@ -88,7 +88,7 @@ def panel_cube(sales: DataFrame) -> DataFrame:
 
     # A cell that belongs to no item still has to make its setting appear, so it keeps a blank one.
     day_and_month = F.concat(F.substring("day_of_week", 1, 3), F.lit(" "), "month_name")
-    items = cells.select("*", F.explode(F.array("month_name", "segment", day_and_month)).alias("item"))
+    items = cells.withColumn("item", F.explode(F.array("month_name", "segment", day_and_month)))
     settings = (
         _in_every_setting(items.fillna({"item": ""}))
         .groupBy(*FILTERS, "item")
@@ -118,7 +118,9 @@ def approx_distinct_customers(sales: DataFrame) -> DataFrame:
     cells = (
         sales.withColumn("buyer", sketch_input("customer_id"))
         .groupBy(*FILTERS)
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("buyer", BUYER_PRECISION).alias("buyers"))
+        .agg(
+            F.count("*").alias("orders"), F.hll_sketch_agg("buyer", BUYER_PRECISION).alias("buyers")
+        )
     )
     with overriding(sales.sparkSession, _SKETCHES_IN_MEMORY):
         cells = materialize(cells)

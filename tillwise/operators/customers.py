@@ -67,7 +67,7 @@ def value_scores(transactions: DataFrame) -> DataFrame:
 
 
 def order_sequence(transactions: DataFrame) -> DataFrame:
-    """Each order's number in its customer's history, the days since the last, and revenue so far."""
+    """Each order's number in its customer's history, the days since the last, revenue so far."""
     order = ("transaction_id", "customer_id", "date")
     return running(
         _histories(transactions).select(*order, "revenue"),
@@ -91,7 +91,9 @@ def segment_migration(transactions: DataFrame) -> DataFrame:
         .where(F.col("customer_segment").isin(*SEGMENTS))
         .select("customer_id", *_HISTORY_ORDER, F.col("customer_segment").alias("to_segment"))
     )
-    steps = running(orders, ["customer_id"], _HISTORY_ORDER, previous={"from_segment": "to_segment"})
+    steps = running(
+        orders, ["customer_id"], _HISTORY_ORDER, previous={"from_segment": "to_segment"}
+    )
     counted = steps.groupBy(*move).agg(F.count("*").alias("moves"))
     possible = constant_table(
         transactions.sparkSession,

@@ -35,7 +35,11 @@ class Band:
 
 
 def percentile_band(
-    df: DataFrame, col: str = "revenue", lo: float = LOW, hi: float = HIGH, weight: str | None = None
+    df: DataFrame,
+    col: str = "revenue",
+    lo: float = LOW,
+    hi: float = HIGH,
+    weight: str | None = None,
 ) -> Band:
     """The band between two exact percentiles of ``col``."""
     values = OrderStatistics(df, col, weight)

@@ -116,7 +116,8 @@ def report_sections(cells: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     ]
     complaint = F.raise_error(F.concat(F.lit("no rows for customer_segment "), "item"))
     totals = _totals(cells, places, _SEGMENT_PLACES)
-    shown = _only_best_products(totals.where(F.when(F.col("orders") == 0, complaint).otherwise(True)))
+    has_orders = F.when(F.col("orders") > 0, True).otherwise(complaint)
+    shown = _only_best_products(totals.where(has_orders))
 
     section, month_no = F.col("panel"), domain_position("item", MONTHS)
 

@@ -44,7 +44,7 @@ def flatten_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def with_list_price(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``list_slot`` and ``list_price`` of the first catalog entry for each row's product."""
+    """Add ``list_slot`` and ``list_price`` of the first catalog entry for each row's product."""
     product = ["category", "product_name"]
     first_entries = products.groupBy(*product).agg(
         F.min("slot").alias("list_slot"), F.min_by("base_price", "slot").alias("list_price")
@@ -106,7 +106,7 @@ def audit_prices(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def estimate_missing_revenue(raw: DataFrame) -> DataFrame:
-    """Per month: the dated rows without a readable amount, and what the formula says they were worth."""
+    """Per month: the dated rows without a readable amount, and their worth by the formula."""
     expected = expected_revenue()
     return (
         raw.withColumns(typed_fields())

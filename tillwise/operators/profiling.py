@@ -62,7 +62,9 @@ def distinct_sorted(df: DataFrame, col: str = "category") -> DataFrame:
     return with_position(df.select(col).where(F.isnotnull(col)).distinct(), col)
 
 
-def distinct_first_seen(df: DataFrame, col: str = "channel", order_by: str = "row_seq") -> DataFrame:
+def distinct_first_seen(
+    df: DataFrame, col: str = "channel", order_by: str = "row_seq"
+) -> DataFrame:
     """The non-null values of a dimension, with their ``position`` in order of first appearance."""
     firsts = df.where(F.isnotnull(col)).groupBy(col).agg(F.min(order_by).alias("_first"))
     return with_position(firsts, "_first", col).drop("_first")
@@ -135,7 +137,7 @@ def raw_overview(raw: DataFrame) -> DataFrame:
 
 
 def clean_summary(sales: DataFrame) -> DataFrame:
-    """The split of clean rows by category, each row also carrying the figures of the whole table."""
+    """The split of clean rows by category, each row with the figures of the whole table too."""
     categories = sales.groupBy("category").agg(
         F.count("*").alias("category_rows"),
         _null_cells(CLEAN.names).alias("null_cells"),

@@ -55,7 +55,11 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ("row_seq",)) -
 
 
 def top_per_group(
-    df: DataFrame, keys: Sequence[ColumnOrName], k: int, *order: ColumnOrName, name: str = "position"
+    df: DataFrame,
+    keys: Sequence[ColumnOrName],
+    k: int,
+    *order: ColumnOrName,
+    name: str = "position",
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 

@@ -24,7 +24,10 @@ def dated_amounts(raw: DataFrame) -> DataFrame:
 
 
 def return_rate_by_product(raw: DataFrame) -> DataFrame:
-    """Per product name and category: the share of rows that are returns, and the value of each side."""
+    """Per product name and category: the share of rows that are returns, and what both are worth.
+
+    Every row counts, also a repeat or one with unreadable fields.
+    """
     keys, revenue = ["product_name", "category"], F.col("revenue")
     rows, returns = F.count("*"), F.count_if(revenue < 0)
     return (
@@ -70,7 +73,8 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
 
     sale_seq = F.when(~F.col("is_return"), F.col("row_seq"))
     days = (
-        join_lookup(dated_amounts(raw), returns.select(*keys).distinct(), keys, "row_seq", "left_semi")
+        dated_amounts(raw)
+        .transform(join_lookup, returns.select(*keys).distinct(), keys, "row_seq", "left_semi")
         .groupBy(*keys, "date")
         .agg(F.min(sale_seq).alias("row_seq"), F.min_by("revenue", sale_seq).alias("revenue"))
     )

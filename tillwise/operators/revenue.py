@@ -147,7 +147,7 @@ def top_products_table(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
 
 def top_products(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``k`` best-selling product names across categories, in chart order: the best comes last."""
+    """The ``k`` best-selling product names across categories, in chart order: the best is last."""
     best = revenue_by(sales, "product_name").orderBy(F.desc("revenue"), "product_name").limit(k)
     ranked = with_position(best, "revenue", "product_name")
     return ranked.select("product_name", "position", "revenue")

@@ -1,4 +1,4 @@
-"""Single-pass estimates from fixed-size sketches, and sampling, for when exact answers cost too much."""
+"""Estimates from fixed-size sketches, and sampling, for when exact answers cost too much."""
 
 import math
 from collections.abc import Sequence
@@ -39,7 +39,7 @@ def distinct_estimate(sketches: str) -> Column:
 def approx_percentiles(
     df: DataFrame, key: str, col: str = "revenue", percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Per non-null ``key`` and ``percent``: the exact ``row_count`` and the estimated percentile."""
+    """Per non-null ``key`` and ``percent``: the exact ``row_count`` and the estimate of ``col``."""
     estimates = F.percentile_approx(col, [p / 100 for p in percents], PERCENTILE_ACCURACY)
     groups = df.where(F.isnotnull(key)).groupBy(key)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), col)
@@ -126,7 +126,9 @@ def stratified_sample(
     sample. A stratum's weights add up to its number of rows.
     """
     order = (unit_draw(key, "sample", seed), key)
-    finalists = top_per_group(df.select("*", _merge_group()), [stratum, "_merge_group"], size, *order)
+    finalists = top_per_group(
+        df.select("*", _merge_group()), [stratum, "_merge_group"], size, *order
+    )
     sample = top_per_group(finalists.select(*df.columns), [stratum], size, *order)
     rows = F.count("*")
     weights = df.groupBy(F.col(stratum).alias("_stratum")).agg(

@@ -24,7 +24,7 @@ def filter_flag(df: DataFrame, col: str = "is_weekend", negate: bool = False) ->
 def slice_transactions(
     sales: DataFrame, category: str = ALL, channel: str = ALL, quarter: int | str = ALL
 ) -> DataFrame:
-    """The rows that pass all three filters. ``All`` turns a filter off; a quarter is of any year."""
+    """The rows that pass all three filters. ``All`` turns one off; a quarter is of any year."""
     if quarter != ALL:
         if str(quarter) not in map(str, QUARTERS):
             raise ValueError(f"quarter must be 1 to 4 or {ALL!r}, not {quarter!r}")

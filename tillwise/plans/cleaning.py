@@ -89,7 +89,7 @@ def type_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each raw row's date. With ``strict`` an unreadable one fails the job instead of being null."""
+    """Each raw row's date, null if unreadable. With ``strict`` such a date fails the job."""
     return cleaning.parse_date(read_raw(spark, data_dir).select("row_seq", "date"), strict=strict)
 
 

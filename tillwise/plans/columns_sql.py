@@ -27,7 +27,9 @@ BILLED_AMOUNTS = _per_sale(f"round_even({FORMULA} / 1000, 0) * 1000 AS net_reven
 REFUNDS = _per_sale("-abs(revenue) AS refund")
 REVENUE_IN_MILLIONS = _per_sale("revenue / 1e6 AS revenue_millions")
 REVENUE_LABELS = _per_sale("format('Rp {:,}', round_even(revenue, 0)::BIGINT) AS revenue_label")
-DISCOUNT_LABELS = _per_sale("printf('%.1f%%', abs(discount_pct) * sign(discount_pct) * 100) AS discount_label")
+DISCOUNT_LABELS = _per_sale(
+    "printf('%.1f%%', if(discount_pct = 0, 0, discount_pct) * 100) AS discount_label"
+)
 BOOKING_LABELS = _per_sale("format('{:,}', row_seq) AS booking_label")
 LABELLED_AMOUNTS = _per_sale(
     f"""base_price, revenue, {rupiah("base_price", "K")} AS base_price_fmt,

@@ -35,7 +35,7 @@ members AS (
     FROM history GROUP BY customer_id)
 SELECT cohort_month, date_diff('month', cohort_month, date)::INT AS month_offset,
        count(DISTINCT customer_id) AS active_customers, cohort_size,
-       {share("count(DISTINCT customer_id)", "cohort_size")} AS retention_pct, sum(revenue) AS revenue
+       {share("active_customers", "cohort_size")} AS retention_pct, sum(revenue) AS revenue
 FROM history JOIN members USING (customer_id) GROUP BY cohort_month, month_offset, cohort_size"""
 
 SEGMENT_MIGRATION = f"""
@@ -51,7 +51,8 @@ possible AS (
 counted AS (
     SELECT from_segment, to_segment, count(transaction_id) AS moves
     FROM possible LEFT JOIN steps USING (from_segment, to_segment) GROUP BY ALL)
-SELECT *, {share("moves", "sum(moves) OVER (PARTITION BY from_segment)")} AS share_pct FROM counted"""
+SELECT *, {share("moves", "sum(moves) OVER (PARTITION BY from_segment)")} AS share_pct
+FROM counted"""
 
 REVENUE_CONCENTRATION = f"""
 SELECT customer_id, row_number() OVER best_first AS position, revenue,

@@ -111,7 +111,7 @@ def weekday_month_heatmap_dense(
     channel: str = "Web Shop",
     quarter: str = "2",
 ) -> DataFrame:
-    """The heatmap panel: a slice's revenue in millions on all seven weekdays of all twelve months."""
+    """The heatmap panel: a slice's revenue in millions on every weekday of every month."""
     sliced = _read_slice(spark, data_dir, category, channel, quarter)
     return revenue.weekday_month_heatmap_dense(sliced)
 

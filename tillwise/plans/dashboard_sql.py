@@ -23,7 +23,8 @@ _HEATMAP_CELLS = f"(SELECT day_of_week, unnest({MONTH_LIST}) AS month_name FROM
 
 
 def _return_rate(rows: str) -> str:
-    return f"SELECT {share('count(*) FILTER (revenue < 0)', 'count(*)')} AS return_rate_pct FROM {rows}"
+    rate = share("count(*) FILTER (revenue < 0)", "count(*)")
+    return f"SELECT {rate} AS return_rate_pct FROM {rows}"
 
 
 def _panels(unsliced: str) -> str:
@@ -49,7 +50,8 @@ def _panels(unsliced: str) -> str:
     UNION ALL (
         SELECT 'product', product_name, category, {ORDER_MEASURES}, NULL
         FROM sliced WHERE product_name IS NOT NULL AND category IS NOT NULL
-        GROUP BY product_name, category ORDER BY sum(revenue) DESC, product_name, category LIMIT 10)"""
+        GROUP BY product_name, category
+        ORDER BY sum(revenue) DESC, product_name, category LIMIT 10)"""
 
 
 DASHBOARD_SNAPSHOT = f"""
@@ -63,7 +65,7 @@ SELECT unnest(['category', 'channel', 'quarter']) AS dimension, 0 AS position,
        'All' AS label, 'All' AS value
 UNION ALL SELECT 'category', position, category, category FROM ({SORTED_CATEGORIES})
 UNION ALL SELECT 'channel', position, channel, channel FROM ({CHANNELS_AS_FIRST_SEEN})
-UNION ALL SELECT 'quarter', q::INT, 'Q' || q, q::VARCHAR FROM generate_series(1, 4) AS quarters(q)"""
+UNION ALL SELECT 'quarter', q::INT, 'Q' || q, q::VARCHAR FROM range(1, 5) AS quarters(q)"""
 
 SLICED_TRANSACTIONS = f"SELECT {FIELD_LIST} FROM {SALES} WHERE category = 'Apparel' AND quarter = 4"
 
@@ -77,7 +79,8 @@ RETURN_RATE = _return_rate(RAW_AMOUNTS)
 def _cards(sliced: str, returns_base: str) -> str:
     return f"""
     WITH figures AS (SELECT {ORDER_MEASURES}, ({_return_rate(returns_base)}) AS rate FROM {sliced})
-    SELECT 'Total Revenue' AS title, revenue AS value, {rupiah("revenue", "B", 2)} AS label FROM figures
+    SELECT 'Total Revenue' AS title, revenue AS value, {rupiah("revenue", "B", 2)} AS label
+    FROM figures
     UNION ALL SELECT 'Total Orders', orders, format('{{:,}}', orders) FROM figures
     UNION ALL SELECT 'Avg Order Value', aov, {rupiah("aov", "K")} FROM figures
     UNION ALL SELECT 'Return Rate', rate, printf('%.1f%%', rate) FROM figures"""
@@ -126,9 +129,11 @@ by_category AS (
     SELECT * REPLACE (unnest(list_distinct(['All', category])) AS category),
            category AS product_category
     FROM {SALES}),
-by_channel AS (SELECT * REPLACE (unnest(list_distinct(['All', channel])) AS channel) FROM by_category),
+by_channel AS (
+    SELECT * REPLACE (unnest(list_distinct(['All', channel])) AS channel) FROM by_category),
 shown AS (
-    SELECT * REPLACE (unnest(list_distinct(['All', quarter::VARCHAR])) AS quarter) FROM by_channel)"""
+    SELECT * REPLACE (unnest(list_distinct(['All', quarter::VARCHAR])) AS quarter)
+    FROM by_channel)"""
 
 KPI_CUBE = f"""
 WITH {_SHOWN},
@@ -160,7 +165,8 @@ TOP_PRODUCTS_PER_SLICE = f"""
 WITH {_SHOWN}
 SELECT category, channel, quarter,
        row_number() OVER (PARTITION BY category, channel, quarter
-                          ORDER BY sum(revenue) DESC, product_name, product_category)::INT AS position,
+                          ORDER BY sum(revenue) DESC, product_name, product_category
+                         )::INT AS position,
        product_name, product_category, {ORDER_MEASURES}
 FROM shown WHERE product_name IS NOT NULL AND product_category IS NOT NULL
 GROUP BY category, channel, quarter, product_name, product_category QUALIFY position <= 10"""

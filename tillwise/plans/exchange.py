@@ -57,7 +57,9 @@ def ingest_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_folder(spark, output_dir, "ingest_records")
     messages = read_table(spark, data_dir, "transaction_records").distinct()
     readable = F.col("readable")
-    parsed = records.from_records(messages).withColumn("payload", F.when(~readable, F.col("payload")))
-    parsed = materialize(parsed)
+    payload_if_unreadable = F.when(~readable, F.col("payload"))
+    parsed = materialize(
+        records.from_records(messages).withColumn("payload", payload_if_unreadable)
+    )
     write_table(parsed.where(~readable).select(*messages.columns), f"{out}/quarantine")
     return write_table(parsed.where(readable).select("message_id", *FIELDS), f"{out}/transactions")

@@ -1,4 +1,4 @@
-"""Jobs over a folder of raw CSV exports. See `tillwise.sources.exports` for how lines are judged."""
+"""Jobs over a folder of raw CSV exports. `tillwise.sources.exports` says how lines are judged."""
 
 from functools import partial
 from itertools import batched
@@ -95,7 +95,7 @@ def load_new_exports(
             "manifest": exports.manifest(judged),
         }
         with folders.publishing(spark, loads.folder(loads.next_number())) as building:
-            writes = (partial(df.write.parquet, f"{building}/{name}") for name, df in tables.items())
+            writes = (partial(tables[name].write.parquet, f"{building}/{name}") for name in tables)
             together(spark, *writes)
     return read_loaded(spark, out, "manifest")
 

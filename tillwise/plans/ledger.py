@@ -57,13 +57,13 @@ def publish_by_quarter(
 
 
 def replace_quarter(sales: DataFrame, path: str, year: int, quarter: int) -> None:
-    """Make one quarter of the table at ``path`` equal to that of ``sales``. Others are not touched."""
+    """Make one quarter of the table at ``path`` equal to that of ``sales``, and touch no other."""
     rows = sales.where((F.col("year") == year) & (F.col("quarter") == quarter))
     write_table(rows.drop("year", "quarter"), f"{path}/year={year}/quarter={quarter}")
 
 
 def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the raw table's new sales to a stored copy of the posted table. An id's first version stays.
+    """Add the raw sales with new ids to a stored copy of the posted table.
 
     Appends to ``sales`` without rewriting it, and writes ``quarantine`` and a ``report``.
     """
@@ -100,7 +100,7 @@ def _unmergeable(raw: DataFrame) -> DataFrame:
 
 
 def resent_sale_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales that merging passes over because their id is posted, though their values differ."""
+    """The raw sales that merging passes over as already posted, though their values differ."""
     resent = cleaning.first_sales(read_raw(spark, data_dir))
     return corrections.disagreements(read_posted(spark, data_dir), resent)
 
@@ -110,12 +110,14 @@ def upsert_corrections(
 ) -> DataFrame:
     """Apply amendments and cancellations to a stored copy of the posted table. The latest one wins.
 
-    All changes of a run reach ``sales`` at once. Cancellations are remembered, so an older amendment
+    A run's changes reach ``sales`` at once. Cancellations are remembered, so an older amendment
     in a later run cannot revive a sale. Unusable corrections are written to ``quarantine``.
     """
     out = output_folder(spark, output_dir, "upsert_corrections")
     changes = read_table(spark, data_dir, "transaction_corrections")
-    table = KeyedTable(spark, f"{out}/sales", _CORRECTED, "transaction_id", corrections.latest_first())
+    table = KeyedTable(
+        spark, f"{out}/sales", _CORRECTED, "transaction_id", corrections.latest_first()
+    )
     together(
         spark,
         lambda: table.seed(_posted_copy(spark, data_dir)),

@@ -13,7 +13,9 @@ from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import read_posted, read_raw, write_report, write_table
 
 
-def calendar_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def calendar_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Separate the true month and weekday effects on order value from changes in product mix.
 
     Writes a ``report`` of the iterations used and the mismatch that remains.
@@ -62,7 +64,9 @@ def predict_returns(
     rows = dated_amounts(read_raw(spark, data_dir))
     model = write_table(return_risk.train(rows.where(F.col("date") < start)), f"{out}/model")
     scored = return_risk.score(rows.where(F.col("date") >= start), model)
-    scores = write_table(scored.select("row_seq", "is_return", "return_probability"), f"{out}/scores")
+    scores = write_table(
+        scored.select("row_seq", "is_return", "return_probability"), f"{out}/scores"
+    )
     write_records(return_risk.quality(scores), f"{out}/quality")
     return scores
 

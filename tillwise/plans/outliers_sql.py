@@ -4,7 +4,8 @@ from tillwise.plans.shared_sql import FIELD_LIST, band
 
 _WITH_BOUNDS = f"""(
     SELECT *, band.*
-    FROM (SELECT *, (SELECT b FROM {band("posted_transactions")} b) AS band FROM posted_transactions))"""
+    FROM (SELECT *, (SELECT b FROM {band("posted_transactions")} b) AS band
+          FROM posted_transactions))"""
 
 QUANTILE_BOUNDS = f"""
 SELECT count(*) AS row_count, max(lower_bound) AS lower_bound, max(upper_bound) AS upper_bound,

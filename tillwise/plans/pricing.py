@@ -35,7 +35,7 @@ def price_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def audit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that are not in the catalog, differ from its price, or break the pricing formula."""
+    """The sales that are not in the catalog, differ from its price, or break the price formula."""
     return pricing.audit_prices(read_posted(spark, data_dir), read_products(spark, data_dir))
 
 

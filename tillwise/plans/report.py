@@ -36,7 +36,9 @@ def revenue_report_from_csv(
 def write_revenue_report(transactions: DataFrame, year: int, output_dir: str) -> DataFrame:
     """Run `revenue_report` on any table of typed sales."""
     cells = materialize(panels.summary_cells(transactions))
-    sections = write_table(panels.report_sections(cells, year), f"{output_dir}/sections", ["section"])
+    sections = write_table(
+        panels.report_sections(cells, year), f"{output_dir}/sections", ["section"]
+    )
     findings = insights.key_insights(cells.where("by_day"), orders="orders")
     write_records(findings, f"{output_dir}/key_insights")
     return sections
@@ -101,7 +103,7 @@ def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_days(spark: SparkSession, data_dir: str, deviations: float = 5.0) -> DataFrame:
-    """The days when a category sold far more or less than usual: flash sales and gaps in the feed."""
+    """The days when a category sold far more or less than usual: flash sales and feed outages."""
     return trends.unusual_days(read_posted(spark, data_dir), deviations)
 
 
@@ -139,7 +141,7 @@ def weekday_month_heatmap(
 
 
 def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline findings: loyal customers' share, the weekend uplift and the last quarter's share."""
+    """The headline findings: the loyal and fourth-quarter shares, and the weekend uplift."""
     return insights.key_insights(read_sales(spark, data_dir))
 
 

@@ -20,7 +20,8 @@ best AS (
     SELECT product_name, {ORDER_MEASURES} FROM {SALES} WHERE product_name IS NOT NULL
     GROUP BY ALL ORDER BY 3 DESC, 1 LIMIT 10)
 SELECT 'trend' AS section, * FROM trend
-UNION ALL (SELECT 'peak', * REPLACE (1 AS position) FROM trend t ORDER BY revenue DESC, t.position LIMIT 1)
+UNION ALL (
+    SELECT 'peak', * REPLACE (1 AS position) FROM trend t ORDER BY revenue DESC, t.position LIMIT 1)
 UNION ALL
 SELECT 'category', category, '', row_number() OVER (ORDER BY sum(revenue), category)::INT,
        {ORDER_MEASURES}
@@ -82,7 +83,8 @@ LEFT JOIN months y ON y.year = m.year - 1 AND y.month = m.month"""
 DAILY_REVENUE_ROLLING = """
 WITH dated AS (SELECT * FROM posted_transactions WHERE date IS NOT NULL AND category IS NOT NULL),
 span AS (SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM dated),
-calendar AS (SELECT category, unnest((FROM span))::DATE AS date FROM (SELECT DISTINCT category FROM dated)),
+calendar AS (
+    SELECT category, unnest((FROM span))::DATE AS date FROM (SELECT DISTINCT category FROM dated)),
 days AS (
     SELECT category, date, count(revenue) AS orders, coalesce(sum(revenue), 0) AS revenue
     FROM calendar LEFT JOIN dated USING (category, date) GROUP BY ALL)
@@ -156,7 +158,8 @@ def _revenue_share(condition: str) -> str:
 _LOYAL_SHARE = _revenue_share("customer_segment = 'Loyal'")
 _Q4_SHARE = _revenue_share("quarter = 4")
 _UPLIFT = """
-    (avg(revenue) FILTER (is_weekend) / nullif(avg(revenue) FILTER (NOT is_weekend), 0) - 1) * 100"""
+    (avg(revenue) FILTER (is_weekend) / nullif(avg(revenue) FILTER (NOT is_weekend), 0) - 1)
+    * 100"""
 _WEEKEND_FIGURES = f"""
     avg(revenue) FILTER (is_weekend) AS weekend_aov,
     avg(revenue) FILTER (NOT is_weekend) AS weekday_aov, {_UPLIFT} AS uplift_pct"""

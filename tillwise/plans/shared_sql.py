@@ -7,7 +7,8 @@ SEGMENT_LIST = "['New','Occasional','Regular','Loyal']"
 FIELD_LIST = """transaction_id, date, customer_id, product_name, category, quantity,
     base_price, discount_pct, revenue, city, customer_segment, channel"""
 
-ORDER_MEASURES = "count(revenue) AS orders, coalesce(sum(revenue), 0) AS revenue, avg(revenue) AS aov"
+ORDER_MEASURES = """
+    count(revenue) AS orders, coalesce(sum(revenue), 0) AS revenue, avg(revenue) AS aov"""
 
 FEATURE_LIST = """
     year(date)::INT AS year, month(date)::INT AS month, strftime(date, '%b') AS month_name,
@@ -30,7 +31,8 @@ def day(text: str) -> str:
 
 def integer(text: str, kind: str) -> str:
     """Text as an integer, or null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN try_cast({text} AS {kind}) END"
+    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *')
+        THEN try_cast({text} AS {kind}) END"""
 
 
 def number(text: str) -> str:
@@ -85,7 +87,8 @@ def cleaning_steps(raw: str) -> str:
     typed AS (
         SELECT * REPLACE ({TYPED_FIELDS}),
                (r.date IS NOT NULL AND {day("r.date")} IS NULL)
-               OR (r.quantity IS NOT NULL AND {integer("r.quantity", "TINYINT")} IS NULL) AS rejected
+               OR (r.quantity IS NOT NULL AND {integer("r.quantity", "TINYINT")} IS NULL)
+               AS rejected
         FROM (SELECT row_seq, {FIELD_LIST} FROM {raw}) r),
     all_sales AS (
         SELECT * EXCLUDE (rejected) REPLACE (coalesce(city, 'Unknown') AS city)
@@ -96,12 +99,15 @@ def cleaning_steps(raw: str) -> str:
     bounds AS {band("first_sales")},
     clean AS (
         SELECT * FROM first_sales
-        WHERE revenue BETWEEN (SELECT lower_bound FROM bounds) AND (SELECT upper_bound FROM bounds))"""
+        WHERE revenue >= (SELECT lower_bound FROM bounds)
+          AND revenue <= (SELECT upper_bound FROM bounds))"""
 
 
 CLEANING_STEPS = cleaning_steps("raw_transactions")
 
-RAW_AMOUNTS = f"(SELECT * EXCLUDE (received_at) REPLACE ({number('revenue')} AS revenue) FROM raw_transactions)"
+RAW_AMOUNTS = f"""(
+    SELECT * EXCLUDE (received_at) REPLACE ({number("revenue")} AS revenue)
+    FROM raw_transactions)"""
 
 PRODUCTS = """(
     SELECT category, (place - 1)::INT AS slot, len(products)::INT AS category_size,

@@ -46,7 +46,7 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def _with_export_name(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``entry`` of ``folder`` that each ``uri`` lies in, and that export's ``file_name``."""
+    """Add the ``entry`` of ``folder`` that each ``uri`` lies in, and its export's ``file_name``."""
     start = len(folders.uri(files.sparkSession, folder).rstrip("/")) + 2
     entry = _percent_decoded(F.substring_index(F.substr("uri", F.lit(start)), "/", 1))
     parts_of = _percent_decoded(F.substr(entry, F.lit(len(_PARTS_FOLDER) + 1)))
@@ -56,7 +56,9 @@ def _with_export_name(files: DataFrame, folder: str) -> DataFrame:
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``entry`` and ``file_name`` of each export in ``folder`` that is not empty."""
-    files = spark.read.load(folders.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(
+        folders.without_wildcards(folder), "binaryFile", recursiveFileLookup=True
+    )
     uris = files.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("uri"))
     return _with_export_name(uris, folder).drop("uri").distinct()
 

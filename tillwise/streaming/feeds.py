@@ -14,10 +14,14 @@ MAX_ROWS_PER_PIECE = 100_000
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, layout: T.StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    layout: T.StructType,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that lie or land in ``folder``, under a declared layout."""
-    return spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, layout: T.StructType, work_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ class IngestRecords(StreamJob):
 
 
 class PriceOrders(StreamJob):
-    """Appends each order to ``priced`` or ``quarantine``, and keeps ``daily_intake`` per category."""
+    """Appends each order to ``priced`` or ``quarantine``; keeps ``daily_intake`` per category."""
 
     source_table = "order_requests"
 

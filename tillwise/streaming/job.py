@@ -100,7 +100,8 @@ class StoredTotals(VersionedTable):
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Put ``changed`` in place of all stored rows with the same keys."""
-        both = changed.withColumn("age", F.lit(0)).unionByName(self.read().withColumn("age", F.lit(1)))
+        stored = self.read().withColumn("age", F.lit(1))
+        both = changed.withColumn("age", F.lit(0)).unionByName(stored)
         newest = F.min("age").over(Window.partitionBy(*self.keys))
         current = both.withColumn("newest", newest).where("age = newest")
         self._advance(current.select(*self.layout.names), changed, batch)

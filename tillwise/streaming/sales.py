@@ -71,7 +71,7 @@ class ApplyCorrections(StreamJob):
 def stream_clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean raw rows as they arrive, keeping one sale per id and routing returns and bad rows aside."""
+    """Clean raw rows as they arrive: keep one sale per id, and route returns and bad rows aside."""
     return CleanSales(spark, output_dir).replay(data_dir)
 
 
