@@ -104,6 +104,11 @@ def test_an_export_may_come_in_parts(spark, files, tmp_path):
     assert_same_rows(found, numbered_records({"big": lines, "a:b": lines}))
 
 
+def test_a_single_file_may_stand_for_the_folder(spark, files, tmp_path):
+    found = exports.ingest_raw_csv(spark, f"{land(tmp_path, files)}/b.csv")
+    assert_same_rows(found, numbered_records({"b.csv": files["b.csv"]}))
+
+
 def test_cleaning_files_equals_cleaning_their_records(spark, files, tables, tmp_path):
     rows = [
         dict(zip(FIELDS, record[2:]), row_seq=n) for n, record in enumerate(numbered_records(files))

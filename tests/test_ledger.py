@@ -132,7 +132,8 @@ def test_a_refresh_exposes_only_whole_stages_and_keeps_finished_ones(spark, odd_
     view = refresh.refresh_dashboard(spark, odd_dir, tmp_path)
     assert_matches_sql(view, dashboard_sql.OPENING_VIEW, odd_dir)
     rewritten = {file.parent.name for file in _files(tmp_path) ^ cleaned}
-    assert rewritten == {"filter_options", "opening_view"}
+    assert rewritten == {"filter_options", "opening_view", "current"}
+    assert (tmp_path / stored_records(tmp_path / "current")[0]["run"] / "dashboard").is_dir()
 
 
 def test_a_refresh_of_other_data_starts_afresh(spark, odd_dir, tables, tmp_path):

@@ -36,7 +36,7 @@ def running(
     shuffled once but scanned up to four times, so materialize it first if it is costly.
     """
     sums, totals, previous = sums or {}, totals or {}, previous or {}
-    place = F.struct(*keys, *(column(part).alias(f"_{i}") for i, part in enumerate(order)))
+    place = F.struct(*(column(part).alias(f"_{i}") for i, part in enumerate([*keys, *order])))
     cuts, cut_keys = _choose_cuts(df, keys, place)
 
     is_cut = F.expr(f"{key_hash(keys)} IN ({', '.join(map(str, cut_keys)) or 'NULL'})")

@@ -16,9 +16,17 @@ from tillwise.operators.keyed import KeyedTable
 from tillwise.plans import read_sales
 from tillwise.schema import CLEAN, FIELDS, TABLES, TRANSACTION
 from tillwise.session import together
+from tillwise.sources import folders
 from tillwise.sources.numbered import AppendLog
 from tillwise.sources.scratch import output_folder
-from tillwise.sources.tables import read_posted, read_raw, read_table, write_report, write_table
+from tillwise.sources.tables import (
+    read_posted,
+    read_raw,
+    read_table,
+    table_path,
+    write_report,
+    write_table,
+)
 
 _ORIGIN = T.StructField("origin", T.StringType())
 _MERGED = T.StructType([*TRANSACTION, _ORIGIN])
@@ -135,11 +143,14 @@ def restate_monthly_revenue(
 ) -> DataFrame:
     """Bring stored monthly category totals up to date after corrections, and show how they moved.
 
-    Writes ``posted_totals`` and ``restated_totals``. The second is always derived from the first
-    and all corrections, so no correction is ever applied twice.
+    ``posted_totals`` are stored once per state of the posted table. ``restated_totals`` are always
+    derived from those and all corrections, so no correction is ever applied twice.
     """
     out = output_folder(spark, output_dir, "restate_monthly_revenue")
     posted = read_posted(spark, data_dir)
-    totals = write_table(corrections.monthly_totals(posted), f"{out}/posted_totals")
+    state = folders.fingerprint(spark, table_path(data_dir, "posted_transactions"))
+    stored = f"{out}/posted_totals/{state}"
+    folders.build_once(spark, stored, corrections.monthly_totals(posted).write.parquet)
+    totals = spark.read.parquet(stored)
     changes = read_table(spark, data_dir, "transaction_corrections")
     return write_table(corrections.restate(totals, posted, changes), f"{out}/restated_totals")

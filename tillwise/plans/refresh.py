@@ -1,7 +1,6 @@
 """The whole chain from the raw table to the dashboard's opening view, as one restartable run."""
 
-import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,7 @@ from tillwise.schema import SEQUENCED_CLEAN
 from tillwise.session import together
 from tillwise.sources import folders
 from tillwise.sources.scratch import output_folder
-from tillwise.sources.tables import table_path, write_table
-
-log = logging.getLogger(__name__)
+from tillwise.sources.tables import table_path, write_report, write_table
 
 
 def refresh_dashboard(
@@ -24,26 +21,21 @@ def refresh_dashboard(
 
     The two stages appear, each whole or not at all, as ``cleaning`` and ``dashboard`` in the folder
     ``run_name``. Running again skips finished stages. The default name follows the state of the raw
-    table, so a restart resumes and new data starts afresh.
+    table, so a restart resumes and new data starts afresh. Last of all, the report ``current``
+    points the dashboard to the finished run.
     """
     out = output_folder(spark, output_dir, "refresh_dashboard")
     raw_state = folders.fingerprint(spark, table_path(data_dir, "raw_transactions"))
-    run = f"{out}/{run_name or f'run-{raw_state}'}"
+    run_name = run_name or f"run-{raw_state}"
+    run = f"{out}/{run_name}"
 
-    _run_stage(spark, f"{run}/cleaning", lambda into: clean_transactions(spark, data_dir, into))
+    folders.build_once(spark, f"{run}/cleaning", partial(clean_transactions, spark, data_dir))
     clean = spark.read.schema(SEQUENCED_CLEAN).parquet(f"{run}/cleaning/clean")
-    _run_stage(spark, f"{run}/dashboard", lambda into: _write_opening_view(clean, into))
+    folders.build_once(spark, f"{run}/dashboard", partial(_write_opening_view, clean))
+    write_report(spark, f"{out}/current", {"run": run_name})
     return spark.read.parquet(f"{run}/dashboard/opening_view")
 
 
-def _run_stage(spark: SparkSession, folder: str, build: Callable[[str], object]) -> None:
-    if folders.exists(spark, folder):
-        log.info("keeping the finished stage %s", folder)
-        return
-    with folders.publishing(spark, folder) as building:
-        build(building)
-
-
 def _write_opening_view(clean: DataFrame, folder: str) -> None:
     together(
         clean.sparkSession,

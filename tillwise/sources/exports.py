@@ -48,7 +48,11 @@ def _percent_decoded(text: Column) -> Column:
 def _with_export_name(files: DataFrame, folder: str) -> DataFrame:
     """Add the ``entry`` of ``folder`` that each ``uri`` lies in, and its export's ``file_name``."""
     start = len(folders.uri(files.sparkSession, folder).rstrip("/")) + 2
-    entry = _percent_decoded(F.substring_index(F.substr("uri", F.lit(start)), "/", 1))
+    inside = F.substring_index(F.substr("uri", F.lit(start)), "/", 1)
+    # A single file may be given in place of a folder.
+    entry = _percent_decoded(
+        F.when(inside == "", F.substring_index("uri", "/", -1)).otherwise(inside)
+    )
     parts_of = _percent_decoded(F.substr(entry, F.lit(len(_PARTS_FOLDER) + 1)))
     name = F.when(entry.startswith(_PARTS_FOLDER), parts_of).otherwise(entry)
     return files.withColumns({"entry": entry, "file_name": name})

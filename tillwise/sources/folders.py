@@ -5,16 +5,19 @@ this needs a file system on which renaming a folder is atomic.
 """
 
 import hashlib
+import logging
 import re
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Where output goes, beside its old place, when newer output takes that place.
 REPLACED = "_replaced"
 
@@ -126,6 +129,19 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     _rename(files, building, target)
 
 
+def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> bool:
+    """Publish what ``build`` writes to the path it is given, unless ``folder`` is there already.
+
+    True if it was built now. This is what lets a stopped job be run again.
+    """
+    if exists(spark, folder):
+        log.info("keeping the finished %s", folder)
+        return False
+    with publishing(spark, folder) as building:
+        build(building)
+    return True
+
+
 def create_temporary(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when this application ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"

@@ -38,17 +38,9 @@ class NumberedFolders:
         """The path of one folder."""
         return f"{self.path}/{self._label}-{number:06d}"
 
-    def has(self, number: int) -> bool:
-        """Whether that folder is finished."""
-        return folders.exists(self.spark, self.folder(number))
-
     def store(self, df: DataFrame, number: int) -> bool:
         """Write ``df`` under ``number`` unless that is done already. True if it was written now."""
-        if self.has(number):
-            return False
-        with folders.publishing(self.spark, self.folder(number)) as building:
-            df.write.parquet(building)
-        return True
+        return folders.build_once(self.spark, self.folder(number), df.write.parquet)
 
     def load(self, numbers: Sequence[int], layout: T.StructType, table: str = "") -> DataFrame:
         """The rows of the given folders, or of the ``table`` that each of them holds."""

@@ -1,6 +1,7 @@
 """Streams of Parquet files."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,12 +35,13 @@ def replay_table(spark: SparkSession, path: str, layout: T.StructType, work_dir:
     require_columns(stored, layout.names, path)
     files = len(stored.inputFiles())
     if files < MIN_REPLAY_BATCHES:
-        if not folders.exists(spark, work_dir):
-            rows_per_file = min(math.ceil(stored.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_PIECE)
-            writer = stored.select(*layout.names).write.option("maxRecordsPerFile", rows_per_file)
-            with folders.publishing(spark, work_dir) as building:
-                writer.parquet(building)
+        folders.build_once(spark, work_dir, partial(_write_in_pieces, stored.select(*layout.names)))
         path = work_dir
         files = sum(name.endswith(".parquet") for name in folders.entries(spark, work_dir))
     per_batch = min(max(round(files / MIN_REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
     return follow_folder(spark, path, layout, per_batch)
+
+
+def _write_in_pieces(df: DataFrame, folder: str) -> None:
+    rows_per_file = min(math.ceil(df.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_PIECE)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
