@@ -31,6 +31,7 @@ UNUSUAL_VALUES = {
     "date": [
         " 2023-10-01 ", "2023-02-30", "2023-05", "0000-00-00", "0000-01-01", "2023-1-5", "",
         "2023-01-01T00", "01/02/2023", "2023-01-01\n", "\t2023-01-01", "２０２３-01-01", "2024-02-29",
+        "0001-01-01", "1582-10-10", "9999-12-31",
     ],
     "quantity": ["+2", " 3 ", "-128", "127", "128", "007", "1.5", "1.0", "two", "", "1e1", "٣"],
     "base_price": [str(2**63 - 1), str(2**63), "-5", "1,000", "5.0", "on request"],

@@ -14,6 +14,7 @@ from tillwise.operators.trends import daily_totals
 from tillwise.sources.scratch import materialize
 
 YEAR = 365
+HISTORY_YEARS = 3
 
 # Growth is only trusted within these factors per year.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
@@ -61,12 +62,13 @@ def _within(*parts: Column) -> WindowSpec:
 
 
 def _daily_series(daily: DataFrame, start: dt.date, days: int) -> DataFrame:
-    """Every day from a category's first sale on, its ``age``, and what may be ``seen`` of it."""
+    """Every recent day since a category's first sale, its ``age``, and what may be ``seen``."""
     age, last_day = days_between("date", F.lit(start)), F.date_add(F.lit(start), days - 1)
+    horizon = F.date_sub(F.lit(start), HISTORY_YEARS * YEAR)
     return (
         daily.where(age > 0)
         .groupBy("category")
-        .agg(F.min("date").alias("first_day"))
+        .agg(F.greatest(F.min("date"), horizon).alias("first_day"))
         .select("category", F.explode(F.sequence("first_day", last_day)).alias("date"))
         .join(daily, ["category", "date"], "left")
         .fillna(0)

@@ -50,8 +50,15 @@ def top(df: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ("row_seq",)) -> DataFrame:
-    """The first ``n`` rows in input order, with their ``position`` in front."""
-    return top(df, n, *order_by).select("position", *df.columns)
+    """The first ``n`` rows in input order, with their ``position`` in front.
+
+    The leading order column is read alone to find where those rows end, and the other columns
+    only from the row groups that reach that far.
+    """
+    place = F.col(order_by[0])
+    cutoff = df.select(place).orderBy(place).limit(n).agg(F.max(place)).scalar()
+    early = df.where(place.isNull() | (place <= cutoff))
+    return top(early, n, *order_by).select("position", *df.columns)
 
 
 def top_per_group(

@@ -20,7 +20,7 @@ from tillwise.operators.alignment import (
 )
 from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.ranking import share_of_total, top, whole_summary, with_position
-from tillwise.operators.slices import filter_equals
+from tillwise.operators.slices import filter_years
 
 TOP_PRODUCTS = 10
 
@@ -65,7 +65,7 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
 def monthly_trend(sales: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The labelled months of one year. ``is_peak`` marks the best, the earliest of equals."""
     rank = F.row_number().over(whole_summary().orderBy(F.desc("revenue"), "month"))
-    return revenue_by(filter_equals(sales, "year", year), "month").select(
+    return revenue_by(filter_years(sales, year), "month").select(
         "month",
         month_label("month").alias("month_name"),
         "revenue",

@@ -61,7 +61,8 @@ def running(
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_range")]
     return local.join(carried, same_range, "left").select(
         *df.columns,
-        *((F.col(name) + zero_if_null(f"_carried.{name}")).alias(name) for name in sums | totals),
+        *((F.col(name) + zero_if_null(f"_carried.{name}")).alias(name) for name in sums),
+        *(F.coalesce(f"_carried.{name}", name).alias(name) for name in totals),
         *(
             F.when(F.col("_opens_range"), F.col(f"_carried.{name}"))
             .otherwise(F.col(name))
@@ -111,22 +112,18 @@ def _carried_in(
     totals: Mapping[str, ColumnOrName],
     previous: Mapping[str, ColumnOrName],
 ) -> DataFrame:
-    """For each range, as the struct ``_carried``, what the other ranges of its key contribute."""
+    """Per range, the struct ``_carried``: sums and last values before it, and its key's totals."""
     summaries = ranged.groupBy(*keys, "_range").agg(
         *(F.sum(value).alias(name) for name, value in (sums | totals).items()),
         *(F.max_by(value, place).alias(name) for name, value in previous.items()),
     )
     in_key = Window.partitionBy(*keys).orderBy("_range")
     earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
-    later = in_key.rowsBetween(1, Window.unboundedFollowing)
-
-    def others(name: str) -> Column:
-        return zero_if_null(F.sum(name).over(earlier)) + zero_if_null(F.sum(name).over(later))
-
+    whole = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return summaries.select(
         *keys,
         "_range",
         *(F.sum(name).over(earlier).alias(name) for name in sums),
-        *(others(name).alias(name) for name in totals),
+        *(F.sum(name).over(whole).alias(name) for name in totals),
         *(F.lag(name).over(in_key).alias(name) for name in previous),
     ).select(F.struct("*").alias("_carried"))

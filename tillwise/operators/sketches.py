@@ -21,6 +21,9 @@ DISTINCT_PRECISION = 16
 # Per-task results are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
+# Where one task does merge a sketch from every scanning task, the scan gets at most this many.
+MAX_SKETCHING_TASKS = 4096
+
 
 def _merge_group() -> Column:
     return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")
@@ -41,7 +44,7 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per non-null ``key`` and ``percent``: the exact ``row_count`` and the estimate of ``col``."""
     estimates = F.percentile_approx(col, [p / 100 for p in percents], PERCENTILE_ACCURACY)
-    groups = df.where(F.isnotnull(key)).groupBy(key)
+    groups = df.where(F.isnotnull(key)).coalesce(MAX_SKETCHING_TASKS).groupBy(key)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), col)
     return (
         groups.agg(F.count("*").alias("row_count"), estimates.alias(col))
@@ -53,7 +56,9 @@ def approx_percentiles(
 def flag_approx_outliers(df: DataFrame, col: str = "revenue") -> DataFrame:
     """Add the table's estimated percentile bounds to every row, and whether the row ``is_kept``."""
     estimates = F.percentile_approx(col, [LOW, HIGH], PERCENTILE_ACCURACY)
-    bounds = df.agg(estimates[0].alias("lower_bound"), estimates[1].alias("upper_bound"))
+    bounds = df.coalesce(MAX_SKETCHING_TASKS).agg(
+        estimates[0].alias("lower_bound"), estimates[1].alias("upper_bound")
+    )
     is_kept = F.col(col).between(F.col("lower_bound"), F.col("upper_bound"))
     return attach_scalars(df, bounds).withColumn("is_kept", is_kept)
 

@@ -1,5 +1,7 @@
 """Selecting the sales behind a setting of the dashboard's three filters."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def filter_flag(df: DataFrame, col: str = "is_weekend", negate: bool = False) ->
     return filter_equals(df, col, not negate)
 
 
+def filter_years(transactions: DataFrame, first: int, last: int | None = None) -> DataFrame:
+    """The rows of one year or a span of years. As a date range, the test reaches the scan."""
+    days = dt.date(first, 1, 1), dt.date(last or first, 12, 31)
+    return transactions.where(F.col("date").between(*days))
+
+
 def slice_transactions(
     sales: DataFrame, category: str = ALL, channel: str = ALL, quarter: int | str = ALL
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import date_range
 from tillwise.operators.ranking import whole_summary
 from tillwise.operators.revenue import monthly_revenue
+from tillwise.operators.slices import filter_years
 from tillwise.sources.scratch import materialize
 
 
@@ -100,7 +101,8 @@ def revenue_bridge(sales: DataFrame, year: int) -> DataFrame:
     sides = {"before": F.col("year") == year - 1, "after": F.col("year") == year}
     products = (
         drop_missing(sales, ["category", "product_name"])
-        .where((F.col("quantity") > 0) & F.col("year").between(year - 1, year))
+        .transform(filter_years, year - 1, year)
+        .where(F.col("quantity") > 0)
         .groupBy("category", "product_name")
         .agg(
             *(total("revenue", rows).alias(side) for side, rows in sides.items()),
