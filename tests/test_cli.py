@@ -31,3 +31,9 @@ def test_numbers_and_dates_are_parsed_and_the_result_is_printed(medium_dir, caps
     printed = capsys.readouterr().out
     assert "2023-07-01" in printed
     assert "2023-07-02" not in printed
+
+
+def test_a_parameter_without_a_default_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["score_returns", "somewhere"])
+    assert "required: --model-dir" in capsys.readouterr().err

@@ -164,6 +164,8 @@ def test_the_saved_model_scores_without_training_or_seeing_amounts(spark, odd_di
     blind = later.drop("revenue", "is_return", "transaction_id", "received_at")
     rescored = return_risk.score(blind, spark.read.parquet(str(tmp_path / "model")))
     assert_same_rows(rescored.select(*scores.columns), scores)
+    every_row = modeling.score_returns(spark, odd_dir, str(tmp_path / "model"))
+    assert set(every_row.collect()) > set(scores.collect())
 
 
 def test_later_returns_change_no_score(spark, tables):

@@ -50,8 +50,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             if option.annotation is bool
             else {"type": _PARSERS.get(option.annotation, str)}
         )
-        flag = f"--{option.name.replace('_', '-')}"
-        parser.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
+        need = (
+            {"required": True}
+            if option.default is option.empty
+            else {"default": option.default, "help": "default: %(default)s"}
+        )
+        parser.add_argument(f"--{option.name.replace('_', '-')}", **kind, **need)
     result = parser.add_argument_group("result")
     result.add_argument("--save", metavar="FOLDER", help="store the whole result there")
     result.add_argument("--format", choices=_WRITERS, default="parquet", help="how to store it")

@@ -57,8 +57,7 @@ def predict_returns(
 ) -> DataFrame:
     """Learn from the raw rows before ``start`` which tend to be returns, and score the later ones.
 
-    Writes the ``scores``, their ``quality``, and the ``model`` table, with which
-    `tillwise.models.return_risk.score` scores further rows without training.
+    Writes the ``scores``, their ``quality``, and the ``model`` for `score_returns`.
     """
     out = output_folder(spark, output_dir, "predict_returns")
     rows = dated_amounts(read_raw(spark, data_dir))
@@ -71,6 +70,12 @@ def predict_returns(
     return scores
 
 
+def score_returns(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give every raw row its return probability under a saved model, without training."""
+    scored = return_risk.score(read_raw(spark, data_dir), spark.read.parquet(model_dir))
+    return scored.select("row_seq", "return_probability")
+
+
 def cluster_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, groups: int = 4
 ) -> DataFrame:
