@@ -26,6 +26,9 @@ from tillwise.sources.scratch import materialize
 BINS_PER_DOUBLING = 32
 BINS_PER_ZOOM = 4096
 
+# With many more bins in one pass, the generated code grows too long for the JVM to compile.
+ZOOMS_PER_PASS = 12
+
 
 class _Bin(NamedTuple):
     smallest: float
@@ -47,8 +50,8 @@ class OrderStatistics:
     """Finds the values at given ranks of a numeric column without sorting or shuffling its rows.
 
     The first pass counts the values in bins about 2% wide. Each later pass zooms into just the bins
-    that hold a wanted rank, until those hold one value each. Money takes two or three passes, and
-    no column of doubles more than five. Only bins are collected, never rows.
+    that hold a wanted rank, until those hold one value each. A few ranks take two or three passes
+    over money and at most five over any doubles. Only bins are collected, never rows.
 
     Null and non-finite values are skipped. With ``weight``, each row stands for that many rows.
     ``df`` must give the same rows on every pass.
@@ -69,14 +72,14 @@ class OrderStatistics:
         bins = values.groupBy(*bin_key).agg(F.min("value"), F.max("value"), F.sum("rows"))
         return sorted(_Bin(*row[-3:]) for row in bins.collect())
 
-    def _zoom(self, wide: set[_Bin]) -> None:
+    def _zoom(self, wide: Sequence[_Bin]) -> None:
         value = F.col("value")
         parts = [
             F.when(
                 value.between(low, high),
                 F.floor((value - low) / (high - low) * (BINS_PER_ZOOM - 1)) + i * BINS_PER_ZOOM,
             )
-            for i, (low, high, _) in enumerate(sorted(wide))
+            for i, (low, high, _) in enumerate(wide)
         ]
         inside = self._values.withColumn("part", F.coalesce(*parts)).where("part IS NOT NULL")
         kept = [each for each in self._bins if each not in wide]
@@ -90,7 +93,7 @@ class OrderStatistics:
             wide = {each for each in found if each.smallest < each.largest}
             if not wide:
                 return [each.smallest for each in found]
-            self._zoom(wide)
+            self._zoom(sorted(wide)[:ZOOMS_PER_PASS])
 
     def percentiles(self, probs: Sequence[float], among: range | None = None) -> list[float | None]:
         """Percentiles of all values, or of those whose ranks are in ``among``; None if empty."""

@@ -44,6 +44,8 @@ class NumberedFolders:
 
     def load(self, numbers: Sequence[int], layout: T.StructType, table: str = "") -> DataFrame:
         """The rows of the given folders, or of the ``table`` that each of them holds."""
+        if not numbers:
+            return self.spark.range(0).select(F.lit(None).cast(layout).alias("row")).select("row.*")
         paths = (f"{self.folder(number)}/{table}" for number in numbers)
         return self.spark.read.schema(layout).parquet(*paths)
 
