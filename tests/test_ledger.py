@@ -99,7 +99,7 @@ def test_every_order_is_priced_or_quarantined(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("seeded", [False, True])
 def test_a_keyed_table_is_current_after_every_batch_and_compaction(spark, tmp_path, seeded):
     layout, rng = T.StructType.fromDDL("key string, rank int"), random.Random(2)
-    table = KeyedTable(spark, str(tmp_path), layout, "key", ["rank"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), layout, "key", ["rank"], review_every=2)
     expected = {"a": 500, None: 500, "untouched": 500} if seeded else {}
     if seeded:
         table.seed(spark.createDataFrame(expected.items(), layout))
@@ -116,6 +116,16 @@ def test_a_keyed_table_is_current_after_every_batch_and_compaction(spark, tmp_pa
     )
 
 
+def test_a_large_keyed_table_is_rewritten_only_for_large_changes(spark, tmp_path):
+    rows = spark.range(200_000).withColumn("rank", F.lit(1))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", ["rank"], review_every=1)
+    table.seed(rows)
+    for batch, (changed, snapshots) in enumerate([(10, 1), (100_000, 2)]):
+        table.apply(spark.range(changed).withColumn("rank", F.lit(0)), batch)
+        assert len(list(tmp_path.glob("snapshots/version-*"))) == snapshots
+        assert table.read().where("rank = 0").count() == changed
+
+
 def test_a_refresh_exposes_only_whole_stages_and_keeps_finished_ones(spark, odd_dir, tmp_path):
     def stages():
         return sorted(folder.name for folder in tmp_path.glob("run-*/*"))

@@ -10,15 +10,18 @@ from tillwise.functions import ColumnOrName
 from tillwise.operators.ranking import dedup_keep_first
 from tillwise.sources.numbered import AppendLog, VersionedTable
 
-COMPACT_AFTER_BATCHES = 64
+# Every so many batches, changes that have grown to this share of the snapshot are folded into it.
+# So the rewriting stays in proportion to the changes, however large the table is.
+REVIEW_EVERY = 64
+COMPACT_AT_SHARE = 0.1
 
 
 class KeyedTable:
     """A snapshot plus numbered batches of changes. Per key, the first row in ``order`` counts.
 
     Applying a batch costs as much as the batch, however large the table is. Reading resolves only
-    the keys that changed since the snapshot, and after ``compact_after`` batches a new snapshot
-    takes them in. Snapshot ``n`` covers the batches numbered below ``n``.
+    the keys that changed since the snapshot, and now and then a new snapshot takes them in.
+    Snapshot ``n`` covers the batches numbered below ``n``.
     """
 
     def __init__(
@@ -28,11 +31,11 @@ class KeyedTable:
         layout: T.StructType,
         key: str,
         order: Sequence[ColumnOrName],
-        compact_after: int = COMPACT_AFTER_BATCHES,
+        review_every: int = REVIEW_EVERY,
     ):
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", layout)
         self._changes = AppendLog(spark, f"{path}/changes", layout)
-        self._key, self._order, self._compact_after = key, order, compact_after
+        self._key, self._order, self._review_every = key, order, review_every
 
     def seed(self, rows: DataFrame) -> None:
         """Start from ``rows``, one per key, unless the table has a snapshot already.
@@ -44,24 +47,28 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number to give the next batch if the caller does not count them."""
-        return max(self._changes.next_number(), self._snapshots.next_number() - 1)
+        return max(self._changes.next_number(), *self._snapshots.numbers(), 0)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in ``rows``, at most one per key, all or nothing. A repeated number is ignored."""
-        covered = max(self._snapshots.numbers(), default=0)
-        if batch >= covered:
-            self._changes.store(rows, batch)
-        if batch + 1 - covered >= self._compact_after:
-            self.compact()
+        self._changes.store(rows, batch)
+        if (batch + 1) % self._review_every == 0:
+            latest, pending = self._current_parts()
+            if self._changes.size(pending) >= COMPACT_AT_SHARE * self._snapshots.size(latest):
+                self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a new snapshot, so that reading them is a plain scan."""
         self._snapshots.store(self.read(), self.next_batch())
 
+    def _current_parts(self) -> tuple[list[int], list[int]]:
+        """The number of the latest snapshot, if any, and those of the batches since."""
+        latest = self._snapshots.numbers()[-1:]
+        return latest, [n for n in self._changes.numbers() if n >= max(latest, default=0)]
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        latest = self._snapshots.numbers()[-1:]
-        pending = [n for n in self._changes.numbers() if n >= max(latest, default=0)]
+        latest, pending = self._current_parts()
         snapshot = self._snapshots.load(latest, self._snapshots.layout)
         changes = self._changes.read(pending)
         if not pending:

@@ -11,6 +11,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -65,11 +66,16 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
     """Whether there are files, and they hold at most ``limit`` bytes together."""
-    places = (_locate(spark, unquote(each)) for each in uris)
-    sizes = accumulate(files.getFileStatus(location).getLen() for files, location in places)
-    return bool(uris) and all(size <= limit for size in sizes)
+    totals = accumulate(size(spark, unquote(each)) for each in uris)
+    return bool(uris) and all(so_far <= limit for so_far in totals)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -91,12 +97,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def delete(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller made itself in this run."""
-    files, location = _locate(spark, folder)
-    files.delete(location, True)
-
-
 @contextmanager
 def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a path to build in, which becomes ``folder`` only if the block finishes.
@@ -119,7 +119,7 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     try:
         yield building.toString()
     except BaseException:
-        delete(spark, building.toString())
+        files.delete(building, True)
         raise
     if replace and files.exists(target):
         stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
@@ -129,17 +129,27 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     _rename(files, building, target)
 
 
-def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> bool:
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that `build_once` made in this run. No other output can be removed."""
+
+    remove: Callable[[], object]
+
+
+def build_once(
+    spark: SparkSession, folder: str, build: Callable[[str], object]
+) -> OwnFolder | None:
     """Publish what ``build`` writes to the path it is given, unless ``folder`` is there already.
 
-    True if it was built now. This is what lets a stopped job be run again.
+    This is what lets a stopped job be run again. Returns None if nothing had to be built.
     """
     if exists(spark, folder):
         log.info("keeping the finished %s", folder)
-        return False
+        return None
     with publishing(spark, folder) as building:
         build(building)
-    return True
+    files, made = _locate(spark, folder)
+    return OwnFolder(remove=lambda: files.delete(made, True))
 
 
 def create_temporary(spark: SparkSession, parent: str) -> str:

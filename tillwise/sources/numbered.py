@@ -39,10 +39,14 @@ class NumberedFolders:
         """The path of one folder."""
         return f"{self.path}/{self._label}-{number:06d}"
 
-    def store(self, df: DataFrame, number: int) -> bool:
-        """Write ``df`` under ``number`` unless that is done already. True if it was written now."""
+    def store(self, df: DataFrame, number: int) -> folders.OwnFolder | None:
+        """Write ``df`` under ``number``. If that is done already, do nothing and return None."""
         return folders.build_once(self.spark, self.folder(number), df.write.parquet)
 
+    def size(self, numbers: Sequence[int]) -> int:
+        """The bytes in the given folders."""
+        return sum(folders.size(self.spark, self.folder(number)) for number in numbers)
+
     def load(self, numbers: Sequence[int], layout: T.StructType, table: str = "") -> DataFrame:
         """The rows of the given folders, or of the ``table`` that each of them holds."""
         if not numbers:
@@ -78,15 +82,14 @@ class VersionedTable(NumberedFolders):
     def __init__(self, spark: SparkSession, path: str, layout: T.StructType):
         super().__init__(spark, path, "version")
         self.layout = layout
-        self._written: list[int] = []
+        self._written: list[folders.OwnFolder] = []
 
-    def store(self, df: DataFrame, number: int) -> bool:
-        if not super().store(df, number):
-            return False
-        self._written.append(number)
+    def store(self, df: DataFrame, number: int) -> folders.OwnFolder | None:
+        if version := super().store(df, number):
+            self._written.append(version)
         if len(self._written) > VERSIONS_KEPT:
-            folders.delete(self.spark, self.folder(self._written.pop(0)))
-        return True
+            self._written.pop(0).remove()
+        return version
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version."""
