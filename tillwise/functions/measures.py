@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from tillwise.functions import ColumnOrName, column
 
 
-def zero_if_null(value: ColumnOrName) -> Column:
-    """The value, or a zero of its type."""
-    return F.coalesce(value, F.lit(0))
-
-
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of ``value``, optionally only over rows that meet ``where``."""
-    return zero_if_null(F.sum(value if where is None else F.when(where, column(value))))
+    return F.zeroifnull(F.sum(value if where is None else F.when(where, column(value))))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -49,11 +49,11 @@ def fit_calendar_effects(
         mismatch = float(np.abs((fitted - actual) / size).max())
         if mismatch <= tolerance:
             break
-        step = np.linalg.solve(curvature + np.diag(_RIDGE * size), actual - fitted)
-        # Shortened like this, a step always improves the fit (Bach, "Self-concordant analysis for
-        # logistic regression", 2010). Near the solution it is the full Newton step.
-        reach = sum(map(np.ptp, np.split(step, [len(MONTHS)])))
-        effects *= np.exp(step * np.log1p(reach) / reach)
+        if iteration == 1:
+            # Plain ratios are nearly right unless the product mix changes much: a good start.
+            effects = size / np.where(actual > 0, fitted, 1.0)
+        else:
+            effects *= np.exp(_newton_step(curvature + np.diag(_RIDGE * size), actual - fitted))
     else:
         log.warning("calendar effects are still off by %g after %d iterations", mismatch, iteration)
 
@@ -63,6 +63,16 @@ def fit_calendar_effects(
     return CalendarFit(_effect_table(products, effects), iteration, mismatch)
 
 
+def _newton_step(curvature: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """A step in the log effects, shortened so that it always improves the fit.
+
+    See Bach, "Self-concordant analysis for logistic regression", 2010.
+    """
+    step = np.linalg.solve(curvature, gaps)
+    reach = sum(map(np.ptp, np.split(step, [len(MONTHS)])))
+    return step * np.log1p(reach) / reach
+
+
 def _product_cells(transactions: DataFrame) -> DataFrame:
     """Per product: its revenue, and its at most 84 ``cells`` of a month and a weekday."""
     return (
@@ -98,11 +108,11 @@ def _measure(products: DataFrame, effects: np.ndarray) -> tuple[np.ndarray, np.n
         .agg(
             F.sum("revenue"),
             F.sum("fitted"),
-            *(F.expr(f"sum(fitted * shares[{item}])") for item in range(len(_ITEMS))),
+            F.expr(f"array({', '.join(f'sum(fitted * shares[{i}])' for i in range(len(_ITEMS)))})"),
         )
     )
     actual, fitted, curvature = np.zeros_like(effects), np.zeros_like(effects), np.diag(0 * effects)
-    for month, weekday, revenue, fit, *absorbed_by_levels in cells.collect():
+    for month, weekday, revenue, fit, absorbed_by_levels in cells.collect():
         member = np.isin(range(len(_ITEMS)), [month, weekday])
         actual += member * revenue
         fitted += member * fit

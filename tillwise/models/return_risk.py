@@ -8,7 +8,7 @@ applied with joins. A null or unseen value shifts nothing.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import added_up, total, zero_if_null
+from tillwise.functions.measures import added_up, total
 from tillwise.functions.parsing import as_decimal, as_quantity
 from tillwise.operators.alignment import attach_scalars
 from tillwise.operators.ranking import whole_summary
@@ -66,7 +66,7 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     for name, value in _features().items():
         weights = model.where(feature == name).selectExpr("value AS _value", f"weight AS _{name}")
         scored = join_lookup(scored.withColumn("_value", value), weights, ["_value"], "row_seq")
-        log_odds += zero_if_null(f"_{name}")
+        log_odds += F.zeroifnull(f"_{name}")
     return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("return_probability"))
 
 

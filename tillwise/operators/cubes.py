@@ -11,7 +11,7 @@ from tillwise.domains import ALL, MONTHS, QUARTERS, SEGMENTS, SHORT_WEEKDAYS
 from tillwise.functions import ColumnOrName
 from tillwise.functions.dates import month_label
 from tillwise.functions.literals import constant_array
-from tillwise.functions.measures import added_up, order_value, orders_and_revenue, zero_if_null
+from tillwise.functions.measures import added_up, order_value, orders_and_revenue
 from tillwise.functions.money import estimated_margin
 from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import distinct_sorted
@@ -100,7 +100,7 @@ def panel_cube(sales: DataFrame) -> DataFrame:
         ({"panel": panel, "item": item} for panel, item in _PANEL_ITEMS),
         "struct<panel: string, item: string>",
     )
-    revenue = zero_if_null(F.try_element_at("by_item", "item")).alias("revenue")
+    revenue = F.zeroifnull(F.try_element_at("by_item", "item")).alias("revenue")
     return settings.select("*", F.inline(panels)).select(*FILTERS, "panel", "item", revenue)
 
 

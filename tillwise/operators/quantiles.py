@@ -23,8 +23,8 @@ from tillwise.operators.running import running
 from tillwise.sources.scratch import materialize
 
 # Doubles span about 2,100 powers of two of either sign, which bounds the first histogram.
-BINS_PER_DOUBLING = 32
-BINS_PER_ZOOM = 4096
+BINS_PER_DOUBLING = 8
+BINS_PER_ZOOM = 8192
 
 # With many more bins in one pass, the generated code grows too long for the JVM to compile.
 ZOOMS_PER_PASS = 12
@@ -49,7 +49,7 @@ def _is_finite(value: Column) -> Column:
 class OrderStatistics:
     """Finds the values at given ranks of a numeric column without sorting or shuffling its rows.
 
-    The first pass counts the values in bins about 2% wide. Each later pass zooms into just the bins
+    The first pass counts the values in bins about 9% wide. Each later pass zooms into just the bins
     that hold a wanted rank, until those hold one value each. A few ranks take two or three passes
     over money and at most five over any doubles. Only bins are collected, never rows.
 
@@ -73,15 +73,12 @@ class OrderStatistics:
         return sorted(_Bin(*row[-3:]) for row in bins.collect())
 
     def _zoom(self, wide: Sequence[_Bin]) -> None:
-        value = F.col("value")
-        parts = [
-            F.when(
-                value.between(low, high),
-                F.floor((value - low) / (high - low) * (BINS_PER_ZOOM - 1)) + i * BINS_PER_ZOOM,
-            )
+        cases = " ".join(
+            f"WHEN value >= {low!r}D AND value <= {high!r}D THEN {i * BINS_PER_ZOOM}"
+            f" + floor((value - ({low!r}D)) / {high - low!r}D * {BINS_PER_ZOOM - 1})"
             for i, (low, high, _) in enumerate(wide)
-        ]
-        inside = self._values.withColumn("part", F.coalesce(*parts)).where("part IS NOT NULL")
+        )
+        inside = self._values.selectExpr("*", f"CASE {cases} END AS part").where("part IS NOT NULL")
         kept = [each for each in self._bins if each not in wide]
         self._bins = sorted(kept + self._histogram(inside, F.col("part")))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 from tillwise.functions.literals import constant_array
-from tillwise.functions.measures import zero_if_null
 from tillwise.operators.skew import MAX_PIECES, SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
 
 
@@ -48,8 +47,8 @@ def running(
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = ranged.withColumns(
-        {name: zero_if_null(F.sum(value).over(so_far)) for name, value in sums.items()}
-        | {name: zero_if_null(F.sum(value).over(whole)) for name, value in totals.items()}
+        {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in sums.items()}
+        | {name: F.zeroifnull(F.sum(value).over(whole)) for name, value in totals.items()}
         | {name: F.lag(value).over(in_range) for name, value in previous.items()}
         | {"_opens_range": F.row_number().over(in_range) == 1}
     )
@@ -61,7 +60,7 @@ def running(
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_range")]
     return local.join(carried, same_range, "left").select(
         *df.columns,
-        *((F.col(name) + zero_if_null(f"_carried.{name}")).alias(name) for name in sums),
+        *((F.col(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in sums),
         *(F.coalesce(f"_carried.{name}", name).alias(name) for name in totals),
         *(
             F.when(F.col("_opens_range"), F.col(f"_carried.{name}"))

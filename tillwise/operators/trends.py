@@ -7,7 +7,7 @@ discount levels and not by the number of sales.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import orders_and_revenue, percent_change, total, zero_if_null
+from tillwise.functions.measures import orders_and_revenue, percent_change, total
 from tillwise.operators.alignment import attach_scalars
 from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import date_range
@@ -112,7 +112,7 @@ def revenue_bridge(sales: DataFrame, year: int) -> DataFrame:
     before, after, units_before, units_after = map(F.col, products.columns[2:])
     lasting = (units_before > 0) & (units_after > 0)
     base = total(before, lasting)
-    at_old_mix = base * zero_if_null(
+    at_old_mix = base * F.zeroifnull(
         F.try_divide(total(units_after, lasting), total(units_before, lasting))
     )
     at_old_prices = total(units_after * F.try_divide(before, units_before), lasting)
