@@ -90,8 +90,8 @@ def test_scaled_labels_round_the_exact_value_half_even(evaluate, unit, decimals)
 
 
 def test_unscaled_labels_have_commas(evaluate):
-    amounts = evaluate(formatting.format_currency("x"), [1234566.5, None], "double")
-    assert amounts == ["Rp 1,234,566", None]
+    amounts = evaluate(formatting.format_currency("x"), [1234566.5, -0.0, None], "double")
+    assert amounts == ["Rp 1,234,566", "Rp 0", None]
     assert evaluate(formatting.format_count("x"), [14250, 0], "bigint") == ["14,250", "0"]
 
 

@@ -109,7 +109,7 @@ STATEMENTS = {
     dashboard.segment_revenue_dense: dashboard_sql.SEGMENT_REVENUE_DENSE,
     dashboard.weekday_month_heatmap_dense: dashboard_sql.WEEKDAY_MONTH_HEATMAP_DENSE,
     dashboard.quarterly_revenue_dense: dashboard_sql.QUARTERLY_REVENUE_DENSE,
-    dashboard.main_channel_revenue: dashboard_sql.MAIN_CHANNEL_REVENUE,
+    dashboard.new_and_loyal_revenue: dashboard_sql.NEW_AND_LOYAL_REVENUE,
     dashboard.kpi_cube: dashboard_sql.KPI_CUBE,
     dashboard.panel_cube: dashboard_sql.PANEL_CUBE,
     dashboard.top_products_per_slice: dashboard_sql.TOP_PRODUCTS_PER_SLICE,
@@ -168,7 +168,7 @@ STATEMENTS = {
     columns.days_between: columns_sql.ARRIVAL_DELAYS,
 }
 
-NEED_ROWS = {report.revenue_report, report.segment_summary, dashboard.main_channel_revenue}
+NEED_ROWS = {report.revenue_report, report.segment_summary, dashboard.new_and_loyal_revenue}
 
 
 def _compare(spark, job, data_dir, is_empty):

@@ -18,12 +18,12 @@ def _files(folder) -> set:
     return {path for path in folder.rglob("part-*") if "_replaced" not in path.parts}
 
 
-def test_replacing_a_quarter_touches_no_other_files(spark, odd_dir, tmp_path):
+def test_replacing_a_quarter_touches_no_other_files(spark, odd_dir, empty_dir, tmp_path):
     ledger.publish_by_quarter(spark, odd_dir, tmp_path)
     table, sales = tmp_path / "sales", read_sales(spark, odd_dir).drop("row_seq")
     others = _files(table) - _files(table / "year=2023" / "quarter=2")
 
-    ledger.replace_quarter(sales.where(F.lit(False)), str(table), 2023, 2)
+    ledger.republish_quarter(spark, empty_dir, tmp_path, 2023, 2)
     assert _files(table) >= others
     kept = sales.where("date IS NULL OR NOT (year = 2023 AND quarter = 2)")
     assert_same_rows(spark.read.parquet(str(table)).select(*sales.columns), kept)

@@ -18,8 +18,8 @@ _ALL_DECIMALS = "%.330f"
 
 
 def scale_units(amount: ColumnOrName, unit: str) -> Column:
-    """The amount in thousands (``K``), millions (``M``) or billions (``B``)."""
-    return column(amount) / UNITS[unit]
+    """The amount in thousands (``K``), millions (``M``) or billions (``B``); never ``-0.0``."""
+    return column(amount) / UNITS[unit] + 0.0
 
 
 def _without_commas(number: Column, decimals: int) -> Column:

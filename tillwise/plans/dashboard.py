@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.domains import ALL, CHANNELS, QUARTERS, REPORT_YEAR
+from tillwise.domains import ALL, QUARTERS, REPORT_YEAR
 from tillwise.operators import alignment, cubes, insights, panels, revenue, slices
 from tillwise.operators.cleaning import coerce_numeric
 from tillwise.plans import read_sales
@@ -122,10 +122,10 @@ def quarterly_revenue_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.densify(quarters, "quarter", QUARTERS)
 
 
-def main_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue of the four main channels. Fails if one has no sales, a sign of a broken feed."""
-    channels = revenue.revenue_by(read_posted(spark, data_dir), "channel")
-    return alignment.select_labels(channels, "channel", CHANNELS)
+def new_and_loyal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue from new customers beside that from loyal ones. Fails if either has no sales."""
+    segments = revenue.revenue_by(read_posted(spark, data_dir), "customer_segment")
+    return alignment.select_labels(segments, "customer_segment", ("New", "Loyal"))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -118,10 +118,10 @@ QUARTERLY_REVENUE_DENSE = f"""
 SELECT quarter, position, coalesce(sum(revenue), 0) AS revenue
 FROM {labels("[1, 2, 3, 4]", "quarter")} LEFT JOIN {SALES} USING (quarter) GROUP BY ALL"""
 
-MAIN_CHANNEL_REVENUE = f"""
-SELECT channel, position, sum(revenue) AS revenue
-FROM {labels("['Web Shop', 'Promo Feed', 'Newsletter', 'Online Mall']", "channel")}
-JOIN posted_transactions USING (channel) GROUP BY ALL"""
+NEW_AND_LOYAL_REVENUE = f"""
+SELECT customer_segment, position, sum(revenue) AS revenue
+FROM {labels("['New', 'Loyal']", "customer_segment")}
+JOIN posted_transactions USING (customer_segment) GROUP BY ALL"""
 
 # Every sale once for each filter setting that shows it.
 _SHOWN = f"""

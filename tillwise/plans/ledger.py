@@ -13,6 +13,7 @@ from tillwise.functions.formatting import quarter_label
 from tillwise.functions.measures import added_up, orders_and_revenue
 from tillwise.operators import cleaning, corrections
 from tillwise.operators.keyed import KeyedTable
+from tillwise.operators.slices import filter_years, slice_transactions
 from tillwise.plans import read_sales
 from tillwise.schema import CLEAN, FIELDS, TABLES, TRANSACTION
 from tillwise.session import together
@@ -48,10 +49,23 @@ def publish_by_quarter(
 
     Writes ``sales``. The returned figures per period are read from the stored files.
     """
-    path = f"{output_folder(spark, output_dir, 'publish_by_quarter')}/sales"
+    out = output_folder(spark, output_dir, "publish_by_quarter")
     sales = read_sales(spark, data_dir).select(*CLEAN.names)
-    write_table(sales, path, partition_by=["year", "quarter"])
-    replace_quarter(sales, path, year, quarter)
+    write_table(sales, f"{out}/sales", partition_by=["year", "quarter"])
+    return republish_quarter(spark, data_dir, out, year, quarter)
+
+
+def republish_quarter(
+    spark: SparkSession, data_dir: str, output_dir: str, year: int, quarter: int
+) -> DataFrame:
+    """Replace one quarter of the ``sales`` that were published by quarter, and touch no other.
+
+    Returns the figures of every stored period.
+    """
+    path = f"{output_dir}/sales"
+    rows = slice_transactions(filter_years(read_sales(spark, data_dir), year), quarter=quarter)
+    rows = rows.select(*CLEAN.names).drop("year", "quarter")
+    write_table(rows, f"{path}/year={year}/quarter={quarter}")
 
     dated = F.concat(F.col("year").cast("string"), F.lit("-"), quarter_label("quarter"))
     periods = spark.read.schema(CLEAN).parquet(path).groupBy("year", "quarter")
@@ -64,12 +78,6 @@ def publish_by_quarter(
     return figures.select(F.coalesce(dated, F.lit("undated")).alias("period"), *figures.columns[2:])
 
 
-def replace_quarter(sales: DataFrame, path: str, year: int, quarter: int) -> None:
-    """Make one quarter of the table at ``path`` equal to that of ``sales``, and touch no other."""
-    rows = sales.where((F.col("year") == year) & (F.col("quarter") == quarter))
-    write_table(rows.drop("year", "quarter"), f"{path}/year={year}/quarter={quarter}")
-
-
 def merge_new_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the raw sales with new ids to a stored copy of the posted table.
 

@@ -125,12 +125,18 @@ class PriceOrders(StreamJob):
 def stream_ingest_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Consume JSON transaction messages exactly once despite redelivery, and keep daily totals."""
+    """Consume JSON transaction messages exactly once despite redelivery, and keep daily totals.
+
+    Writes ``transactions``, ``quarantine`` and ``totals``.
+    """
     return IngestRecords(spark, output_dir).replay(data_dir)
 
 
 def stream_price_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Price orders against the catalog as they arrive and keep daily order intake per category."""
+    """Price orders against the catalog as they arrive and keep daily order intake per category.
+
+    Writes ``priced``, ``quarantine`` and ``daily_intake``.
+    """
     return PriceOrders(read_table(spark, data_dir, "product_catalog"), output_dir).replay(data_dir)

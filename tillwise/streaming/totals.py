@@ -148,19 +148,28 @@ class TopProducts(StreamJob):
 def stream_dashboard_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the dashboard's monthly totals per category and channel current as sales are booked."""
+    """Keep the dashboard's monthly totals per category and channel current as sales are booked.
+
+    Writes ``totals``.
+    """
     return DashboardTotals(spark, output_dir).replay(data_dir)
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the raw feed day by day for missing values, returns, bad dates and late rows."""
+    """Watch the raw feed day by day for missing values, returns, bad dates and late rows.
+
+    Writes ``daily_counts``.
+    """
     return QualityMonitor(spark, output_dir).replay(data_dir)
 
 
 def stream_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a top ten of products over sliding four-week windows as sales are booked."""
+    """Keep a top ten of products over sliding four-week windows as sales are booked.
+
+    Writes ``weekly`` and ``rankings``.
+    """
     return TopProducts(spark, output_dir).replay(data_dir)
