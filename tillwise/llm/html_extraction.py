@@ -6,7 +6,7 @@ and `main_content` picks the slots that hold its article.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, count, groupby
 from operator import itemgetter
@@ -29,6 +29,7 @@ PARTS_PER_HOST = 256
 MAX_TERMS = 2_000
 
 _ROWS_AT_ONCE = 1_000
+_REMEMBERED_LAYOUTS = 2_048
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -70,20 +71,35 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        main_places = lru_cache(maxsize=4_096)(_main_places)
+        main_places = lru_cache(_REMEMBERED_LAYOUTS)(_main_places)
         for sources, encoded in batches:
-            texts = []
-            for source, wrapper in zip(sources, encoded):
-                page = tokenize(source.as_py())
-                places = main_places(wrapper.as_py(), " ".join(page.tokens))
-                if places is None:
-                    places = content_places(wrappers.literal(page.tokens, _own_slots(page)))
-                texts.append("\n".join(page.texts[place] for place in places))
+            texts = [
+                main_text(tokenize(source.as_py()), wrapper.as_py(), main_places)
+                for source, wrapper in zip(sources, encoded)
+            ]
             yield pa.array(texts, pa.string())
 
     return unpack(matched.withColumn("text", main_texts("html", "wrapper")), "text")
 
 
+def _main_places(encoded: bytes | None, tokens: str) -> list[int] | None:
+    """Which texts of a token stream are content, or None if the wrapper lacks a slot for one."""
+    if encoded is None:
+        return None
+    page = wrappers.literal(tokens.split(), (Slot(places=(place,)) for place in count()))
+    matched = wrappers.generalize(wrappers.decode(encoded), page)
+    covered = all(term.slot.pages for term in matched.walk() if term.slot)
+    return content_places(matched) if covered else None
+
+
+def main_text(page: Page, wrapper: bytes | None, match: Callable = _main_places) -> str:
+    """A page's article by an encoded wrapper, or by the page alone if that does not cover it."""
+    places = match(wrapper, " ".join(page.tokens))
+    if places is None:
+        places = content_places(wrappers.literal(page.tokens, _own_slots(page)))
+    return "\n".join(page.texts[place] for place in places)
+
+
 def _host(url_col: str) -> Column:
     authority = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
     return F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), authority, 1))
@@ -151,13 +167,3 @@ def _fold_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (host, 0, _fold(wrappers.decode(row["wrapper"]) for row in rows))
         for host, rows in groupby(_rows(batches), itemgetter("host"))
     )
-
-
-def _main_places(encoded: bytes | None, tokens: str) -> list[int] | None:
-    """Which texts of a token stream are content, or None if the wrapper lacks a slot for one."""
-    if encoded is None:
-        return None
-    page = wrappers.literal(tokens.split(), (Slot(places=(place,)) for place in count()))
-    matched = wrappers.generalize(wrappers.decode(encoded), page)
-    covered = all(term.slot.pages for term in matched.walk() if term.slot)
-    return content_places(matched) if covered else None

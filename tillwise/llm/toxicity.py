@@ -42,13 +42,13 @@ INSULTS = (
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein tu toi vous tú usted".split()
 # Characters that are written in place of letters to get past word filters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 
 _STEM_LETTERS = 5
 _LEAST_STRENGTH = 0.3
 _ROWS_PER_TRAINING_TASK = 10_000
 _READING = alphabet(string.ascii_letters + string.digits, LOOKALIKES)
-_OBFUSCATION = f"[A-Za-z][{''.join(LOOKALIKES)}*#]+[A-Za-z]"
+_OBFUSCATION = f"[A-Za-z][{''.join(LOOKALIKES)}$*#]+[A-Za-z]"
 _CHARACTER_RATES = (string.ascii_uppercase, "!?", string.punctuation)
 
 

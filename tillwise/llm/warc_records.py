@@ -40,10 +40,10 @@ class Record:
     """A record whose headers are parsed. Its block is read and inflated only when asked for."""
 
     def __init__(self, file: BinaryIO, offset: int):
-        self.offset, self._file, self._pending = offset, file, bytearray()
+        self.offset, self._file, self._pending, self._decoded = offset, file, bytearray(), 0
         file.seek(offset)
         opening = file.read(_GZIP_BYTES).ljust(_GZIP_BYTES)
-        start, field, packed, _ = struct.unpack(_GZIP_HEADER, opening)
+        start, field, packed, unpacked = struct.unpack(_GZIP_HEADER, opening)
         file.seek(offset)
         is_gzip = start[:2] == _GZIP_START[:2]
         self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16) if is_gzip else None
@@ -57,11 +57,10 @@ class Record:
         if not self.headers.get("content-length", "").isdecimal():
             raise ValueError(f"the record at byte {offset} has no length")
         self.length = int(self.headers["content-length"])
-
-        if not is_gzip:
-            self._end = offset + len(head) + self.length + len(_BLANK_LINE)
-        else:
-            self._end = offset + packed if (start, field) == (_GZIP_START, _SKIP_FIELD) else None
+        self._size = len(head) + self.length + len(_BLANK_LINE)
+        self._end = None if is_gzip else offset + self._size
+        if (start, field, unpacked) == (_GZIP_START, _SKIP_FIELD, self._size) and packed:
+            self._end = offset + packed
 
     def block(self) -> tuple[bytes | None, bytes]:
         """The HTTP status line and headers, if the block is an HTTP message, and the payload."""
@@ -76,15 +75,17 @@ class Record:
 
     def end(self) -> int:
         """Where the next record starts. Only a member that does not say so has to be inflated."""
-        if self._end is None or self._end <= self.offset:
+        if self._end is None:
             self._drain()
             return self._file.tell() - len(self._inflater.unused_data)
         return self._end
 
     def _drain(self) -> None:
         """Go on to the end of a gzip member, where its checksum is verified."""
-        while self._inflater and not self._inflater.eof:
+        while self._inflater and not self._inflater.eof and self._decoded <= self._size:
             self._more(_LARGE_READ)
+        if self._inflater and self._decoded > self._size:
+            raise ValueError(f"the gzip member at byte {self.offset} holds more than one record")
 
     def _through_blank_line(self, limit: int) -> bytes:
         while (end := self._pending.find(_BLANK_LINE)) < 0:
@@ -106,4 +107,5 @@ class Record:
             more = self._inflater.decompress(stored, size)
         if not stored and not more:
             raise ValueError(f"the record at byte {self.offset} is cut off")
+        self._decoded += len(more)
         return more
