@@ -1,6 +1,7 @@
 """Comparing results with DuckDB statements and with what lies in output folders."""
 
 import csv
+import datetime as dt
 import io
 import json
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.schema import TABLES
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -25,6 +26,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _plain(row) -> tuple:
+    """Spark gives instants in local time and DuckDB with a zone, so both are put in UTC."""
+    return tuple(x.astimezone(dt.UTC) if isinstance(x, dt.datetime) else x for x in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding noise cannot pair up the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -40,7 +46,7 @@ def _same(got: object, expected: object) -> bool:
 def assert_same_rows(got, expected) -> None:
     """The same rows in any order, with doubles equal up to the order of summation."""
     got, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+        sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (got, expected)
     )
     assert len(got) == len(expected), f"{len(got)} rows instead of {len(expected)}"

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows, write_pieces, write_tables
 from tillwise.session import build_session
 
 
@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,6 +44,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
 
 
+@pytest.fixture(scope="session")
+def pieces_dir(tmp_path_factory) -> str:
+    """The awkward tables as four files each."""
+    return write_pieces(tmp_path_factory.mktemp("pieces"), range(4), **odd_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -52,6 +52,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_pieces(folder: Path, pieces: range, **tables: list[dict]) -> str:
+    """Add a file to each table's folder for every one of ``pieces``, with a quarter of its rows."""
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        for piece in pieces:
+            table = pa.Table.from_pylist(rows[piece::4], to_arrow_schema(TABLES[name]))
+            pq.write_table(table, folder / f"{name}.parquet" / f"{piece}.parquet")
+    return str(folder)
+
+
 def odd_rows(seed: int = 7, size: int = 600) -> dict[str, list[dict]]:
     """Rows for every declared table, in no particular order."""
     rng = random.Random(seed)

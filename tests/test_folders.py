@@ -4,7 +4,7 @@ import pytest
 
 from tillwise.schema import SchemaError
 from tillwise.session import overriding, together
-from tillwise.sources import numbered, scratch
+from tillwise.sources import folders, numbered, scratch
 from tillwise.sources.tables import read_posted, write_table
 
 
@@ -37,6 +37,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    own, other = scratch.materialize(spark.range(3)), write_table(spark.range(3), f"{tmp_path}/t")
+    files = own.inputFiles()
+    scratch.release(own, own, other)
+    assert not any(folders.exists(spark, file) for file in files)
+    assert other.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -4,7 +4,6 @@ Output is built under a hidden name and renamed into place. Like Spark's default
 this needs a file system on which renaming a folder is atomic.
 """
 
-import hashlib
 import logging
 import re
 import time
@@ -13,14 +12,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Where output goes, beside its old place, when newer output takes that place.
+# Where output goes, beside its table, when newer output takes its place, and where it waits first.
 REPLACED = "_replaced"
+_SET_ASIDE = "_replacing-"
+_PARTITION = re.compile(r"\w+=.*")
 
 # What a Spark write leaves in a folder: markers, checksums, part files and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|\..+\.crc|part-.+|\w+=.*|_building-\w+|" + REPLACED)
@@ -48,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    files, location = _locate(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is not there."""
     files, location = _locate(spark, folder)
@@ -79,12 +87,20 @@ def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when files under ``path`` are added, removed or resized."""
+    """A short text that changes with the name, length or time of any data file under ``path``."""
+    files = spark.read.load(without_wildcards(path), "binaryFile", recursiveFileLookup=True)
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(state or 0) % 2**64:016x}"
+
+
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The relative path and length of each file at any depth, hidden ones included."""
     files, location = _locate(spark, path)
-    content = files.getContentSummary(location)
-    modified = files.getFileStatus(location).getModificationTime()
-    state = (location.toString(), content.getFileCount(), content.getLength(), modified)
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    top = location.getParent() if is_file(spark, path) else location
+    prefix, listing = f"{top.toString().rstrip('/')}/", files.listFiles(location, True)
+    while listing.hasNext():
+        status = listing.next()
+        yield status.getPath().toString().removeprefix(prefix), status.getLen()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -101,38 +117,71 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a path to build in, which becomes ``folder`` only if the block finishes.
 
-    Until then readers see what was there before, and a failure leaves that untouched. With
-    ``replace``, earlier output is kept under ``_replaced`` next to ``folder``, which Spark's
-    readers skip. It is never deleted here, and a folder that holds anything but Spark output is
-    never replaced.
+    Until then readers see what was there before, and a failure leaves that in place. With
+    ``replace``, earlier output is kept under ``_replaced`` beside its table, even if ``folder`` is
+    one partition of it. It is never deleted here, and a folder that holds anything but Spark output
+    is never replaced. Replacing takes two renames. If the process is killed between them, the next
+    publishing to that table, or `recover`, puts the earlier output back.
     """
     files, target = _locate(spark, folder)
-    if files.exists(target):
+    if replace:
+        recover(spark, folder)
+    replacing = files.exists(target)
+    if replacing:
         if not replace:
             raise FileExistsError(f"{folder} is already there")
         foreign = [name for name in entries(spark, folder) if not _WRITTEN_BY_SPARK.fullmatch(name)]
         if foreign:
             raise FileExistsError(f"{folder} is not earlier output: it holds {foreign[0]}")
 
-    parent, token = target.getParent(), uuid.uuid4().hex
-    building = parent.suffix(f"/_building-{token}")
+    beside, relative = _beside_table(target)
+    building = beside.suffix(f"/_building-{uuid.uuid4().hex}")
     try:
         yield building.toString()
+        if replacing:
+            _rename(files, target, beside.suffix(f"/{_SET_ASIDE}{quote(relative, safe='')}"))
+        files.mkdirs(target.getParent())
+        _rename(files, building, target)
     except BaseException:
         files.delete(building, True)
         raise
-    if replace and files.exists(target):
-        stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-        archive = parent.suffix(f"/{REPLACED}/{stamp}-{token[:8]}")
-        files.mkdirs(archive)
-        _rename(files, target, archive.suffix(f"/{target.getName()}"))
-    _rename(files, building, target)
+    finally:
+        if replacing:
+            recover(spark, folder)
+
+
+def recover(spark: SparkSession, folder: str) -> None:
+    """Settle every unfinished replacement in the table that ``folder`` is or belongs to.
+
+    Output that was set aside goes back if nothing has taken its place, and else to ``_replaced``.
+    """
+    files, location = _locate(spark, folder)
+    beside, own = _beside_table(location)
+    for name in entries(spark, beside.toString()):
+        relative = unquote(name.removeprefix(_SET_ASIDE))
+        if name.startswith(_SET_ASIDE) and relative.split("/")[0] == own.split("/")[0]:
+            place = beside.suffix(f"/{relative}")
+            if files.exists(place):
+                stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+                place = beside.suffix(f"/{REPLACED}/{stamp}-{uuid.uuid4().hex[:8]}/{relative}")
+            files.mkdirs(place.getParent())
+            _rename(files, beside.suffix(f"/{name}"), place)
+
+
+def _beside_table(location):
+    """The folder around the table of which ``location`` may be a partition, and the way down."""
+    names = [location.getName()]
+    while _PARTITION.fullmatch(names[0]):
+        location = location.getParent()
+        names.insert(0, location.getName())
+    return location.getParent(), "/".join(names)
 
 
 @dataclass(frozen=True)
 class OwnFolder:
-    """A folder that `build_once` made in this run. No other output can be removed."""
+    """A folder that this module made in this run. No other output can be removed."""
 
+    path: str
     remove: Callable[[], object]
 
 
@@ -149,13 +198,13 @@ def build_once(
     with publishing(spark, folder) as building:
         build(building)
     files, made = _locate(spark, folder)
-    return OwnFolder(remove=lambda: files.delete(made, True))
+    return OwnFolder(folder, remove=lambda: files.delete(made, True))
 
 
-def create_temporary(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed when this application ends."""
+def create_temporary(spark: SparkSession, parent: str) -> OwnFolder:
+    """Make a new folder under ``parent`` that lasts until this application ends at most."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
-    return path
+    return OwnFolder(path, remove=lambda: files.delete(location, True))

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tillwise.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, folders.OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -35,12 +38,21 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into a Parquet table that lasts until the application ends.
+    """Compute ``df`` once into a Parquet table that lasts until `release` or the application ends.
 
     Unlike a cache, the table survives the loss of executors, later passes read only the columns
     they need, and its true size is known when a join decides whether to broadcast it.
     """
     spark = df.sparkSession
-    path = f"{folders.create_temporary(spark, shared_folder(spark))}/rows"
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = folders.create_temporary(spark, shared_folder(spark))
+    df.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _MATERIALIZED[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _MATERIALIZED.pop(table, None):
+            folder.remove()
