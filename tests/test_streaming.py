@@ -1,9 +1,14 @@
 """Streams that are stopped in the middle of a batch and started again."""
 
+import datetime as dt
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, query
+from tests.odd_tables import odd_rows, write_pieces
 from tests.stopping import stopped_at
 from tillwise.plans import cleaning_sql, exchange_sql, pricing_sql
 from tillwise.streaming import intake, results_sql, sales, totals
@@ -30,41 +35,47 @@ def _run_with_stops(spark, job, data_dir, folder, table):
         (sales.stream_apply_corrections, "changes/batch", "CURRENT_CORRECTED_SALES"),
     ],
 )
-def test_restarts_do_not_change_the_result(spark, odd_dir, tmp_path, job, table, statement):
-    result = _run_with_stops(spark, job, odd_dir, tmp_path, table)
-    assert_matches_sql(result, getattr(results_sql, statement), odd_dir)
+def test_restarts_do_not_change_the_result(spark, pieces_dir, tmp_path, job, table, statement):
+    result = _run_with_stops(spark, job, pieces_dir, tmp_path, table)
+    assert_matches_sql(result, getattr(results_sql, statement), pieces_dir)
 
 
-def test_restarted_cleaning_routes_every_row_once(spark, odd_dir, tmp_path):
-    result = _run_with_stops(spark, sales.stream_clean_sales, odd_dir, tmp_path, "returns/batch")
-    assert_matches_sql(result, results_sql.CURRENT_SALES, odd_dir)
+def test_restarted_cleaning_routes_every_row_once(spark, pieces_dir, tmp_path):
+    result = _run_with_stops(
+        spark, sales.stream_clean_sales, pieces_dir, tmp_path, "returns/batch"
+    )
+    assert_matches_sql(result, results_sql.CURRENT_SALES, pieces_dir)
     for table, rows in {
         "returns": f"({cleaning_sql.EXPORTED_RETURNS})",
         "rejected": f"({cleaning_sql.TYPED_RAW_FIELDS}) WHERE rejected",
     }.items():
-        expected = query(f"SELECT row_seq FROM {rows}", odd_dir)
+        expected = query(f"SELECT row_seq FROM {rows}", pieces_dir)
         assert_same_rows(_appended(spark, tmp_path / table, "row_seq"), expected)
 
 
-def test_restarted_ingestion_stores_every_message_once(spark, odd_dir, tmp_path):
+def test_restarted_ingestion_stores_every_message_once(spark, pieces_dir, tmp_path):
     result = _run_with_stops(
-        spark, intake.stream_ingest_records, odd_dir, tmp_path, "totals/version"
+        spark, intake.stream_ingest_records, pieces_dir, tmp_path, "totals/version"
     )
-    assert_matches_sql(result, results_sql.DAILY_MESSAGE_TOTALS, odd_dir)
+    assert_matches_sql(result, results_sql.DAILY_MESSAGE_TOTALS, pieces_dir)
     for table, condition in {"transactions": "readable", "quarantine": "NOT readable"}.items():
         expected = f"SELECT DISTINCT message_id FROM {exchange_sql.DELIVERIES} WHERE {condition}"
-        assert_same_rows(_appended(spark, tmp_path / table, "message_id"), query(expected, odd_dir))
+        stored = _appended(spark, tmp_path / table, "message_id")
+        assert_same_rows(stored, query(expected, pieces_dir))
 
 
-def test_restarted_pricing_stores_every_order_once(spark, odd_dir, tmp_path):
-    result = _run_with_stops(spark, intake.stream_price_orders, odd_dir, tmp_path, "priced/batch")
-    assert_matches_sql(result, results_sql.DAILY_ORDER_INTAKE, odd_dir)
+def test_restarted_pricing_stores_every_order_once(spark, pieces_dir, tmp_path):
+    result = _run_with_stops(
+        spark, intake.stream_price_orders, pieces_dir, tmp_path, "priced/batch"
+    )
+    assert_matches_sql(result, results_sql.DAILY_ORDER_INTAKE, pieces_dir)
     priced = f"SELECT order_no FROM ({pricing_sql.PRICED_ORDERS}) WHERE date IS NOT NULL"
     for table, expected in {
         "priced": priced,
         "quarantine": f"SELECT order_no FROM order_requests EXCEPT {priced}",
     }.items():
-        assert_same_rows(_appended(spark, tmp_path / table, "order_no"), query(expected, odd_dir))
+        stored = _appended(spark, tmp_path / table, "order_no")
+        assert_same_rows(stored, query(expected, pieces_dir))
 
 
 def test_rankings_are_current_after_each_file_that_lands(spark, odd_dir, tmp_path):
@@ -90,3 +101,30 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, odd_dir, tmp_pa
     assert_matches_sql(job.replay(tmp_path), results_sql.DASHBOARD_TOTALS, odd_dir)
     assert len(job.totals.numbers()) >= 3
     assert not (tmp_path / "out" / "feed").exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (totals.stream_quality_monitor, results_sql.DAILY_DEFECT_COUNTS),
+        (sales.stream_clean_sales, results_sql.CURRENT_SALES),
+    ],
+    ids=["counts", "sales"],
+)
+def test_a_growing_source_loses_no_file_not_even_an_old_one(spark, tmp_path, job, statement):
+    rows, month_ago = odd_rows()["raw_transactions"], time.time() - 30 * 86_400
+    for piece in range(4):
+        data_dir = write_pieces(tmp_path / "in", range(piece, piece + 1), raw_transactions=rows)
+        if piece == 3:
+            os.utime(f"{data_dir}/raw_transactions.parquet/3.parquet", (month_ago, month_ago))
+        assert_matches_sql(job(spark, data_dir, tmp_path / "out"), statement, data_dir)
+
+
+def test_a_late_message_is_checked_against_its_own_day_only(spark, tmp_path):
+    job = intake.IngestRecords(spark, tmp_path)
+    messages = [(day, dt.datetime(2024, 1, day, tzinfo=dt.UTC), "{}") for day in range(1, 6)]
+    job.store(spark.createDataFrame(messages, job.layout), 0)
+    late = [messages[1], (99, *messages[1][1:])]
+    unseen = job.unseen(spark.createDataFrame(late, job.layout), 1)
+    assert [row.message_id for row in unseen.collect()] == [99]
+    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {"day=2024-01-02"}

@@ -81,9 +81,3 @@ def iso_date(date: ColumnOrName) -> Column:
 def utc_day(instant: ColumnOrName) -> Column:
     """The day in UTC on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
-
-
-def utc_hour(instant: ColumnOrName) -> Column:
-    """The start of the UTC hour in which a timestamp falls."""
-    hours = F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)
-    return F.timestamp_seconds(hours * _SECONDS_PER_HOUR)

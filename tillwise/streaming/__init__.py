@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job is a class that is started on any streaming DataFrame, and a function ``stream_...`` that
-replays a stored table through it and returns the final result. A job's checkpoint lies in its
-output folder: start it again on that folder and it resumes without losing or doubling a row.
+replays a stored table, or the files in ``feed_dir``, through it and returns the final result. A
+job's checkpoint lies in its output folder: start it again on that folder and it takes in the files
+that have landed since, without losing or doubling a row.
 
 No job has a watermark. Sales are booked and corrected weeks late, and a late row must still count.
 """

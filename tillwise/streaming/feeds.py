@@ -1,17 +1,16 @@
 """Streams of Parquet files."""
 
-import math
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillwise.schema import require_columns
 from tillwise.sources import folders
 
-MIN_REPLAY_BATCHES = 3
+REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-MAX_ROWS_PER_PIECE = 100_000
+
+# By default Spark skips files a week older than the newest, as a moved or restored backfill is.
+_ANY_AGE = "1000000d"
 
 
 def follow_folder(
@@ -20,28 +19,21 @@ def follow_folder(
     layout: T.StructType,
     files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that lie or land in ``folder``, under a declared layout."""
-    reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that lie or land in ``folder``, however old, under a declared layout."""
+    reader = spark.readStream.schema(layout)
+    if folders.is_file(spark, folder):
+        # A stream takes a single file only as a pattern that matches it.
+        parent, _, name = folders.without_wildcards(folder).rpartition("/")
+        folder = f"{parent or '.'}/{{{name.replace(',', '[,]')}}}"
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, layout: T.StructType, work_dir: str) -> DataFrame:
-    """A stored table as a stream of several batches, for a backfill.
+def replay_table(spark: SparkSession, path: str, layout: T.StructType) -> DataFrame:
+    """A stored table as a stream, for a backfill. It is read where it lies.
 
-    A table of many files is streamed where it lies. A batch cannot be less than a file, so a table
-    of only one or two is first cut into smaller files in ``work_dir``, which a restart reuses.
+    A batch holds whole files, about a third of them if there are that many.
     """
     stored = spark.read.parquet(path)
     require_columns(stored, layout.names, path)
-    files = len(stored.inputFiles())
-    if files < MIN_REPLAY_BATCHES:
-        folders.build_once(spark, work_dir, partial(_write_in_pieces, stored.select(*layout.names)))
-        path = work_dir
-        files = sum(name.endswith(".parquet") for name in folders.entries(spark, work_dir))
-    per_batch = min(max(round(files / MIN_REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return follow_folder(spark, path, layout, per_batch)
-
-
-def _write_in_pieces(df: DataFrame, folder: str) -> None:
-    rows_per_file = min(math.ceil(df.count() / MIN_REPLAY_BATCHES), MAX_ROWS_PER_PIECE)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    per_batch = round(len(stored.inputFiles()) / REPLAY_BATCHES)
+    return follow_folder(spark, path, layout, min(max(per_batch, 1), MAX_FILES_PER_BATCH))

@@ -2,83 +2,82 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillwise.functions.dates import utc_day, utc_hour
-from tillwise.functions.measures import added_up
+from tillwise.functions.dates import utc_day
 from tillwise.operators import pricing
 from tillwise.schema import FIELDS
 from tillwise.session import cached, together
-from tillwise.sources.numbered import AppendLog, append_batch
+from tillwise.sources import folders
+from tillwise.sources.numbered import append_batch
 from tillwise.sources.records import from_records
 from tillwise.sources.tables import read_table
 from tillwise.streaming.job import StoredTotals, StreamJob
 
-_MESSAGE_MEASURES = ("messages", "unreadable", "sale_rows", "return_rows", "net_revenue")
-
 
 class IngestRecords(StreamJob):
     """Appends each JSON message once to ``transactions`` or ``quarantine``, and keeps ``totals``.
 
     A message may be delivered again at any time, so streaming state would have to hold every id
-    for ever. But a copy has the ``sent_at`` of its original, and the totals record which batches
-    hold messages of which hour. Each batch is checked against the ids of just those.
+    for ever. But a copy has the ``sent_at`` of its original. So the ids are stored in ``seen``
+    with a folder per day of sending, and a batch is checked against its own days only.
     """
 
     source_table = "transaction_records"
 
     @cached_property
     def totals(self) -> StoredTotals:
-        """The stored totals per hour of sending and batch of arrival."""
+        """The stored totals per UTC day of sending."""
         return StoredTotals(
             self.spark,
             f"{self.folder}/totals",
-            ["sent_hour", "batch"],
-            "sent_hour timestamp, batch bigint, messages bigint, unreadable bigint,"
+            ["sent_day"],
+            "sent_day date, messages bigint, unreadable bigint,"
             " sale_rows bigint, return_rows bigint, net_revenue double",
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        unseen = rows.dropDuplicates(["message_id"]).join(
-            self._earlier_ids(rows, batch), "message_id", "left_anti"
-        )
         readable, revenue = F.col("readable"), F.col("revenue")
-        with cached(from_records(unseen)) as messages:
+        with cached(from_records(self.unseen(rows, batch))) as messages:
             typed = messages.where(readable).select("message_id", "sent_at", *FIELDS)
             unreadable = messages.where(~readable).select(*rows.columns)
             increments = messages.select(
-                utc_hour("sent_at").alias("sent_hour"),
-                F.lit(batch).alias("batch"),
+                utc_day("sent_at").alias("sent_day"),
                 F.lit(1).alias("messages"),
                 (~readable).cast("int").alias("unreadable"),
                 (revenue >= 0).cast("int").alias("sale_rows"),
                 (revenue < 0).cast("int").alias("return_rows"),
                 revenue.alias("net_revenue"),
             )
+            # A repeated batch appends its ids again, which does no harm: it never reads its own.
+            ids = messages.select("message_id", F.lit(batch).cast("bigint").alias("batch"), _day())
+            seen = ids.hint("rebalance", "day").write.mode("append").partitionBy("day")
             append_batch(typed, f"{self.folder}/transactions", batch)
             together(
                 self.spark,
                 lambda: append_batch(unreadable, f"{self.folder}/quarantine", batch),
                 lambda: self.totals.add(increments, batch),
+                lambda: seen.parquet(f"{self.folder}/seen"),
             )
 
-    def _earlier_ids(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The ids in those earlier batches that could hold an original of one of ``rows``."""
-        hours = rows.select(utc_hour("sent_at").alias("sent_hour")).distinct()
-        shared = self.totals.read().where(F.col("batch") < batch).join(hours, "sent_hour")
-        batches = [row.batch for row in shared.select("batch").distinct().collect()]
-        ids = T.StructType([self.layout["message_id"]])
-        typed, unreadable = (
-            AppendLog(self.spark, f"{self.folder}/{table}", ids).read(batches)
-            for table in ("transactions", "quarantine")
-        )
-        return typed.union(unreadable)
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Each message of ``rows`` once, unless a batch before ``batch`` had it."""
+        messages = rows.dropDuplicates(["message_id"])
+        days = {f"day={day}" for (day,) in rows.select(_day()).distinct().collect()}
+        known = days.intersection(folders.entries(self.spark, f"{self.folder}/seen"))
+        if not known:
+            return messages
+        reader = self.spark.read.schema("message_id bigint, batch bigint")
+        seen = reader.parquet(*(f"{self.folder}/seen/{day}" for day in known))
+        return messages.join(seen.where(F.col("batch") < batch), "message_id", "left_anti")
 
     def result(self) -> DataFrame:
-        days = self.totals.read().groupBy(utc_day("sent_hour").alias("sent_day"))
-        return days.agg(*added_up(*_MESSAGE_MEASURES))
+        return self.totals.read()
+
+
+def _day() -> Column:
+    return F.coalesce(utc_day("sent_at").cast("string"), F.lit("unknown")).alias("day")
 
 
 class PriceOrders(StreamJob):
@@ -123,20 +122,21 @@ class PriceOrders(StreamJob):
 
 
 def stream_ingest_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Consume JSON transaction messages exactly once despite redelivery, and keep daily totals.
 
-    Writes ``transactions``, ``quarantine`` and ``totals``.
+    Writes ``transactions``, ``quarantine``, ``totals`` and the ``seen`` ids.
     """
-    return IngestRecords(spark, output_dir).replay(data_dir)
+    return IngestRecords(spark, output_dir).replay(data_dir, feed_dir)
 
 
 def stream_price_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Price orders against the catalog as they arrive and keep daily order intake per category.
 
     Writes ``priced``, ``quarantine`` and ``daily_intake``.
     """
-    return PriceOrders(read_table(spark, data_dir, "product_catalog"), output_dir).replay(data_dir)
+    job = PriceOrders(read_table(spark, data_dir, "product_catalog"), output_dir)
+    return job.replay(data_dir, feed_dir)

@@ -16,6 +16,8 @@ from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import table_path
 from tillwise.streaming.feeds import follow_folder, replay_table
 
+STATE_PARTITIONS = 8
+
 
 class StreamJob(ABC):
     """A stream of ``source_table`` rows that keeps the tables in one output folder current.
@@ -72,11 +74,10 @@ class StreamJob(ABC):
         """`start` on the Parquet files that lie or land in ``folder``."""
         return self.start(follow_folder(self.spark, folder, self.layout), every)
 
-    def replay(self, data_dir: str) -> DataFrame:
-        """Stream the stored source table through the job and return the `result`."""
-        source = table_path(data_dir, self.source_table)
-        feed = replay_table(self.spark, source, self.layout, f"{self.folder}/feed")
-        self.start(feed).awaitTermination()
+    def replay(self, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+        """Stream the source table, or else the files in ``feed_dir``, and return the `result`."""
+        source = feed_dir or table_path(data_dir, self.source_table)
+        self.start(replay_table(self.spark, source, self.layout)).awaitTermination()
         return self.result()
 
 
@@ -84,11 +85,20 @@ class AggregatingJob(StreamJob):
     """A job whose transform is a streaming aggregation, so each batch holds the changed groups.
 
     The state has a row per group and not per sale, and rows are pre-aggregated before they reach
-    it. So a few partitions hold it, and every further one would cost a commit per batch.
+    it. So a few ``state_partitions`` usually hold it, and every further one costs a commit per
+    batch. The checkpoint keeps the number that the job was first started with.
     """
 
     output_mode = "update"
-    settings = {"spark.sql.shuffle.partitions": "4"}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
+    ):
+        super().__init__(spark, output_dir)
+        self.settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
 
 
 class StoredTotals(VersionedTable):

@@ -69,17 +69,17 @@ class ApplyCorrections(StreamJob):
 
 
 def stream_clean_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Clean raw rows as they arrive: keep one sale per id, and route returns and bad rows aside.
 
     Writes ``sales``, ``returns`` and ``rejected``.
     """
-    return CleanSales(spark, output_dir).replay(data_dir)
+    return CleanSales(spark, output_dir).replay(data_dir, feed_dir)
 
 
 def stream_apply_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep a copy of the posted table current from out-of-order amendments and cancellations.
 
@@ -87,4 +87,4 @@ def stream_apply_corrections(
     """
     job = ApplyCorrections(spark, output_dir)
     job.sales.seed(read_posted(spark, data_dir).select(*FIELDS))
-    return job.replay(data_dir)
+    return job.replay(data_dir, feed_dir)

@@ -11,7 +11,7 @@ from tillwise.functions.parsing import as_day, as_decimal
 from tillwise.operators.cleaning import add_features, drop_missing
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
-from tillwise.streaming.job import AggregatingJob, StoredTotals, StreamJob
+from tillwise.streaming.job import STATE_PARTITIONS, AggregatingJob, StoredTotals, StreamJob
 
 # A row is late if it arrives more than this many days after its date.
 LATE_AFTER_DAYS = 2
@@ -146,30 +146,38 @@ class TopProducts(StreamJob):
 
 
 def stream_dashboard_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the dashboard's monthly totals per category and channel current as sales are booked.
 
     Writes ``totals``.
     """
-    return DashboardTotals(spark, output_dir).replay(data_dir)
+    return DashboardTotals(spark, output_dir, state_partitions).replay(data_dir, feed_dir)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Watch the raw feed day by day for missing values, returns, bad dates and late rows.
 
     Writes ``daily_counts``.
     """
-    return QualityMonitor(spark, output_dir).replay(data_dir)
+    return QualityMonitor(spark, output_dir, state_partitions).replay(data_dir, feed_dir)
 
 
 def stream_top_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep a top ten of products over sliding four-week windows as sales are booked.
 
     Writes ``weekly`` and ``rankings``.
     """
-    return TopProducts(spark, output_dir).replay(data_dir)
+    return TopProducts(spark, output_dir).replay(data_dir, feed_dir)
