@@ -146,6 +146,18 @@ def test_later_sales_change_no_forecast(spark, medium_dir):
     assert_same_rows(with_future, without)
 
 
+def test_sales_of_any_age_shape_the_forecast(spark, tables):
+    def days(category, first_age, count):
+        dates = (FORECAST_START - dt.timedelta(first_age + n) for n in range(count))
+        return [{"category": category, "date": date, "revenue": 1e6} for date in dates]
+
+    ancient = {"category": "typo", "date": dt.date(1023, 1, 1), "revenue": 1.0}
+    rows = [*days("old", 4 * 365, 800), *days("typo", 1, 800), ancient]
+    found = modeling.forecast_category_revenue(spark, tables(posted_transactions=rows)).collect()
+    assert all(0 < row.forecast < 2e6 for row in found)
+    assert all(0.8e6 < row.forecast < 1.2e6 for row in found if row.category == "typo")
+
+
 def test_return_risk_ranks_and_sizes_held_out_returns(spark, large_dir, tmp_path):
     scores = modeling.predict_returns(spark, large_dir, tmp_path).toPandas()
     returns, sales = scores.is_return.sum(), (~scores.is_return).sum()
@@ -153,7 +165,7 @@ def test_return_risk_ranks_and_sizes_held_out_returns(spark, large_dir, tmp_path
     area = (ranks - returns * (returns + 1) / 2) / (returns * sales)
     assert area >= 0.68
     assert 0.5 <= scores.return_probability.mean() / scores.is_return.mean() <= 2
-    assert stored_records(tmp_path / "quality")[0]["roc_auc"] == pytest.approx(area, abs=1e-3)
+    assert stored_records(tmp_path / "quality")[0]["roc_auc"] == pytest.approx(area)
 
 
 def test_the_saved_model_scores_without_training_or_seeing_amounts(spark, odd_dir, tmp_path):
@@ -206,6 +218,7 @@ def test_customer_groups_are_settled_and_tight(spark, data_root, tmp_path, scale
     assert centres[list(clustering.FEATURES)].to_numpy() == pytest.approx(means, abs=1e-6)
     scaling = stored_records(tmp_path / "scaling")[0]
     assert scaling["recency"]["mean"] == pytest.approx(customers.recency_days.mean())
+    assert stored_records(tmp_path / "report")[0]["settled"]
 
 
 def test_customer_groups_cover_everyone_however_rows_are_partitioned(spark, data_dir):
@@ -217,9 +230,8 @@ def test_customer_groups_cover_everyone_however_rows_are_partitioned(spark, data
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 4])
-def test_rare_kinds_of_customer_get_their_own_group(spark, tables, monkeypatch, kinds):
-    monkeypatch.setattr(clustering, "SAMPLE_SIZE", 5)
-    amounts = [1000.0] * 300 + [10.0**n for n in range(4, 3 + kinds)]
+def test_rare_kinds_of_customer_get_their_own_group(spark, tables, kinds):
+    amounts = [1000.0] * 5000 + [10.0**n for n in range(4, 3 + kinds)]
     rows = [
         {"customer_id": f"C{n}", "date": dt.date(2023, 1, 1), "revenue": amount}
         for n, amount in enumerate(amounts)

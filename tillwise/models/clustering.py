@@ -1,11 +1,10 @@
 """Customer groups learned from recency, frequency and spend by k-means.
 
-A small sample only proposes where to start. The centres themselves are the means of all customers,
-refined by one aggregation per iteration. The sample is chosen by hashing customer ids, so unlike
-MLlib's initialization it gives the same groups however the table is partitioned.
+Every step is one aggregation over all customers, and only centres are collected. Several k-means++
+seedings run side by side, and the tightest is refined. Their draws are hashes of customer ids, so
+unlike MLlib's initialization they give the same groups however the table is partitioned.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,16 +14,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.draws import DEFAULT_SEED, unit_draw
 from tillwise.operators.customers import customer_totals
 
-log = logging.getLogger(__name__)
-
 FEATURES = {
     "recency": "CAST(recency_days AS DOUBLE)",
     "frequency": "log1p(orders)",
     "spend": "log1p(greatest(revenue, 0))",
 }
 
-SAMPLE_SIZE = 1500
-STARTS, SAMPLE_ITERATIONS = 12, 40
+# So many seedings are compared, after so many iterations each.
+STARTS, TRIAL_ITERATIONS = 8, 3
 
 # The fit is done when at most this share of customers is nearer to another group's mean.
 SETTLED_SHARE = 0.005
@@ -36,64 +33,70 @@ _DIGITS = 9
 
 @dataclass(frozen=True)
 class Clustering:
-    """The customers with ``cluster_no``, each cluster's centre and size, and the scaling."""
+    """The customers with ``cluster_no``, each cluster's centre and size, and how the fit went."""
 
     customers: DataFrame
     centres: DataFrame
     scaling: dict[str, dict[str, float]]
+    iterations: int
+    settled: bool
 
 
 def cluster_customers(transactions: DataFrame, k: int = 4, seed: int = DEFAULT_SEED) -> Clustering:
     """Divide the customers into ``k`` groups by their standardized `FEATURES`."""
     totals = customer_totals(transactions)
     totals = totals.select("customer_id", "recency_days", "orders", "revenue")
-    count, scaling = _scaling(totals)
+    scaling = _scaling(totals)
     points = totals.withColumns(
         {
             name: (F.expr(formula) - scaling[name]["mean"]) / (scaling[name]["stddev"] or np.inf)
             for name, formula in FEATURES.items()
         }
     )
-    in_sample = unit_draw("customer_id", "clustering", seed) < SAMPLE_SIZE / max(count, 1)
-    sample = np.array(sorted(points.where(in_sample).select(*FEATURES).collect()) or [(0.0,) * 3])
-    centres = _refine(points, _best_start(sample, k, np.random.default_rng(seed)))
+    centres, iterations, settled = _refine(points, _tightest(points, _seedings(points, k, seed)))
 
     assigned = points.withColumn("cluster_no", _nearest(centres))
     described = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in FEATURES)
     )
-    return Clustering(assigned.drop(*FEATURES), described, scaling)
+    return Clustering(assigned.drop(*FEATURES), described, scaling, iterations, settled)
 
 
-def _scaling(totals: DataFrame) -> tuple[int, dict[str, dict[str, float]]]:
-    """The number of customers, and the mean and standard deviation of each feature."""
+def _scaling(totals: DataFrame) -> dict[str, dict[str, float]]:
+    """The mean and standard deviation of each feature."""
     moments = (F.expr(f"struct(avg({each}), stddev_pop({each}))") for each in FEATURES.values())
-    count, *pairs = totals.agg(F.count("*"), *moments).first()
-    return count, {
+    pairs = totals.agg(*moments).first()
+    return {
         name: {"mean": round(mean or 0.0, _DIGITS), "stddev": round(stddev or 0.0, _DIGITS)}
         for name, (mean, stddev) in zip(FEATURES, pairs)
     }
 
 
-def _best_start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The tightest of several k-means++ fits of the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def fit() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < k:
-            gaps = distances(centres).min(axis=1)
-            chances = gaps / gaps.sum() if gaps.any() else None
-            centres = np.vstack([centres, random.choice(sample, p=chances)])
-        for _ in range(SAMPLE_ITERATIONS):
-            nearest = distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
-        return centres
-
-    return min((fit() for _ in range(STARTS)), key=lambda each: distances(each).min(axis=1).sum())
+def _seedings(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """`STARTS` sets of centres, each drawn with odds as the squared distance to those before it."""
+    starts = np.zeros((STARTS, k, len(FEATURES)))
+    for known in range(k):
+        picks = []
+        for number, centres in enumerate(starts):
+            gap = F.array_min(_distances(centres[:known])) if known else F.lit(1.0)
+            wait = -F.log1p(-unit_draw("customer_id", f"centre {number}.{known}", seed))
+            picks.append(F.max(F.struct(F.try_divide(gap, wait), *FEATURES)))
+        for centres, pick in zip(starts, points.agg(*picks).first()):
+            centres[known] = pick[1:] if pick else 0
+    return starts
+
+
+def _tightest(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Improve all sets of centres for a few iterations, and choose the nearest to the customers."""
+    for _ in range(TRIAL_ITERATIONS):
+        by_start = F.posexplode(F.array(*map(_distances, starts))).alias("start", "distances")
+        gap = F.array_min("distances")
+        groups = points.select("*", by_start).groupBy("start", F.array_position("distances", gap))
+        spreads = np.zeros(len(starts))
+        for start, place, spread, *mean in groups.agg(F.sum(gap), *map(F.avg, FEATURES)).collect():
+            starts[start, place - 1] = np.round(mean, _DIGITS)
+            spreads[start] += spread
+    return starts[np.argmax(spreads <= spreads.min() * (1 + 10**-_DIGITS))]
 
 
 def _distances(centres: np.ndarray) -> Column:
@@ -110,10 +113,10 @@ def _nearest(centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations over all customers, until the groups that the centres give are settled."""
+def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, int, bool]:
+    """The centres after Lloyd's iterations, their number, and whether the groups settled."""
     before = None
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(1, MAX_ITERATIONS + 1):
         cluster = _nearest(centres)
         moved = F.lit(True) if before is None else cluster != _nearest(before)
         groups = points.groupBy(cluster.alias("cluster")).agg(
@@ -128,12 +131,11 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
             before, centres[min(unused)] = None, loner
             continue
         if sum(g.moved for g in groups) <= SETTLED_SHARE * sum(g.size for g in groups):
-            return centres if before is None else before
+            return centres if before is None else before, iteration, True
         before = centres.copy()
         for group in groups:
             centres[group.cluster] = np.round(group.mean, _DIGITS)
-    log.warning("customer groups have not settled after %d iterations", MAX_ITERATIONS)
-    return centres
+    return centres, MAX_ITERATIONS, False
 
 
 def _farthest(points: DataFrame, centres: np.ndarray) -> tuple[float, ...] | None:

@@ -14,10 +14,12 @@ from tillwise.operators.trends import daily_totals
 from tillwise.sources.scratch import materialize
 
 YEAR = 365
-HISTORY_YEARS = 3
 
-# Growth is only trusted within these factors per year.
-MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
+# All history is learned from, but a day counts half as much as one this many days later.
+HALF_LIFE_DAYS = 2 * YEAR
+
+# Growth is only trusted within these factors per year, and the level before so many years is flat.
+MIN_GROWTH, MAX_GROWTH, GROWTH_YEARS = 0.5, 2.0, 5
 
 # Each calendar factor, and how many ordinary days of evidence pull it towards 1.
 CALENDAR_FACTORS = ((F.month, 2), (F.weekday, 20), (F.dayofmonth, 40))
@@ -27,10 +29,12 @@ CALENDAR_FACTORS = ((F.month, 2), (F.weekday, 20), (F.dayofmonth, 40))
 SPIKE_LIMIT = 2.0
 
 
-def forecast_category_revenue(transactions: DataFrame, start: dt.date, days: int) -> DataFrame:
+def forecast_category_revenue(
+    transactions: DataFrame, start: dt.date, days: int, half_life_days: int = HALF_LIFE_DAYS
+) -> DataFrame:
     """For ``days`` days from ``start``: ``actual_revenue``, ``baseline`` and ``forecast``.
 
-    Only rows before ``start`` are learned from, and only categories with such rows appear. The
+    All rows before ``start`` are learned from, and only categories with such rows appear. The
     baseline is the daily mean of the 365 days before ``start``. The forecast is that of a typical
     day, which keeps absolute errors low; rare large orders put the true total somewhat above it.
     """
@@ -40,15 +44,16 @@ def forecast_category_revenue(transactions: DataFrame, start: dt.date, days: int
     series = (
         _daily_series(materialize(daily_totals(transactions)), start, days)
         .withColumn("baseline", _seen_in_year(1) / YEAR)
-        .withColumn("seen", tamed)
-        .withColumn("fit", _growth() ** (-F.col("age") / YEAR))
+        .withColumns({"seen": tamed, "in_selling_month": limit.isNotNull()})
+        .withColumn("weight", F.when(seen.isNotNull(), 0.5 ** (F.col("age") / half_life_days)))
+        .withColumn("fit", _growth() ** -F.least(F.col("age") / YEAR, F.lit(GROWTH_YEARS)))
         .withColumn("fit", fit * _factor(0))
     )
     for part, prior_days in CALENDAR_FACTORS:
         series = series.withColumn("fit", fit * _factor(prior_days, part("date")))
 
     # A category that sells nothing on most days keeps its mean, as zero would be of no use.
-    typical = F.median(F.try_divide(seen, fit)).over(_within())
+    typical = F.median(F.when(F.col("in_selling_month"), F.try_divide(seen, fit))).over(_within())
     forecast = F.rint(fit * F.when(typical > 0, typical).otherwise(1.0))
     return (
         series.withColumn("forecast", forecast)
@@ -62,13 +67,12 @@ def _within(*parts: Column) -> WindowSpec:
 
 
 def _daily_series(daily: DataFrame, start: dt.date, days: int) -> DataFrame:
-    """Every recent day since a category's first sale, its ``age``, and what may be ``seen``."""
+    """Every day since a category's first sale, its ``age``, and what may be ``seen``."""
     age, last_day = days_between("date", F.lit(start)), F.date_add(F.lit(start), days - 1)
-    horizon = F.date_sub(F.lit(start), HISTORY_YEARS * YEAR)
     return (
         daily.where(age > 0)
         .groupBy("category")
-        .agg(F.greatest(F.min("date"), horizon).alias("first_day"))
+        .agg(F.min("date").alias("first_day"))
         .select("category", F.explode(F.sequence("first_day", last_day)).alias("date"))
         .join(daily, ["category", "date"], "left")
         .fillna(0)
@@ -90,10 +94,13 @@ def _growth() -> Column:
 
 
 def _factor(prior_days: int, *parts: Column) -> Column:
-    """Seen over fitted revenue on the past days that share ``parts`` with a day."""
-    fitted, alike = F.when(F.isnotnull("seen"), F.col("fit")), _within(*parts)
-    prior = prior_days * F.avg(fitted).over(alike)
-    ratio = F.try_divide(F.sum("seen").over(alike) + prior, F.sum(fitted).over(alike) + prior)
+    """Seen over fitted revenue, weighted by age, on past days that share ``parts`` with a day."""
+    seen, fitted, days = (
+        F.sum(F.col("weight") * value).over(_within(*parts))
+        for value in (F.col("seen"), F.col("fit"), 1)
+    )
+    prior = prior_days * F.try_divide(fitted, days)
+    ratio = F.try_divide(seen + prior, fitted + prior)
     return F.coalesce(ratio, F.lit(1.0))
 
 

@@ -5,13 +5,13 @@ log-odds of a return. It is learned from exact counts in one pass, can be read b
 applied with joins. A null or unseen value shifts nothing.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import added_up, total
 from tillwise.functions.parsing import as_decimal, as_quantity
 from tillwise.operators.alignment import attach_scalars
-from tillwise.operators.ranking import whole_summary
+from tillwise.operators.running import running
 from tillwise.operators.skew import join_lookup
 from tillwise.sources.scratch import materialize
 
@@ -73,15 +73,15 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, and the predicted against the actual share of returns.
 
-    Scores that agree to five decimals count as tied, which bounds the rows to be ordered.
+    The distinct scores are ordered in parallel, so the area is exact for any number of them.
     """
     probability = F.col("return_probability")
-    levels = scored.groupBy(F.rint(probability * 1e5).alias("level")).agg(
+    levels = scored.groupBy(probability).agg(
         *_outcomes(), F.sum(probability).alias("expected_returns")
     )
-    lower = whole_summary().orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
-    outranked = F.col("returns") * (F.sum("sales").over(lower) - F.col("sales") / 2)
-    sums = levels.withColumn("outranked", outranked).agg(
+    ranked = running(materialize(levels), [], [probability], sums={"sales_so_far": "sales"})
+    outranked = F.col("returns") * (F.col("sales_so_far") - F.col("sales") / 2)
+    sums = ranked.withColumn("outranked", outranked).agg(
         *added_up("returns", "sales", "expected_returns", "outranked")
     )
     rows = F.col("returns") + F.col("sales")

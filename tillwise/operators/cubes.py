@@ -17,7 +17,7 @@ from tillwise.operators.cleaning import drop_missing
 from tillwise.operators.profiling import distinct_sorted
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.revenue import TOP_PRODUCTS
-from tillwise.operators.sketches import MAX_SKETCHING_TASKS, distinct_estimate, sketch_input
+from tillwise.operators.sketches import distinct_estimate, merge_group, sketch_input
 from tillwise.operators.skew import join_lookup
 from tillwise.operators.slices import FILTERS
 from tillwise.session import overriding
@@ -116,12 +116,13 @@ def top_products_per_slice(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame
 def approx_distinct_customers(sales: DataFrame) -> DataFrame:
     """Exact ``orders`` and estimated distinct ``customers`` of every setting with sales."""
     cells = (
-        sales.withColumn("buyer", sketch_input("customer_id"))
-        .coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(*FILTERS)
+        sales.select(*FILTERS, merge_group(), sketch_input("customer_id").alias("buyer"))
+        .groupBy(*FILTERS, "_merge_group")
         .agg(
             F.count("*").alias("orders"), F.hll_sketch_agg("buyer", BUYER_PRECISION).alias("buyers")
         )
+        .groupBy(*FILTERS)
+        .agg(*added_up("orders"), F.hll_union_agg("buyers").alias("buyers"))
     )
     with overriding(sales.sparkSession, _SKETCHES_IN_MEMORY):
         cells = materialize(cells)

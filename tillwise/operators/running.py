@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 from tillwise.functions.literals import constant_array
-from tillwise.operators.skew import MAX_PIECES, SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
+from tillwise.operators.skew import SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
 
 
 def running(
@@ -55,7 +55,7 @@ def running(
     if not cuts:
         return local.drop("_range", "_opens_range")
 
-    # At most two rows per cut, and there are at most MAX_PIECES cuts: safe to broadcast.
+    # At most two rows per cut, and there are about `skew.MAX_PIECES` cuts at most: safe to broadcast.
     carried = F.broadcast(_carried_in(ranged.where(is_cut), keys, place, sums, totals, previous))
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_range")]
     return local.join(carried, same_range, "left").select(
@@ -88,7 +88,7 @@ def _choose_cuts(df: DataFrame, keys: Sequence[str], place: Column) -> tuple[lis
         .where(F.col("_nth") % SAMPLED_ROWS_PER_PIECE == 0)
         .select("_key", F.to_json("_place"))
         .collect()
-    )[:MAX_PIECES]
+    )
     return [json.loads(cut) for _, cut in cuts], sorted({key for key, _ in cuts})
 
 

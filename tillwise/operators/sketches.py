@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import DEFAULT_SEED, unit_draw
 from tillwise.functions.measures import total
-from tillwise.operators.alignment import attach_scalars
 from tillwise.operators.outliers import HIGH, LOW
 from tillwise.operators.ranking import top_per_group
 
-# Ranks of approximate percentiles are off by at most the row count divided by this.
-PERCENTILE_ACCURACY = 10_000
+# The size of a KLL percentile sketch. It keeps ranks within about 0.01% of the row count.
+PERCENTILE_SKETCH_SIZE = 32_768
 
 # A distinct-count sketch has two to the power of this many registers: a standard error of 0.4%.
 DISTINCT_PRECISION = 16
@@ -21,11 +20,9 @@ DISTINCT_PRECISION = 16
 # Per-task results are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
-# Where one task does merge a sketch from every scanning task, the scan gets at most this many.
-MAX_SKETCHING_TASKS = 4096
 
-
-def _merge_group() -> Column:
+def merge_group() -> Column:
+    """Which of the `MERGE_GROUPS` the task that scans a row belongs to."""
     return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")
 
 
@@ -39,35 +36,46 @@ def distinct_estimate(sketches: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
+def _percentiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float]) -> DataFrame:
+    """Per group: ``row_count`` and the list of estimates, merged from all tasks in two levels."""
+    size = F.lit(PERCENTILE_SKETCH_SIZE)
+    parts = df.select("*", merge_group()).groupBy(*keys, "_merge_group").agg(
+        F.count("*").alias("rows"),
+        F.kll_sketch_agg_double(F.col(col).cast("double"), size).alias("sketch"),
+    )
+    merged = parts.groupBy(*keys).agg(
+        total("rows").alias("row_count"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(probs)))
+    has_values = F.kll_sketch_get_n_double("sketch") > 0
+    return merged.select(*keys, "row_count", F.when(has_values, estimates).alias(col))
+
+
 def approx_percentiles(
     df: DataFrame, key: str, col: str = "revenue", percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Per non-null ``key`` and ``percent``: the exact ``row_count`` and the estimate of ``col``."""
-    estimates = F.percentile_approx(col, [p / 100 for p in percents], PERCENTILE_ACCURACY)
-    groups = df.where(F.isnotnull(key)).coalesce(MAX_SKETCHING_TASKS).groupBy(key)
+    groups = _percentiles(df.where(F.isnotnull(key)), [key], col, [p / 100 for p in percents])
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), col)
-    return (
-        groups.agg(F.count("*").alias("row_count"), estimates.alias(col))
-        .select(key, "row_count", F.inline(pairs))
-        .select(key, "percent", "row_count", col)
-    )
+    return groups.select(key, "row_count", F.inline(pairs)).select(key, "percent", "row_count", col)
 
 
 def flag_approx_outliers(df: DataFrame, col: str = "revenue") -> DataFrame:
-    """Add the table's estimated percentile bounds to every row, and whether the row ``is_kept``."""
-    estimates = F.percentile_approx(col, [LOW, HIGH], PERCENTILE_ACCURACY)
-    bounds = df.coalesce(MAX_SKETCHING_TASKS).agg(
-        estimates[0].alias("lower_bound"), estimates[1].alias("upper_bound")
-    )
-    is_kept = F.col(col).between(F.col("lower_bound"), F.col("upper_bound"))
-    return attach_scalars(df, bounds).withColumn("is_kept", is_kept)
+    """Add the table's estimated percentile bounds to every row, and whether the row ``is_kept``.
+
+    The sketch draws at random, so the bounds are computed once, here, and then stay fixed.
+    """
+    bounds = _percentiles(df, [], col, [LOW, HIGH]).first()[col] or (None, None)
+    lower, upper = (F.lit(bound).cast("double") for bound in bounds)
+    is_kept = F.col(col).between(lower, upper)
+    return df.withColumns({"lower_bound": lower, "upper_bound": upper, "is_kept": is_kept})
 
 
 def approx_profile(df: DataFrame) -> DataFrame:
     """Per text column: exact rows, nulls and longest value, and estimated distinct values."""
     parts = (
         df.select(
-            _merge_group(),
+            merge_group(),
             *(F.length(name).alias(f"{name}_length") for name in df.columns),
             *(sketch_input(name).alias(name) for name in df.columns),
         )
@@ -103,7 +111,7 @@ def frequent_values(df: DataFrame, fields: Sequence[str], min_share: float = 0.0
     tracked, most = F.lit(math.ceil(16 / min_share)), F.lit(math.ceil(2 / min_share))
     values = df.unpivot([], list(fields), "field", "value").where(F.isnotnull("value"))
     parts = (
-        values.select("*", _merge_group())
+        values.select("*", merge_group())
         .groupBy("field", "_merge_group")
         .agg(
             F.count("*").alias("rows"),
@@ -132,7 +140,7 @@ def stratified_sample(
     """
     order = (unit_draw(key, "sample", seed), key)
     finalists = top_per_group(
-        df.select("*", _merge_group()), [stratum, "_merge_group"], size, *order
+        df.select("*", merge_group()), [stratum, "_merge_group"], size, *order
     )
     sample = top_per_group(finalists.select(*df.columns), [stratum], size, *order)
     rows = F.count("*")

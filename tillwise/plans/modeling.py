@@ -81,10 +81,12 @@ def cluster_customers(
 ) -> DataFrame:
     """Learn customer groups from buying behaviour, as an alternative to the given segments.
 
-    Writes each group's centre and size to ``centres``, and the feature ``scaling``.
+    Writes each group's centre and size to ``centres``, the feature ``scaling``, and a ``report``
+    of whether the groups settled.
     """
     out = output_folder(spark, output_dir, "cluster_customers")
     fit = clustering.cluster_customers(read_posted(spark, data_dir), groups)
     write_records(fit.centres, f"{out}/centres")
     write_report(spark, f"{out}/scaling", fit.scaling)
+    write_report(spark, f"{out}/report", {"iterations": fit.iterations, "settled": fit.settled})
     return fit.customers
