@@ -1,5 +1,7 @@
 """Stored tables under reruns, stops and changes that arrive in pieces."""
 
+import datetime as dt
+import os
 import random
 
 import pytest
@@ -7,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.comparing import assert_matches_sql, assert_same_rows, query, stored_records
-from tests.odd_tables import odd_rows
+from tests.odd_tables import odd_rows, write_pieces
+from tests.plan_shapes import plan_of
 from tests.stopping import stopped_at
 from tests.worked_example import LINES, UNREADABLE_LINES, raw_rows
 from tillwise.operators.keyed import KeyedTable
 from tillwise.plans import dashboard_sql, ledger, ledger_sql, pricing, read_sales, refresh
+from tillwise.session import overriding
+from tillwise.sources import folders
 
 
 def _files(folder) -> set:
@@ -67,6 +72,7 @@ def test_corrections_may_come_in_any_pieces_with_stops_and_repeats(
     for data_dir in (newer, older, older):
         table = ledger.upsert_corrections(spark, data_dir, tmp_path)
     assert_matches_sql(table, ledger_sql.CORRECTED_SALES, odd_dir)
+    assert spark.read.parquet(str(tmp_path / "sales" / "changes" / "batch-000002")).isEmpty()
 
 
 def test_unusable_corrections_are_quarantined_once_with_a_reason(spark, tables, tmp_path):
@@ -99,7 +105,7 @@ def test_every_order_is_priced_or_quarantined(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("seeded", [False, True])
 def test_a_keyed_table_is_current_after_every_batch_and_compaction(spark, tmp_path, seeded):
     layout, rng = T.StructType.fromDDL("key string, rank int"), random.Random(2)
-    table = KeyedTable(spark, str(tmp_path), layout, "key", ["rank"], review_every=2)
+    table = KeyedTable(spark, str(tmp_path), layout, "key", ["rank"], few_batches=2)
     expected = {"a": 500, None: 500, "untouched": 500} if seeded else {}
     if seeded:
         table.seed(spark.createDataFrame(expected.items(), layout))
@@ -118,7 +124,7 @@ def test_a_keyed_table_is_current_after_every_batch_and_compaction(spark, tmp_pa
 
 def test_a_large_keyed_table_is_rewritten_only_for_large_changes(spark, tmp_path):
     rows = spark.range(200_000).withColumn("rank", F.lit(1))
-    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", ["rank"], review_every=1)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", ["rank"], few_batches=1)
     table.seed(rows)
     for batch, (changed, snapshots) in enumerate([(10, 1), (100_000, 2)]):
         table.apply(spark.range(changed).withColumn("rank", F.lit(0)), batch)
@@ -150,3 +156,81 @@ def test_a_refresh_of_other_data_starts_afresh(spark, odd_dir, tables, tmp_path)
     refresh.refresh_dashboard(spark, odd_dir, tmp_path)
     view = refresh.refresh_dashboard(spark, tables(raw_transactions=raw_rows(LINES)), tmp_path)
     assert view.where("panel = 'kpi'").first().revenue == 1e6
+
+
+def test_large_changes_cost_one_scan_and_one_shuffle_of_the_snapshot(spark, tmp_path):
+    rows = spark.range(100).withColumn("rank", F.lit(1))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "id", ["rank"])
+    table.seed(rows)
+    table.apply(spark.range(90, 110).withColumn("rank", F.lit(0)), 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with overriding(spark, settings):
+        plan = plan_of(table.read())
+        assert_same_rows(table.read(), [(n, int(n < 90)) for n in range(110)])
+    assert (plan.count("snapshots/version"), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_stop_between_the_renames_loses_no_quarter(spark, odd_dir, tmp_path, killed):
+    ledger.publish_by_quarter(spark, odd_dir, tmp_path)
+    with pytest.MonkeyPatch.context() as patch, stopped_at("quarter%3D4", after=True):
+        if killed:
+            patch.setattr(folders, "recover", lambda *_: None)
+        ledger.republish_quarter(spark, odd_dir, tmp_path, 2023, 4)
+    if killed:
+        ledger.republish_quarter(spark, odd_dir, tmp_path, 2023, 1)
+    every_file = f"SELECT count(*) FROM '{tmp_path}/sales/**/*.parquet'"
+    assert query(every_file, odd_dir) == query("SELECT count(*) FROM posted_transactions", odd_dir)
+
+
+def _sale(transaction_id, revenue, **more):
+    place = {"date": dt.date(2023, 1, 1), "category": "A", "city": "North"}
+    return {"transaction_id": transaction_id, "revenue": revenue} | place | more
+
+
+def test_voiding_a_huge_amount_leaves_the_rest_of_its_month(spark, tables):
+    data_dir = tables(
+        posted_transactions=[_sale("T1", 1e20), _sale("T2", 5000.0)],
+        transaction_corrections=[{"transaction_id": "T1", "change_kind": "void"}],
+    )
+    restated = ledger.restate_monthly_revenue(spark, data_dir)
+    assert_same_rows(restated, [(2023, 1, "A", 2, 1, 1e20, 5000.0)])
+
+
+def test_a_part_file_rewritten_at_the_same_size_is_noticed(spark, tmp_path):
+    sizes = set()
+    for amount in (1000.0, 9000.0):
+        data_dir = write_pieces(
+            tmp_path / "in",
+            range(1),
+            posted_transactions=[_sale("T1", amount)],
+            raw_transactions=[{"row_seq": 1, "revenue": str(amount)}],
+            transaction_corrections=[],
+        )
+        sizes.add(sum(map(os.path.getsize, (tmp_path / "in").glob("*/*"))))
+        restated = ledger.restate_monthly_revenue(spark, data_dir, tmp_path / "totals")
+        view = refresh.refresh_dashboard(spark, data_dir, tmp_path / "dashboard")
+        assert restated.first().revenue_before == amount
+        assert view.where("panel = 'kpi'").first().revenue == amount
+    assert len(sizes) == 1
+
+
+def test_history_gives_the_sales_of_any_instant(spark, tables, tmp_path):
+    one, two, three = (dt.datetime(2024, 1, day, tzinfo=dt.UTC) for day in (1, 2, 3))
+    changes = [
+        _sale("T1", revenue, correction_id=number, corrected_at=instant, change_kind=kind)
+        for number, (instant, kind, revenue) in enumerate(
+            [(one, "amend", 2.0), (one, "amend", 3.0), (two, "void", None), (three, "amend", 4.0)]
+        )
+    ]
+    data_dir = tables(posted_transactions=[_sale("T1", 1.0)], transaction_corrections=changes * 2)
+    for _ in range(2):
+        versions = ledger.transaction_history(spark, data_dir, tmp_path)
+    assert_same_rows(versions.select("version_no", "revenue"), [(n, n * 1.0) for n in (1, 2, 3, 4)])
+    before = dt.datetime(2023, 12, 31, 23, 59)
+    for instant, amounts in {before: [1.0], one: [3.0], two: [], three: [4.0]}.items():
+        valid = ledger.sales_as_of(spark, str(tmp_path / "history"), instant)
+        assert [row.revenue for row in valid.collect()] == amounts

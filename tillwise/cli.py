@@ -9,7 +9,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,18 @@ from tillwise.sources.records import write_records
 from tillwise.sources.tables import write_table
 
 _WRITERS = {"parquet": write_table, "csv": sink_csv, "json": write_records}
-_PARSERS = {int: int, float: float, dt.date: dt.date.fromisoformat}
+_PARSERS = {
+    int: int,
+    float: float,
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+}
 _JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "input_dir"])
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, every public function of a job module that takes a session and a folder."""
-    modules = (
+def jobs(modules: Iterable[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """By name, every public function of the job modules that takes a session and a folder."""
+    modules = modules or (
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -62,10 +68,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="or else print it")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Iterable[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwise", description="Clean and analyse retail sales.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
@@ -75,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then store or print its result."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Iterable[ModuleType] = ()) -> None:
+    """Run one job of ``modules``, by default a retail one, then store or print its result."""
+    arguments = vars(_parser(modules).parse_args(argv))
     job, folder, kind, rows = (arguments.pop(name) for name in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)

@@ -1,12 +1,17 @@
 """Back-office amendments and cancellations, which may arrive repeatedly and out of order."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import added_up, orders_and_revenue
+from tillwise.functions.measures import orders_and_revenue, total
 from tillwise.operators.cleaning import drop_missing, fill_missing
 from tillwise.operators.ranking import dedup_keep_first
+from tillwise.operators.running import running
+from tillwise.operators.skew import join_lookup
 from tillwise.schema import FIELDS
+from tillwise.sources.scratch import materialize
 
 AMEND, VOID = "amend", "void"
 MONTH_KEYS = ("year", "month", "category")
@@ -32,10 +37,14 @@ def unusable(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("reason", _objection()).where(F.isnotnull("reason")).distinct()
 
 
+def usable(corrections: DataFrame) -> DataFrame:
+    """Every delivery of a correction that can be applied."""
+    return corrections.where(_objection().isNull())
+
+
 def winning(corrections: DataFrame) -> DataFrame:
     """The latest usable correction of each transaction, with a city."""
-    usable = corrections.where(_objection().isNull())
-    return fill_missing(dedup_keep_first(usable, ["transaction_id"], latest_first()))
+    return fill_missing(dedup_keep_first(usable(corrections), ["transaction_id"], latest_first()))
 
 
 def not_voided(rows: DataFrame) -> DataFrame:
@@ -73,26 +82,62 @@ def monthly_totals(transactions: DataFrame) -> DataFrame:
 def restate(totals: DataFrame, posted: DataFrame, corrections: DataFrame) -> DataFrame:
     """The `monthly_totals` of ``posted`` before and after the corrections.
 
-    Only corrected transactions are aggregated again: each posted row that has a usable correction
-    is taken out of its total, and each winning amendment is added to its own.
+    A month and category that a correction leaves or enters is summed again from the rows it then
+    has, because subtracting from a stored double can lose the rest. The others keep their totals.
     """
-    corrected_ids = corrections.where(_objection().isNull()).select("transaction_id").distinct()
-    removed = posted.join(corrected_ids, "transaction_id", "left_semi").select(
-        "date", "category", F.lit(-1).alias("orders"), (-F.col("revenue")).alias("revenue")
+    ids = usable(corrections).select("transaction_id", F.lit(True).alias("touched")).distinct()
+    old = posted.join(ids, "transaction_id", "left").withColumn("stays", F.isnull("touched"))
+    new = not_voided(winning(corrections)).selectExpr("*", "true AS touched", "true AS stays")
+    stays, used = F.col("stays"), ("date", "category", "revenue", "touched", "stays")
+    summed_again = _by_month(old.select(*used).union(new.select(*used))).agg(
+        F.bool_or("touched").alias("touched"),
+        F.count_if(stays).alias("new_orders"),
+        total("revenue", stays).alias("new_revenue"),
     )
-    added = not_voided(winning(corrections)).select("date", "category", F.lit(1), "revenue")
-    moves = _by_month(removed.union(added)).agg(*added_up("orders", "revenue"))
-
-    before = totals.withColumns(
-        {"orders_before": F.col("orders"), "revenue_before": F.col("revenue")}
+    return totals.join(summed_again.where("touched"), list(MONTH_KEYS), "full").select(
+        *MONTH_KEYS,
+        F.zeroifnull("orders").alias("orders_before"),
+        F.coalesce("new_orders", "orders").alias("orders_after"),
+        F.zeroifnull("revenue").alias("revenue_before"),
+        F.coalesce("new_revenue", "revenue").alias("revenue_after"),
     )
-    restated = (
-        before.unionByName(moves, allowMissingColumns=True)
-        .groupBy(*MONTH_KEYS)
-        .agg(*added_up("orders_before", "orders", "revenue_before", "revenue"))
+
+
+def history(posted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of every sale, with ``version_no`` and the period in which it was valid.
+
+    A posted row and each usable amendment is a version, and the id's next correction, of either
+    kind, ends it. Only corrections are sorted, and an id with very many is split among tasks.
+    """
+    key, is_version = "transaction_id", F.col("change_kind") == AMEND
+    events = materialize(usable(corrections).distinct())
+    firsts = events.groupBy(key).agg(F.min("corrected_at").alias("first_change"))
+    was_posted = posted.select(key, F.lit(1).alias("posted_versions"))
+    corrected = materialize(firsts.join(was_posted, key, "left"))
+
+    backwards = running(
+        events,
+        [key],
+        [-F.unix_micros("corrected_at"), F.bitwise_not("correction_id")],
+        sums={"from_last": is_version.cast("int")},
+        totals={"amendments": is_version.cast("int")},
+        previous={"valid_to": "corrected_at"},
+    ).where(is_version)
+    amended = join_lookup(backwards, corrected, [key], "correction_id").selectExpr(
+        *FIELDS,
+        "zeroifnull(posted_versions) + amendments - from_last + 1 AS version_no",
+        "correction_id",
+        "corrected_at AS valid_from",
+        "valid_to",
     )
-    # Fractional amounts need not cancel exactly, but an emptied month must be exactly zero.
-    revenue = F.when(F.col("orders") > 0, F.col("revenue")).otherwise(0.0)
-    return restated.withColumn("revenue", revenue).withColumnsRenamed(
-        {"orders": "orders_after", "revenue": "revenue_after"}
+    originals = join_lookup(posted, corrected, [key], "row_seq").selectExpr(
+        *FIELDS, "1L AS version_no", "first_change AS valid_to"
     )
+    return fill_missing(amended.unionByName(originals, allowMissingColumns=True))
+
+
+def valid_at(versions: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The rows of `history` that were valid at an instant, which is in UTC if it has no zone."""
+    moment = F.lit(instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC))
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    return versions.where(begun & (F.isnull("valid_to") | (F.col("valid_to") > moment)))

@@ -1,6 +1,7 @@
 """A stored table with one row per key that takes changes without being rewritten."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import types as T
 
 from tillwise.functions import ColumnOrName
 from tillwise.operators.ranking import dedup_keep_first
+from tillwise.session import broadcast_limit
 from tillwise.sources.numbered import AppendLog, VersionedTable
 
-# Every so many batches, changes that have grown to this share of the snapshot are folded into it.
-# So the rewriting stays in proportion to the changes, however large the table is.
-REVIEW_EVERY = 64
+# Changes that have grown to this share of the snapshot are folded into it, so the rewriting stays in
+# proportion to them. Only changes that are both small and in few batches are not worth that yet.
 COMPACT_AT_SHARE = 0.1
+SMALL_BYTES, FEW_BATCHES = 2**24, 64
 
 
 class KeyedTable:
@@ -31,11 +33,12 @@ class KeyedTable:
         layout: T.StructType,
         key: str,
         order: Sequence[ColumnOrName],
-        review_every: int = REVIEW_EVERY,
+        few_batches: int = FEW_BATCHES,
     ):
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", layout)
         self._changes = AppendLog(spark, f"{path}/changes", layout)
-        self._key, self._order, self._review_every = key, order, review_every
+        self._key, self._order, self._few_batches = key, order, few_batches
+        self._batch_bytes = cache(lambda batch: self._changes.size([batch]))
 
     def seed(self, rows: DataFrame) -> None:
         """Start from ``rows``, one per key, unless the table has a snapshot already.
@@ -52,10 +55,11 @@ class KeyedTable:
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in ``rows``, at most one per key, all or nothing. A repeated number is ignored."""
         self._changes.store(rows, batch)
-        if (batch + 1) % self._review_every == 0:
-            latest, pending = self._current_parts()
-            if self._changes.size(pending) >= COMPACT_AT_SHARE * self._snapshots.size(latest):
-                self.compact()
+        latest, pending = self._current_parts()
+        changed = sum(map(self._batch_bytes, pending))
+        is_trifle = changed < SMALL_BYTES and len(pending) < self._few_batches
+        if not is_trifle and changed >= COMPACT_AT_SHARE * self._snapshots.size(latest):
+            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a new snapshot, so that reading them is a plain scan."""
@@ -67,14 +71,19 @@ class KeyedTable:
         return latest, [n for n in self._changes.numbers() if n >= max(latest, default=0)]
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key.
+
+        While Spark can broadcast the changes, the snapshot is filtered and not shuffled. Beyond
+        that it is scanned and shuffled once.
+        """
         latest, pending = self._current_parts()
         snapshot = self._snapshots.load(latest, self._snapshots.layout)
         changes = self._changes.read(pending)
         if not pending:
             return snapshot
-        if not latest:
-            return dedup_keep_first(changes, [self._key], self._order)
+        limit = broadcast_limit(changes.sparkSession)
+        if not latest or sum(map(self._batch_bytes, pending)) > limit:
+            return dedup_keep_first(snapshot.union(changes), [self._key], self._order)
 
         changed = changes.select(F.col(self._key).alias("_changed"))
         is_changed = F.col(self._key).eqNullSafe(F.col("_changed"))

@@ -4,6 +4,8 @@ Run a job again with the same ``output_dir`` to continue from what it stored the
 with the same input, or restarting it after a stop, changes nothing.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,10 +141,12 @@ def upsert_corrections(
         lambda: table.seed(_posted_copy(spark, data_dir)),
         lambda: write_table(corrections.unusable(changes), f"{out}/quarantine"),
     )
-    known = table.read().select("transaction_id", "origin")
+    recency = F.struct("corrected_at", "correction_id")
+    known = table.read().select("transaction_id", "origin", recency.alias("stored"))
     origin = F.when(F.col("origin").isin("posted", "amended"), "amended").otherwise("inserted")
     winners = corrections.winning(changes).join(known, "transaction_id", "left")
-    table.apply(winners.withColumn("origin", origin), table.next_batch())
+    newer = winners.where(F.isnull("stored") | (recency > F.col("stored")))
+    table.apply(newer.drop("stored").withColumn("origin", origin), table.next_batch())
     return corrections.not_voided(table.read()).select(*_MERGED.names)
 
 
@@ -162,3 +166,20 @@ def restate_monthly_revenue(
     totals = spark.read.parquet(stored)
     changes = read_table(spark, data_dir, "transaction_corrections")
     return write_table(corrections.restate(totals, posted, changes), f"{out}/restated_totals")
+
+
+def transaction_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each sale with its period of validity, to audit and reproduce reports.
+
+    Writes ``history``, always from all corrections, so a rerun adds no version.
+    """
+    out = output_folder(spark, output_dir, "transaction_history")
+    changes = read_table(spark, data_dir, "transaction_corrections")
+    return write_table(corrections.history(read_posted(spark, data_dir), changes), f"{out}/history")
+
+
+def sales_as_of(spark: SparkSession, input_dir: str, instant: dt.datetime) -> DataFrame:
+    """The sales as they stood at an instant, from the stored history table in ``input_dir``."""
+    return corrections.valid_at(spark.read.parquet(input_dir), instant).select(*FIELDS)

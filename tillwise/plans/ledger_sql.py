@@ -54,3 +54,19 @@ SELECT year(date)::INT AS year, month(date)::INT AS month, category,
        count(was) AS orders_before, count(now) AS orders_after,
        coalesce(sum(was), 0) AS revenue_before, coalesce(sum(now), 0) AS revenue_after
 FROM sides WHERE date IS NOT NULL AND category IS NOT NULL GROUP BY ALL"""
+
+SALE_VERSIONS = f"""
+WITH events AS (
+    SELECT {FIELD_LIST}, true AS is_version, NULL AS correction_id, NULL AS valid_from
+    FROM posted_transactions
+    UNION
+    SELECT {FIELD_LIST}, change_kind = 'amend', correction_id, corrected_at
+    FROM transaction_corrections
+    WHERE transaction_id IS NOT NULL
+      AND (change_kind = 'void' OR (change_kind = 'amend' AND revenue >= 0)))
+SELECT * REPLACE (coalesce(city, 'Unknown') AS city) FROM (
+    SELECT {FIELD_LIST}, count(*) FILTER (is_version) OVER in_time AS version_no, correction_id,
+           valid_from, lead(valid_from) OVER in_time AS valid_to
+    FROM events
+    WINDOW in_time AS (PARTITION BY transaction_id ORDER BY valid_from NULLS FIRST, correction_id)
+    QUALIFY is_version)"""
