@@ -1,24 +1,31 @@
 """The cleaning job, its account of itself, and each of its steps on its own."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import FIELD_READERS
 from tillwise.operators import cleaning, profiling, ranking
+from tillwise.operators.clean_store import CleanStore
 from tillwise.operators.outliers import percentile_band
 from tillwise.schema import FIELDS
 from tillwise.session import together
 from tillwise.sources.csv_files import sink_csv
-from tillwise.sources.scratch import materialize, output_folder
+from tillwise.sources.scratch import materialize, output_folder, release
 from tillwise.sources.tables import read_posted, read_raw, write_report, write_table
 
+# The instants at which `clean_table_changes` closes a load.
+LOAD_ENDS = (dt.datetime(2024, 1, 1, tzinfo=dt.UTC), dt.datetime(2024, 4, 1, tzinfo=dt.UTC))
+
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """Everything that one cleaning of a raw table yields. No part reads the raw table again."""
+    """What one cleaning of a raw table yields. Its parts read the stored ``routed``."""
 
+    routed: DataFrame
     clean: DataFrame
     returns: DataFrame
     rejected: DataFrame
@@ -37,7 +44,7 @@ class CleaningRun:
             "upper_bound": band.upper,
         }
         clean = cleaning.add_features(sales.where(band.holds()))
-        return cls(clean, routed.returns, routed.rejected, report)
+        return cls(stored, clean, routed.returns, routed.rejected, report)
 
 
 def clean_transactions(
@@ -56,9 +63,35 @@ def clean_transactions(
         lambda: write_table(run.rejected, f"{out}/rejected"),
     )
     write_report(spark, f"{out}/outlier_report", run.outlier_report)
+    release(run.routed)
     return clean
 
 
+def take_raw_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Add the raw table as the next load to the clean table in ``output_dir``; return its changes.
+
+    Writes the load's ``sales``, ``returns``, ``rejected``, ``changes`` and ``bounds``. Read the
+    current clean table with `CleanStore.clean`.
+    """
+    return CleanStore(spark, output_dir).take(read_raw(spark, data_dir))
+
+
+def clean_table_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which rows entered or left the clean table as the raw rows arrived in three loads.
+
+    The loads end at `LOAD_ENDS`, and each writes what `take_raw_load` does.
+    """
+    store = CleanStore(spark, output_folder(spark, output_dir, "clean_table_changes"))
+    waiting, received = read_raw(spark, data_dir), F.col("received_at")
+    for load_no, end in enumerate(LOAD_ENDS, start=1):
+        store.take(waiting.where(received < end), load_no)
+        waiting = waiting.where(received >= end)
+    store.take(waiting, len(LOAD_ENDS) + 1)
+    return store.read("changes")
+
+
 def export_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the returns off the raw table and deliver them as CSV.
 

@@ -5,6 +5,7 @@ from tillwise.plans.shared_sql import (
     FEATURE_LIST,
     FIELD_LIST,
     RAW_AMOUNTS,
+    cleaning_steps,
     day,
     integer,
     labels,
@@ -80,3 +81,28 @@ SELECT row_seq, {FIELD_LIST} FROM raw_transactions
 WHERE row_seq IN (SELECT min(row_seq) FROM raw_transactions GROUP BY transaction_id)"""
 
 SALE_FEATURES = f"SELECT transaction_id, date, revenue, {FEATURE_LIST} FROM posted_transactions"
+
+
+def _received_before(step: str, end: str) -> str:
+    rows = f"(FROM raw_transactions WHERE received_at < '{end} 00:00:00+00'::TIMESTAMPTZ)"
+    return f"(WITH {cleaning_steps(rows)} SELECT row_seq, transaction_id, revenue FROM {step})"
+
+
+def _load_changes(load_no: int, start: str, end: str) -> str:
+    return f"""(
+    WITH earlier AS {_received_before("clean", start)}, later AS {_received_before("clean", end)}
+    SELECT {load_no} AS load_no, *,
+           if(row_seq IN (SELECT row_seq FROM {_received_before("typed", start)}),
+              'admitted', 'added') AS change
+    FROM later ANTI JOIN earlier USING (row_seq)
+    UNION ALL
+    SELECT {load_no}, *,
+           if(row_seq IN (SELECT row_seq FROM {_received_before("first_sales", end)}),
+              'trimmed', 'superseded')
+    FROM earlier ANTI JOIN later USING (row_seq))"""
+
+
+CLEAN_TABLE_CHANGES = f"""
+{_load_changes(1, "0001-01-01", "2024-01-01")} UNION ALL
+{_load_changes(2, "2024-01-01", "2024-04-01")} UNION ALL
+{_load_changes(3, "2024-04-01", "99999-01-01")}"""
