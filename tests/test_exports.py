@@ -99,9 +99,13 @@ def test_any_well_quoted_text_is_read_exactly(spark, tmp_path):
 
 def test_an_export_may_come_in_parts(spark, files, tmp_path):
     lines = files["b.csv"]
-    parts = {"big/000": lines[:50], "big/001": lines[50:], "file_name=a%3Ab/part-0": lines}
+    parts = {
+        "file_name=big/000": lines[:50],
+        "file_name=big/001": lines[50:],
+        "june/file_name=a%3Ab/part-0": lines,
+    }
     found = exports.ingest_raw_csv(spark, land(tmp_path, parts))
-    assert_same_rows(found, numbered_records({"big": lines, "a:b": lines}))
+    assert_same_rows(found, numbered_records({"big": lines, "june/a:b": lines}))
 
 
 def test_a_single_file_may_stand_for_the_folder(spark, files, tmp_path):
@@ -158,3 +162,27 @@ def test_every_file_is_loaded_once_across_stops_and_reruns(spark, files, tmp_pat
     raw = exports.read_loaded(spark, out, "raw").select("file_name", *FIELDS)
     assert_same_rows(raw, [(name, *fields) for name, _, *fields in numbered_records(files)])
     assert_same_rows(exports.read_loaded(spark, out, "quarantine").drop("reason"), bad_lines(files))
+
+
+def test_dated_folders_are_loaded_file_by_file_and_nothing_is_passed_over_silently(spark, tmp_path):
+    good, foreign = [HEADER, "," * 11], ["a,b", "1,2"]
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+
+    def load(files):
+        manifest = exports.load_new_exports(spark, land(landing, files), out)
+        return sorted(manifest.select("file_name", "status", "accepted_lines").collect())
+
+    settled = [("06/x.csv", "refused", 0), ("06/y.csv", "loaded", 1)]
+    first = {"06/x.csv": foreign, "06/y.csv": good, "_b.csv": good, "empty.csv": [], "_SUCCESS": []}
+    assert load(first) == [*settled, ("_b.csv", "passed_over", 0), ("empty.csv", "passed_over", 0)]
+    assert load({"06/z.csv": good, "empty.csv": good}) == [
+        *settled,
+        ("06/z.csv", "loaded", 1),
+        ("_b.csv", "passed_over", 0),
+        ("empty.csv", "loaded", 1),
+    ]
+    assert exports.read_loaded(spark, out, "raw").count() == 3
+
+    exports.ingest_raw_csv(spark, str(landing), tmp_path / "read")
+    quarantine = spark.read.parquet(str(tmp_path / "read" / "quarantine")).collect()
+    assert ("_b.csv", None, "hidden name") in quarantine

@@ -15,7 +15,7 @@ from tillwise.sources import exports, folders
 from tillwise.sources.csv_files import scan_clean_csv, sink_csv
 from tillwise.sources.numbered import NumberedFolders
 from tillwise.sources.records import write_records
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.scratch import output_folder, release
 from tillwise.sources.tables import write_report, write_table
 
 # The tables that each load of `load_new_exports` adds to.
@@ -35,42 +35,49 @@ LOAD_TABLES = {
 def ingest_raw_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read exports as twelve text fields, numbering each file's records in file order.
 
-    Writes the lines of refused files and the rejected lines to ``quarantine``.
+    Writes the refused and rejected lines, and the files passed over, to ``quarantine``.
     """
     out = output_folder(spark, output_dir, "ingest_raw_csv")
     judged = exports.judge_exports(spark, input_dir)
-    write_table(exports.quarantined_lines(judged), f"{out}/quarantine")
+    write_table(_not_accepted(judged, input_dir), f"{out}/quarantine")
     records = exports.accepted_records(judged)
     numbered = number_rows(records, ["file_name"], exports.LINE_ORDER, "record_no")
     return numbered.select("file_name", "record_no", *FIELDS)
 
 
+def _not_accepted(judged: DataFrame, input_dir: str) -> DataFrame:
+    unread = exports.passed_over(judged.sparkSession, input_dir)
+    return exports.quarantined_lines(judged).unionByName(unread, allowMissingColumns=True)
+
+
 def clean_csv_exports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The cleaning job from files to files. Returns the clean CSV as read back.
 
     Writes ``clean`` and ``returns`` as CSV, ``bad_lines`` and ``rejected`` as quarantine tables,
-    and the reports ``input_overview``, ``outlier_report`` and ``clean_summary``.
+    and the reports ``input_overview``, ``outlier_report`` and ``clean_summary``. The clean files,
+    taken in name order, keep the order of the input.
     """
     out = output_folder(spark, output_dir, "clean_csv_exports")
     judged = exports.judge_exports(spark, input_dir)
-    raw = exports.accepted_records(judged)
+    raw, input_order = exports.accepted_records(judged), ["file_name", *exports.LINE_ORDER]
     run, *_ = together(
         spark,
-        lambda: CleaningRun.of(raw, order_by=["file_name", *exports.LINE_ORDER]),
-        lambda: write_table(exports.quarantined_lines(judged), f"{out}/bad_lines"),
+        lambda: CleaningRun.of(raw, input_order),
+        lambda: write_table(_not_accepted(judged, input_dir), f"{out}/bad_lines"),
         lambda: write_records(profiling.raw_overview(raw), f"{out}/input_overview"),
     )
     together(
         spark,
-        lambda: sink_csv(run.clean.select(*CLEAN.names), f"{out}/clean"),
+        lambda: sink_csv(run.clean.orderBy(*input_order).select(*CLEAN.names), f"{out}/clean"),
         lambda: sink_csv(run.returns.select(*FIELDS), f"{out}/returns"),
         lambda: write_table(run.rejected.drop(*exports.LINE_ORDER), f"{out}/rejected"),
         lambda: write_records(profiling.clean_summary(run.clean), f"{out}/clean_summary"),
     )
     write_report(spark, f"{out}/outlier_report", run.outlier_report)
-    return scan_clean_csv(spark, f"{out}/clean")
+    release(judged, run.routed)
+    return scan_clean_csv(spark, f"{out}/clean", line_breaks=False)
 
 
 def load_new_exports(
@@ -80,7 +87,8 @@ def load_new_exports(
 
     Files are taken ``files_per_load`` at a time until none is left. A load's records, quarantined
     lines and manifest rows appear together or not at all, so a stop neither loses nor doubles a
-    file. Read the tables with `read_loaded`.
+    file. Read the tables with `read_loaded`. Empty and hidden files are written to ``passed_over``
+    and returned under that status; they are looked at again in the next run.
     """
     out = output_folder(spark, output_dir, "load_new_exports")
     loads = NumberedFolders(spark, out, "load")
@@ -97,7 +105,11 @@ def load_new_exports(
         with folders.publishing(spark, loads.folder(loads.next_number())) as building:
             writes = (partial(tables[name].write.parquet, f"{building}/{name}") for name in tables)
             together(spark, *writes)
-    return read_loaded(spark, out, "manifest")
+        release(judged)
+    unread = write_table(exports.passed_over(spark, input_dir), f"{out}/passed_over")
+    waiting = unread.selectExpr("file_name", "'passed_over' AS status")
+    manifest = read_loaded(spark, out, "manifest")
+    return manifest.unionByName(waiting, allowMissingColumns=True).fillna(0)
 
 
 def read_loaded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:

@@ -36,13 +36,19 @@ def null_if_missing(col: str) -> Column:
     return F.expr(f"CASE WHEN {col} NOT IN {MISSING_TOKENS} THEN {col} END")
 
 
+def percent_decoded(uri: Column) -> Column:
+    """A path from Spark's file metadata as it is spelled on disk."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
 def file_position() -> Column:
-    """A value that sorts the rows of a file scan by file, then by their place in the file.
+    """A value that sorts the rows of a file scan by file name, then by their place in the file.
 
     It holds however files are split among tasks. Select it directly on the scan.
     """
     return F.struct(
-        F.col("_metadata.file_path").alias("file"),
+        percent_decoded(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -79,9 +85,15 @@ def scan_csv(spark: SparkSession, path: str, layout: T.StructType, **options: ob
     return spark.read.schema(layout).options(**{**DIALECT, **strict, **options}).csv(path)
 
 
-def scan_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the 19-column clean layout, typed."""
-    return scan_csv(spark, path, CLEAN)
+def scan_clean_csv(
+    spark: SparkSession, path: str, line_breaks: bool = True, file_order: bool = False
+) -> DataFrame:
+    """Read the 19-column clean layout, typed. ``file_order`` adds that order as ``row_seq``.
+
+    Turn ``line_breaks`` off if no value holds one: large files are then split among tasks.
+    """
+    rows = scan_csv(spark, path, CLEAN, multiLine=line_breaks)
+    return rows.select(file_position().alias("row_seq"), "*") if file_order else rows
 
 
 def scan_raw_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:

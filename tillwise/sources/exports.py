@@ -3,10 +3,11 @@
 Files are read as lines and judged line by line, so that a large file is split among tasks, a
 stray quote cannot swallow the lines after it, and every refused line can be shown as it came.
 
-An export is one file. A very large one may instead be a folder, called ``<name>`` or
-``file_name=<name>``, of parts that follow each other in name order.
+An export is one file at any depth, and its name is its path within the folder. A very large one
+may instead be a folder called ``file_name=<name>``, of parts that follow each other in name order.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,9 @@ from tillwise.operators.skew import join_lookup
 from tillwise.schema import FIELDS, RAW_TEXT
 from tillwise.session import overriding
 from tillwise.sources import folders
-from tillwise.sources.csv_files import DIALECT, null_if_missing
+from tillwise.sources.csv_files import DIALECT, null_if_missing, percent_decoded
 from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import constant_table
 
 HEADER = ",".join(FIELDS)
 
@@ -34,28 +36,41 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_PARTS_FOLDER = "file_name="
+_PARTS_FOLDER = r"(?s)\A((?:.*?/)??)file_name=([^/]*)"
+_SPARK_MARKER = re.compile(r"(.*/)?(_SUCCESS|\..+\.crc)")
 
 # Spark reckons 4 MB for opening a file, and so gives the few large exports among many small ones
 # to the same task. Parsing text is slow enough for opening to count for far less.
 _BALANCED_SCAN = {"spark.sql.files.openCostInBytes": "128k"}
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _with_export_name(files: DataFrame, folder: str) -> DataFrame:
     """Add the ``entry`` of ``folder`` that each ``uri`` lies in, and its export's ``file_name``."""
     start = len(folders.uri(files.sparkSession, folder).rstrip("/")) + 2
-    inside = F.substring_index(F.substr("uri", F.lit(start)), "/", 1)
+    inside = F.substr("uri", F.lit(start))
     # A single file may be given in place of a folder.
-    entry = _percent_decoded(
-        F.when(inside == "", F.substring_index("uri", "/", -1)).otherwise(inside)
+    path = percent_decoded(F.nvl(F.nullif(inside, F.lit("")), F.substring_index("uri", "/", -1)))
+    parts, above, name = (F.regexp_extract("entry", _PARTS_FOLDER, group) for group in range(3))
+    in_parts = F.col("entry").rlike(f"{_PARTS_FOLDER}/")
+    return files.withColumn("entry", path).withColumns(
+        {
+            "entry": F.nvl(F.when(in_parts, parts), "entry"),
+            "file_name": F.nvl(F.when(in_parts, F.concat(above, percent_decoded(name))), "entry"),
+        }
+    )
+
+
+def passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``reason`` of each file that is not read: empty ones and hidden ones.
+
+    By convention, a name that starts with a dot or an underscore marks an unfinished upload.
+    """
+    unread = (
+        (name, "hidden name" if length else "empty file")
+        for name, length in folders.files_under(spark, folder)
+        if (not length or re.search(r"(^|/)[._]", name)) and not _SPARK_MARKER.fullmatch(name)
     )
-    parts_of = _percent_decoded(F.substr(entry, F.lit(len(_PARTS_FOLDER) + 1)))
-    name = F.when(entry.startswith(_PARTS_FOLDER), parts_of).otherwise(entry)
-    return files.withColumns({"entry": entry, "file_name": name})
+    return constant_table(spark, unread, file_name="string", reason="string")
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
