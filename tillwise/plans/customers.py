@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import customers
+from tillwise.operators import companions, customers
 from tillwise.sources.tables import read_posted
 
 
@@ -29,3 +29,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by revenue with cumulative shares, to show how few bring in most of it."""
     return customers.revenue_concentration(read_posted(spark, data_dir))
+
+
+def products_also_bought(
+    spark: SparkSession, data_dir: str, k: int = companions.COMPANIONS
+) -> DataFrame:
+    """For every product, what its buyers also buy most and how far that exceeds chance."""
+    return companions.products_also_bought(read_posted(spark, data_dir), k)

@@ -61,3 +61,22 @@ SELECT customer_id, row_number() OVER best_first AS position, revenue,
 FROM (SELECT customer_id, sum(revenue) AS revenue FROM posted_transactions
       WHERE customer_id IS NOT NULL GROUP BY customer_id)
 WINDOW best_first AS (ORDER BY revenue DESC, customer_id)"""
+
+PRODUCT_COMPANIONS = """
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY product_name, category) AS buyers
+    FROM (SELECT DISTINCT customer_id, product_name, category FROM posted_transactions)
+    WHERE customer_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL),
+pairs AS (
+    SELECT a.product_name, a.category, b.product_name AS companion_name,
+           b.category AS companion_category, a.buyers, b.buyers AS companion_buyers,
+           count(*) AS shared_buyers
+    FROM bought a JOIN bought b USING (customer_id)
+    WHERE a.product_name <> b.product_name OR a.category <> b.category GROUP BY ALL)
+SELECT product_name, category,
+       row_number() OVER (PARTITION BY product_name, category
+                          ORDER BY shared_buyers DESC, companion_name, companion_category)::INT
+       AS position, * EXCLUDE (product_name, category),
+       shared_buyers * (SELECT count(DISTINCT customer_id) FROM bought)
+       / (buyers * companion_buyers) AS lift
+FROM pairs QUALIFY position <= 10"""
