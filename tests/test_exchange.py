@@ -72,10 +72,17 @@ def test_records_hold_exactly_the_twelve_fields_in_order(spark, data_dir, tmp_pa
 def test_product_records_hold_the_rows_of_the_product_table(spark, data_dir):
     found = exchange.product_records(spark, data_dir).collect()
     records = [json.loads(row.record).values() for row in found]
-    table = f"SELECT * EXCLUDE (revenue, aov) FROM ({report_sql.PRODUCT_SUMMARY})"
+    table = f"SELECT * EXCLUDE (position) FROM ({report_sql.best_products('posted_transactions')})"
     assert_same_rows(records, query(table, data_dir))
 
 
+def test_the_product_table_of_a_slice_has_labels_and_whole_records(spark, medium_dir):
+    found = dashboard.slice_top_product_records(spark, medium_dir)
+    assert_matches_sql(found.drop("record"), dashboard_sql.SLICE_TOP_PRODUCTS, medium_dir)
+    for row in found.collect():
+        assert list(json.loads(row.record).items()) == list(row.asDict().items())[1:-1]
+
+
 def _is_one_object(payload: str) -> bool:
     def refuse(constant):
         raise ValueError(constant)
@@ -147,3 +154,13 @@ def test_report_and_dashboard_read_the_clean_csv_like_a_table(spark, odd_dir, ta
     assert_matches_sql(sections, report_sql.REVENUE_REPORT, as_table)
     view = dashboard.dashboard_view_from_csv(spark, files, "Gadgets", "Newsletter")
     assert_matches_sql(view, dashboard_sql.DASHBOARD_SNAPSHOT, as_table)
+
+
+def test_one_large_clean_file_is_read_by_several_tasks_in_file_order(spark, tmp_path):
+    lines = [",".join(CLEAN.names), *(f"T{n}{',' * 18}" for n in range(2000))]
+    (tmp_path / "clean.csv").write_text("\n".join(lines))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = csv_files.scan_clean_csv(spark, str(tmp_path), line_breaks=False, file_order=True)
+        found = sorted(rows.select("row_seq", "transaction_id").collect())
+    assert len({place.split for place, _ in found}) > 5
+    assert [key for _, key in found] == [f"T{n}" for n in range(2000)]

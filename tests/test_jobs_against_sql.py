@@ -35,6 +35,7 @@ from tillwise.streaming import intake, results_sql, sales, totals
 
 STATEMENTS = {
     cleaning.clean_transactions: cleaning_sql.CLEAN_TRANSACTIONS,
+    cleaning.clean_table_changes: cleaning_sql.CLEAN_TABLE_CHANGES,
     cleaning.export_returns: cleaning_sql.EXPORTED_RETURNS,
     cleaning.clean_summary: cleaning_sql.CLEAN_SUMMARY,
     cleaning.cleaning_reconciliation: cleaning_sql.CLEANING_RECONCILIATION,
@@ -117,6 +118,7 @@ STATEMENTS = {
     refresh.refresh_dashboard: dashboard_sql.OPENING_VIEW,
     customers.customer_value_scores: customers_sql.CUSTOMER_VALUE_SCORES,
     customers.customer_order_sequence: customers_sql.CUSTOMER_ORDER_SEQUENCE,
+    customers.products_also_bought: customers_sql.PRODUCT_COMPANIONS,
     customers.cohort_retention: customers_sql.COHORT_RETENTION,
     customers.segment_migration: customers_sql.SEGMENT_MIGRATION,
     customers.revenue_concentration: customers_sql.REVENUE_CONCENTRATION,
@@ -131,6 +133,7 @@ STATEMENTS = {
     ledger.publish_by_quarter: ledger_sql.QUARTER_FIGURES,
     ledger.merge_new_sales: ledger_sql.MERGED_SALES,
     ledger.resent_sale_conflicts: ledger_sql.RESENT_SALE_CONFLICTS,
+    ledger.transaction_history: ledger_sql.SALE_VERSIONS,
     ledger.upsert_corrections: ledger_sql.CORRECTED_SALES,
     ledger.restate_monthly_revenue: ledger_sql.RESTATED_MONTHS,
     exchange.clean_csv_round_trip: exchange_sql.CLEAN_ROWS_FROM_CSV,

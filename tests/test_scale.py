@@ -100,8 +100,10 @@ def test_the_dashboard_view_reads_its_slice_once_with_filters_pushed_down(spark,
     assert "customer_id" not in panels
 
 
-def test_a_year_is_selected_in_the_scan(spark, medium_dir):
-    assert "GreaterThanOrEqual(date,2023-01-01)" in plan_of(report.monthly_trend(spark, medium_dir))
+@pytest.mark.parametrize("job", [report.monthly_trend, dashboard.sales_of_year])
+def test_a_year_is_selected_in_the_scan(spark, medium_dir, job):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(date,2023-01-01)" in plan_of(job(spark, medium_dir))
 
 
 def test_a_slice_of_the_published_table_opens_only_its_quarter(spark, medium_dir, tmp_path):

@@ -88,6 +88,11 @@ def kpi_summary(sliced: DataFrame, returns_base: DataFrame) -> DataFrame:
     Three describe ``sliced``; the return rate is that of ``returns_base``.
     """
     figures = sliced.agg(*orders_and_revenue(), F.avg("revenue").alias("aov"))
+    return as_cards(attach_scalars(figures, return_rate(returns_base)))
+
+
+def as_cards(figures: DataFrame) -> DataFrame:
+    """The KPI cards of a row with ``revenue``, ``orders``, ``aov`` and ``return_rate_pct``."""
     cards = (
         ("Total Revenue", "revenue", format_currency("revenue", "B", 2)),
         ("Total Orders", "orders", format_count("orders")),
@@ -102,4 +107,4 @@ def kpi_summary(sliced: DataFrame, returns_base: DataFrame) -> DataFrame:
         )
         for title, figure, label in cards
     )
-    return attach_scalars(figures, return_rate(returns_base)).select(F.inline(F.array(*rows)))
+    return figures.select(F.inline(F.array(*rows)))

@@ -16,6 +16,7 @@ from tillwise.operators.slices import slice_transactions
 from tillwise.sources.tables import constant_table
 
 _PLACE = ("panel", "item", "sub_item")
+_MEASURES = ("orders", "revenue", "anonymous")
 
 # The places that are shown even when no sale falls into them.
 _SEGMENT_PLACES = [("segment", segment, "") for segment in SEGMENTS]
@@ -27,15 +28,19 @@ _DASHBOARD_PLACES = [
 ]
 
 
-def summary_cells(transactions: DataFrame) -> DataFrame:
+def summary_cells(transactions: DataFrame, ids_only: bool = False) -> DataFrame:
     """``orders`` and ``revenue`` counted twice: by day and segment, and by product and category.
 
     Every panel is a sum over one of the two, and ``by_day`` tells them apart. A cell's other keys
-    are null. Cells have the calendar columns of the clean layout, derived after aggregating.
+    are null. Cells have the calendar columns of the clean layout, derived after aggregating. With
+    ``ids_only``, rows without a transaction id are also counted as ``anonymous``, and the report
+    and the product panel take them off their orders. Without it, the ids are not read.
     """
     by_day, by_product = ["date", "customer_segment"], ["product_name", "category"]
     cells = transactions.groupingSets([by_day, by_product], *by_day, *by_product).agg(
-        *orders_and_revenue(), (F.grouping("date") == 0).alias("by_day")
+        *orders_and_revenue(),
+        (F.count_if(F.isnull("transaction_id")) if ids_only else F.lit(0)).alias("anonymous"),
+        (F.grouping("date") == 0).alias("by_day"),
     )
     return add_features(cells)
 
@@ -55,11 +60,11 @@ def _totals(cells: DataFrame, places: Sequence[Column], standing: Sequence[tuple
     """Count each cell in all its ``places``. The ``standing`` places appear even without cells."""
     empty = constant_table(cells.sparkSession, standing, **dict.fromkeys(_PLACE, "string"))
     return (
-        cells.select(F.inline(F.array(*places)), "orders", "revenue")
+        cells.select(F.inline(F.array(*places)), *_MEASURES)
         .transform(drop_missing, _PLACE)
         .unionByName(empty, allowMissingColumns=True)
         .groupBy(*_PLACE)
-        .agg(*added_up("orders", "revenue"))
+        .agg(*added_up(*_MEASURES))
     )
 
 
@@ -76,11 +81,12 @@ def dashboard_snapshot(
     channel: str = ALL,
     quarter: int | str = ALL,
     returns_base: DataFrame | None = None,
+    ids_only: bool = False,
 ) -> DataFrame:
     """The KPIs and five panels of one filter setting, as rows tagged by ``panel``.
 
     ``pct`` is a category's share of its panel. On the KPI row it is the return rate of
-    ``returns_base``, which defaults to the unfiltered ``sales``.
+    ``returns_base``, which defaults to the unfiltered ``sales``. See `summary_cells` for the rest.
     """
     places = [
         _place("kpi", F.when(F.col("by_day"), "total")),
@@ -90,14 +96,15 @@ def dashboard_snapshot(
         _place("heatmap", F.substring("day_of_week", 1, 3), "month_name"),
         _place("product", "product_name", "category"),
     ]
-    cells = summary_cells(slice_transactions(sales, category, channel, quarter))
+    cells = summary_cells(slice_transactions(sales, category, channel, quarter), ids_only)
     shown = _only_best_products(_totals(cells, places, _DASHBOARD_PLACES))
 
     panel = F.col("panel")
     share = percent("revenue", F.sum("revenue").over(Window.partitionBy(panel)))
     rate = return_rate(sales if returns_base is None else returns_base).scalar()
     pct = F.when(panel == "category", share).when(panel == "kpi", rate)
-    return shown.select(*_PLACE, "orders", "revenue", order_value(), pct.alias("pct"))
+    orders = F.expr("orders - if(panel = 'product', anonymous, 0) AS orders")
+    return shown.select(*_PLACE, orders, "revenue", order_value(), pct.alias("pct"))
 
 
 def report_sections(cells: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
@@ -131,8 +138,9 @@ def report_sections(cells: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
         .when(section == "heatmap", domain_position("item", WEEKDAYS))
         .otherwise(rank("revenue", "item"))
     )
+    orders = F.expr("orders - anonymous AS orders")
     return (
-        shown.select(*_PLACE, position.alias("position"), "orders", "revenue", order_value())
+        shown.select(*_PLACE, position.alias("position"), orders, "revenue", order_value())
         .where((section != "peak") | (F.col("position") == 1))
         .withColumnRenamed("panel", "section")
     )

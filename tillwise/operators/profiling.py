@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.formatting import format_currency
 from tillwise.functions.measures import rounded_percent, total
 from tillwise.functions.parsing import as_decimal
-from tillwise.operators.ranking import whole_summary, with_position
-from tillwise.operators.running import running
+from tillwise.operators.ranking import whole_summary
+from tillwise.operators.running import number_rows, running
 from tillwise.operators.skew import join_lookup
 from tillwise.schema import CLEAN, FIELDS
 from tillwise.sources.scratch import materialize
@@ -57,9 +57,15 @@ def date_range(df: DataFrame, col: str = "date") -> DataFrame:
     return df.agg(F.min(col).alias("first_date"), F.max(col).alias("last_date"))
 
 
+def _numbered(values: DataFrame, *order: str) -> DataFrame:
+    """Add ``position`` in parallel, as a field such as the customer has very many values."""
+    numbered = number_rows(materialize(values), [], order, "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
+
+
 def distinct_sorted(df: DataFrame, col: str = "category") -> DataFrame:
     """The non-null values of a dimension, with their ``position`` in code point order."""
-    return with_position(df.select(col).where(F.isnotnull(col)).distinct(), col)
+    return _numbered(df.select(col).where(F.isnotnull(col)).distinct(), col)
 
 
 def distinct_first_seen(
@@ -67,7 +73,7 @@ def distinct_first_seen(
 ) -> DataFrame:
     """The non-null values of a dimension, with their ``position`` in order of first appearance."""
     firsts = df.where(F.isnotnull(col)).groupBy(col).agg(F.min(order_by).alias("_first"))
-    return with_position(firsts, "_first", col).drop("_first")
+    return _numbered(firsts, "_first", col).drop("_first")
 
 
 def _value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -106,7 +112,7 @@ def spelling_variants(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Of equally frequent spellings, the last in code point order counts as the usual one.
     """
-    plain = F.lower(F.trim(F.regexp_replace("value", r"\s+", " ")))
+    plain = F.lower(F.trim(F.regexp_replace("value", r"(?U)\s+", " ")))
     counts = _value_counts(df, fields).withColumn("plain", plain)
     usual = counts.groupBy("field", "plain").agg(F.max(F.struct("row_count", "value")).alias("top"))
     return (

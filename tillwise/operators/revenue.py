@@ -141,7 +141,11 @@ def product_summary(sales: DataFrame) -> DataFrame:
 
 def top_products_table(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` rows of `product_summary` with most revenue, the best first."""
-    products = _orders_by(sales, "product_name", "category")
+    return ranked_products(_orders_by(sales, "product_name", "category"), k)
+
+
+def ranked_products(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """The best ``k`` of products that are already totalled, with positions and display labels."""
     best = top(products, k, F.desc("revenue"), "product_name", "category")
     return _with_product_labels(best.select("position", *products.columns))
 

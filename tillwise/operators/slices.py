@@ -2,12 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.domains import ALL, QUARTERS
 from tillwise.functions.formatting import quarter_label
-from tillwise.operators.profiling import distinct_first_seen, distinct_sorted
 from tillwise.sources.tables import constant_table
 
 FILTERS = ("category", "channel", "quarter")
@@ -56,10 +55,15 @@ def filter_options(sales: DataFrame, order_by: str = "row_seq") -> DataFrame:
         value="string",
         position="int",
     )
-    for name, values in (
-        ("category", distinct_sorted(sales, "category")),
-        ("channel", distinct_first_seen(sales, "channel", order_by)),
-    ):
-        options = options.union(values.select(F.lit(name), name, "position"))
+    # The choices of a filter are few enough for a person to pick from, so one task numbers them.
+    is_channel = dimension == "channel"
+    in_order = Window.partitionBy(dimension).orderBy(F.when(is_channel, F.col("first")), value)
+    found = (
+        sales.unpivot(order_by, ["category", "channel"], "dimension", "value")
+        .where(value.isNotNull())
+        .groupBy(dimension, value)
+        .agg(F.min(order_by).alias("first"))
+    )
+    options = options.union(found.select(dimension, value, F.row_number().over(in_order)))
     label = F.when((dimension == "quarter") & (value != ALL), quarter_label(value)).otherwise(value)
     return options.select(dimension, "position", label.alias("label"), value)

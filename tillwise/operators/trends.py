@@ -4,7 +4,7 @@ The windows here run over aggregated rows, whose number is bounded by the calend
 discount levels and not by the number of sales.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import orders_and_revenue, percent_change, total
@@ -16,6 +16,9 @@ from tillwise.operators.revenue import monthly_revenue
 from tillwise.operators.slices import filter_years
 from tillwise.sources.scratch import materialize
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SIGMA = 1.4826
+
 
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Monthly revenue beside that of the month before and of the same month a year earlier."""
@@ -73,21 +76,43 @@ def discount_effect(transactions: DataFrame) -> DataFrame:
     return levels.withColumn("aov_change_pct", percent_change("aov", baseline))
 
 
-def unusual_days(transactions: DataFrame, deviations: float = 5.0, weeks: int = 4) -> DataFrame:
+def unusual_days(
+    transactions: DataFrame, deviations: float = 5.0, weeks: int = 4, least_change: float = 0.25
+) -> DataFrame:
     """The days on which a category had far more or far fewer orders than usual.
 
-    Usual is the mean of the same weekday in the ``weeks`` before and after. A day is reported if it
-    is at least ``deviations`` away from that, in units of the chance variation of such a count.
+    Usual is the median of the same weekday in the ``weeks`` before and after. A day is reported if
+    it is off by the share ``least_change`` and by ``deviations`` times the category's own spread.
+    That spread is the median relative gap of its days, so it holds at any volume, and is never less
+    than the chance variation of a count. Only days near one with orders are looked at.
     """
-    orders, usual = F.col("orders"), F.col("usual_orders")
-    same_weekday = Window.partitionBy("category", F.weekday("date")).orderBy("date")
-    around = same_weekday.rowsBetween(-weeks, weeks)
-    others = F.try_divide(F.sum(orders).over(around) - orders, F.count("*").over(around) - 1)
+    daily = materialize(daily_totals(transactions))
+    shifts = F.array(*(F.lit(7 * week) for week in range(-weeks, weeks + 1)))
+    is_own = F.col("shift") == 0
+    days = (
+        daily.select("*", F.explode(shifts).alias("shift"))
+        .groupBy("category", F.date_add("date", "shift").alias("date"))
+        .agg(
+            total("orders", is_own).alias("orders"),
+            total("revenue", is_own).alias("revenue"),
+            F.sort_array(F.collect_list(F.when(~is_own, F.col("orders"))), False).alias("others"),
+        )
+    )
+
+    def weeks_between(start: str, end: str) -> Column:
+        return F.least(F.floor(F.datediff(end, start) / 7), F.lit(weeks))
+
+    # The other days without orders would follow those in the descending list.
+    middle = (weeks_between("first_date", "date") + weeks_between("date", "last_date") - 1) / 2
+    low, high = (F.zeroifnull(F.get("others", to(middle).cast("int"))) for to in (F.floor, F.ceil))
+    usual, gap = F.col("usual_orders"), F.col("orders") - F.col("usual_orders")
+    spread = F.median(F.abs(F.try_divide("orders", usual) - 1)).over(Window.partitionBy("category"))
     return (
-        fill_days(materialize(daily_totals(transactions)))
-        .withColumn("usual_orders", others)
-        .withColumn("deviations", (orders - usual) / F.sqrt(usual + 1))
-        .where(F.abs("deviations") >= deviations)
+        attach_scalars(days, date_range(daily))
+        .where(F.expr("date BETWEEN first_date AND last_date") & (middle >= 0))
+        .select(*daily.columns, ((low + high) / 2).alias("usual_orders"))
+        .withColumn("deviations", gap / F.greatest(_SIGMA * spread * usual, F.sqrt(usual + 1)))
+        .where((F.abs("deviations") >= deviations) & (F.abs(gap) >= least_change * usual))
     )
 
 

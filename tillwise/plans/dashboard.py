@@ -11,6 +11,7 @@ from tillwise.operators.cleaning import coerce_numeric
 from tillwise.plans import read_sales
 from tillwise.schema import FIELDS
 from tillwise.sources.csv_files import scan_clean_csv
+from tillwise.sources.records import as_record, write_records
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.tables import read_posted, read_raw, read_table, write_table
 
@@ -27,10 +28,50 @@ def dashboard_view(
 
 
 def dashboard_view_from_csv(
-    spark: SparkSession, input_dir: str, category: str = ALL, channel: str = ALL, quarter: str = ALL
+    spark: SparkSession,
+    input_dir: str,
+    category: str = ALL,
+    channel: str = ALL,
+    quarter: str = ALL,
+    output_dir: str | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """The KPIs and all five panels for one filter setting, from a clean CSV file or folder.
+
+    Writes the ``view``, and from that the labelled ``kpi_cards`` and ``top_products``. A product's
+    orders are its rows with an id. Without ``line_breaks`` in values, large files are split.
+    """
+    out = output_folder(spark, output_dir, "dashboard_view")
+    sales = scan_clean_csv(spark, input_dir, line_breaks)
+    answer = panels.dashboard_snapshot(sales, category, channel, quarter, ids_only=True)
+    view = write_table(answer, f"{out}/view")
+    kpis = view.where("panel = 'kpi'").withColumnRenamed("pct", "return_rate_pct")
+    products = view.where("panel = 'product'").selectExpr(
+        "item AS product_name", "sub_item AS category", "orders", "revenue", "aov"
+    )
+    write_records(insights.as_cards(kpis), f"{out}/kpi_cards")
+    write_records(revenue.ranked_products(products), f"{out}/top_products")
+    return view
+
+
+def filter_options_from_csv(
+    spark: SparkSession, input_dir: str, line_breaks: bool = True
+) -> DataFrame:
+    """The filters' choices from a clean CSV file or folder, with the channels in file order."""
+    return slices.filter_options(scan_clean_csv(spark, input_dir, line_breaks, file_order=True))
+
+
+def top_product_records(
+    spark: SparkSession, data_dir: str, category: str = ALL, channel: str = ALL, quarter: str = ALL
 ) -> DataFrame:
-    """The KPIs and all five panels for one filter setting, from clean CSV files."""
-    return panels.dashboard_snapshot(scan_clean_csv(spark, input_dir), category, channel, quarter)
+    """The product table of one filter setting: the labelled top ten, each also as a JSON record."""
+    best = revenue.top_products_table(_read_slice(spark, data_dir, category, channel, quarter))
+    return best.withColumn("record", as_record(*best.drop("position").columns))
+
+
+def slice_top_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table for house and garden goods sold in the web shop in first quarters."""
+    return top_product_records(spark, data_dir, "House & Garden", "Web Shop", "1")
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +97,7 @@ def slice_transactions(
 
 def sales_of_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The transactions of one calendar year."""
-    return slices.filter_equals(read_sales(spark, data_dir), "year", year).select(*FIELDS)
+    return slices.filter_years(read_posted(spark, data_dir), year).select(*FIELDS)
 
 
 def weekend_sales(spark: SparkSession, data_dir: str) -> DataFrame:

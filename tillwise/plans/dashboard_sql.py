@@ -2,6 +2,7 @@
 
 from tillwise.domains import MONTHS
 from tillwise.plans.profiling_sql import CHANNELS_AS_FIRST_SEEN, SORTED_CATEGORIES
+from tillwise.plans.report_sql import best_products
 from tillwise.plans.shared_sql import (
     CLEANING_STEPS,
     FIELD_LIST,
@@ -27,7 +28,7 @@ def _return_rate(rows: str) -> str:
     return f"SELECT {rate} AS return_rate_pct FROM {rows}"
 
 
-def _panels(unsliced: str) -> str:
+def panels(unsliced: str, product_measures: str = ORDER_MEASURES) -> str:
     """The dashboard's rows for a table called ``sliced``."""
     return f"""
     SELECT 'kpi' AS panel, 'total' AS item, '' AS sub_item, {ORDER_MEASURES},
@@ -48,7 +49,7 @@ def _panels(unsliced: str) -> str:
     FROM {_HEATMAP_CELLS} LEFT JOIN sliced USING (day_of_week, month_name)
     GROUP BY day_of_week, month_name
     UNION ALL (
-        SELECT 'product', product_name, category, {ORDER_MEASURES}, NULL
+        SELECT 'product', product_name, category, {product_measures}, NULL
         FROM sliced WHERE product_name IS NOT NULL AND category IS NOT NULL
         GROUP BY product_name, category
         ORDER BY sum(revenue) DESC, product_name, category LIMIT 10)"""
@@ -56,17 +57,28 @@ def _panels(unsliced: str) -> str:
 
 DASHBOARD_SNAPSHOT = f"""
 WITH sliced AS (SELECT * FROM {SALES} WHERE category = 'Gadgets' AND channel = 'Newsletter')
-{_panels("posted_transactions")}"""
+{panels("posted_transactions")}"""
 
-OPENING_VIEW = f"WITH {CLEANING_STEPS}, sliced AS (SELECT * FROM clean) {_panels('clean')}"
+OPENING_VIEW = f"WITH {CLEANING_STEPS}, sliced AS (SELECT * FROM clean) {panels('clean')}"
 
-FILTER_OPTIONS = f"""
+
+def filter_choices(categories: str, channels: str) -> str:
+    """The filters' choices, from statements that give each category and channel its position."""
+    return f"""
 SELECT unnest(['category', 'channel', 'quarter']) AS dimension, 0 AS position,
        'All' AS label, 'All' AS value
-UNION ALL SELECT 'category', position, category, category FROM ({SORTED_CATEGORIES})
-UNION ALL SELECT 'channel', position, channel, channel FROM ({CHANNELS_AS_FIRST_SEEN})
+UNION ALL SELECT 'category', position, category, category FROM ({categories})
+UNION ALL SELECT 'channel', position, channel, channel FROM ({channels})
 UNION ALL SELECT 'quarter', q::INT, 'Q' || q, q::VARCHAR FROM range(1, 5) AS quarters(q)"""
 
+
+FILTER_OPTIONS = filter_choices(SORTED_CATEGORIES, CHANNELS_AS_FIRST_SEEN)
+
+# All columns but the JSON record, whose notation is free.
+SLICE_TOP_PRODUCTS = best_products(
+    f"(FROM {SALES} WHERE category = 'House & Garden' AND channel = 'Web Shop' AND quarter = 1)"
+)
+
 SLICED_TRANSACTIONS = f"SELECT {FIELD_LIST} FROM {SALES} WHERE category = 'Apparel' AND quarter = 4"
 
 SALES_OF_YEAR = f"SELECT {FIELD_LIST} FROM {SALES} WHERE year = 2023"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.revenue import product_summary
 from tillwise.plans import read_sales
+from tillwise.plans.dashboard import top_product_records
 from tillwise.schema import CLEAN, FIELDS, RAW_TEXT
 from tillwise.sources import csv_files, records
 from tillwise.sources.scratch import materialize, output_folder
@@ -38,9 +38,8 @@ def export_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the dashboard's product table as a JSON record."""
-    products = product_summary(read_posted(spark, data_dir)).drop("revenue", "aov")
-    return records.to_records(products, keep=["product_name", "category"])
+    """The ten rows of the dashboard's unfiltered product table, each as a whole JSON record."""
+    return top_product_records(spark, data_dir).select("position", "record")
 
 
 def decode_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,9 @@ SPELLING_VARIANTS = rf"""
 SELECT field, value, row_count, first(value) OVER alike AS usual_value,
        first(row_count) OVER alike AS usual_rows
 FROM ({VALUE_SHARES})
-WINDOW alike AS (PARTITION BY field, lower(trim(regexp_replace(value, '\s+', ' ', 'g'), ' '))
-                 ORDER BY row_count DESC, value DESC)
+WINDOW alike AS (
+    PARTITION BY field, lower(trim(regexp_replace(value, '[\s\pZ\x0B\x85]+', ' ', 'g'), ' '))
+    ORDER BY row_count DESC, value DESC)
 QUALIFY value <> usual_value"""
 
 CATEGORY_ROW_SHARES = _frequencies("posted_transactions", "category")

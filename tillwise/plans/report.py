@@ -26,16 +26,26 @@ def revenue_report(
 
 
 def revenue_report_from_csv(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The revenue report of the clean CSV files in ``input_dir``."""
+    """The revenue report of a clean CSV file or folder. Only rows with an id count as orders.
+
+    Writes what `revenue_report` does. Without ``line_breaks`` in values, large files are split.
+    """
     out = output_folder(spark, output_dir, "revenue_report")
-    return write_revenue_report(scan_clean_csv(spark, input_dir), year, out)
+    sales = scan_clean_csv(spark, input_dir, line_breaks)
+    return write_revenue_report(sales, year, out, ids_only=True)
 
 
-def write_revenue_report(transactions: DataFrame, year: int, output_dir: str) -> DataFrame:
+def write_revenue_report(
+    transactions: DataFrame, year: int, output_dir: str, ids_only: bool = False
+) -> DataFrame:
     """Run `revenue_report` on any table of typed sales."""
-    cells = materialize(panels.summary_cells(transactions))
+    cells = materialize(panels.summary_cells(transactions, ids_only))
     sections = write_table(
         panels.report_sections(cells, year), f"{output_dir}/sections", ["section"]
     )

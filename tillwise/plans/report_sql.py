@@ -12,32 +12,38 @@ from tillwise.plans.shared_sql import (
     share,
 )
 
-REVENUE_REPORT = f"""
+
+def report_sections(sales: str, measures: str = ORDER_MEASURES) -> str:
+    """The report's rows for a table in the clean layout."""
+    return f"""
 WITH trend AS (
-    SELECT month_name AS item, '' AS sub_item, month AS position, {ORDER_MEASURES}
-    FROM {SALES} WHERE year = 2023 GROUP BY ALL),
+    SELECT month_name AS item, '' AS sub_item, month AS position, {measures}
+    FROM {sales} WHERE year = 2023 GROUP BY ALL),
 best AS (
-    SELECT product_name, {ORDER_MEASURES} FROM {SALES} WHERE product_name IS NOT NULL
+    SELECT product_name, {measures} FROM {sales} WHERE product_name IS NOT NULL
     GROUP BY ALL ORDER BY 3 DESC, 1 LIMIT 10)
 SELECT 'trend' AS section, * FROM trend
 UNION ALL (
     SELECT 'peak', * REPLACE (1 AS position) FROM trend t ORDER BY revenue DESC, t.position LIMIT 1)
 UNION ALL
 SELECT 'category', category, '', row_number() OVER (ORDER BY sum(revenue), category)::INT,
-       {ORDER_MEASURES}
-FROM {SALES} WHERE category IS NOT NULL GROUP BY category
+       {measures}
+FROM {sales} WHERE category IS NOT NULL GROUP BY category
 UNION ALL
-SELECT 'segment', customer_segment, '', position, {ORDER_MEASURES}
-FROM {SALES} JOIN {labels(SEGMENT_LIST, "customer_segment")} USING (customer_segment) GROUP BY ALL
+SELECT 'segment', customer_segment, '', position, {measures}
+FROM {sales} JOIN {labels(SEGMENT_LIST, "customer_segment")} USING (customer_segment) GROUP BY ALL
 UNION ALL
-SELECT 'heatmap', day_of_week, month_name, isodow(date)::INT, {ORDER_MEASURES}
-FROM {SALES} WHERE date IS NOT NULL GROUP BY ALL
+SELECT 'heatmap', day_of_week, month_name, isodow(date)::INT, {measures}
+FROM {sales} WHERE date IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT 'product', product_name, '', row_number() OVER (ORDER BY revenue, product_name)::INT,
        orders, revenue, aov
 FROM best"""
 
 
+REVENUE_REPORT = report_sections(SALES)
+
+
 def _products(sales: str) -> str:
     return f"""
     SELECT product_name, category, count(transaction_id) AS orders, sum(revenue) AS revenue,
@@ -48,10 +54,15 @@ def _products(sales: str) -> str:
 
 PRODUCT_SUMMARY = _products("posted_transactions")
 
-TOP_PRODUCTS_TABLE = f"""
-WITH {CLEANING_STEPS}
-SELECT row_number() OVER (ORDER BY revenue DESC, product_name, category)::INT AS position, *
-FROM ({_products("clean")}) QUALIFY position <= 10"""
+
+def best_products(sales: str) -> str:
+    """The labelled top ten of a table of sales."""
+    return f"""
+    SELECT row_number() OVER (ORDER BY revenue DESC, product_name, category)::INT AS position, *
+    FROM ({_products(sales)}) QUALIFY position <= 10"""
+
+
+TOP_PRODUCTS_TABLE = f"WITH {CLEANING_STEPS} {best_products('clean')}"
 
 TOP_PRODUCTS = f"""
 SELECT item AS product_name, position, revenue FROM ({REVENUE_REPORT}) WHERE section = 'product'"""
@@ -93,12 +104,19 @@ SELECT *, sum(revenue) OVER (PARTITION BY category ORDER BY date ROWS 6 PRECEDIN
 FROM days"""
 
 UNUSUAL_DAYS = f"""
-WITH days AS ({DAILY_REVENUE_ROLLING})
-SELECT d.category, d.date, d.orders, d.revenue, avg(other.orders) AS usual_orders,
-       (d.orders - usual_orders) / sqrt(usual_orders + 1) AS deviations
-FROM (SELECT *, date + 7 * unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS other_date FROM days) d
-JOIN days other ON other.category = d.category AND other.date = d.other_date
-GROUP BY d.category, d.date, d.orders, d.revenue HAVING abs(deviations) >= 5"""
+WITH days AS ({DAILY_REVENUE_ROLLING}),
+compared AS (
+    SELECT d.category, d.date, d.orders, d.revenue, median(other.orders) AS usual_orders
+    FROM (SELECT *, date + 7 * unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS other_date FROM days) d
+    JOIN days other ON other.category = d.category AND other.date = d.other_date GROUP BY ALL),
+spreads AS (
+    SELECT category, 1.4826 * median(abs(orders / nullif(usual_orders, 0) - 1)) AS spread
+    FROM compared GROUP BY ALL)
+SELECT compared.*,
+       (orders - usual_orders) / greatest(spread * usual_orders, sqrt(usual_orders + 1))
+       AS deviations
+FROM compared JOIN spreads USING (category)
+WHERE abs(deviations) >= 5 AND abs(orders - usual_orders) >= 0.25 * usual_orders"""
 
 REVENUE_BRIDGE = f"""
 WITH yearly AS (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import typed_fields
@@ -18,12 +18,14 @@ _STRICT_JSON = {
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def to_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each row as ``record``, a one-line JSON object that names null members too.
+def as_record(*names: str) -> Column:
+    """The named columns as a one-line JSON object that names null members too."""
+    return F.to_json(F.struct(*names), _KEEP_NULLS)
 
-    The columns in ``keep`` also stay beside it.
-    """
-    return df.select(*keep, F.to_json(F.struct("*"), _KEEP_NULLS).alias("record"))
+
+def to_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each whole row `as_record`. The columns in ``keep`` also stay beside the ``record``."""
+    return df.select(*keep, as_record("*").alias("record"))
 
 
 def write_records(df: DataFrame, path: str) -> DataFrame:
