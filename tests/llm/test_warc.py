@@ -70,12 +70,19 @@ def test_a_payload_that_the_filters_reject_is_not_decoded(spark, tmp_path):
     cases += [("response", None, True), ("response", "https://c", False)]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(record(*case) for case in cases))
     wanted = "record_type IN ('response', 'x') AND target_uri NOT LIKE 'http:%'"
-    found = read_warc(spark, str(tmp_path)).where(f"{wanted} AND content_length > 9 AND offset > 0")
+    found = read_warc(spark, str(tmp_path), f"{wanted} AND content_length > 9 AND offset > 0")
     assert_same_rows(found.select("target_uri"), [("https://c",)])
     with pytest.raises(Exception, match="a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_one_use_of_the_records_does_not_filter_the_next(spark, tmp_path):
+    archive = b"".join(encode_record({"WARC-Type": kind}, b"", compress=False) for kind in "abb")
+    (tmp_path / "a.warc").write_bytes(archive)
+    records = read_warc(spark, str(tmp_path / "a.warc"))
+    assert records.where("record_type = 'a'").union(records).count() == 4
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_records_of_other_writers_are_read_or_skipped(pack):
     archive = pack(FOREIGN_RECORD) * 3

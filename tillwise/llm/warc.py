@@ -20,21 +20,27 @@ _LEAST_PARTITION_BYTES = 2**22
 
 
 def read_warc(
-    spark: SparkSession, path: str, payloads: bool = True, partition_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    partition_bytes: int | None = None,
 ) -> DataFrame:
-    """The records of a ``.warc`` or ``.warc.gz`` file, or of all such files under a folder.
+    """The records that meet ``where`` in a ``.warc`` or ``.warc.gz`` file, or a folder of them.
 
-    The columns are in `warc_source.SCHEMA`; names in ``other_headers`` are in lower case. Filters
-    on header columns are applied before a payload is decoded, and without ``payloads`` none is.
-    By default the partitions are small enough to use every core. A damaged record fails the job.
-
-    Spark 4.1 remembers pushed filters in the loaded DataFrame, so call this anew for each filter.
+    The columns are in `warc_source.SCHEMA`; names in ``other_headers`` are in lower case. The parts
+    of ``where`` that test header columns are pushed down, so they are applied before a payload is
+    decoded, and without ``payloads`` none is. By default the partitions are small enough to use
+    every core. A damaged record fails the job.
     """
     if partition_bytes is None:
         per_core = folders.size(spark, path) // spark.sparkContext.defaultParallelism
         partition_bytes = min(max(per_core, _LEAST_PARTITION_BYTES), PARTITION_BYTES)
     reader = _registered(spark).read.format(WarcDataSource.name())
-    return reader.load(path, payloads=payloads, partitionBytes=partition_bytes)
+    records = reader.load(path, payloads=payloads, partitionBytes=partition_bytes).where(where)
+    # Spark 4.1 keeps the filters last pushed to a Python source for every later use of the same
+    # DataFrame. No filter passes a generator, so the result can be filtered and reused at will.
+    return records.select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(
@@ -110,9 +116,9 @@ def read_pages(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
     page = page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type"
     values = [value.alias(name) for name, value in derived.items()]
 
-    responses = read_warc(spark, path).where(F.col("record_type") == "response")
+    responses = read_warc(spark, path, F.col("record_type") == "response")
     responses = materialize(responses.select(*page, "record_id", *values))
-    revisits = read_warc(spark, path, payloads=False).where(F.col("record_type") == "revisit")
+    revisits = read_warc(spark, path, F.col("record_type") == "revisit", payloads=False)
     revisits = materialize(revisits.select(*page, F.col("refers_to").alias("record_id")))
     originals = responses.join(revisits.select("record_id").distinct(), "record_id", "semi")
     originals = originals.select("record_id", F.col("page_id").alias("refers_to"), *derived)
