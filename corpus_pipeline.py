@@ -14,7 +14,7 @@ from tillwise.llm.jaccard_join import drop_near_duplicates
 from tillwise.llm.mixing import mix_sources, repeat_copies
 from tillwise.llm.quality import grade_quality
 from tillwise.llm.sharding import hilbert_shards
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents``, storing each result as Parquet in the shared folder."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, consumed = materialize(stage(spark, docs, sf_dir)), docs
+        release(consumed)
     return docs

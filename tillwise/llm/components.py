@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.skew import join_lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooked = join_lookup(links, hooks.toDF("high", "high_hook"), ["high"], row_key="low")
         hooked = join_lookup(hooked, hooks.toDF("low", "low_hook"), ["low"], row_key="high")
         is_hook = F.col("low") == F.col("high_hook")
-        links = _distinct_links(
-            hooked.select(
-                F.when(is_hook, F.col("high")).otherwise(F.col("high_hook")).alias("one"),
-                F.coalesce("low_hook", "low").alias("other"),
-                (~is_hook | F.col("low_hook").isNotNull()).alias("moved"),
-            )
+        moved = hooked.select(
+            F.when(is_hook, F.col("high")).otherwise(F.col("high_hook")).alias("one"),
+            F.coalesce("low_hook", "low").alias("other"),
+            (~is_hook | F.col("low_hook").isNotNull()).alias("moved"),
         )
+        links, earlier = _distinct_links(moved), links
+        release(earlier, hooks)
     return links.select(F.col("high").alias("node"), F.col("low").alias("leader"))
 
 

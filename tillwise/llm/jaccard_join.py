@@ -29,7 +29,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.frames import pack, per_text, unpack
 from tillwise.llm.words import Words
 from tillwise.operators.skew import join_lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A band is four 16-bit MinHash values, held as one 64-bit integer. Two texts of similarity s share
 # no band with probability (1 - s**4)**32, which is 5e-8 at 0.8 and 2e-4 at 0.7.
@@ -131,14 +131,15 @@ def _with_classes(
     verified = materialize(candidates.mapInArrow(partial(_verify, similarity), unlinked.schema))
 
     leaders = connected_components(verified.select("name", "leader")).withColumn("links", F.lit(0))
-    classes = (
+    classes = materialize(
         unlinked.where("links > 0")
         .union(verified)
         .union(leaders)
         .groupBy(F.col("name.digest").alias("digest"))
         .agg(F.min("leader").alias("leader"), F.sum("links").alias("links"))
     )
-    return join_lookup(rows, materialize(classes), ["digest"], row_key="id")
+    release(nodes, promising, verified)
+    return join_lookup(rows, classes, ["digest"], row_key="id")
 
 
 def _digest(text: str) -> Column:

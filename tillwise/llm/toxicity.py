@@ -26,7 +26,7 @@ from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.llm import arrays
 from tillwise.llm.frames import labelled_texts, pack, per_text, unpack
 from tillwise.llm.words import Words, alphabet
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.tables import constant_table
 
 MAX_TRAINING_ROWS = 40_000
@@ -89,6 +89,7 @@ def fit_toxicity(
 
     features = _features(spark.sparkContext.broadcast(lexicon), F.col("text"), F.col("fold"))
     table = materialize(examples.select("label", "fold", features.alias("features")))
+    release(examples)
     tasks = max_training_rows // _ROWS_PER_TRAINING_TASK + 1
     table = table.coalesce(tasks).withColumn("features", array_to_vector(F.col("features")))
     booster = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, maxBins=128, seed=DEFAULT_SEED)
