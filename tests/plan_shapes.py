@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 def plan_of(df: DataFrame) -> str:
@@ -13,4 +13,4 @@ def plan_of(df: DataFrame) -> str:
 def assert_scalable(df: DataFrame) -> None:
     """No step pairs all rows with all rows, and none leaves the JVM."""
     plan = plan_of(df)
-    assert not [step for step in _UNSCALABLE if step in plan]
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

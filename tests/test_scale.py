@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.plan_shapes import plan_of
+from tests.plan_shapes import UNSCALABLE_STEPS, plan_of
 from tillwise.operators import skew, slices
 from tillwise.plans import (
     assignment,
     cleaning,
+    customers,
     dashboard,
     ledger,
     modeling,
@@ -57,6 +58,8 @@ def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, hot_key):
         profiling.validate_posted,
         returns.match_returns_to_sales,
         pricing.price_orders,
+        ledger.transaction_history,
+        customers.products_also_bought,
         assignment.assign_uniform,
         modeling.predict_returns,
         dashboard.answer_dashboard_requests,
@@ -110,3 +113,44 @@ def test_a_slice_of_the_published_table_opens_only_its_quarter(spark, medium_dir
     ledger.publish_by_quarter(spark, medium_dir, tmp_path)
     sliced = slices.slice_transactions(spark.read.parquet(str(tmp_path / "sales")), quarter=4)
     assert re.search(r"PartitionFilters: \[[^\]]*quarter#\d+ = 4", plan_of(sliced))
+
+
+def _stored_plans(spark, monkeypatch, job, data_dir) -> list[str]:
+    """The plan of every table that ``job`` writes, and last that of its result."""
+    plans, write = [], type(spark.range(0)).write.fget
+    recorded = property(lambda df: plans.append(plan_of(df)) or write(df))
+    monkeypatch.setattr(type(spark.range(0)), "write", recorded)
+    result = job(spark, data_dir)
+    return [*plans, plan_of(result)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cleaning.clean_transactions,
+        ledger.transaction_history,
+        ledger.restate_monthly_revenue,
+        dashboard.kpi_cube,
+    ],
+)
+def test_the_tables_that_a_job_stores_have_scalable_plans_too(spark, odd_dir, monkeypatch, job):
+    plans = _stored_plans(spark, monkeypatch, job, odd_dir)
+    assert len(plans) > 1
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
+@pytest.mark.parametrize(
+    ("job", "parsed_fields"), [(report.top_products_table, 3), (cleaning.clean_summary, 5)]
+)
+def test_cleaning_parses_once_and_shuffles_narrow_rows(
+    spark, odd_dir, monkeypatch, job, parsed_fields
+):
+    plan = _stored_plans(spark, monkeypatch, job, odd_dir)[0]
+    assert plan.count("RLIKE") == parsed_fields
+    assert "customer_id" not in plan.partition("Exchange")[0]
+
+
+def test_the_overview_shuffles_only_a_digest_of_each_row(spark, odd_dir):
+    plan = plan_of(profiling.raw_overview(spark, odd_dir))
+    (keys,) = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert "," not in keys

@@ -97,9 +97,11 @@ def _is_unreadable(name: str) -> Column:
     return F.isnotnull(name) & FIELD_READERS[name](name).isNull()
 
 
-def rejection_reason() -> Column:
+def rejection_reason(parsed: Mapping[str, Column] | None = None) -> Column:
     """Why a raw row is rejected, such as ``unreadable date``; null if it is not."""
-    return F.coalesce(*(F.when(_is_unreadable(f), f"unreadable {f}") for f in ESSENTIAL_FIELDS))
+    parsed = parsed or typed_fields(*ESSENTIAL_FIELDS)
+    failed = {name: F.isnotnull(name) & parsed[name].isNull() for name in ESSENTIAL_FIELDS}
+    return F.coalesce(*(F.when(failed[name], f"unreadable {name}") for name in failed))
 
 
 def type_fields(raw: DataFrame, **from_text: Column) -> DataFrame:
@@ -108,6 +110,20 @@ def type_fields(raw: DataFrame, **from_text: Column) -> DataFrame:
     return raw.withColumns(typed_fields() | from_text)
 
 
+def _screened(raw: DataFrame, **from_text: Column) -> DataFrame:
+    """`type_fields` with the `rejection_reason`, for rows that are then filtered on either.
+
+    Spark would parse a text again for every filter that it moves towards the scan. Generating the
+    three deciding values stops that, and the other two are still parsed only if they are used.
+    """
+    require_columns(raw, FIELDS, "the raw table")
+    parsed = {name: f"_parsed_{name}" for name in (*ESSENTIAL_FIELDS, "revenue")}
+    once = F.stack(F.lit(1), *typed_fields(*parsed).values()).alias(*parsed.values())
+    values = {name: F.col(held) for name, held in parsed.items()}
+    derived = {"reason": rejection_reason(values), **values, **from_text}
+    return type_fields(raw.select("*", once), **derived).drop(*parsed.values())
+
+
 def diagnose_fields(raw: DataFrame) -> DataFrame:
     """Type the fields, list the unreadable ones as ``bad_fields``, and flag ``rejected`` rows."""
     unreadable = (F.when(_is_unreadable(name), name) for name in FIELD_READERS)
@@ -156,8 +172,8 @@ def route_rows(raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER) -> RoutedR
 
     ``order_by`` gives the input order and must identify a row.
     """
-    typed = type_fields(raw, reason=rejection_reason(), as_received=F.struct(*FIELD_READERS))
-    routed = typed.select(
+    typed = _screened(raw, as_received=F.struct(*FIELD_READERS))
+    routed = typed.where(F.isnotnull("reason") | F.isnotnull("revenue")).select(
         *order_by,
         *FIELDS,
         "reason",
@@ -171,30 +187,40 @@ def route_rows(raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER) -> RoutedR
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The typed rows that are not rejected."""
-    return type_fields(raw, reason=rejection_reason()).where(F.isnull("reason")).drop("reason")
+    return _screened(raw).where(F.isnull("reason")).drop("reason")
+
 
+def first_sales(
+    raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER, **early: Column
+) -> DataFrame:
+    """The first acceptable sale of every transaction id, typed and with a city.
 
-def first_sales(raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER) -> DataFrame:
-    """The first acceptable sale of every transaction id, typed and with a city."""
+    The ``early`` columns are added before the shuffle, so their inputs need not pass through it.
+    """
     return (
         raw.transform(accepted_rows)
         .transform(select_sales)
         .transform(fill_missing)
+        .withColumns(early)
         .transform(dedup_keep_first, order_by=order_by)
     )
 
 
 def clean_transactions(
-    raw: DataFrame, order_by: Sequence[str] = INPUT_ORDER, fields: Sequence[str] = FIELDS
+    raw: DataFrame,
+    order_by: Sequence[str] = INPUT_ORDER,
+    fields: Sequence[str] = FIELDS,
+    **early: Column,
 ) -> DataFrame:
     """The clean table: typed first sales within the percentile band, with derived columns.
 
-    Name only the ``fields`` you need to make the shuffle narrower; date and revenue always stay.
+    Name only the ``fields`` you need to make the shuffle narrower; date and revenue always stay,
+    and so do the ``early`` columns of `first_sales`.
     """
     kept = [name for name in FIELDS if name in (*fields, "date", "revenue")]
     return (
-        first_sales(raw, order_by)
-        .select(*order_by, *kept)
+        first_sales(raw, order_by, **early)
+        .select(*order_by, *kept, *early)
         .transform(materialize)
         .transform(trim_outliers)
         .transform(add_features)

@@ -13,17 +13,24 @@ from tillwise.functions.parsing import as_decimal
 from tillwise.operators.ranking import whole_summary
 from tillwise.operators.running import number_rows, running
 from tillwise.operators.skew import join_lookup
-from tillwise.schema import CLEAN, FIELDS
+from tillwise.schema import FIELDS
 from tillwise.sources.scratch import materialize
 
+# The derived columns that are null without a date: year, month and its name, quarter and weekday.
+_DATE_PARTS = 5
+
 
 def _null_cells(names: Sequence[str]) -> Column:
     return reduce(add, (F.count_if(F.isnull(name)) for name in names))
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Each different row once, with its number of ``_copies``. Nulls compare equal."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+def _repeats(df: DataFrame) -> DataFrame:
+    """Per different row, by how many it is repeated. Only a SHA-256 of each row is shuffled."""
+    # The lengths keep null, empty text and shifted field bounds apart.
+    texts = [F.col(name).cast("string") for name in df.columns]
+    framed = (F.nvl(F.concat(F.octet_length(x), F.lit(":"), x), F.lit("-")) for x in texts)
+    digests = df.groupBy(F.unhex(F.sha2(F.concat(*framed), 256)))
+    return digests.agg((F.count("*") - 1).alias("repeats"))
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -33,7 +40,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """One row: how many rows equal an earlier row in every column."""
-    return _distinct_rows(df).agg(total(F.col("_copies") - 1).alias("duplicate_rows"))
+    return _repeats(df).agg(total("repeats").alias("duplicate_rows"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -126,27 +133,34 @@ def spelling_variants(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def raw_overview(raw: DataFrame) -> DataFrame:
     """``measure`` and ``value``: the shape, repeats, negative amounts and gaps of a raw table."""
-    copies = F.col("_copies")
-    nulls = {f"null_{name}": total(copies, F.isnull(name)) for name in FIELDS}
+    nulls = {f"null_{name}": _null_cells([name]) for name in FIELDS}
+    has_sign = F.col("revenue").contains("-")
     measures = {
-        "rows": total(copies),
+        "rows": F.count("*"),
         "columns": F.lit(len(FIELDS)).cast("bigint"),
-        "duplicate_rows": total(copies - 1),
-        "negative_revenue": total(copies, as_decimal("revenue") < 0),
+        "negative_revenue": F.count_if(has_sign & (as_decimal("revenue") < 0)),
         **nulls,
         "null_cells": reduce(add, nulls.values()),
     }
-    figures = _distinct_rows(raw.select(*FIELDS)).agg(
-        *(value.alias(name) for name, value in measures.items())
-    )
-    return figures.unpivot([], list(measures), "measure", "value")
+    figures = raw.agg(*(value.alias(name) for name, value in measures.items()))
+    repeats = duplicate_row_count(raw.select(*FIELDS)).select(F.lit("duplicate_rows"), "*")
+    return figures.unpivot([], list(measures), "measure", "value").union(repeats)
+
 
+def null_cells_of_sale() -> Column:
+    """How many of a sale's clean columns are null, from its twelve fields alone."""
+    sources = [*FIELDS, "revenue", *["date"] * _DATE_PARTS]
+    return reduce(add, (F.isnull(name).cast("int") for name in sources))
 
-def clean_summary(sales: DataFrame) -> DataFrame:
-    """The split of clean rows by category, each row with the figures of the whole table too."""
+
+def clean_summary(sales: DataFrame, null_cells: str | None = None) -> DataFrame:
+    """The split of clean rows by category, each row with the figures of the whole table too.
+
+    Given the column with `null_cells_of_sale`, it needs only category, date and revenue besides.
+    """
     categories = sales.groupBy("category").agg(
         F.count("*").alias("category_rows"),
-        _null_cells(CLEAN.names).alias("null_cells"),
+        F.sum(null_cells or null_cells_of_sale()).alias("null_cells"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("revenue").alias("revenue"),

@@ -107,7 +107,10 @@ def export_returns(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning leaves: rows, nulls, date range, mean revenue and the split by category."""
-    return profiling.clean_summary(cleaning.clean_transactions(read_raw(spark, data_dir)))
+    narrow = cleaning.clean_transactions(
+        read_raw(spark, data_dir), fields=["category"], nulls=profiling.null_cells_of_sale()
+    )
+    return profiling.clean_summary(narrow, "nulls")
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
