@@ -82,6 +82,8 @@ LAYOUTS = {
     "no hints": """<div>{links}</div><div class=a1>{fixed}</div><div class=b2><h1>{title}</h1>{body}
         <div class=c3>Tell a friend about us</div><div class=d4>{links}</div></div>
         <div class=e5>{noise}</div>""",
+    "misleading name": """<article class="post tag-social"><h1>{title}</h1>{body}</article>
+        <div class=y>{noise}{noise}{noise}{noise}</div>""",
     "table": "<table><tr><td>{fixed}{fixed}<td><h2>{title}</h2>{body}<td>{links}</table>",
     "comments": """<div class=w><div class=x><h1>{title}</h1>{body}</div><div class=y>
         <div class=z>{noise}</div><div class=z>{noise}{noise}{noise}</div></div></div>""",
@@ -104,6 +106,12 @@ def test_the_article_is_found_under_different_templates(layout):
     assert texts_of(sources) == ["\n".join(blocks) for blocks in articles]
 
 
+def test_copies_of_one_page_do_not_turn_its_content_into_a_template():
+    special = "<h1>Special</h1><p>Intro</p><div class=box>Only here</div>"
+    others = [f"<h1>Title {n}</h1><p>{prose(n, 9)}</p>" for n in range(20)]
+    assert texts_of([special] * 3 + others)[0] == "Special\nIntro\nOnly here"
+
+
 def test_stored_pages_give_their_article_element(spark, medium_dir):
     expected = []
     for page_id, url, source in corpus.query("FROM pages", medium_dir):

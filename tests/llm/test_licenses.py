@@ -31,7 +31,7 @@ def test_the_index_misses_nothing_that_trying_every_start_finds(spark):
     template, rng = "a b c d e f g h i j".split(), random.Random(4)
 
     def garbled() -> list[str]:
-        choices = ([[word]] * 9 + [[], ["x"], [word, rng.choice(template)]] for word in template * 2)
+        choices = ([[w]] * 9 + [[], ["x"], [w, rng.choice(template)]] for w in template * 2)
         return [word for options in choices for word in rng.choice(options)]
 
     def brute_force(words: list[str]) -> dict[int, float]:
@@ -70,7 +70,8 @@ def test_odd_rows(spark):
 
 
 def test_every_mention_in_a_long_text_counts(spark):
-    assert len(scan_licenses(documents(spark, ["MIT License. " * 20_000])).first().matches) == 20_000
+    found = scan_licenses(documents(spark, ["MIT License. " * 20_000]))
+    assert len(found.first().matches) == 20_000
 
 
 def test_an_empty_table(spark):

@@ -21,7 +21,7 @@ def test_the_fit_recovers_a_planted_cumulative_link_model():
 def test_held_out_documents_are_graded_right(spark, large_dir):
     labels = dict(corpus.query("SELECT doc_id, quality FROM labels", large_dir))
     found = queries.quality_grades(spark, large_dir).where("held_out").collect()
-    kept = {label: [row.keep for row in found if labels.get(row.doc_id) == label] for label in (0, 1)}
+    kept = [[row.keep for row in found if labels.get(row.doc_id) == label] for label in (0, 1)]
     assert np.mean(kept[1]) >= 0.99 and np.mean(kept[0]) <= 0.05
 
 

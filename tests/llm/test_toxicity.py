@@ -29,7 +29,7 @@ def test_features_of_a_few_texts():
 def test_held_out_documents_are_scored_right_and_calibrated(spark, large_dir):
     labels = dict(corpus.query("SELECT doc_id, toxic FROM labels", large_dir))
     found = queries.toxicity_scores(spark, large_dir).where("held_out").collect()
-    known = [(labels[row.doc_id], row.score, row.predicted) for row in found if row.doc_id in labels]
+    known = [(labels[row.doc_id], *row[-2:]) for row in found if row.doc_id in labels]
     truth, score, predicted = np.array(known).T
     assert predicted[truth == 1].mean() >= 0.85 and predicted[truth == 0].mean() <= 0.01
     assert score.mean() == pytest.approx(truth.mean(), abs=0.02)

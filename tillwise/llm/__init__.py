@@ -10,5 +10,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need NumPy and PyArrow but not this library.
+# Task code travels with the tasks, so executors need NumPy, PyArrow and pandas but not tillwise.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

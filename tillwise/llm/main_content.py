@@ -9,11 +9,15 @@ from dataclasses import dataclass
 from tillwise.llm.html_tokens import FURNITURE, TEXT, tag_of
 from tillwise.llm.wrappers import Slot, Term
 
-# A text belongs to the template once it was the same on this many pages.
-TEMPLATE_PAGES = 3
+# A text belongs to the template if it was the same on this many pages and this share of them all.
+# A few copies of one page do not make its content a template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.2
 # The share of its parent's text that makes an element the article: with a headline, and without.
 HEADLINED_SHARE, MAJOR_SHARE = 0.2, 0.6
+# A box with this share of its text in links is a menu.
+LINKS_SHARE = 0.9
 
+_BOXES = frozenset({"div", "section", "ul"})
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _LANDMARKS = frozenset({"article", "main"})
@@ -39,21 +43,30 @@ class _Part:
 
 def content_places(matched: Term) -> list[int]:
     """The ascending numbers of the page's texts that make up its article."""
-    whole = _weight([term.slot for term in matched.walk() if term.slot and term.slot.places])
-    article = _without_furniture(matched, whole, in_article=False)
+    pages = max((slot.pages for slot in _filled_slots(matched)), default=0)
+    matched = _only_common_constants(matched, max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages))
+    article = _without_furniture(matched, _weight(_filled_slots(matched)), in_article=False)
     while inner := _narrower(article):
         article = inner
     return sorted(_places(article, drop_template=bool(article.changing)))
 
 
-def _is_template(slot: Slot) -> bool:
-    return bool(slot.constant) and slot.pages >= TEMPLATE_PAGES
+def _filled_slots(term: Term) -> list[Slot]:
+    return [each.slot for each in term.walk() if each.slot and each.slot.places]
+
+
+def _only_common_constants(term: Term, least_pages: float) -> Term:
+    """The term with ``constant`` left only on the slots that hold template text."""
+    if term.slot and term.slot.pages < least_pages:
+        return term._replace(slot=term.slot._replace(constant=0))
+    parts = (_only_common_constants(part, least_pages) for part in term.parts)
+    return term._replace(parts=tuple(parts))
 
 
 def _weight(slots: list[Slot]) -> float:
     """Characters outside links on an average page. Template text only breaks ties."""
     return sum(
-        max(slot.chars - slot.link_chars, 1) / slot.pages * (1e-6 if _is_template(slot) else 1)
+        max(slot.chars - slot.link_chars, 1) / slot.pages * (1e-6 if slot.constant else 1)
         for slot in slots
     )
 
@@ -61,7 +74,7 @@ def _weight(slots: list[Slot]) -> float:
 def _without_furniture(term: Term, whole: float, in_article: bool) -> _Part:
     if term.label == TEXT:
         slots = [term.slot] if term.slot.places else []
-        return _Part(TEXT, [], slots, set() if _is_template(term.slot) else {TEXT})
+        return _Part(TEXT, [], slots, set() if term.slot.constant else {TEXT})
     tag, terms = tag_of(term.label), term.children()
     if tag == "header" and in_article:
         terms = [child for child in terms if tag_of(child.label) in _HEADINGS]
@@ -76,10 +89,10 @@ def _without_furniture(term: Term, whole: float, in_article: bool) -> _Part:
 
 def _frames_the_page(term: Term, whole: float) -> bool:
     """Whether supposed furniture, such as a form around everything, has the article inside."""
-    inside = list(term.walk())
-    slots = [each.slot for each in inside if each.slot and each.slot.places]
-    has_headline = any(tag_of(each.label) in ("h1", "main") for each in inside)
-    return has_headline and tag_of(term.label) in _CONTAINERS and _weight(slots) > whole / 2
+    tag = tag_of(term.label)
+    if tag not in _CONTAINERS or {"h1", "main"}.isdisjoint(tag_of(x.label) for x in term.walk()):
+        return False
+    return tag in _LANDMARKS or _weight(_filled_slots(term)) > whole / 2
 
 
 def _narrower(part: _Part) -> _Part | None:
@@ -115,8 +128,9 @@ def _places(part: _Part, drop_template: bool) -> list[int]:
 
 def _is_clutter(part: _Part, drop_template: bool) -> bool:
     """Whether this is a box of links or of fixed text. Plain paragraphs and headings never are."""
-    is_box = part.tag in ("div", "section", "ul") or part.tag == "p" != part.label
-    chars, linked = (sum(each) for each in zip(*((s.chars, s.link_chars) for s in part.slots)))
-    if not is_box or "h1" in part.changing:
+    is_named_paragraph = part.tag == "p" and part.label != "p"
+    if not (part.tag in _BOXES or is_named_paragraph) or "h1" in part.changing:
         return False
-    return linked > 0.9 * chars or drop_template and not part.changing
+    chars = sum(slot.chars for slot in part.slots)
+    is_links = sum(slot.link_chars for slot in part.slots) > LINKS_SHARE * chars
+    return is_links or drop_template and not part.changing
