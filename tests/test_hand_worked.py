@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, stored_records
 from tests.worked_example import LINES, raw_rows
 from tillwise.operators import companions, trends
-from tillwise.plans import customers, dashboard, exports, ledger, pricing, profiling, report, returns
+from tillwise.plans import (
+    customers,
+    dashboard,
+    exports,
+    ledger,
+    pricing,
+    profiling,
+    report,
+    returns,
+)
 from tillwise.sources.exports import HEADER
 
 
@@ -19,7 +28,7 @@ def posted(tables):
 
     def write(names: str, *rows: tuple, **other_tables) -> str:
         sales = [
-            {"transaction_id": f"T{n}", "row_seq": n, "revenue": 1.0} | dict(zip(names.split(), row))
+            dict(transaction_id=f"T{n}", row_seq=n, revenue=1.0) | dict(zip(names.split(), row))
             for n, row in enumerate(rows)
         ]
         for sale in sales:
@@ -67,9 +76,10 @@ def test_revenue_bridge(spark, posted):
 
 
 def test_resent_sale_conflicts(spark, posted):
-    resent = raw_rows(["T0,,,,,,,,1,North", "T1,,,,,,,,4,South", "T1,,,,,,,,9,North", "T7,,,,,,,,1"])
+    resent = raw_rows(["T0,,,,,,,,1,North", "T1,,,,,,,,4,South", "T1,,,,,,,,9", "T7,,,,,,,,1"])
     data_dir = posted("city", ("North",), ("North",), raw_transactions=resent)
-    assert_same_rows(ledger.resent_sale_conflicts(spark, data_dir), [("T1", 1, "revenue,city", 3.0)])
+    conflicts = ledger.resent_sale_conflicts(spark, data_dir)
+    assert_same_rows(conflicts, [("T1", 1, "revenue,city", 3.0)])
 
 
 def test_cohort_retention(spark, posted):
@@ -103,7 +113,8 @@ def test_segment_migration(spark, posted):
 
 
 def test_year_over_year_revenue(spark, posted):
-    data_dir = posted("date revenue", ("2022-01-09", 8.0), ("2022-12-09", 5.0), ("2023-01-09", 10.0))
+    sales = ("2022-01-09", 8.0), ("2022-12-09", 5.0), ("2023-01-09", 10.0)
+    data_dir = posted("date revenue", *sales)
     assert_same_rows(
         report.year_over_year_revenue(spark, data_dir),
         [

@@ -38,6 +38,12 @@ def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, monkeypatch
         assert "SortMergeJoin" in plan_of(skew.join_lookup(facts, lookup, ["id"], "id"))
 
 
+def test_small_files_that_unpack_to_much_are_not_broadcast(spark):
+    lookup = materialize(spark.range(100_000).withColumn("padding", F.lit("x" * 1000)))
+    with overriding(spark, NO_HELP_FROM_SPARK):
+        assert "SortMergeJoin" in plan_of(skew.join_lookup(spark.range(10), lookup, ["id"], "id"))
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark, hot_key):
     rows, number = 60_000, F.col("id")

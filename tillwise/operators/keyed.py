@@ -12,8 +12,8 @@ from tillwise.operators.ranking import dedup_keep_first
 from tillwise.session import broadcast_limit
 from tillwise.sources.numbered import AppendLog, VersionedTable
 
-# Changes that have grown to this share of the snapshot are folded into it, so the rewriting stays in
-# proportion to them. Only changes that are both small and in few batches are not worth that yet.
+# Changes that have grown to this share of the snapshot are folded into it, so the rewriting stays
+# in proportion to them. Only changes that are both small and in few batches are not worth that yet.
 COMPACT_AT_SHARE = 0.1
 SMALL_BYTES, FEW_BATCHES = 2**24, 64
 

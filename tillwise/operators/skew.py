@@ -13,8 +13,11 @@ PIECES_PER_PARTITION = 4
 MIN_PIECES, MAX_PIECES = 32, 32_768
 SAMPLED_ROWS_PER_PIECE = 20
 
-# A table is broadcast only if its files are no larger than this.
-BROADCAST_BYTES = 16 * 2**20
+# A table is broadcast only if its files are no larger than this, nor its rows once unpacked than
+# that. Only the rows of tiny files are not worth a job to measure.
+BROADCAST_BYTES, UNPACKED_BYTES = 16 * 2**20, 64 * 2**20
+TINY_BYTES = 2**16
+_BYTES_PER_VALUE = 16
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -32,16 +35,26 @@ def sample_for_pieces(df: DataFrame) -> DataFrame:
     return df.sample(min(1.0, pieces * SAMPLED_ROWS_PER_PIECE / max(df.count(), 1)), seed=0)
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    spark, files = table.sparkSession, table.inputFiles()
+    if not folders.fit_within(spark, files, BROADCAST_BYTES):
+        return False
+    if folders.fit_within(spark, files, TINY_BYTES):
+        return True
+    size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(table.columns)
+    return table.agg(F.zeroifnull(F.sum(size))).first()[0] <= UNPACKED_BYTES
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str = "left"
 ) -> DataFrame:
     """Join ``facts``, which ``row_key`` tells apart, to a table with at most one row per key.
 
-    ``lookup`` must be read from files, so materialize it if it is computed. While those are small
+    ``lookup`` must be read from files, so materialize it if it is computed. While it is small
     it is broadcast and the facts are not shuffled. Beyond that, the facts of each hot key are
     salted into as many pieces as they need, and that key's one lookup row is copied to each.
     """
-    if folders.fit_within(lookup.sparkSession, lookup.inputFiles(), BROADCAST_BYTES):
+    if _fits_a_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     key, pieces = F.expr(key_hash(on)), F.coalesce("_pieces", F.lit(1))
