@@ -3,7 +3,8 @@
 Of all sampling rates that give each source its target number of words, those closest in relative
 entropy to taking every document once are ``min(max_copies, exp(tilt * size))``, with one tilt per
 source. The tilts minimize a convex dual. Newton's method finds them, and each of its steps is one
-aggregation over the cells of documents that agree in source and size.
+aggregation over the cells of documents that agree in source and size. As few documents as possible
+are affected: a source that shrinks loses its longest first, and one that grows repeats them first.
 
 Only built-in Spark expressions are used, and the texts are not shuffled while the cells are few
 enough to broadcast.

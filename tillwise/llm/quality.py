@@ -29,6 +29,7 @@ PENALTY = 0.02
 
 _REPEAT_DISTANCES = (4, 3, 2, 1)
 _LONG_TOKEN = 24
+_ECHO = 2**32
 _TOKENS = alphabet(string.ascii_letters + string.digits + string.punctuation)
 # A token's shape has a bit for each of these kinds of character that it holds.
 _KINDS = (string.ascii_uppercase, string.ascii_lowercase, string.digits, string.punctuation)
@@ -127,6 +128,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.minimum(tokens.lengths, _LONG_TOKEN).astype(np.uint64)
 
     families = np.stack([hashes, shapes, repeats, lengths])
+    # An echo says nothing new, and would let the fit learn a repetitive text's few words by heart.
+    families[:, repeats == 1] = _ECHO
     hashed = (families + 1) * arrays.odd_factors(len(families))[:, None] >> 64 - FEATURE_BITS
     cells = tokens.owners << FEATURE_BITS | hashed.view(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
