@@ -50,7 +50,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     with folders.publishing(spark, path, replace=True) as building:
         df.write.partitionBy(*partition_by).parquet(building)
     stored = spark.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    return stored.select(*(f"`{name}`" for name in df.columns)) if partition_by else stored
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
