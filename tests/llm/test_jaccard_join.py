@@ -55,6 +55,12 @@ def test_links_and_classes_equal_brute_force_near_the_threshold(spark, monkeypat
     assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
 
 
+def test_a_class_is_named_right_when_its_only_link_crosses_two_slices(spark):
+    texts = [prose(n // 2, 100 + n % 2) for n in range(40)]
+    found = jaccard_classes(documents(spark, texts), words_per_slice=1)
+    assert_same_rows(found.select("doc_id", "class_id"), [(n, n - n % 2) for n in range(40)])
+
+
 def test_stored_documents_equal_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = dict(corpus.query("SELECT doc_id, text FROM documents", data_dir))

@@ -133,7 +133,7 @@ def _with_classes(
     leaders = connected_components(verified.select("name", "leader")).withColumn("links", F.lit(0))
     classes = materialize(
         unlinked.where("links > 0")
-        .union(verified)
+        .union(verified.select("name", "name", "links"))
         .union(leaders)
         .groupBy(F.col("name.digest").alias("digest"))
         .agg(F.min("leader").alias("leader"), F.sum("links").alias("links"))
