@@ -1,8 +1,10 @@
 """The pages here are made up for the tests, and the broken ones are broken on purpose."""
 
 import html
+import random
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -84,14 +86,19 @@ LAYOUTS = {
         <div class=e5>{noise}</div>""",
     "misleading name": """<article class="post tag-social"><h1>{title}</h1>{body}</article>
         <div class=y>{noise}{noise}{noise}{noise}</div>""",
+    "nameless boxes": """<div>{links}</div>{sometimes}<div><h1>{title}</h1>{body}</div>
+        <div><h3>More</h3>{noise}</div><div>{fixed}</div>""",
+    "thread inside": """<div class=post><div class=post-header><h1>{title}</h1>{links}</div>
+        <div class=b>{body}</div><div class=y><h3>Readers say</h3>{records}</div></div>""",
+    "headline outside": "<main><h1>{title}</h1><article>{body}</article><div>{noise}</div></main>",
     "table": "<table><tr><td>{fixed}{fixed}<td><h2>{title}</h2>{body}<td>{links}</table>",
     "comments": """<div class=w><div class=x><h1>{title}</h1>{body}</div><div class=y>
         <div class=z>{noise}</div><div class=z>{noise}{noise}{noise}</div></div></div>""",
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_under_different_templates(layout):
+@pytest.mark.parametrize("layouts", [*zip(LAYOUTS), tuple(LAYOUTS)], ids=[*LAYOUTS, "all"])
+def test_the_article_is_found_under_each_template_and_on_a_host_with_all(layouts):
     articles = [[prose(9 * n + i, 40 if i else 4) for i in range(2 + n % 3)] for n in range(6)]
     sources = [
         LAYOUTS[layout].format(
@@ -99,11 +106,40 @@ def test_the_article_is_found_under_different_templates(layout):
             body="".join(f"<p>{block}</p>" for block in blocks),
             links="".join(f"<a href=/>{prose(n + i, 3)}</a> " for i in range(5)),
             noise=f"<p>{prose(100 + n, 50)}</p>",
+            sometimes="<div>We use biscuits</div>" * (n % 2),
+            records="".join(f"<div class=z>{prose(n + i, 30)}</div>" for i in range(n % 4)),
             fixed=f"<p>{prose(200, 150)}</p>",
         )
+        for layout in layouts
+        for n, (title, *blocks) in enumerate(articles)
+    ]
+    assert texts_of(sources) == ["\n".join(blocks) for blocks in articles] * len(layouts)
+
+
+def test_a_free_form_body_keeps_every_kind_of_block_and_the_wrapper_small():
+    rng = random.Random(2)
+    kinds = ["<p>{}</p>"] * 4 + [
+        "<h2>{}</h2>",
+        "<ul><li>{}</li></ul>",
+        "<blockquote><p>{}</p></blockquote>",
+        "<table><tr><td>{}</td></tr></table>",
+        "<div>{}</div>",
+        "<p><a href=/>{}</a></p>",
+    ]
+    articles = [[prose(99 * n + i, 9) for i in range(rng.randint(2, 30))] for n in range(200)]
+    sources = [
+        f"<div class=a>{prose(-n, 9)}</div><div class=b><h1>{title}</h1>"
+        + "".join(rng.choice(kinds).format(block) for block in blocks)
         for n, (title, *blocks) in enumerate(articles)
     ]
     assert texts_of(sources) == ["\n".join(blocks) for blocks in articles]
+    assert len(list(wrapper_of(*sources).walk())) < 200
+
+
+def test_very_many_different_siblings_take_no_quadratic_time():
+    names = ["".join(letters) for letters in product("bcfgjkqvwxz", repeat=4)]
+    source = "".join(f"<div class={name}>{name}</div>" for name in names)
+    assert texts_of([source, "<p>other"])[0].split() == names
 
 
 def test_copies_of_one_page_do_not_turn_its_content_into_a_template():

@@ -22,6 +22,7 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "iframe|noscript|script|style|textarea|title"
+_PLAIN_BOXES = frozenset({"div", "section", "td"})
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The open siblings that a start tag ends, and the parents that shield them from it.
 _IMPLIED_ENDS = {
@@ -36,9 +37,9 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pagination|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?![a-z])"
+    r"|contentinfo|cookies?|discussion|footer|header|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pagination|popup|promo|related|replies|share|sidebar|social|sponsor\w*"
+    r"|subscribe|widget)(?![a-z])"
 )
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -130,7 +131,7 @@ class _Reader:
         is_furniture = is_furniture or tag in _FURNITURE_TAGS
         listed = is_block and self._depth < MAX_DEPTH and self._hidden_from is None and not hidden
         if listed:
-            self._page.tokens.append((f"{tag}.{name}" if name else tag) + FURNITURE * is_furniture)
+            self._emit((f"{tag}.{name}" if name else tag) + FURNITURE * is_furniture)
             self._depth += 1
         elif self._hidden_from is None and (hidden or is_furniture or tag in _UNSEEN):
             self._hidden_from = len(self._open)
@@ -150,6 +151,13 @@ class _Reader:
         self._end_text()
         return self._page
 
+    def _emit(self, token: str) -> None:
+        """Add a token. A nameless box is named after what it opens with, to tell it from others."""
+        tokens = self._page.tokens
+        if tokens and tokens[-1] in _PLAIN_BOXES:
+            tokens[-1] += f".:{tag_of(token)}"
+        tokens.append(token)
+
     def _innermost(self, tags) -> int:
         return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=-1)
 
@@ -186,7 +194,7 @@ class _Reader:
     def _end_text(self) -> None:
         self._break_line()
         if self._lines:
-            self._page.tokens.append(TEXT)
+            self._emit(TEXT)
             self._page.texts.append("\n".join(self._lines))
             self._page.link_chars.append(self._link_chars)
             self._lines.clear()

@@ -4,10 +4,12 @@ Furniture is cut first. The article is the innermost element that has most of th
 keeps its headline. Link lists and fixed template text inside it are dropped as well.
 """
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from tillwise.llm.html_tokens import FURNITURE, TEXT, tag_of
-from tillwise.llm.wrappers import Slot, Term
+from tillwise.llm.wrappers import GROUP, Slot, Term
 
 # A text belongs to the template if it was the same on this many pages and this share of them all.
 # A few copies of one page do not make its content a template.
@@ -21,25 +23,37 @@ _BOXES = frozenset({"div", "section", "ul"})
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _LANDMARKS = frozenset({"article", "main"})
+_ARTICLE_NAME = re.compile("article|content|entry|main|post|story")
 
 
 @dataclass
 class _Part:
-    """An element or text of the page, with the slots in it and the tags of those that change."""
+    """An element or text of the page, with the slots in it and the tags of those that change.
+
+    ``lists_records`` says that it repeats a container, as a thread of comments does.
+    """
 
     label: str
     children: list["_Part"]
     slots: list[Slot]
     changing: set[str]
+    lists_records: bool = False
 
     @property
     def tag(self) -> str:
         return tag_of(self.label)
 
-    @property
+    @cached_property
     def weight(self) -> float:
         return _weight(self.slots)
 
+    @property
+    def body_weight(self) -> float:
+        """The weight outside the headline."""
+        if self.tag == "h1":
+            return 0.0
+        return sum(child.body_weight for child in self.children) if self.children else self.weight
+
 
 def content_places(matched: Term) -> list[int]:
     """The ascending numbers of the page's texts that make up its article."""
@@ -76,15 +90,18 @@ def _without_furniture(term: Term, whole: float, in_article: bool) -> _Part:
         slots = [term.slot] if term.slot.places else []
         return _Part(TEXT, [], slots, set() if term.slot.constant else {TEXT})
     tag, terms = tag_of(term.label), term.children()
-    if tag == "header" and in_article:
+    if "header" in term.label and in_article:
         terms = [child for child in terms if tag_of(child.label) in _HEADINGS]
     elif term.label.endswith(FURNITURE) and not _frames_the_page(term, whole):
         terms = []
-    parts = (_without_furniture(child, whole, in_article or tag in _LANDMARKS) for child in terms)
+    in_article = in_article or bool(_ARTICLE_NAME.search(term.label))
+    parts = (_without_furniture(child, whole, in_article) for child in terms)
     children = [part for part in parts if part.slots]
     changing = set().union(*(child.changing for child in children))
     slots = [slot for child in children for slot in child.slots]
-    return _Part(term.label, children, slots, changing and changing | {tag})
+    repeated = (tag_of(x.label) for part in term.parts if part.label == GROUP for x in part.parts)
+    lists_records = not _CONTAINERS.isdisjoint(repeated)
+    return _Part(term.label, children, slots, changing and changing | {tag}, lists_records)
 
 
 def _frames_the_page(term: Term, whole: float) -> bool:
@@ -96,27 +113,31 @@ def _frames_the_page(term: Term, whole: float) -> bool:
 
 
 def _narrower(part: _Part) -> _Part | None:
-    """The child that holds the whole article, if there is one."""
+    """The child, or the headline and child, that hold the whole article, if there are such."""
     if part.tag == "article":
         return None
     containers = [child for child in part.children if child.tag in _CONTAINERS]
+    if len(part.children) == 1:
+        return _only(containers)
+
+    def heavy(children: list[_Part], share: float) -> _Part | None:
+        return _only([child for child in children if child.body_weight > share * part.weight])
+
     landmarks = [child for child in containers if _LANDMARKS & {child.tag, *child.changing}]
     headlined = [child for child in part.children if "h1" in child.changing]
-    prose = sum(child.weight for child in part.children if child.tag in _HEADINGS | {"p"})
-    if len(landmarks) == 1 and (landmarks[0] in headlined or landmarks[0].tag == "main"):
-        return landmarks[0]
-    if headlined:
-        # A block that has nothing but the headline belongs together with its siblings.
-        bodied = [child for child in headlined if child.changing - _HEADINGS - _CONTAINERS - {TEXT}]
-        choices, least = bodied, HEADLINED_SHARE
-    elif len(landmarks) == 1:
-        choices, least = landmarks, HEADLINED_SHARE
-    else:
-        choices, least = [] if prose > 1 else containers, MAJOR_SHARE
-    if len(part.children) == 1:
-        choices = containers
-    heavy = [child for child in choices if child.weight > least * part.weight]
-    return heavy[0] if len(heavy) == 1 else None
+    landmark = _only(landmarks)
+    if landmark and (landmark.tag == "main" or "h1" in landmark.changing):
+        return landmark
+    if with_headline := heavy(headlined, HEADLINED_SHARE):
+        return with_headline
+    if landmark and heavy(landmarks, HEADLINED_SHARE) and len(part.children) > len(headlined) + 1:
+        return replace(part, children=[*headlined, landmark])
+    has_prose = any(child.changing and child.tag in _HEADINGS | {"p"} for child in part.children)
+    return None if headlined or has_prose else heavy(containers, MAJOR_SHARE)
+
+
+def _only(parts: list[_Part]) -> _Part | None:
+    return parts[0] if len(parts) == 1 else None
 
 
 def _places(part: _Part, drop_template: bool) -> list[int]:
@@ -127,10 +148,11 @@ def _places(part: _Part, drop_template: bool) -> list[int]:
 
 
 def _is_clutter(part: _Part, drop_template: bool) -> bool:
-    """Whether this is a box of links or of fixed text. Plain paragraphs and headings never are."""
+    """Whether this is a box of links, of fixed text, or of records under a fixed caption."""
     is_named_paragraph = part.tag == "p" and part.label != "p"
     if not (part.tag in _BOXES or is_named_paragraph) or "h1" in part.changing:
         return False
     chars = sum(slot.chars for slot in part.slots)
     is_links = sum(slot.link_chars for slot in part.slots) > LINKS_SHARE * chars
-    return is_links or drop_template and not part.changing
+    is_thread = part.lists_records and not part.children[0].changing
+    return is_links or drop_template and (is_thread or not part.changing)
