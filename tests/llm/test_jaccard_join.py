@@ -8,9 +8,10 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, plain_words, prose
-from tillwise.llm import jaccard_join, queries
+from tillwise.llm import jaccard_join, jaccard_tiles, queries
 from tillwise.llm.components import connected_components
-from tillwise.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
+from tillwise.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from tillwise.llm.jaccard_tiles import Similarity
 from tillwise.operators import skew
 
 
@@ -24,7 +25,8 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
         common = len(grams[a] & grams[b])
         if 5 * common >= 4 * (len(grams[a]) + len(grams[b]) - common):
             links[a], links[b] = links[a] + 1, links[b] + 1
-            classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
+            if b not in classes[a]:
+                classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
     return [(key, min(classes[key]), links[key]) for key in texts]
 
 
@@ -61,6 +63,27 @@ def test_a_class_is_named_right_when_its_only_link_crosses_two_slices(spark):
     assert_same_rows(found.select("doc_id", "class_id"), [(n, n - n % 2) for n in range(40)])
 
 
+def test_a_crowd_of_close_copies_is_linked_without_pairing_it(spark, monkeypatch):
+    tile_rows, linked, base = [], jaccard_join._linked, prose(1, 100)
+
+    def counted(tiles, *more):
+        tile_rows.append(tiles.count())
+        return linked(tiles, *more)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"'{base} ' || id AS text")
+    found = jaccard_classes(docs).groupBy("class_id", "n_links").count()
+    assert_same_rows(found, [(0, 4999, 5000)])
+    assert sum(tile_rows) < 2 * 5000
+
+
+def test_dropping_from_a_loose_crowd_keeps_the_first_of_each_true_class(spark):
+    rng = random.Random(5)
+    texts = [edited(f"{prose(1, 80)} {n}", rng) for n in range(900)]
+    kept = drop_near_duplicates(documents(spark, texts)).select("doc_id")
+    assert_same_rows(kept, {(first,) for _, first, _ in brute_force(dict(enumerate(texts)))})
+
+
 def test_stored_documents_equal_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = dict(corpus.query("SELECT doc_id, text FROM documents", data_dir))
@@ -81,9 +104,9 @@ def test_the_pruning_bound_is_where_the_posterior_crosses_the_tolerance():
 def test_pruning_drops_a_distant_candidate_before_its_text_is_fetched():
     texts = pa.array([prose(1, 200), prose(1, 195), f"{prose(1, 80)} {prose(2, 120)}"])
     tile = dict.fromkeys(["band", "bucket", "low_slice", "high_slice", "slice"], [0, 0, 0])
-    signatures = jaccard_join._sketch(5, texts).field("signature")
-    rows = pa.record_batch(tile | {"node": [0, 1, 2], "signature": signatures})
-    (kept,) = jaccard_join._prune(Similarity(), [rows])
+    signatures = jaccard_tiles.sketch(5, texts).field("signature")
+    rows = pa.record_batch(tile | {"node": [0, 1, 2], "core": [0, 1, 2], "signature": signatures})
+    (kept,) = jaccard_tiles.prune(Similarity(), [rows])
     assert kept["node"].to_pylist() == [0, 1]
 
 

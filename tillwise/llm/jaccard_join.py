@@ -8,64 +8,28 @@ The method is Bayesian candidate pruning (Satuluri and Parthasarathy, 2012):
    the posterior probability that it reaches the threshold is below the tolerance.
 3. Only the texts of the remaining pairs are shuffled, and their n-grams are compared exactly.
 
-A large bucket is cut into slices, and each two slices form a tile of bounded size. Pairs exist only
-inside the task that has their tile. It passes on one row per node: its links and one linked node.
+A crowded bucket is cut into slices, and each two slices form a tile of bounded size (see
+`jaccard_tiles`). Before that, its nodes are compared with one central node. Those near enough to it
+form a core, in which no pair needs a look. So a huge group of close copies takes linear work.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from dataclasses import replace
 from functools import partial
-from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays
 from tillwise.llm.components import connected_components
 from tillwise.llm.frames import pack, per_text, unpack
-from tillwise.llm.words import Words
+from tillwise.llm.jaccard_tiles import TILE, Similarity, prune, sketch, verify
 from tillwise.operators.skew import join_lookup
 from tillwise.sources.scratch import materialize, release
 
-# A band is four 16-bit MinHash values, held as one 64-bit integer. Two texts of similarity s share
-# no band with probability (1 - s**4)**32, which is 5e-8 at 0.8 and 2e-4 at 0.7.
-BANDS = 32
-HASHES = 4 * BANDS
-HASHES_PER_STEP = 32
-
 # The size of a slice of a bucket. A short text counts as if it had the least number of words.
 WORDS_PER_SLICE = 2**19
 _LEAST_WORDS = 2**10
 
-_PAIRS_AT_ONCE = 2**18
-_TILE = ("band", "bucket", "low_slice", "high_slice")
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``width``-word n-grams have a Jaccard of ``threshold``."""
-
-    width: int = 5
-    threshold: float = 0.8
-    tolerance: float = 1e-8
-
-    def __post_init__(self):
-        if self.width < 1 or not 0 < self.threshold <= 1 or not 0 < self.tolerance < 1:
-            raise ValueError(f"not a usable similarity: {self}")
-
-    def least_matches(self, compared: int) -> int:
-        """The fewest matches among ``compared`` MinHash values with which a pair stays.
-
-        Under a uniform prior, m matches of n make the similarity Beta(m + 1, n - m + 1). Its mass
-        above the threshold t is the probability of at most m successes in n + 1 trials at t.
-        """
-        n, t = compared + 1, self.threshold
-        posteriors = accumulate(math.comb(n, m) * t**m * (1 - t) ** (n - m) for m in range(n))
-        return next((m for m, mass in enumerate(posteriors) if mass >= self.tolerance), compared)
+_BUCKET = ["band", "bucket"]
 
 
 def jaccard_classes(
@@ -85,7 +49,9 @@ def jaccard_classes(
     links to nothing. Long texts count whole. A null id names a class only if it has no other.
     An empty table gives an empty result.
     """
-    rows = _with_classes(docs, similarity, id_col, text_col, words_per_slice)
+    # Jaccard distance is a metric, so texts within half the allowed distance of a third are linked.
+    halfway = (1 + similarity.threshold) / 2
+    rows = _with_classes(docs, similarity, halfway, id_col, text_col, words_per_slice)
     results = {"class_id": F.coalesce("leader.id", "id"), "n_links": F.zeroifnull("links")}
     return unpack(rows.withColumns(results), *results)
 
@@ -101,7 +67,8 @@ def drop_near_duplicates(
     Rows that tie in the id are told apart by a hash of their content, and repeated rows stay once.
     Each row with a null text is a class of its own and stays.
     """
-    rows = _with_classes(docs, similarity, id_col, text_col, WORDS_PER_SLICE)
+    # Links are not counted here, so any text that is linked to a centre can join its core.
+    rows = _with_classes(docs, similarity, similarity.threshold, id_col, text_col)
     leads = (F.col("digest") == F.col("leader.digest")) & F.col("id").eqNullSafe(F.col("leader.id"))
     first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     leaders = rows.where(leads).groupBy("digest").agg(first)
@@ -110,35 +77,33 @@ def drop_near_duplicates(
 
 
 def _with_classes(
-    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, words_per_slice: int
+    docs: DataFrame,
+    similarity: Similarity,
+    core_threshold: float,
+    id_col: str,
+    text_col: str,
+    words_per_slice: int = WORDS_PER_SLICE,
 ) -> DataFrame:
-    """The packed rows with ``leader`` and ``links``, both null for a row without links."""
-    rows = pack(docs, id=id_col, digest=_digest(text_col))
+    """The packed rows with ``leader`` and ``links``, both null for a row that met no other."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.dropna(subset="text").withColumn("digest", _digest("text"))
-
     nodes = _distinct_texts(texts, similarity.width)
-    tiles = _by_tile(_tiles(nodes, words_per_slice))
-    promising = materialize(tiles.mapInArrow(partial(_prune, similarity), tiles.schema))
+    members = _bucket_members(nodes, words_per_slice)
+    cores = _cores(members, nodes, texts, replace(similarity, threshold=core_threshold))
+    paired = _linked(_tiles(members, cores), nodes, texts, similarity)
 
-    wanted = nodes.join(promising, "node", "semi").select("node", "name.digest", "name", "copies")
-    fetched = join_lookup(texts, materialize(wanted), ["digest"], row_key="id", how="inner")
-    fetched = fetched.select("node", "name", "copies", "text").dropDuplicates(["node"])
-    unlinked = nodes.select(
-        "name", F.col("name").alias("leader"), (F.col("copies") - 1).alias("links")
-    )
-    candidates = _by_tile(promising.join(fetched, "node"), "name")
-    verified = materialize(candidates.mapInArrow(partial(_verify, similarity), unlinked.schema))
-
-    leaders = connected_components(verified.select("name", "leader")).withColumn("links", F.lit(0))
+    linked = paired.unionByName(cores, allowMissingColumns=True)
+    leaders = connected_components(linked.select("name", "first_name"))
     classes = materialize(
-        unlinked.where("links > 0")
-        .union(verified.select("name", "name", "links"))
-        .union(leaders)
+        nodes.where("copies > 1")
+        .selectExpr("name", "name AS leader", "copies - 1 AS links")
+        .union(linked.select("name", "name", "links"))
+        .union(leaders.withColumn("links", F.lit(0)))
         .groupBy(F.col("name.digest").alias("digest"))
         .agg(F.min("leader").alias("leader"), F.sum("links").alias("links"))
     )
-    release(nodes, promising, verified)
+    release(nodes, members, cores, paired)
+    rows = pack(docs, id=id_col, digest=_digest(text_col))
     return join_lookup(rows, classes, ["digest"], row_key="id")
 
 
@@ -148,9 +113,9 @@ def _digest(text: str) -> Column:
 
 def _distinct_texts(texts: DataFrame, width: int) -> DataFrame:
     """A stored row per distinct text. ``name`` sorts by its first id; ``node`` is a short key."""
-    sketch = per_text(partial(_sketch, width), "n_words bigint, signature array<bigint>")
+    sketched = per_text(partial(sketch, width), "n_words bigint, signature array<bigint>")
     distinct = (
-        texts.select("id", "digest", sketch("text").alias("sketch"))
+        texts.select("id", "digest", sketched("text").alias("sketch"))
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("one"))
     )
@@ -159,146 +124,105 @@ def _distinct_texts(texts: DataFrame, width: int) -> DataFrame:
     return materialize(distinct.select(node, name, "copies", "one.*"))
 
 
-def _tiles(nodes: DataFrame, words_per_slice: int) -> DataFrame:
-    """Each node with its signature, once for every tile in which it meets other nodes."""
+def _bucket_members(nodes: DataFrame, words_per_slice: int) -> DataFrame:
+    """A stored row per node and shared bucket. A node's ``load`` is its share of a slice."""
+    load = F.least(F.greatest("n_words", F.lit(_LEAST_WORDS)) / words_per_slice, F.lit(1.0))
     banded = nodes.where("n_words > 0").select(
-        "node", "n_words", F.posexplode("signature").alias("band", "bucket")
+        "node", load.alias("load"), F.posexplode("signature").alias(*_BUCKET)
     )
-    needed = F.ceil(F.sum(F.greatest("n_words", F.lit(_LEAST_WORDS))) / words_per_slice)
-    buckets = banded.groupBy("band", "bucket").agg(
-        F.count("*").alias("nodes"), F.least(needed, F.count("*")).cast("int").alias("slices")
+    buckets = banded.groupBy(_BUCKET).agg(
+        F.count("*").alias("nodes"), F.ceil(F.sum("load")).alias("slices")
     )
     # Stored, so that adaptive execution can split a hot bucket in the join that follows.
-    shared = materialize(buckets.where("nodes > 1").drop("nodes"))
-    members = banded.join(shared, ["band", "bucket"]).select("node", "band", "slices")
-    meetings = members.join(nodes.select("node", "signature"), "node").withColumns(
-        {
-            "slice": F.pmod(F.hash("node", "band"), "slices"),
-            "other": F.explode(F.sequence(F.lit(0), F.col("slices") - 1)),
-        }
+    return materialize(banded.join(materialize(buckets.where("nodes > 1")), _BUCKET))
+
+
+def _cores(members: DataFrame, nodes: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
+    """The crowded nodes that are ``near`` their centre, with the links to the rest of that core.
+
+    A node's centre is the node, among all in its crowded buckets, that is in the fullest buckets.
+    """
+    crowded = members.where("slices > 1")
+    if crowded.isEmpty():
+        layout = "node", "node AS core", "name", "name AS first_name", "copies AS links"
+        return materialize(nodes.limit(0).selectExpr(*layout))
+
+    company = F.sum("nodes").over(Window.partitionBy("node")).alias("company")
+    centres = crowded.select("*", company).groupBy(_BUCKET)
+    centres = materialize(centres.agg(F.max(F.struct("company", "node")).alias("centre")))
+    # Each tile has a centre as its one slice, and as the other some nodes of one of its buckets.
+    stars = (
+        join_lookup(crowded, centres, _BUCKET, row_key="node")
+        .groupBy("node")
+        .agg(F.max(F.struct("centre", "nodes", "bucket", "slices")).alias("via"))
+        .selectExpr("node", "via.*", "1 + pmod(hash(node), via.slices) AS high_slice")
+        .selectExpr(
+            "0 AS band",
+            "bucket",
+            "0 AS low_slice",
+            "high_slice",
+            "stack(2, centre.node, 0L, node, high_slice) AS (node, slice)",
+        )
+        .distinct()
+        .withColumn("core", F.col("slice"))
+    )
+    inside = _linked(stars, nodes, texts, near).where("slice > 0")
+    sizes = materialize(inside.groupBy("first_node").agg(F.sum("copies").alias("rows")))
+    return materialize(
+        join_lookup(inside, sizes, ["first_node"], row_key="node").selectExpr(
+            "node", "first_node AS core", "name", "first_name", "rows - copies AS links"
+        )
+    )
+
+
+def _tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each node, once for every tile in which it meets nodes that are not of its own core.
+
+    A crowded bucket's largest core gets the last slices, and those do not meet each other.
+    """
+    placed = join_lookup(members, cores.select("node", "core"), ["node"], row_key="band")
+    loads = placed.where("slices > 1").groupBy(*_BUCKET, "core").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core")))
+    layouts = loads.groupBy(_BUCKET).agg(
+        largest["core"].alias("main_core"),
+        F.ceil(largest["load"]).alias("core_slices"),
+        F.ceil(F.sum("load") - largest["load"]).alias("other_slices"),
+    )
+    in_core, draw = F.col("core") == F.col("main_core"), F.hash("node", "band")
+    others = F.coalesce("other_slices", "slices")
+    own = F.when(in_core, others + F.pmod(draw, "core_slices")).otherwise(F.pmod(draw, others))
+    to_meet = F.when(in_core, others).otherwise(others + F.zeroifnull("core_slices"))
+    return (
+        join_lookup(placed, materialize(layouts), _BUCKET, row_key="node")
+        .where(to_meet > 0)
+        .withColumns({"slice": own, "met": F.explode(F.sequence(F.lit(0), to_meet - 1))})
+        .select(
+            *_BUCKET,
+            F.least("slice", "met").alias("low_slice"),
+            F.greatest("slice", "met").alias("high_slice"),
+            "node",
+            "slice",
+            F.coalesce("core", F.bitwise_not("node")).alias("core"),
+        )
     )
-    return meetings.select(
-        "band",
-        F.get("signature", "band").alias("bucket"),
-        F.least("slice", "other").alias("low_slice"),
-        F.greatest("slice", "other").alias("high_slice"),
-        "slice",
-        "node",
-        "signature",
+
+
+def _linked(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, least: Similarity) -> DataFrame:
+    """Prune the pairs of the tiles, fetch the texts still needed, and store what `verify` finds."""
+    signed = _by_tile(tiles.join(nodes.select("node", "signature"), "node"))
+    promising = materialize(signed.mapInArrow(partial(prune, least), signed.schema))
+
+    wanted = nodes.join(promising, "node", "semi").select("node", "name.digest", "name", "copies")
+    fetched = join_lookup(texts, materialize(wanted), ["digest"], row_key="id", how="inner")
+    fetched = fetched.select("node", "name", "copies", "text").dropDuplicates(["node"])
+    candidates = _by_tile(promising.join(fetched, "node"), "name")
+    layout = candidates.selectExpr(
+        "node", "name", "copies", "slice", "node first_node", "name first_name", "copies links"
     )
+    linked = materialize(candidates.mapInArrow(partial(verify, least), layout.schema))
+    release(promising)
+    return linked
 
 
 def _by_tile(rows: DataFrame, *then: str) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice", *then)
-
-
-def _sketch(width: int, texts: pa.Array) -> pa.StructArray:
-    words = Words(texts)
-    grams, counts = words.grams(words.hashes(), width)
-    values = arrays.hash_rows(grams).astype(np.uint32) | 1
-    filled = np.flatnonzero(counts)
-    firsts = arrays.bounds_of(counts)[filled]
-    minima = np.zeros((len(texts), HASHES), np.uint16)
-    for i, factor in enumerate(arrays.odd_factors(HASHES).astype(np.uint32)):
-        minima[filled, i] = np.minimum.reduceat(values * factor, firsts) >> 1
-    offsets = np.arange(len(texts) + 1) * BANDS
-    signatures = pa.ListArray.from_arrays(offsets, minima.ravel().view(np.int64))
-    return arrays.structs_of(n_words=words.counts, signature=signatures)
-
-
-def _promising_pairs(
-    rows: pa.RecordBatch, similarity: Similarity
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row pairs of whole tiles that survive pruning, each in the first band it agrees in."""
-    bands = rows["signature"].flatten().to_numpy().reshape(-1, BANDS)
-    minima, band = bands.view(np.uint16), rows["band"].to_numpy()
-    tiles, slices = arrays.group_bounds(rows, _TILE), arrays.group_bounds(rows, [*_TILE, "slice"])
-    tile_end, slice_end = (np.repeat(bounds[1:], np.diff(bounds)) for bounds in (tiles, slices))
-    one_slice = rows["low_slice"].to_numpy() == rows["high_slice"].to_numpy()
-    first_partner = np.where(one_slice, np.arange(len(rows)) + 1, slice_end)
-    steps = range(HASHES_PER_STEP, HASHES + 1, HASHES_PER_STEP)
-    least_matches = {compared: similarity.least_matches(compared) for compared in steps}
-
-    for part in arrays.bounded_slices(tile_end - first_partner, _PAIRS_AT_ONCE):
-        left, step = arrays.ragged((tile_end - first_partner)[part])
-        left += part.start
-        right = first_partner[left] + step
-        for earlier in range(band[part].max()):
-            keys = bands[:, earlier].copy()
-            unseen = (keys[left] != keys[right]) | (band[left] <= earlier)
-            left, right = left[unseen], right[unseen]
-        matches = np.zeros(len(left), np.int64)
-        for compared, least in least_matches.items():
-            values = minima[:, compared - HASHES_PER_STEP : compared]
-            matches += (values[left] == values[right]).sum(axis=1)
-            stays = matches >= least
-            left, right, matches = left[stays], right[stays], matches[stays]
-        yield left, right
-
-
-def _prune(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows that have a promising partner in their tile."""
-    for rows in arrays.whole_groups(batches, _TILE):
-        paired = np.zeros(len(rows), bool)
-        for left, right in _promising_pairs(rows, similarity):
-            paired[left] = paired[right] = True
-        yield rows.filter(paired)
-
-
-def _verify(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked node: the first node that it is connected to there, and its links."""
-    least = Fraction(similarity.threshold).limit_denominator(1_000_000)
-    for rows in arrays.whole_groups(batches, _TILE):
-        tiles, copies = arrays.group_bounds(rows, _TILE), rows["copies"].to_numpy()
-        links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for left, right in _promising_pairs(rows, similarity):
-            similar = np.zeros(len(left), bool)
-            for start, end in pairwise(tiles.tolist()):
-                pairs = slice(*np.searchsorted(left, [start, end]))
-                if pairs.start < pairs.stop:
-                    sets = _GramSets(rows["text"][start:end], similarity.width)
-                    common, either = sets.overlap(left[pairs] - start, right[pairs] - start)
-                    similar[pairs] = common * least.denominator >= either * least.numerator
-            left, right = left[similar], right[similar]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            leaders = _united(leaders, left, right)
-        found = {"name": rows["name"], "leader": rows["name"].take(leaders), "links": links}
-        yield pa.record_batch(found).filter(links > 0)
-
-
-def _united(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's first connected row, once these pairs are connected as well."""
-    while (apart := leaders[left] != leaders[right]).any():
-        left, right = leaders[left[apart]], leaders[right[apart]]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(further := leaders[leaders], leaders):
-            leaders = further
-    return leaders
-
-
-class _GramSets:
-    """The exact n-gram sets of a tile's texts, with a bit for each n-gram that two of them have."""
-
-    def __init__(self, texts: pa.Array, width: int):
-        words = Words(texts)
-        grams, counts = words.grams(words.ids(), width)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        held = np.sort(owners << 32 | arrays.row_ids(grams))
-        held = held[np.diff(held, prepend=-1) > 0]
-        text, gram = held >> 32, held & 0xFFFFFFFF
-        self._sizes = np.bincount(text, minlength=len(texts))
-        is_shared = np.bincount(gram) > 1
-        text, bit = text[is_shared[gram]], (np.cumsum(is_shared) - 1)[gram[is_shared[gram]]]
-        self._bits = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)
-        cell = text * self._bits.shape[1] + (bit >> 6)
-        np.add.at(self._bits.ravel(), cell, 1 << (bit & 63).astype(np.uint64))
-
-    def overlap(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of the intersection and of the union for each pair of texts."""
-        common, step = np.zeros(len(left), np.int64), _PAIRS_AT_ONCE // self._bits.shape[1] + 1
-        for start in range(0, len(left), step):
-            part = slice(start, start + step)
-            both = self._bits[left[part]] & self._bits[right[part]]
-            common[part] = np.bitwise_count(both).sum(axis=1)
-        return common, self._sizes[left] + self._sizes[right] - common
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE, "slice", *then)
