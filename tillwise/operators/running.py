@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 from tillwise.functions.literals import constant_array
-from tillwise.operators.skew import SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
+from tillwise.operators.skew import MAX_PIECES, SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
 
 
 def running(
@@ -55,7 +55,7 @@ def running(
     if not cuts:
         return local.drop("_range", "_opens_range")
 
-    # At most two rows per cut, and there are about `skew.MAX_PIECES` cuts at most: safe to broadcast.
+    # At most two rows per cut, and there are about MAX_PIECES cuts at most: safe to broadcast.
     carried = F.broadcast(_carried_in(ranged.where(is_cut), keys, place, sums, totals, previous))
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_range")]
     return local.join(carried, same_range, "left").select(
@@ -80,15 +80,16 @@ def number_rows(
 
 def _choose_cuts(df: DataFrame, keys: Sequence[str], place: Column) -> tuple[list[dict], list[int]]:
     """Places that cut large keys into ranges of about equal size, and the hashes of those keys."""
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
-    cuts = (
+    step = SAMPLED_ROWS_PER_PIECE
+    sample = (
         sample_for_pieces(df)
         .select(F.expr(key_hash(keys)).alias("_key"), place.alias("_place"))
-        .withColumn("_nth", nth)
-        .where(F.col("_nth") % SAMPLED_ROWS_PER_PIECE == 0)
+        .orderBy("_place")
         .select("_key", F.to_json("_place"))
-        .collect()
+        # Twice the largest sample's expected size: it bounds the memory and cuts nothing off.
+        .take(2 * MAX_PIECES * step)
     )
+    cuts = [last for first, last in zip(sample[::step], sample[step::step]) if first[0] == last[0]]
     return [json.loads(cut) for _, cut in cuts], sorted({key for key, _ in cuts})
 
 
