@@ -8,13 +8,20 @@ the cuts. The sample only balances the work: results are exact wherever the cuts
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 from tillwise.functions.literals import constant_array
-from tillwise.operators.skew import MAX_PIECES, SAMPLED_ROWS_PER_PIECE, key_hash, sample_for_pieces
+from tillwise.operators.skew import (
+    MAX_PIECES,
+    PIECES_PER_PARTITION,
+    SAMPLED_ROWS_PER_PIECE,
+    key_hash,
+    sample_for_pieces,
+)
 
 
 def running(
@@ -25,6 +32,7 @@ def running(
     sums: Mapping[str, ColumnOrName] | None = None,
     totals: Mapping[str, ColumnOrName] | None = None,
     previous: Mapping[str, ColumnOrName] | None = None,
+    row_size: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows with the same ``keys``.
 
@@ -33,27 +41,36 @@ def running(
 
     ``order`` is ascending (negate a number to reverse it) and must not tie within a key. ``df`` is
     shuffled once but scanned up to four times, so materialize it first if it is costly.
+
+    Ranges have about equal row counts and go to tasks by hash. For wide rows without ``keys``, give
+    each row's rough ``row_size``: every task then holds an unbroken run of about equal size.
     """
     sums, totals, previous = sums or {}, totals or {}, previous or {}
     place = F.struct(*(column(part).alias(f"_{i}") for i, part in enumerate([*keys, *order])))
-    cuts, cut_keys = _choose_cuts(df, keys, place)
+    cuts, cut_keys = _choose_cuts(df, keys, place, F.lit(1) if row_size is None else row_size)
 
     is_cut = F.expr(f"{key_hash(keys)} IN ({', '.join(map(str, cut_keys)) or 'NULL'})")
     place_type = df.select(place).schema[0].dataType.simpleString()
     cuts_before = _count_smaller(F.sort_array(constant_array(cuts, place_type)), len(cuts), place)
     ranged = df.withColumn("_range", F.when(is_cut, cuts_before).otherwise(0))
-
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    dealt, helpers = ranged, ["_range"]
+    if row_size is not None:
+        task = F.floor(F.col("_range") / PIECES_PER_PARTITION).cast("int")
+        tasks = len(cuts) // PIECES_PER_PARTITION + 1
+        dealt = ranged.withColumn("_task", task).repartitionById(tasks, "_task")
+        helpers.insert(0, "_task")
+
+    in_range = Window.partitionBy(*keys, *helpers).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranged.withColumns(
+    local = dealt.withColumns(
         {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in sums.items()}
         | {name: F.zeroifnull(F.sum(value).over(whole)) for name, value in totals.items()}
         | {name: F.lag(value).over(in_range) for name, value in previous.items()}
         | {"_opens_range": F.row_number().over(in_range) == 1}
     )
     if not cuts:
-        return local.drop("_range", "_opens_range")
+        return local.drop(*helpers, "_opens_range")
 
     # At most two rows per cut, and there are about MAX_PIECES cuts at most: safe to broadcast.
     carried = F.broadcast(_carried_in(ranged.where(is_cut), keys, place, sums, totals, previous))
@@ -78,19 +95,30 @@ def number_rows(
     return running(df, keys, order, sums={name: F.lit(1)})
 
 
-def _choose_cuts(df: DataFrame, keys: Sequence[str], place: Column) -> tuple[list[dict], list[int]]:
+def _choose_cuts(
+    df: DataFrame, keys: Sequence[str], place: Column, row_size: ColumnOrName
+) -> tuple[list[dict], list[int]]:
     """Places that cut large keys into ranges of about equal size, and the hashes of those keys."""
-    step = SAMPLED_ROWS_PER_PIECE
     sample = (
         sample_for_pieces(df)
-        .select(F.expr(key_hash(keys)).alias("_key"), place.alias("_place"))
-        .orderBy("_place")
-        .select("_key", F.to_json("_place"))
+        .select(F.expr(key_hash(keys)), place, F.greatest(row_size, F.lit(1)))
+        .toDF("key", "place", "size")
+        .orderBy("place")
+        .withColumn("place", F.to_json("place"))
         # Twice the largest sample's expected size: it bounds the memory and cuts nothing off.
-        .take(2 * MAX_PIECES * step)
+        .take(2 * MAX_PIECES * SAMPLED_ROWS_PER_PIECE)
     )
-    cuts = [last for first, last in zip(sample[::step], sample[step::step]) if first[0] == last[0]]
-    return [json.loads(cut) for _, cut in cuts], sorted({key for key, _ in cuts})
+    piece = SAMPLED_ROWS_PER_PIECE * sum(row.size for row in sample) / max(len(sample), 1)
+    cuts, cut_keys = [], set()
+    for key, rows in groupby(sample, lambda row: row.key):
+        filled = 0
+        for row in rows:
+            filled += row.size
+            if filled >= piece:
+                filled %= piece
+                cuts.append(json.loads(row.place))
+                cut_keys.add(key)
+    return cuts, sorted(cut_keys)
 
 
 def _count_smaller(ascending: Column, length: int, value: Column) -> Column:
