@@ -50,7 +50,7 @@ def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null metadata sorts first. These two columns and ``curve_index`` replace any of the same names.
     """
-    sharded = hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.SHARDS)
+    sharded = hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.SHARDS, size_col="n_chars")
     return sharded.sortWithinPartitions("shard", "slot")
 
 

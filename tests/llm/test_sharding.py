@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import corpus
+from tests.plan_shapes import plan_of
 from tillwise.llm import queries
 from tillwise.llm.sharding import hilbert_index, hilbert_shards, shard_bounds
 
@@ -36,7 +37,7 @@ def test_a_filter_on_either_of_two_skewed_dimensions_skips_most_shards(spark):
     assert sum(box.min_y <= "name03" <= box.max_y for box in bounds) == 4
 
 
-def test_stored_documents_are_all_in_sorted_files(spark, medium_dir, tmp_path):
+def test_stored_documents_are_all_in_files_of_unbroken_runs(spark, medium_dir, tmp_path):
     found = queries.shard_documents(spark, medium_dir, tmp_path).collect()
     assert_even_runs(found, queries.SHARDS)
     texts = corpus.query("SELECT doc_id, encode(text) FROM documents", medium_dir)
@@ -44,7 +45,13 @@ def test_stored_documents_are_all_in_sorted_files(spark, medium_dir, tmp_path):
     assert sorted(row[:4] for row in found) == sorted(expected)
     for file in tmp_path.glob("shards/shard=*/*.parquet"):
         slots = pq.read_table(file, columns=["slot"])["slot"].to_pylist()
-        assert slots == sorted(slots)
+        assert slots == list(range(slots[0], slots[-1] + 1))
+
+
+def test_whole_rows_are_shuffled_only_once(spark, medium_dir):
+    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    wide_side = plan_of(hilbert_shards(docs, ["source"], 4)).partition("BroadcastExchange")[0]
+    assert wide_side.count("Exchange") == 1
 
 
 def test_rows_that_all_tie_are_still_cut_evenly(spark):

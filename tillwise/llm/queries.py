@@ -130,9 +130,9 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     path = f"{output_folder(spark, output_dir, 'shard_documents')}/shards"
-    stored = write_shards(hilbert_shards(documents, SHARD_DIMENSIONS, SHARDS), path)
+    sharded = hilbert_shards(documents, SHARD_DIMENSIONS, SHARDS, size_col="n_chars")
     encoded = F.coalesce("text", F.lit("")).cast("binary")
-    return stored.select(
+    return write_shards(sharded, path).select(
         "doc_id",
         (F.length(encoded).cast("bigint") + 16).alias("size"),
         F.crc32(encoded).alias("text_crc32"),

@@ -26,13 +26,14 @@ def hilbert_shards(
     dimensions: Sequence[str],
     shards: int,
     id_col: str = "doc_id",
+    size_col: str | None = None,
     bits: int = BITS_PER_DIMENSION,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
     The shards are consecutive runs along the curve, and their row counts are at most one apart.
-    Rows are shuffled once, in ranges that do not depend on the number of shards, and the other
-    passes read only the ``dimensions`` and the id.
+    Rows are shuffled once, in runs that do not depend on the number of shards. ``size_col``, a
+    row's rough size, only keeps those runs even. The other passes read just the columns named.
 
     Null is the lowest value of a dimension. Ties on the curve go by id, null first, so a crowded
     cell spans several shards. Repeated rows take consecutive slots. Texts of any length, empty or
@@ -41,16 +42,16 @@ def hilbert_shards(
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("sharding needs a shard, a dimension, and at most 63 bits in all")
     axes = {f"axis_{i}": name for i, name in enumerate(dimensions)}
-    rows = pack(df, id=id_col, **axes)
+    rows = pack(df, id=id_col, size=size_col or F.lit(1), **axes)
 
     @F.arrow_udf("bigint")
     def curve_index(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.array([each.to_numpy() for each in cells]), bits))
 
-    indexed = rows.select("row", "id", curve_index(*_cells(rows, axes, bits)).alias("curve_index"))
+    indexed = rows.withColumn("curve_index", curve_index(*_cells(rows, axes, bits))).drop(*axes)
     counts = {"sums": {"place": F.lit(1)}, "totals": {"total": F.lit(1)}}
     placed = (
-        running(indexed, [], ["curve_index", "id"], **counts)
+        running(indexed, [], ["curve_index", "id"], row_size="size", **counts)
         .withColumn("shard", F.expr(f"int((place - 1) * {shards} div total)"))
         .withColumn("slot", F.expr(f"place - 1 - (shard * total + {shards - 1}) div {shards}"))
     )
