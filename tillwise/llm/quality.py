@@ -27,6 +27,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_VALUES = 4_000_000
 PENALTY = 0.02
 
+_ROWS_PER_BLOCK = 256
 _REPEAT_DISTANCES = (4, 3, 2, 1)
 _LONG_TOKEN = 24
 _ECHO = 2**32
@@ -149,12 +150,38 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
+class _SparseRows:
+    """The sample's features as a matrix. It is multiplied in blocks, without copying it whole."""
+
+    def __init__(self, sample: pa.Table):
+        self._blocks = [
+            (
+                block["features"].value_lengths().to_numpy(),
+                block["features"].flatten().to_numpy(),
+                block["values"].flatten().to_numpy(),
+            )
+            for block in sample.to_batches(_ROWS_PER_BLOCK)
+        ]
+
+    def times(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Per block, each row's weighted sum."""
+        return [
+            np.add.reduceat(weights.take(features) * values, arrays.bounds_of(counts)[:-1])
+            for counts, features, values in self._blocks
+        ]
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        """Each feature's sum over the rows, weighted by the leading items of ``per_row``."""
+        sums = np.zeros(2**FEATURE_BITS)
+        for counts, features, values in self._blocks:
+            own, per_row = np.split(per_row, [len(counts)])
+            sums += np.bincount(features, np.repeat(own, counts) * values, len(sums))
+        return sums
+
+
 def _fit(sample: pa.Table, grades: np.ndarray, penalty: float) -> QualityModel:
     """Maximize the penalized likelihood. Gaps are fitted as logarithms, so thresholds ascend."""
-    lists = sample["features"].combine_chunks()
-    features, counts = lists.flatten().to_numpy().astype(np.intp), lists.value_lengths().to_numpy()
-    values = sample["values"].combine_chunks().flatten().to_numpy()
-    firsts = arrays.bounds_of(counts)[:-1]
+    matrix = _SparseRows(sample)
     # One featureless rating of every grade keeps the thresholds finite if a grade was never given.
     given = np.searchsorted(grades, sample["label"].to_numpy())
     levels = np.concatenate([given, np.arange(len(grades))])
@@ -165,7 +192,7 @@ def _fit(sample: pa.Table, grades: np.ndarray, penalty: float) -> QualityModel:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = split(point)
-        scores = np.pad(np.add.reduceat(weights[features] * values, firsts), (0, len(grades)))
+        scores = np.concatenate([*matrix.times(weights), np.zeros(len(grades))])
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = cuts[levels] - scores, cuts[levels + 1] - scores
         # The likelihood is sigmoid(above) * sigmoid(-below) * width, which cannot cancel to zero.
@@ -174,8 +201,7 @@ def _fit(sample: pa.Table, grades: np.ndarray, penalty: float) -> QualityModel:
         by_below, by_above = _sigmoid(below) + 1 / width - 1, 1 - 1 / width - _sigmoid(-above)
         by_cut = np.bincount(levels, by_below)[1:] + np.bincount(levels, by_above)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
-        by_score = np.repeat(-(by_below + by_above)[: len(counts)], counts)
-        by_weight = np.bincount(features, by_score * values, len(weights)) + penalty * weights
+        by_weight = matrix.transposed_times(-(by_below + by_above)) + penalty * weights
         return loss + penalty / 2 * (weights**2).sum(), np.concatenate([by_weight, by_step])
 
     start = np.zeros(2**FEATURE_BITS + len(grades) - 1)
