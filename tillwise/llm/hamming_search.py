@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName
@@ -70,10 +70,12 @@ def nearest_codes(
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(corpus.count() / rows_per_shard), math.ceil(cores / blocks))
 
-    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         placed = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return placed.groupBy("shard", "block")
+        # Codes are small and searching is slow, so Spark must not merge the tasks by their bytes.
+        tasks = placed.selectExpr("id", "code", f"shard * {blocks} + block AS task")
+        return tasks.repartitionById(shards * blocks, "task").groupBy("task")
 
     ids = [df.schema["id"].dataType.simpleString() for df in (queries, corpus)]
     found = (
