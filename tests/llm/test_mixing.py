@@ -59,6 +59,16 @@ def test_extreme_weights_and_a_crowd_of_equal_sizes(spark):
     assert_same_rows(repeat_copies(mixed).select("doc_id"), expected)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_very_often_is_rounded_both_ways(spark, doc_id):
+    repeated = [(doc_id, "w " * 20, "en", "a", 40)] * 900
+    others = [(n, "w " * (5 + n % 50), "en", "b", 40) for n in range(100, 1900)]
+    docs = corpus.with_clashing_columns(corpus.table(spark, repeated + others, **corpus.DOCUMENT))
+    rows = mix_sources(docs, {"a": 1, "b": 6}).collect()
+    assert_balanced(rows)
+    assert_same_rows([row[: len(corpus.DOCUMENT)] for row in rows], repeated + others)
+
+
 def test_odd_rows(spark):
     offered = []
 

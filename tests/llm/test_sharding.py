@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.plan_shapes import plan_of
@@ -58,6 +59,16 @@ def test_rows_that_all_tie_are_still_cut_evenly(spark):
     assert_even_runs(hilbert_shards(corpus.documents(spark, ["w"] * 500), ["lang"], 7).collect(), 7)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_half_of_the_table_is_spread_over_tasks(spark, doc_id):
+    stored = [(doc_id, "en")] * 2000 + [(n, "en" if n % 2 else "de") for n in range(2000)]
+    rows = corpus.with_clashing_columns(corpus.table(spark, stored, doc_id="int", lang="string"))
+    found = hilbert_shards(rows, ["lang"], 7).withColumn("task", F.spark_partition_id()).collect()
+    assert_even_runs(found, 7)
+    assert Counter(row[:2] for row in found) == Counter(stored)
+    assert max(Counter(row.task for row in found).values()) < len(stored) / 4
+
+
 @pytest.mark.parametrize("shards", [3, 40])
 def test_odd_rows(spark, shards):
     found = hilbert_shards(corpus.odd_documents(spark), queries.SHARD_DIMENSIONS, shards).collect()

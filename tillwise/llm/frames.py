@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 from tillwise.llm.arrays import bounded_slices
+from tillwise.sources.scratch import materialize
 
 # Texts are worked on in pieces of about this size, which keeps temporary arrays small.
 BYTES_AT_ONCE = 2**20
@@ -29,6 +30,17 @@ def unpack(df: DataFrame, *results: str) -> DataFrame:
     return rows.withColumns({name: F.col(held)[name] for name in results}).drop(held)
 
 
+def told_apart(packed: DataFrame) -> DataFrame:
+    """Rows of `pack` with a ``serial`` that sorts them without a tie, even if they are equal.
+
+    They are stored, so that every later pass and retried task sees the same serials. Only equal
+    rows can trade places in a rerun.
+    """
+    content, number = F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id()
+    serial = F.struct(content.alias("content"), number.alias("number"))
+    return materialize(packed.withColumn("serial", serial))
+
+
 def per_text(measure: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Make a column function of ``measure(texts, *other_columns)``, which works on Arrow arrays.
 

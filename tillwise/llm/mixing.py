@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import DEFAULT_SEED, unit_draw
-from tillwise.llm.frames import pack, unpack
-from tillwise.operators.running import number_rows
+from tillwise.llm.frames import pack, told_apart, unpack
+from tillwise.operators.running import number_rows, running
 from tillwise.operators.skew import join_lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.tables import constant_table
 
 type Source = str | None
@@ -34,6 +34,7 @@ MAX_COPIES = 3
 MAX_STEPS = 100
 RELATIVE_ERROR = 1e-7
 
+_CELL = ["source", "size"]
 _TOKEN = r"[^\x20\x09-\x0D]+"
 # Tilts beyond which every document with a word has the highest rate, or a rate of zero.
 _TAKE_ALL, _TAKE_NONE = 50.0, -1000.0
@@ -59,8 +60,8 @@ def mix_sources(
 
     Null is a source like any other, and one without a weight has weight 0. A null or empty text
     has size 0 and is taken once; long texts count whole. A draw from the id, or from the text if
-    the id is null, breaks ties in size, so repeated rows are all rounded the same way. An empty
-    table gives an empty result.
+    the id is null, breaks ties in size. Repeated rows and ids each count as a document, and only as
+    many of them are rounded up as the target needs. An empty table gives an empty result.
     """
     text = F.col(text_col).cast("string")
     rows = pack(
@@ -70,8 +71,8 @@ def mix_sources(
         size=F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_TOKEN)).cast("bigint"),
         draw=unit_draw(F.coalesce(F.col(id_col).cast("string"), text), "mix", seed),
     )
-    sized = materialize(rows.drop("row"))
-    cells = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("docs")))
+    draws = materialize(rows.groupBy(*_CELL, "draw").agg(F.count("*").alias("repeats")))
+    cells = materialize(draws.groupBy(_CELL).agg(F.sum("repeats").alias("docs")))
     sizes = _source_sizes(cells)
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = source_targets(sizes, weights, share * sum(sizes.values()), max_copies)
@@ -80,10 +81,9 @@ def mix_sources(
     figures = ([[source], sizes[source], targets[source], tilts[source]] for source in sizes)
     layout = {"source_size": "bigint", "target": "double", "tilt": "double"}
     rated = _with_source_values(cells, figures, layout).withColumn("rate", _rate(max_copies))
-    mixed = join_lookup(rows, _rounded(rated, sized), ["source", "size"], row_key="draw")
-    extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    mixed = mixed.withColumn("copies", (F.floor("rate") + extra).cast("int"))
-    return unpack(mixed, "size", "source_size", "target", "rate", "copies")
+    rounded = _rounded(rated, draws)
+    release(draws, cells)
+    return unpack(_with_copies(rows, rounded), "size", "source_size", "target", "rate", "copies")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -180,9 +180,11 @@ def _solve_tilts(
     raise ArithmeticError(f"the rates of {len(searches)} sources did not converge")
 
 
-def _rounded(rated: DataFrame, sized: DataFrame) -> DataFrame:
+def _rounded(rated: DataFrame, draws: DataFrame) -> DataFrame:
     """The stored cells with ``last_draw``: documents that drew no more than it are rounded up.
 
+    If several drew just that, as repeated rows do, ``spare`` of them are not needed.
+
     Within a source, the fractions of a copy are carried from longer to shorter documents, so
     rounding errors cancel. A source of n words has at most ``sqrt(2 * n) + 1`` cells.
     """
@@ -190,9 +192,24 @@ def _rounded(rated: DataFrame, sized: DataFrame) -> DataFrame:
     owed = F.round(F.sum(F.col("docs") * (F.col("rate") % 1)).over(longest_first)).cast("bigint")
     extra = F.col("owed") - F.lag("owed", default=0).over(longest_first)
     cells = materialize(rated.withColumn("owed", owed).withColumn("extra", F.least(extra, "docs")))
-    ranked = number_rows(sized, ["source", "size"], ["draw"], "rank")
-    last = join_lookup(ranked, cells, ["source", "size"], row_key="draw").where(
-        F.col("rank") == F.greatest("extra", F.lit(1))
+    ranked = running(draws, _CELL, ["draw"], sums={"rank": "repeats"})
+    last = join_lookup(ranked, cells, _CELL, row_key="draw").where(
+        "greatest(extra, 1) BETWEEN rank - repeats + 1 AND rank"
     )
-    last_draw = F.when(F.col("extra") > 0, F.col("draw")).alias("last_draw")
-    return materialize(last.select("source", "size", "source_size", "target", "rate", last_draw))
+    cut = "if(extra > 0, draw, NULL) AS last_draw", "if(extra > 0, rank - extra, 0) AS spare"
+    rounded = materialize(last.selectExpr(*_CELL, "source_size", "target", "rate", *cut))
+    release(cells)
+    return rounded
+
+
+def _with_copies(rows: DataFrame, rounded: DataFrame) -> DataFrame:
+    """The packed rows with the figures of their `_rounded` cell, and their ``copies``."""
+    extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    mixed = join_lookup(rows, rounded, _CELL, row_key="draw")
+    mixed = mixed.withColumn("copies", (F.floor("rate") + extra).cast("int"))
+    if rounded.where("spare > 0").isEmpty():
+        return mixed
+    is_tied = F.expr("spare > 0 AND draw = last_draw")
+    tied = number_rows(told_apart(mixed.where(is_tied)), _CELL, ["serial"], "rank")
+    tied = tied.withColumn("copies", F.expr("copies - int(rank <= spare)"))
+    return mixed.where(~is_tied).unionByName(tied.drop("serial", "rank"))

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant_array
-from tillwise.llm.frames import pack, unpack
+from tillwise.llm.frames import pack, told_apart, unpack
 from tillwise.operators.running import running
+from tillwise.operators.skew import SAMPLED_ROWS_PER_PIECE, sample_for_pieces
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import write_table
 
@@ -36,8 +37,9 @@ def hilbert_shards(
     row's rough size, only keeps those runs even. The other passes read just the columns named.
 
     Null is the lowest value of a dimension. Ties on the curve go by id, null first, so a crowded
-    cell spans several shards. Repeated rows take consecutive slots. Texts of any length, empty or
-    null, are only carried along. With fewer rows than shards some shards are empty.
+    cell spans several shards. Repeated rows take consecutive slots, and very many of them are still
+    spread over tasks. Texts of any length, empty or null, are only carried along. With fewer rows
+    than shards some shards are empty, and an empty table gives an empty result.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("sharding needs a shard, a dimension, and at most 63 bits in all")
@@ -49,9 +51,10 @@ def hilbert_shards(
         return pa.array(hilbert_index(np.array([each.to_numpy() for each in cells]), bits))
 
     indexed = rows.withColumn("curve_index", curve_index(*_cells(rows, axes, bits))).drop(*axes)
+    indexed, order = _ordered(indexed, _crowded_ids(rows))
     counts = {"sums": {"place": F.lit(1)}, "totals": {"total": F.lit(1)}}
     placed = (
-        running(indexed, [], ["curve_index", "id"], row_size="size", **counts)
+        running(indexed, [], order, row_size="size", **counts)
         .withColumn("shard", F.expr(f"int((place - 1) * {shards} div total)"))
         .withColumn("slot", F.expr(f"place - 1 - (shard * total + {shards - 1}) div {shards}"))
     )
@@ -94,6 +97,22 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _crowded_ids(rows: DataFrame) -> list[int]:
+    """The hashes of the ids that fill a piece of work alone. There is at most one for a piece."""
+    sampled = sample_for_pieces(rows.select(F.xxhash64("id").alias("id"))).groupBy("id").count()
+    return [key for key, _ in sampled.where(F.col("count") > SAMPLED_ROWS_PER_PIECE).collect()]
+
+
+def _ordered(indexed: DataFrame, crowded_ids: list[int]) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns to sort them by, such that a cut can fall within a crowded id."""
+    order = ["curve_index", "id"]
+    if not crowded_ids:
+        return indexed, order
+    is_crowded = F.xxhash64("id").isin(crowded_ids)
+    crowded, others = told_apart(indexed.where(is_crowded)), indexed.where(~is_crowded)
+    return others.unionByName(crowded, allowMissingColumns=True), [*order, "serial"]
+
+
 def _cells(rows: DataFrame, axes: Sequence[str], bits: int) -> list[Column]:
     """Per axis, the cell of a row's value: its middle rank among all rows, scaled to ``bits``."""
 
