@@ -95,13 +95,34 @@ LAYOUTS = {
     "comments": """<div class=w><div class=x><h1>{title}</h1>{body}</div><div class=y>
         <div class=z>{noise}</div><div class=z>{noise}{noise}{noise}</div></div></div>""",
 }
+MISLEADING_LAYOUTS = {
+    "named page": """<html class=nav-open><body class=sidebar-left style="display:none">
+        <nav>{links}</nav><h1>{title}</h1>{body}""",
+    "named neighbour": """<div class="page has-sidebar"><div class="text tag-social"><h2>{title}
+        </h2>{body}</div><div class=sidebar>{noise}</div></div>""",
+    "named headline": "<main><h1 class=page-header><a class=header>{title}</a></h1>{body}</main>",
+    "wrapped headline": """<article><header><div><h1>{title}</h1></div><nav><h2>Go to</h2></nav>
+        </header>{body}</article>""",
+    "joined names": """<article><h1>{title}</h1><div class=adSlot>{noise}</div>{body}
+        <div id=sideBar>{noise}</div><ol class=commentlist><li>{noise}</ol></article>""",
+    "numbered classes": """<div class=c1>{noise}</div><div class=c2><h1>{title}</h1>{body}</div>
+        <div class=c3>{noise}</div>""",
+    "long thread": """<div class=x><h2>{title}</h2>{body}</div><div class=y><h3>Readers say</h3>
+        <div class=z>{noise}{noise}</div><div class=z>{noise}{noise}{noise}</div></div>""",
+    "form around": "<form><div><h2>{title}</h2>{body}</div></form>",
+    "long form": "<form><h2>Join us</h2>{fixed}{fixed}</form><div><h2>{title}</h2>{body}</div>",
+    "self-closed": """<svg><title/></svg><script src="a.js"/><h1>{title}</h1>
+        <i class="icon-share"/>{body}""",
+    "unclosed advert": "<span class=ad>Buy now<article><h1>{title}</h1>{body}</article>",
+}
+ALL_LAYOUTS = LAYOUTS | MISLEADING_LAYOUTS
 
 
-@pytest.mark.parametrize("layouts", [*zip(LAYOUTS), tuple(LAYOUTS)], ids=[*LAYOUTS, "all"])
-def test_the_article_is_found_under_each_template_and_on_a_host_with_all(layouts):
+@pytest.mark.parametrize("layouts", [*zip(ALL_LAYOUTS), tuple(LAYOUTS)], ids=[*ALL_LAYOUTS, "mix"])
+def test_the_article_is_found_under_each_template_and_on_a_host_with_many(layouts):
     articles = [[prose(9 * n + i, 40 if i else 4) for i in range(2 + n % 3)] for n in range(6)]
     sources = [
-        LAYOUTS[layout].format(
+        ALL_LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{block}</p>" for block in blocks),
             links="".join(f"<a href=/>{prose(n + i, 3)}</a> " for i in range(5)),
@@ -116,6 +137,24 @@ def test_the_article_is_found_under_each_template_and_on_a_host_with_all(layouts
     assert texts_of(sources) == ["\n".join(blocks) for blocks in articles] * len(layouts)
 
 
+@pytest.mark.parametrize(
+    "block",
+    [
+        "<h2 class=section-header>kept</h2>",
+        "<h2 id=related-work>kept</h2>",
+        "<table><tr class=header><th>kept</table>",
+        "<pre><code><span class=hljs-comment>kept</span></code></pre>",
+    ],
+)
+def test_parts_of_an_article_that_are_named_like_furniture_stay(block):
+    assert texts_of([f"<article><h1>Title</h1>{block}<p class=ad>gone"]) == ["Title\nkept"]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    source = "<nav>menu</nav><form><h2>Sign in</h2><p>Give your name</form><div class=ad>Buy</div>"
+    assert texts_of([source]) + texts_of([source] * 4) == [""] * 5
+
+
 def test_a_free_form_body_keeps_every_kind_of_block_and_the_wrapper_small():
     rng = random.Random(2)
     kinds = ["<p>{}</p>"] * 4 + [

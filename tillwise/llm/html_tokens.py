@@ -6,6 +6,7 @@ Inline tags become part of the text around them. What a browser would not show i
 import html
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 TEXT, END = "#", "/"
 # Ends the label of an element whose tag, role or name says that it is not content.
@@ -19,11 +20,17 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre "
     "section summary table td th tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "iframe|noscript|script|style|textarea|title"
 _PLAIN_BOXES = frozenset({"div", "section", "td"})
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_WHOLE_PAGE = frozenset({"html", "body"})
+_OPENS_ARTICLE = frozenset({"article", "main", "h1"})
+_CODE = frozenset({"code", "pre"})
+# Only these can be a page's header. Elsewhere that name marks a heading, or a table's first row.
+_MAY_BE_HEADER = frozenset("center div p section table ul".split())
 # The open siblings that a start tag ends, and the parents that shield them from it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -36,14 +43,22 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|discussion|footer|header|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|share|sidebar|social|sponsor\w*"
-    r"|subscribe|widget)(?![a-z])"
+    r"(?<![a-z])(?:main|page|site|sub|top)?"
+    r"(?:ads?|adsbygoogle|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
+    r"|contentinfo|cookies?|discussion|disqus|footer|header|masthead|menu|modal|nav|navigation"
+    r"|newsletter|notice|pagination|popup|promo|related|replies|share|side-?bar|social|sponsor\w*"
+    r"|subscribe|widget)"
+    r"(?:area|bar|box|links|list|slot|unit|wrap)?(?![a-z])"
 )
+# A name such as ``has-sidebar`` or ``tag-social`` speaks of a neighbour or a topic instead.
+_INDIRECT_NAME = re.compile(
+    r"(?<![a-z])(?:has|no|with|without)[-_]\S*|(?<!\S)(?:above|below|category|tag)[-_][a-z]*"
+)
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | ({_RAW_TEXT})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+            | ({_RAW_TEXT})(?=[\s/>])(?!/>|[^>]*+(?<=["'\s]/))
+              .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
             | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
             | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -53,7 +68,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A reference with more digits than any character has, which Python would refuse to convert.
 _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8}+)\d*+(?<=\d{9})")
+# Digits as in ``post-7`` differ from page to page, but those of a class like ``col2`` do not.
+_NOT_IN_LABEL = re.compile("[^a-z_-]")
+_NUMBERED_CLASS = re.compile("[a-z]+[0-9]{1,2}")
 _LABEL_LETTERS = 40
+_REMEMBERED_NAMES = 4_096
 
 
 @dataclass
@@ -85,15 +104,29 @@ def tag_of(label: str) -> str:
     return label.removesuffix(FURNITURE).partition(".")[0]
 
 
-def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's first name without digits, whether it is furniture, and whether it is hidden."""
-    if not _TELLING.search(attributes):
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's name in a label, whether it is furniture, and whether it is hidden."""
+    if tag in _WHOLE_PAGE or not _TELLING.search(attributes):
         return "", False, False
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(kind, "") for kind in ("role", "class", "id"))
-    hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
-    first = re.sub("[^a-z_-]", "", "".join(names.split()[:1]))[:_LABEL_LETTERS]
-    return first, bool(_FURNITURE_NAME.search(names)), hidden
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "").lower()))
+    return *_read_names(tag, *(values.get(kind, "") for kind in ("role", "class", "id"))), hidden
+
+
+@lru_cache(_REMEMBERED_NAMES)
+def _read_names(tag: str, role: str, classes: str, own_id: str) -> tuple[str, bool]:
+    """The part of an element's first name that all pages share, and whether any means furniture."""
+    # The id of a heading is usually made from its own words, as in ``related-work``.
+    if tag in HEADINGS and not _FURNITURE_NAME.fullmatch(own_id.lower()):
+        own_id = ""
+    names = f"{role} {classes} {own_id}"
+    first = "".join(names.lower().split()[:1])
+    if not (classes and _NUMBERED_CLASS.fullmatch(first)):
+        first = _NOT_IN_LABEL.sub("", first)
+    direct = _INDIRECT_NAME.sub("", _CAMEL_HUMP.sub("-", names).lower())
+    if tag not in _MAY_BE_HEADER:
+        direct = direct.replace("header", "")
+    return first[:_LABEL_LETTERS], bool(_FURNITURE_NAME.search(direct))
 
 
 class _Reader:
@@ -105,6 +138,7 @@ class _Reader:
         self._places: dict[str, list[int]] = {}
         self._depth = 0
         self._hidden_from: int | None = None
+        self._hidden_by_name = False
         self._line: list[str] = []
         self._lines: list[str] = []
         self._link_chars = 0
@@ -118,23 +152,28 @@ class _Reader:
                 self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in _UNSEEN and attributes.endswith("/"):
-            if tag in ("br", "hr"):
-                self._break_line()
-            return
         is_block = tag in _BLOCKS
         if is_block or tag == "a":
             self._end_implied(tag)
-        name, is_furniture, hidden = _describe(attributes)
+        elif tag in _VOID or attributes.endswith("/"):
+            if tag in ("br", "hr"):
+                self._break_line()
+            return
+        # An inline advert that was never closed must not swallow the article after it.
+        if self._hidden_by_name and tag in _OPENS_ARTICLE:
+            self._hidden_from = None
+        name, is_furniture, hidden = _describe(tag, attributes)
         if self._hidden_from is None and is_block:
             self._end_text()
-        is_furniture = is_furniture or tag in _FURNITURE_TAGS
+        # Highlighted code calls its own parts comments and the like.
+        is_furniture = tag in _FURNITURE_TAGS or is_furniture and self._innermost(_CODE) < 0
         listed = is_block and self._depth < MAX_DEPTH and self._hidden_from is None and not hidden
         if listed:
             self._emit((f"{tag}.{name}" if name else tag) + FURNITURE * is_furniture)
             self._depth += 1
         elif self._hidden_from is None and (hidden or is_furniture or tag in _UNSEEN):
             self._hidden_from = len(self._open)
+            self._hidden_by_name = not (hidden or tag in _UNSEEN)
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, listed))
 

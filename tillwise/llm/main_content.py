@@ -5,10 +5,12 @@ keeps its headline. Link lists and fixed template text inside it are dropped as
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
-from tillwise.llm.html_tokens import FURNITURE, TEXT, tag_of
+from tillwise.llm.html_tokens import FURNITURE, HEADINGS, TEXT, tag_of
 from tillwise.llm.wrappers import GROUP, Slot, Term
 
 # A text belongs to the template if it was the same on this many pages and this share of them all.
@@ -21,7 +23,6 @@ LINKS_SHARE = 0.9
 
 _BOXES = frozenset({"div", "section", "ul"})
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _LANDMARKS = frozenset({"article", "main"})
 _ARTICLE_NAME = re.compile("article|content|entry|main|post|story")
 
@@ -43,6 +44,11 @@ class _Part:
     def tag(self) -> str:
         return tag_of(self.label)
 
+    @property
+    def is_thread(self) -> bool:
+        """Whether it lists records under a fixed caption."""
+        return self.lists_records and not self.children[0].changing
+
     @cached_property
     def weight(self) -> float:
         return _weight(self.slots)
@@ -90,28 +96,55 @@ def _without_furniture(term: Term, whole: float, in_article: bool) -> _Part:
         slots = [term.slot] if term.slot.places else []
         return _Part(TEXT, [], slots, set() if term.slot.constant else {TEXT})
     tag, terms = tag_of(term.label), term.children()
-    if "header" in term.label and in_article:
-        terms = [child for child in terms if tag_of(child.label) in _HEADINGS]
-    elif term.label.endswith(FURNITURE) and not _frames_the_page(term, whole):
-        terms = []
+    if term.label.endswith(FURNITURE):
+        if "header" in term.label and in_article:
+            terms = list(_headings(term))
+        elif not _frames_the_page(term, whole):
+            terms = []
     in_article = in_article or bool(_ARTICLE_NAME.search(term.label))
     parts = (_without_furniture(child, whole, in_article) for child in terms)
     children = [part for part in parts if part.slots]
     changing = set().union(*(child.changing for child in children))
     slots = [slot for child in children for slot in child.slots]
-    repeated = (tag_of(x.label) for part in term.parts if part.label == GROUP for x in part.parts)
-    lists_records = not _CONTAINERS.isdisjoint(repeated)
-    return _Part(term.label, children, slots, changing and changing | {tag}, lists_records)
+    return _Part(term.label, children, slots, changing and changing | {tag}, _lists_records(term))
+
+
+def _lists_records(term: Term) -> bool:
+    """Whether an element repeats a container, as a group or equally often on every page."""
+    grouped = [each for part in term.parts if part.label == GROUP for each in part.parts]
+    doubled = [one for one, other in pairwise(term.parts) if one.label == other.label]
+    return any(tag_of(each.label) in _CONTAINERS for each in grouped + doubled)
+
+
+def _headings(term: Term) -> Iterator[Term]:
+    """The outermost headings inside an element, except those of furniture within it."""
+    for child in term.children():
+        if tag_of(child.label) in HEADINGS:
+            yield child
+        elif "header" in child.label or not child.label.endswith(FURNITURE):
+            yield from _headings(child)
 
 
 def _frames_the_page(term: Term, whole: float) -> bool:
     """Whether supposed furniture, such as a form around everything, has the article inside."""
     tag = tag_of(term.label)
-    if tag not in _CONTAINERS or {"h1", "main"}.isdisjoint(tag_of(x.label) for x in term.walk()):
+    inside = {tag_of(each.label) for each in term.walk()}
+    has_article = {"h1", "main"} & inside or tag == "form" and {"h2", "p"} <= _changing_tags(term)
+    if tag not in _CONTAINERS or not has_article:
         return False
     return tag in _LANDMARKS or _weight(_filled_slots(term)) > whole / 2
 
 
+def _changing_tags(term: Term) -> set[str]:
+    """The tags inside an element whose own text was seen to differ between pages."""
+    return {
+        tag_of(element.label)
+        for element in term.walk()
+        for child in element.children()
+        if child.slot and child.slot.pages >= TEMPLATE_PAGES and not child.slot.constant
+    }
+
+
 def _narrower(part: _Part) -> _Part | None:
     """The child, or the headline and child, that hold the whole article, if there are such."""
     if part.tag == "article":
@@ -120,6 +153,13 @@ def _narrower(part: _Part) -> _Part | None:
     if len(part.children) == 1:
         return _only(containers)
 
+    # Beside a text with a heading of its own, a thread is its comments, however long they are.
+    others = [child for child in part.children if not (child.tag in _BOXES and child.is_thread)]
+    is_headed = "h1" not in part.changing and any("h2" in child.changing for child in others)
+    if is_headed and len(others) < len(part.children):
+        slots = [slot for child in others for slot in child.slots]
+        return replace(part, children=others, slots=slots)
+
     def heavy(children: list[_Part], share: float) -> _Part | None:
         return _only([child for child in children if child.body_weight > share * part.weight])
 
@@ -132,7 +172,7 @@ def _narrower(part: _Part) -> _Part | None:
         return with_headline
     if landmark and heavy(landmarks, HEADLINED_SHARE) and len(part.children) > len(headlined) + 1:
         return replace(part, children=[*headlined, landmark])
-    has_prose = any(child.changing and child.tag in _HEADINGS | {"p"} for child in part.children)
+    has_prose = any(child.changing and child.tag in HEADINGS | {"p"} for child in part.children)
     return None if headlined or has_prose else heavy(containers, MAJOR_SHARE)
 
 
@@ -154,5 +194,4 @@ def _is_clutter(part: _Part, drop_template: bool) -> bool:
         return False
     chars = sum(slot.chars for slot in part.slots)
     is_links = sum(slot.link_chars for slot in part.slots) > LINKS_SHARE * chars
-    is_thread = part.lists_records and not part.children[0].changing
-    return is_links or drop_template and (is_thread or not part.changing)
+    return is_links or drop_template and (part.is_thread or not part.changing)
