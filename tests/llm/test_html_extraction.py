@@ -142,6 +142,7 @@ def test_the_article_is_found_under_each_template_and_on_a_host_with_many(layout
     [
         "<h2 class=section-header>kept</h2>",
         "<h2 id=related-work>kept</h2>",
+        "<p class=subheader>kept</p>",
         "<table><tr class=header><th>kept</table>",
         "<pre><code><span class=hljs-comment>kept</span></code></pre>",
     ],

@@ -43,7 +43,7 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:main|page|site|sub|top)?"
+    r"(?<![a-z])(?:main|page|site|top)?"
     r"(?:ads?|adsbygoogle|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|discussion|disqus|footer|header|masthead|menu|modal|nav|navigation"
     r"|newsletter|notice|pagination|popup|promo|related|replies|share|side-?bar|social|sponsor\w*"
