@@ -32,6 +32,12 @@ def texts_of(sources: list[str]) -> list[str]:
     return [html_extraction.main_text(tokenize(source), encoded) for source in sources]
 
 
+def assert_texts_on_one_host(spark, cases: list[tuple[str, str]]) -> None:
+    rows = [(n, f"http://one.example/{n}", source) for n, (source, _) in enumerate(cases)]
+    found = extract_main_text(corpus.table(spark, rows, **PAGE)).select("page_id", "text")
+    assert [text for _, text in sorted(found.collect())] == [text for _, text in cases]
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
@@ -188,6 +194,47 @@ def test_copies_of_one_page_do_not_turn_its_content_into_a_template():
     assert texts_of([special] * 3 + others)[0] == "Special\nIntro\nOnly here"
 
 
+@pytest.mark.parametrize(
+    ("frame", "pages_per_name", "broadcast_bytes"),
+    [
+        ("<div class={name}>{page}</div>", 3, skew.BROADCAST_BYTES),
+        ("<nav><p class={name}>Menu</nav>{page}", 1, 0),
+    ],
+    ids=["many templates", "names of single pages"],
+)
+def test_every_page_of_a_host_with_a_very_large_wrapper_is_aligned(
+    spark, monkeypatch, frame, pages_per_name, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    names = ["".join(letters) for letters in product("bcfgjkqvwxz", repeat=3)]
+    notice = "<div class=b><h1>{title}</h1>{body}<div class=c>Tell a friend</div></div>"
+    layouts, cases = [ALL_LAYOUTS["table"], ALL_LAYOUTS["form around"], notice], []
+    for n in range(1_200):
+        title, body, kind = prose(n, 4), prose(5_000 + n, 30), n // pages_per_name
+        page = layouts[kind % 3].format(
+            title=title, body=f"<p>{body}</p>", fixed=f"<p>{prose(0, 90)}</p>", links="<a>Up</a>"
+        )
+        cases.append((frame.format(name=names[kind], page=page), f"{title}\n{body}"))
+    assert_texts_on_one_host(spark, [*cases, (None, "")])
+
+
+def test_pages_that_are_each_larger_than_a_trunk_are_aligned(spark):
+    menu = "<nav>" + "<p>Menu" * html_extraction.MAX_TERMS + "</nav>"
+    source = menu + "<form><div><h2>Title {0}</h2><p>Body {0}</div></form>"
+    assert_texts_on_one_host(spark, [(source.format(n), f"Title {n}\nBody {n}") for n in range(4)])
+
+
+@settings(deadline=None)
+@given(st.lists(TAG_SOUP, min_size=1, max_size=4), st.integers(1, 9))
+def test_a_split_wrapper_loses_no_term(sources, max_terms):
+    whole = wrappers.decode(wrappers.encode(wrapper_of(*sources)))
+    trunk, branches = wrappers.split(whole, max_terms)
+    assert len(list(wrappers.graft(trunk).walk())) <= max_terms
+    assert wrappers.graft(trunk, *branches.values()) == whole
+    asked = {path for source in sources for path in wrappers.paths(tokenize(source).tokens)}
+    assert set(branches) <= asked
+
+
 def test_stored_pages_give_their_article_element(spark, medium_dir):
     expected = []
     for page_id, url, source in corpus.query("FROM pages", medium_dir):

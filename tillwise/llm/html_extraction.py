@@ -3,6 +3,9 @@
 All pages of a host shape its wrapper (see `wrappers`), whose slots record how much text they held,
 how much of it was links, and whether it ever changed. A page is then matched against the wrapper,
 and `main_content` picks the slots that hold its article.
+
+A wrapper may have any size. A large one is stored as a trunk of its most common terms and a branch
+for each other path of labels, and a page gets the trunk and the branches for its own paths.
 """
 
 import zlib
@@ -16,41 +19,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import wrappers
-from tillwise.llm.frames import pack, unpack
+from tillwise.llm.frames import pack, per_text, unpack
 from tillwise.llm.html_tokens import Page, tokenize
 from tillwise.llm.main_content import content_places
 from tillwise.llm.wrappers import Slot, Term
 from tillwise.operators.skew import join_lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A host's layouts are folded in this many parts first, so no task sees all of a large host.
 PARTS_PER_HOST = 256
-# A wrapper stops growing at this size. A page that it does not cover is its own wrapper.
+# So many terms of a wrapper go to every page of its host. The others go to pages that need them.
 MAX_TERMS = 2_000
 
 _ROWS_AT_ONCE = 1_000
 _REMEMBERED_LAYOUTS = 2_048
+_PART = "host string, part bigint, wrapper binary"
+_STORED = "host string, wrapper binary, expression string, is_trunk boolean, path binary"
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """A stored table of each ``host``, its ``wrapper``, and that wrapper's ``expression`` to read.
 
+    That row has an empty ``path``. If it ``is_trunk``, the wrapper has over `MAX_TERMS` terms, and
+    the host has one more row for each ``path`` that the trunk lacks.
+
     Only token streams and counts are shuffled, after each task has added up the pages that have the
     same stream. The result does not depend on the order or the partitioning of ``pages``.
     """
     sources = pages.select(_host(url_col).alias("host"), _source(html_col).alias("html"))
     layouts = sources.mapInArrow(_layouts, "host string, tokens string, slots array<bigint>")
     parts = layouts.withColumn("part", F.pmod(F.xxhash64("tokens"), F.lit(PARTS_PER_HOST)))
-    layout = "host string, part bigint, wrapper binary, expression string"
     inferred = (
         parts.repartition("host", "part")
         .sortWithinPartitions("host", "part", "tokens")
-        .mapInArrow(_fold_layouts, layout)
+        .mapInArrow(_fold_layouts, _PART)
         .repartition("host")
         .sortWithinPartitions("host", "part")
-        .mapInArrow(_fold_parts, layout)
+        .mapInArrow(_fold_parts, _STORED)
     )
-    return materialize(inferred.drop("part"))
+    return materialize(inferred)
 
 
 def extract_main_text(
@@ -67,19 +74,53 @@ def extract_main_text(
     """
     known = infer_wrappers(pages, url_col, html_col) if known is None else known
     rows = pack(pages, host=_host(url_col), html=_source(html_col), key=F.hash(url_col, html_col))
-    matched = join_lookup(rows, known.select("host", "wrapper"), ["host"], row_key="key")
+    matched = _with_wrappers(rows, known)
 
     @F.arrow_udf("string")
-    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         main_places = lru_cache(_REMEMBERED_LAYOUTS)(_main_places)
-        for sources, encoded in batches:
-            texts = [
-                main_text(tokenize(source.as_py()), wrapper.as_py(), main_places)
-                for source, wrapper in zip(sources, encoded)
-            ]
+        grafted = lru_cache(_REMEMBERED_LAYOUTS)(_grafted)
+
+        def text_of(source: str | None, wrapper: bytes | None, branches: list | None) -> str:
+            wrapper = wrapper if branches is None else grafted(wrapper, *branches)
+            return main_text(tokenize(source), wrapper, main_places)
+
+        for columns in batches:
+            texts = [text_of(*(value.as_py() for value in row)) for row in zip(*columns)]
             yield pa.array(texts, pa.string())
 
-    return unpack(matched.withColumn("text", main_texts("html", "wrapper")), "text")
+    return unpack(matched.withColumn("text", main_texts("html", "wrapper", "branches")), "text")
+
+
+def _with_wrappers(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the host's ``wrapper`` and, where that is a trunk, the ``branches`` that a page needs."""
+    is_branch = F.length("path") > 0
+    hosts = known.where(~is_branch).select("host", "wrapper", "is_trunk")
+    if hosts.where("is_trunk").isEmpty():
+        matched = join_lookup(rows, hosts, ["host"], row_key="key")
+        return matched.withColumn("branches", F.lit(None).cast("array<binary>"))
+
+    matched = join_lookup(rows, materialize(hosts), ["host"], row_key="key")
+    matched = matched.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    paths = F.explode_outer(per_text(_paths, "array<binary>")("html")).alias("path")
+    wanted = materialize(matched.where("is_trunk").select("host", "digest", paths, "key"))
+    branches = known.where(is_branch).select("host", "path", "wrapper")
+    found = join_lookup(wanted, branches, ["host", "path"], row_key="key", how="inner")
+    gathered = F.sort_array(F.collect_set("wrapper")).alias("branches")
+    needed = materialize(found.groupBy("host", "digest").agg(gathered))
+    release(wanted)
+    return join_lookup(matched, needed, ["host", "digest"], row_key="key").withColumn(
+        "branches", F.when(F.col("is_trunk"), F.coalesce("branches", F.array()))
+    )
+
+
+def _paths(sources: pa.Array) -> pa.ListArray:
+    paths = [wrappers.paths(tokenize(source).tokens) for source in sources.to_pylist()]
+    return pa.array(paths, pa.list_(pa.binary()))
+
+
+def _grafted(trunk: bytes, *branches: bytes) -> bytes:
+    return wrappers.encode(wrappers.graft(trunk, *branches))
 
 
 def _main_places(encoded: bytes | None, tokens: str) -> list[int] | None:
@@ -138,17 +179,22 @@ def _layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fold(terms: Iterable[Term]) -> Term:
-    def widen(wrapper: Term, term: Term) -> Term:
-        wider = wrappers.generalize(wrapper, term) if wrapper.parts else term
-        return wider if sum(1 for _ in wider.walk()) <= MAX_TERMS else wrapper
+    """The wrapper of all terms. Short runs are folded first, so that it takes no quadratic time."""
+    runs, is_open = [], False
+    for term in terms:
+        runs.append(wrappers.generalize(runs.pop(), term) if is_open and runs[-1].parts else term)
+        is_open = _is_small(runs[-1])
+    return wrappers.generalize_all([run for run in runs if run.parts] or runs)
 
-    return reduce(widen, terms, Term(wrappers.ROOT))
 
+def _is_small(wrapper: Term) -> bool:
+    return sum(1 for _ in wrapper.walk()) <= MAX_TERMS
 
-def _wrapper_batches(folded: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    rows = ((host, part, wrappers.encode(term), term.expression()) for host, part, term in folded)
+
+def _batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in schema.split(",")]
     for batch in batched(rows, _ROWS_AT_ONCE):
-        yield pa.record_batch(list(zip(*batch)), ["host", "part", "wrapper", "expression"])
+        yield pa.record_batch(list(zip(*batch)), names)
 
 
 def _fold_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +205,18 @@ def _fold_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield wrappers.literal(tokens.split(), slots)
 
     parts = groupby(_rows(batches), itemgetter("host", "part"))
-    return _wrapper_batches((*key, _fold(literals(rows))) for key, rows in parts)
+    return _batches(((*key, wrappers.encode(_fold(literals(rows)))) for key, rows in parts), _PART)
 
 
 def _fold_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _wrapper_batches(
-        (host, 0, _fold(wrappers.decode(row["wrapper"]) for row in rows))
-        for host, rows in groupby(_rows(batches), itemgetter("host"))
-    )
+    def stored() -> Iterator[tuple]:
+        for host, rows in groupby(_rows(batches), itemgetter("host")):
+            wrapper = _fold(wrappers.decode(row["wrapper"]) for row in rows)
+            if _is_small(wrapper):
+                yield host, wrappers.encode(wrapper), wrapper.expression(), False, b""
+            else:
+                trunk, branches = wrappers.split(wrapper, MAX_TERMS)
+                yield host, trunk, wrappers.graft(trunk).expression(), True, b""
+                yield from ((host, branch, "", False, path) for path, branch in branches.items())
+
+    return _batches(stored(), _STORED)

@@ -6,12 +6,13 @@ came just before, and optional otherwise (Crescenzi, Mecca and Merialdo, 2001).
 in the same way, so a site's pages can be folded in any number of parts.
 """
 
+import hashlib
 import json
 import zlib
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import starmap
+from itertools import count, starmap
 from typing import NamedTuple
 
 from tillwise.llm.html_tokens import END, TEXT
@@ -103,9 +104,14 @@ def generalize(left: Term, right: Term, same_pages: bool = False) -> Term:
     return Term(left.label, _align(left.parts, right.parts, same_pages), optional)
 
 
+def generalize_all(terms: Sequence[Term]) -> Term:
+    """A wrapper that matches whatever any of one or more wrappers of different pages matches."""
+    return _folded(terms, same_pages=False)
+
+
 def encode(wrapper: Term) -> bytes:
     """A compact form to store."""
-    return zlib.compress(json.dumps(wrapper).encode())
+    return _packed(wrapper)
 
 
 def decode(encoded: bytes) -> Term:
@@ -114,7 +120,73 @@ def decode(encoded: bytes) -> Term:
     def term(label: str, parts: list, optional: bool, slot: list | None) -> Term:
         return Term(label, tuple(starmap(term, parts)), optional, slot and Slot(*slot[:-1]))
 
-    return term(*json.loads(zlib.decompress(encoded)))
+    return term(*_unpacked(encoded))
+
+
+def paths(tokens: Iterable[str]) -> list[bytes]:
+    """A digest of each distinct chain of labels from the root to a token of a balanced stream."""
+    around, seen = [b""], set()
+    for token in tokens:
+        if token == END:
+            around.pop()
+        else:
+            seen.add(path := _path(around[-1], token))
+            if token != TEXT:
+                around.append(path)
+    return sorted(seen)
+
+
+def split(wrapper: Term, max_terms: int) -> tuple[bytes, dict[bytes, bytes]]:
+    """A trunk of up to ``max_terms`` terms that most pages share, and all others by their `paths`.
+
+    Each term is stored under its number in the wrapper, with the number of its parent.
+    """
+    pieces, pages, numbers = defaultdict(dict), Counter(), count(1)
+
+    def visit(term: Term, path: bytes, parent: int) -> int:
+        number, most = next(numbers), term.slot.pages if term.slot else 0
+        pieces[path][number] = parent, term._replace(parts=())
+        for part in term.parts:
+            holder = next(numbers) if part.label == GROUP else number
+            for member in part.members():
+                inner = _path(path, member.label)
+                if part.label == GROUP:
+                    pieces[inner][holder] = number, part._replace(parts=())
+                most = max(most, visit(member, inner, holder))
+        pages[path] = max(pages[path], most)
+        return most
+
+    visit(wrapper, b"", 0)
+    trunk = pieces.pop(b"")
+    # The sort is stable, so no path comes before that of its parent.
+    for path in sorted(pieces, key=lambda path: -pages[path]):
+        if pages[path] < 2 or len(trunk) + len(pieces[path]) > max_terms:
+            break
+        trunk |= pieces.pop(path)
+    return _packed(trunk), {path: _packed(piece) for path, piece in pieces.items()}
+
+
+def graft(trunk: bytes, *branches: bytes) -> Term:
+    """The trunk from `split`, with these of its branches back in their places."""
+    terms = {int(n): term for piece in (trunk, *branches) for n, term in _unpacked(piece).items()}
+    inside = defaultdict(list)
+    for number in sorted(terms, reverse=True):
+        parent, (label, _, optional, slot) = terms[number]
+        parts = tuple(reversed(inside.pop(number, ())))
+        inside[parent].append(Term(label, parts, optional, slot and Slot(*slot[:-1])))
+    return inside[0][0]
+
+
+def _path(parent: bytes, label: str) -> bytes:
+    return hashlib.blake2b(parent + label.encode(), digest_size=16).digest()
+
+
+def _packed(value: tuple | dict) -> bytes:
+    return zlib.compress(json.dumps(value).encode())
+
+
+def _unpacked(encoded: bytes) -> list | dict:
+    return json.loads(zlib.decompress(encoded))
 
 
 def _labels(term: Term) -> set[str]:
