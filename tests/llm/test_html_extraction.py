@@ -194,6 +194,15 @@ def test_copies_of_one_page_do_not_turn_its_content_into_a_template():
     assert texts_of([special] * 3 + others)[0] == "Special\nIntro\nOnly here"
 
 
+@pytest.mark.parametrize("unseen", ["", "<!-- visit {} -->"], ids=["exact", "but for a comment"])
+def test_copies_that_are_a_third_of_a_host_count_as_one_page(spark, unseen):
+    notice = "<div class=c>Tell a friend</div>"
+    special = f"<h1>Special</h1><p>Intro</p><div class=box>Only here</div>{notice}{unseen}"
+    cases = [(special.format(n), "Special\nIntro\nOnly here") for n in range(10)]
+    cases += [(f"<h1>Title {n}</h1><p>Body {n}{notice}", f"Title {n}\nBody {n}") for n in range(20)]
+    assert_texts_on_one_host(spark, cases)
+
+
 @pytest.mark.parametrize(
     ("frame", "pages_per_name", "broadcast_bytes"),
     [

@@ -33,6 +33,7 @@ MAX_TERMS = 2_000
 
 _ROWS_AT_ONCE = 1_000
 _REMEMBERED_LAYOUTS = 2_048
+_LAYOUT = "host string, tokens string, slots array<bigint>"
 _PART = "host string, part bigint, wrapper binary"
 _STORED = "host string, wrapper binary, expression string, is_trunk boolean, path binary"
 
@@ -43,11 +44,11 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     That row has an empty ``path``. If it ``is_trunk``, the wrapper has over `MAX_TERMS` terms, and
     the host has one more row for each ``path`` that the trunk lacks.
 
-    Only token streams and counts are shuffled, after each task has added up the pages that have the
-    same stream. The result does not depend on the order or the partitioning of ``pages``.
+    Pages of a host that show the same texts in the same layout count once. Only token streams and
+    counts are shuffled. The result does not depend on the order or the partitioning of ``pages``.
     """
     sources = pages.select(_host(url_col).alias("host"), _source(html_col).alias("html"))
-    layouts = sources.mapInArrow(_layouts, "host string, tokens string, slots array<bigint>")
+    layouts = sources.mapInArrow(_evidence, _LAYOUT).distinct().mapInArrow(_layouts, _LAYOUT)
     parts = layouts.withColumn("part", F.pmod(F.xxhash64("tokens"), F.lit(PARTS_PER_HOST)))
     inferred = (
         parts.repartition("host", "part")
@@ -163,19 +164,33 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
+def _evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page: its token stream and the size and hash of each text. Copies give equal rows."""
+    for rows in batched(_rows(batches), _ROWS_AT_ONCE):
+        pages = ((row["host"], tokenize(row["html"])) for row in rows)
+        yield _layout_batch((host, " ".join(page.tokens), _own_slots(page)) for host, page in pages)
+
+
 def _layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, host and token stream: the evidence of its slots, as four numbers each."""
+    """Per batch, host and token stream: the evidence of its pages, added up."""
     for batch in filter(len, batches):
         seen: dict[tuple[str, str], list[Slot]] = {}
         for row in _rows([batch]):
-            page = tokenize(row["html"])
-            key = row["host"], " ".join(page.tokens)
-            slots = [slot._replace(places=()) for slot in _own_slots(page)]
+            key, slots = (row["host"], row["tokens"]), _slots(row)
             seen[key] = list(map(Slot.merged, seen[key], slots)) if key in seen else slots
-        numbers = [[number for slot in slots for number in slot[:4]] for slots in seen.values()]
-        hosts, tokens = zip(*seen)
-        evidence = pa.array(numbers, pa.list_(pa.int64()))
-        yield pa.record_batch({"host": hosts, "tokens": tokens, "slots": evidence})
+        yield _layout_batch((*key, slots) for key, slots in seen.items())
+
+
+def _layout_batch(layouts: Iterable[tuple[str, str, list[Slot]]]) -> pa.RecordBatch:
+    """Hosts and token streams with their slots, as four numbers each."""
+    hosts, tokens, evidence = zip(*layouts)
+    numbers = [[number for slot in slots for number in slot[:4]] for slots in evidence]
+    slots = pa.array(numbers, pa.list_(pa.int64()))
+    return pa.record_batch({"host": hosts, "tokens": tokens, "slots": slots})
+
+
+def _slots(row: dict) -> list[Slot]:
+    return [Slot(*four) for four in batched(row["slots"], 4)]
 
 
 def _fold(terms: Iterable[Term]) -> Term:
@@ -200,7 +215,7 @@ def _batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
 def _fold_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def literals(rows: Iterable[dict]) -> Iterator[Term]:
         for tokens, alike in groupby(rows, itemgetter("tokens")):
-            evidence = ([Slot(*four) for four in batched(row["slots"], 4)] for row in alike)
+            evidence = map(_slots, alike)
             slots = reduce(lambda ours, theirs: list(map(Slot.merged, ours, theirs)), evidence)
             yield wrappers.literal(tokens.split(), slots)
 

@@ -14,7 +14,7 @@ from tillwise.llm.html_tokens import FURNITURE, HEADINGS, TEXT, tag_of
 from tillwise.llm.wrappers import GROUP, Slot, Term
 
 # A text belongs to the template if it was the same on this many pages and this share of them all.
-# A few copies of one page do not make its content a template.
+# Wrappers count the copies of a page once, so these do not make its content a template.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.2
 # The share of its parent's text that makes an element the article: with a headline, and without.
 HEADLINED_SHARE, MAJOR_SHARE = 0.2, 0.6
