@@ -1,5 +1,7 @@
 """The abusive texts here are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,6 +52,16 @@ def test_an_unknown_slur_is_learned_and_odd_rows_are_scored(spark):
     assert score_toxicity(buried, model).first().predicted == 1
 
 
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    slurs = ["".join(letters) for letters in product("bcfgjkqv", repeat=5)]
+    texts = [f"{' '.join(slurs)} {ending}" for ending in ("one", "two zorp", "three zorp")]
+    docs = documents(spark, texts)
+    lexicon = fit_toxicity(docs, docs.selectExpr("doc_id", "1 AS toxic")).lexicon
+    assert len({*slurs, "zorp"} - set(lexicon["term"].to_pylist())) == 0
+    weakest = dense_features(pa.array(["zorp"]), lexicon, np.array([FOLDS]))
+    assert weakest["word_weight"] == pytest.approx([1 / 3])
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))

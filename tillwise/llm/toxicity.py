@@ -30,7 +30,6 @@ from tillwise.sources.scratch import materialize, release
 from tillwise.sources.tables import constant_table
 
 MAX_TRAINING_ROWS = 40_000
-MAX_LEXICON_TERMS = 20_000
 FOLDS = 5
 TREES, TREE_DEPTH = 16, 3
 
@@ -120,15 +119,14 @@ def _with_vote(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame) -> pa.Table:
-    """The words and stems whose documents are mostly toxic, strongest first."""
+    """All words and stems whose documents are mostly toxic, in alphabetical order."""
     terms = per_text(_distinct_terms, "array<string>")(F.make_valid_utf8("text"))
     uses = examples.select("label", "fold", F.explode_outer(terms).alias("term"))
     counts = uses.groupBy("term").agg(
         F.array(*(_strength(F.col("fold") != fold) for fold in range(FOLDS + 1))).alias("strengths")
     )
-    strongest = F.array_max("strengths")
-    telling = counts.where(strongest >= _LEAST_STRENGTH).orderBy(strongest.desc(), "term")
-    return telling.limit(MAX_LEXICON_TERMS).toArrow().drop_null()
+    telling = counts.where(F.array_max("strengths") >= _LEAST_STRENGTH)
+    return telling.toArrow().drop_null().sort_by("term")
 
 
 def _strength(counted: Column) -> Column:
