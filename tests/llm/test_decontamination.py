@@ -1,3 +1,6 @@
+from pathlib import Path
+from weakref import WeakSet
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -72,6 +75,24 @@ def test_a_benchmark_of_any_size_gives_the_same_hits(spark, part_bytes):
     assert [row.contaminated for row in rows] == [True, True, True, False, True, False]
 
 
+def test_one_part_of_a_benchmark_is_held_at_a_time(spark, monkeypatch):
+    indexes, held, build = WeakSet(), [], WindowIndex.__init__
+    broadcasts = Path(spark.sparkContext._temp_dir)
+    earlier = set(broadcasts.iterdir())
+
+    def recorded(index, *arguments):
+        held.append((len(indexes), len(set(broadcasts.iterdir()) - earlier)))
+        indexes.add(index)
+        build(index, *arguments)
+
+    monkeypatch.setattr(WindowIndex, "__init__", recorded)
+    items, texts = [(n, prose(n, 50_000)) for n in range(4)], [prose(n, 20) for n in range(4)]
+    benchmark = corpus.table(spark, items, item_id="bigint", text="string")
+    found = find_contamination(documents(spark, texts), benchmark, part_bytes=300)
+    assert held == [(0, 0)] * 4
+    assert [row.item_ids for row in found.orderBy("doc_id").collect()] == [[n] for n in "0123"]
+
+
 def test_stored_documents_equal_the_sql_without_a_shuffle(spark, medium_dir):
     found = queries.benchmark_overlap(spark, medium_dir)
     assert_same_rows(found, corpus.query(queries_sql.BENCHMARK_OVERLAP, medium_dir))

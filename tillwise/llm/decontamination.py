@@ -6,11 +6,12 @@ windows that could end there, and their words are compared directly. Documents a
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +52,16 @@ def find_contamination(
     Null and empty texts have no words or windows, and long texts are searched whole. Repeated
     documents each get their result. An item id is listed once, and a null id is not listed, though
     its words are hit. Either table may be empty. A benchmark of over ``part_bytes`` is searched
-    part by part, at one pass over the documents each, with the same result.
+    part by part, at one pass over the documents each, with the same result. Each part's index is
+    freed before the next is built.
     """
-    first, *further = (_search(part, window, text_col) for part in _parts(benchmark, part_bytes))
-    rows = pack(docs, found=first, digest=F.sha2(text_col, 256)).select("row", "digest", "found.*")
-    if further:
-        rows = _with_further_hits(rows, [_stored_hits(docs, text_col, each) for each in further])
+    first, *further = _parts(benchmark, part_bytes)
+    stored = [_stored_hits(docs, text_col, part, window) for part in further]
+    # This index lives as long as the result, so it is built after the others are gone.
+    found = _search(_broadcast_index(first, window), text_col)
+    rows = pack(docs, found=found, digest=F.sha2(text_col, 256)).select("row", "digest", "found.*")
+    if stored:
+        rows = _with_further_hits(rows, stored)
     n_hit = F.size("hit_words").cast("bigint")
     contaminated = (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * percent)
     rows = rows.withColumns({"item_ids": F.sort_array("item_ids"), "contaminated": contaminated})
@@ -76,18 +81,31 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("part") == number) for number in numbers]
 
 
-def _search(items: DataFrame, window: int, text_col: str) -> Column:
+def _broadcast_index(items: DataFrame, window: int) -> Broadcast:
     table = items.select("item_id", "text").toArrow()
     index = WindowIndex(table["item_id"].combine_chunks(), table["text"].combine_chunks(), window)
-    hits = per_text(index.hits, "n_words bigint, hit_words array<int>, item_ids array<string>")
-    return hits(text_col)
+    return items.sparkSession.sparkContext.broadcast(index)
 
 
-def _stored_hits(docs: DataFrame, text_col: str, search: Column) -> DataFrame:
+def _search(index: Broadcast, text_col: str) -> Column:
+    found = "n_words bigint, hit_words array<int>, item_ids array<string>"
+    return per_text(partial(_hits, index), found)(text_col)
+
+
+def _hits(index: Broadcast, texts: pa.Array) -> pa.StructArray:
+    return index.value.hits(texts)
+
+
+def _stored_hits(docs: DataFrame, text_col: str, items: DataFrame, window: int) -> DataFrame:
     """What one part of the benchmark hits, for each distinct text that it hits at all."""
-    if_any = F.filter(F.array(search), lambda found: F.size(found["hit_words"]) > 0)
-    hits = docs.select(F.sha2(text_col, 256).alias("digest"), F.inline(if_any))
-    return materialize(hits.dropDuplicates(["digest"]))
+    index = _broadcast_index(items, window)
+    try:
+        search = _search(index, text_col)
+        if_any = F.filter(F.array(search), lambda found: F.size(found["hit_words"]) > 0)
+        hits = docs.select(F.sha2(text_col, 256).alias("digest"), F.inline(if_any))
+        return materialize(hits.dropDuplicates(["digest"]))
+    finally:
+        index.destroy()
 
 
 def _with_further_hits(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
