@@ -10,7 +10,9 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.odd_tables import odd_rows, write_pieces
 from tests.stopping import stopped_at
+from tillwise.operators import keyed
 from tillwise.plans import cleaning_sql, exchange_sql, pricing_sql
+from tillwise.session import overriding
 from tillwise.streaming import intake, results_sql, sales, totals
 
 
@@ -53,6 +55,30 @@ def test_restarted_cleaning_routes_every_row_once(spark, pieces_dir, tmp_path):
         assert_same_rows(_appended(spark, tmp_path / table, "row_seq"), expected)
 
 
+def test_a_backlog_of_sales_is_folded_once_and_current_throughout(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    rows, out = odd_rows()["raw_transactions"], tmp_path / "out"
+    # Three batches that are too large to broadcast, then one that is not.
+    for piece, (limit, snapshots) in enumerate([("1", 0), ("1", 0), ("1", 0), ("10m", 1)]):
+        data_dir = write_pieces(tmp_path / "in", range(piece, piece + 1), raw_transactions=rows)
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            result = sales.stream_clean_sales(spark, data_dir, out)
+        assert_matches_sql(result, results_sql.CURRENT_SALES, data_dir)
+        assert len(list(out.glob("sales/snapshots/version-*"))) == snapshots
+
+
+def test_a_long_backlog_is_folded_with_null_and_repeated_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    batches = [[(None, 5), ("a", 6)], [], [(None, 1), ("a", 6), ("", 2)], [("a", 3)]]
+    frames = [spark.createDataFrame(rows, "key string, rank int") for rows in batches]
+    table = keyed.KeyedTable(spark, str(tmp_path), frames[0].schema, "key", ["rank"], few_batches=3)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        for batch, rows in enumerate(frames):
+            table.apply(rows, batch, expect_more=True)
+        assert_same_rows(table.read(), [(None, 1), ("", 2), ("a", 3)])
+    assert [folder.name for folder in tmp_path.glob("snapshots/version-*")] == ["version-000003"]
+
+
 def test_restarted_ingestion_stores_every_message_once(spark, pieces_dir, tmp_path):
     result = _run_with_stops(
         spark, intake.stream_ingest_records, pieces_dir, tmp_path, "totals/version"

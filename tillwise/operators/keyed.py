stream_clean_sales: stop rewriting the sales table between large batches

Symptom: While catching up, the stream read, shuffled and rewrote all stored sales after a large batch, and the next large batch made that snapshot useless.
Evidence: On 1.8 million raw rows it read 9,411,404 rows in 25 stages, 8 of them Parquet scans, and shuffled 377 MB; two snapshot rewrites caused 2.3 million of those reads.
Fix: A run of batches too large to broadcast is folded into a snapshot once, when a small batch follows or 64 have gathered; the table is still current after every batch, and reading it takes one shuffle until then.
Effect: at 1 GB of input CPU 1620 -> 1288 s, shuffle 5.08 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 5.27 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 7642 -> 5120 s, shuffle 31.24 -> 20.38 GB, spill 20.55 -> 13.17 GB, read 38.52 -> 32.71 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 940 -> 1242 MB; with hot keys, at 1 GB of input CPU 1588 -> 1184 s, shuffle 5.03 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.23 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -13,7 +13,7 @@ from tillwise.session import broadcast_limit
 from tillwise.sources.numbered import AppendLog, VersionedTable
 
 # Changes that have grown to this share of the snapshot are folded into it, so the rewriting stays
-# in proportion to them. Only changes that are both small and in few batches are not worth that yet.
+# in proportion to them. Changes that are both small and in few batches are not worth that yet.
 COMPACT_AT_SHARE = 0.1
 SMALL_BYTES, FEW_BATCHES = 2**24, 64
 
@@ -52,13 +52,19 @@ class KeyedTable:
         """The number to give the next batch if the caller does not count them."""
         return max(self._changes.next_number(), *self._snapshots.numbers(), 0)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Take in ``rows``, at most one per key, all or nothing. A repeated number is ignored."""
+    def apply(self, rows: DataFrame, batch: int, expect_more: bool = False) -> None:
+        """Take in ``rows``, at most one per key, all or nothing. A repeated number is ignored.
+
+        After a batch that is too large to broadcast, `read` shuffles the whole table, however new
+        its snapshot is. So with ``expect_more``, a run of such batches is folded in at once: when a
+        small batch follows, or when they are no longer few.
+        """
         self._changes.store(rows, batch)
         latest, pending = self._current_parts()
         changed = sum(map(self._batch_bytes, pending))
-        is_trifle = changed < SMALL_BYTES and len(pending) < self._few_batches
-        if not is_trifle and changed >= COMPACT_AT_SHARE * self._snapshots.size(latest):
+        is_backlog = expect_more and self._batch_bytes(batch) > broadcast_limit(rows.sparkSession)
+        can_wait = (is_backlog or changed < SMALL_BYTES) and len(pending) < self._few_batches
+        if not can_wait and changed >= COMPACT_AT_SHARE * self._snapshots.size(latest):
             self.compact()
 
     def compact(self) -> None:

@@ -31,7 +31,7 @@ class CleanSales(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         routed = cleaning.route_rows(rows)
         with cached(routed.rows):
-            self.sales.apply(cleaning.add_features(routed.sales), batch)
+            self.sales.apply(cleaning.add_features(routed.sales), batch, expect_more=True)
             together(
                 self.spark,
                 lambda: append_batch(routed.returns, f"{self.folder}/returns", batch),
