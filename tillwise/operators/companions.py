products_also_bought: count each pair once, from one basket per customer

Symptom: The query shuffled ten times what it read: purchases travelled by name, every basket was cut into blocks and joined to itself, and each pair was counted in both directions.
Evidence: On 1.4 million posted rows (22 MB) it wrote 226 MB of shuffle and read 238 MB: 84 MB of pair counts, 93 MB of blocks and their self-join, and 36 MB of purchases by name.
Fix: Products are numbered first and gathered into one basket per customer, and only frequent buyers are still cut into blocks; a pair is counted once, then mirrored, and gets its names after ranking.
Effect: at 1 GB of input CPU 878 -> 667 s, shuffle 2.60 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 3104 -> 1813 s, shuffle 18.33 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.00 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 799 -> 454 s, shuffle 1.82 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 67 MB.

@@ -3,8 +3,11 @@
 Counting pairs costs the square of a customer's range of products, and a guest account buys nearly
 all. So the widest-ranging customers form no pairs. Each is one bit in a mask per product instead,
 and two products share as many of them as their masks share bits.
+
+Products travel as numbers, each pair is counted in one direction, and names are added last.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +24,8 @@ COMPANIONS = 10
 MASKED_CUSTOMERS = 8
 # Any other customer's products are paired in blocks of at most this many.
 PRODUCTS_PER_BLOCK = 1024
+# A task is given about as many pairs as two full blocks make.
+PAIRS_PER_TASK = PRODUCTS_PER_BLOCK**2
 
 _PRODUCT = ("product_name", "category")
 
@@ -29,27 +34,28 @@ def products_also_bought(transactions: DataFrame, k: int = COMPANIONS) -> DataFr
     """Each product's ``k`` companions with most ``shared_buyers``; ties go by name, then category.
 
     ``lift`` is how many times more buyers two products share than if customers chose them
-    independently. Rows without a customer, product name or category are left out.
+    independently. Rows without a customer, product name or category are left out. Those three
+    columns are scanned more than once, so ``transactions`` should be a stored table.
     """
-    keys = ["customer_id", *_PRODUCT]
-    bought = materialize(drop_missing(transactions, keys).select(*keys).distinct())
-    ranges = materialize(bought.groupBy("customer_id").count())
-    widest = ranges.orderBy(F.desc("count"), "customer_id").take(MASKED_CUSTOMERS)
+    bought = drop_missing(transactions, ["customer_id", *_PRODUCT])
+    names = _numbered_products(bought)
+    baskets = _baskets(bought, names)
+    ranges = materialize(baskets.groupBy("customer_id").agg(F.sum(F.size("numbers")).alias("size")))
+    widest = ranges.orderBy(F.desc("size"), "customer_id").take(MASKED_CUSTOMERS)
     masked = [customer for customer, _ in widest]
-    products = _numbered_products(bought, masked)
-
-    unmasked = bought.where(~F.col("customer_id").isin(masked))
-    pairs = _pairs(join_lookup(unmasked, products, _PRODUCT, "customer_id"))
-    candidates = pairs.union(_mask_candidates(products, k)).groupBy("number", "other")
-    counts = materialize(candidates.agg(F.sum("paired").alias("paired")))
-    companions = products.select("number", *_PRODUCT, "buyers", "mask").toDF(
-        "other", "companion_name", "companion_category", "companion_buyers", "other_mask"
-    )
-    named = join_lookup(counts, products, ["number"], "other")
-    named = join_lookup(named, companions, ["other"], "number").withColumn(
-        "shared_buyers", F.expr("paired + bit_count(mask & other_mask)")
+    products = materialize(names.join(_buyers(baskets, masked), "number"))
+
+    is_paired = ~F.col("customer_id").isin(masked)
+    own_pairs = F.when(is_paired, F.expr("size * (size - 1) DIV 2"))
+    n_customers, n_pairs = ranges.agg(F.count("*"), F.zeroifnull(F.sum(own_pairs))).first()
+    candidates = _pairs(baskets.where(is_paired), n_pairs).union(_mask_candidates(products, k))
+    counts = materialize(candidates.groupBy("number", "other").agg(F.sum("paired").alias("paired")))
+
+    companions = products.select("number", *_PRODUCT, "buyers").toDF(
+        "other", "companion_name", "companion_category", "companion_buyers"
     )
-    return top_per_group(named, ["number"], k, F.desc("shared_buyers"), "other").selectExpr(
+    named = join_lookup(_best_companions(counts, products, k), products, ["number"], "other")
+    return join_lookup(named, companions, ["other"], "number").selectExpr(
         *_PRODUCT,
         "position",
         "companion_name",
@@ -57,34 +63,68 @@ def products_also_bought(transactions: DataFrame, k: int = COMPANIONS) -> DataFr
         "buyers",
         "companion_buyers",
         "shared_buyers",
-        f"shared_buyers * {ranges.count()}D / (double(buyers) * companion_buyers) AS lift",
+        f"shared_buyers * {n_customers}D / (double(buyers) * companion_buyers) AS lift",
     )
 
 
-def _numbered_products(bought: DataFrame, masked: Sequence[str]) -> DataFrame:
-    """Each product's ``buyers``, ``mask`` and ``number``, which follows the order of the names."""
+def _numbered_products(bought: DataFrame) -> DataFrame:
+    """Each product with a ``number``, which follows the order of the names."""
+    products = materialize(bought.select(*_PRODUCT).distinct())
+    return materialize(number_rows(products, [], _PRODUCT, "number"))
+
+
+def _baskets(bought: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct product ``numbers`` of each customer, in one row whose ``block`` is null.
+
+    Only a customer with more purchases than a block holds has a row for each block instead.
+    """
+    purchases = bought.groupBy("customer_id").count()
+    frequent = materialize(purchases.where(F.col("count") > PRODUCTS_PER_BLOCK))
+
+    # A row number spreads even one customer's purchases of one product over a shuffled join.
+    row_key = F.col("row_seq" if "row_seq" in bought.columns else "customer_id").alias("row_key")
+    rows = join_lookup(bought.select("customer_id", *_PRODUCT, row_key), names, _PRODUCT, "row_key")
+    rows = join_lookup(rows, frequent, ["customer_id"], "row_key")
+    block = F.when(F.col("count").isNotNull(), F.floor(F.col("number") / PRODUCTS_PER_BLOCK))
+    baskets = rows.groupBy("customer_id", block.alias("block"))
+    return materialize(baskets.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+
+
+def _buyers(baskets: DataFrame, masked: Sequence[str]) -> DataFrame:
+    """The ``buyers`` and ``mask`` of each product ``number``."""
     bits = (F.when(F.col("customer_id") == each, 2**i) for i, each in enumerate(masked))
-    products = bought.groupBy(*_PRODUCT).agg(
-        F.count("*").alias("buyers"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask")
+    return (
+        baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+        .select("bit", F.explode("numbers").alias("number"))
+        .groupBy("number")
+        .agg(F.count("*").alias("buyers"), F.bit_or("bit").alias("mask"))
     )
-    return materialize(number_rows(materialize(products), [], _PRODUCT, "number"))
 
 
-def _pairs(bought: DataFrame) -> DataFrame:
-    """A row per customer and ordered pair of products. They are added up before any shuffle."""
-    block = F.floor(F.col("number") / PRODUCTS_PER_BLOCK).alias("block")
-    blocks = bought.groupBy("customer_id", block).agg(F.collect_list("number").alias("numbers"))
+def _pairs(baskets: DataFrame, n_pairs: int) -> DataFrame:
+    """A row per customer and pair of products, the lower number first.
+
+    They are added up before any shuffle. The bytes of a basket say little about how many pairs it
+    makes, so the number of tasks follows ``n_pairs``, within the bounds that Spark itself keeps.
+    """
+    spark = baskets.sparkSession
+    wanted = max(math.ceil(n_pairs / PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    others = baskets.toDF("customer_id", "other_block", "others")
+    across_blocks = baskets.join(others, "customer_id").where("block < other_block")
     return (
-        blocks.join(blocks.toDF("customer_id", "other_block", "others"), "customer_id")
-        .repartition("customer_id", "block", "other_block")
-        .select(F.explode("numbers").alias("number"), "others")
+        baskets.select("numbers")
+        .unionByName(across_blocks.select("numbers", "others"), allowMissingColumns=True)
+        .repartition(tasks)
+        .selectExpr("explode(numbers) AS number", "coalesce(others, numbers) AS others")
         .select("number", F.explode("others").alias("other"), F.lit(1).alias("paired"))
-        .where("number != other")
+        .where("number < other")
     )
 
 
 def _mask_candidates(products: DataFrame, k: int) -> DataFrame:
-    """Each product with its ``k`` best companions by the masked customers alone.
+    """Each product with its ``k`` best companions by the masked customers alone, as in `_pairs`.
 
     A further product that shares no other buyer with it can never come before all of those.
     """
@@ -99,4 +139,18 @@ def _mask_candidates(products: DataFrame, k: int) -> DataFrame:
     # At most k + 1 rows for each of the 2**MASKED_CUSTOMERS masks.
     by_mask = F.broadcast(constant_table(products.sparkSession, best, mask="int", other="bigint"))
     candidates = products.join(by_mask, "mask").where("number != other")
-    return candidates.select("number", "other", F.lit(0).alias("paired"))
+    return candidates.selectExpr(
+        "least(number, other) AS number", "greatest(number, other) AS other", "0 AS paired"
+    )
+
+
+def _best_companions(counts: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Each product's first ``k`` companions as numbers, from ``counts`` that hold a pair once."""
+    masks = products.select("number", "mask")
+    pairs = join_lookup(counts, masks, ["number"], "other")
+    pairs = join_lookup(pairs, masks.toDF("other", "other_mask"), ["other"], "number")
+    both_ways = pairs.selectExpr(
+        "stack(2, number, other, other, number) AS (number, other)",
+        "paired + bit_count(mask & other_mask) AS shared_buyers",
+    )
+    return materialize(top_per_group(both_ways, ["number"], k, F.desc("shared_buyers"), "other"))
