@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, plain_words
 from tillwise.llm import arrays
-from tillwise.llm.words import Words, words_of
+from tillwise.llm.words import WORD, Words, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAZz09 _-\x00\x7féÉİK 🧸", max_size=40), max_size=6)
 
@@ -26,6 +26,13 @@ def test_the_column_expression_lowers_only_ascii(spark):
     assert [words for (words,) in found] == [plain_words(text) for text in texts]
 
 
+def test_the_word_pattern_lists_every_separator_without_a_range(spark):
+    assert "-" not in WORD
+    texts = [None, "", " \n", *(f"a{chr(code)}b" for code in (*range(300), 0xFFFF, 0x10FFFF))] * 2
+    found = documents(spark, texts).orderBy("doc_id").select(words_of("text")).collect()
+    assert [words for (words,) in found] == [plain_words(text) for text in texts]
+
+
 def test_grams_stay_within_a_text_and_a_short_text_is_one_gram():
     words = Words(pa.array(["a b c d", "", "b a"]))
     grams, counts = words.grams(words.ids(), 3)

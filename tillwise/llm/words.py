op2_license_scan: find word boundaries with one lookup per character

Symptom: The licence scan spent most of its CPU on cutting texts into words, in both of its passes.
Evidence: On 0.51 GB of documents it took 352 CPU s per GB, with 78 s of JVM CPU in the frequency pass and 96 s in the search; the word pattern tried three character ranges on every letter.
Fix: The pattern lists the same separators one by one, which Java looks up in a single table. The words do not change.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 774 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6120 -> 1523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 76 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 337 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillwise.functions import ColumnOrName
 from tillwise.llm.arrays import bounds_of, ragged, scramble
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = [c for c in range(128) if chr(c) not in string.ascii_lowercase + string.digits]
+# Java looks listed characters up in one table, but tries ranges one by one, which is much slower.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
