@@ -63,6 +63,19 @@ def test_stored_documents_equal_the_sql_in_one_native_scan(spark, medium_dir):
     assert plan_of(found).count("regexp_extract_all") == 1
 
 
+def test_ascii_templates_need_no_translation_letter_by_letter(spark):
+    texts = ["É OK License", "O\N{KELVIN SIGN} License", "OK LİCENSE", None, "", "É OK License"]
+    found = scan_licenses(documents(spark, texts), [Template("ok", "ok", "OK License")])
+    assert [len(row.matches) for row in found.orderBy("doc_id").collect()] == [1, 0, 0, 0, 0, 1]
+    assert "translate" not in plan_of(found)
+
+
+def test_other_letters_of_a_template_keep_their_case(spark):
+    docs = documents(spark, ["LICENCE ÉTAT", "licence état"])
+    found = scan_licenses(docs, [Template("state", "state", "Licence État")])
+    assert [len(row.matches) for row in found.orderBy("doc_id").collect()] == [1, 0]
+
+
 def test_odd_rows(spark):
     found = scan_licenses(corpus.odd_documents(spark)).collect()
     corpus.assert_rows_pass_through(found)

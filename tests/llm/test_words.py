@@ -33,6 +33,18 @@ def test_the_word_pattern_lists_every_separator_without_a_range(spark):
     assert [words for (words,) in found] == [plain_words(text) for text in texts]
 
 
+def test_lowering_all_letters_changes_no_count_and_no_ascii_word(spark):
+    characters = [chr(code).encode(errors="surrogatepass") for code in range(0x110000)]
+    # Broken UTF-8, made up for the test.
+    broken = b"A\xc3 B \xe2\x84 C \xf0D \x80 \xc1\x8b \xc3\xe2\x84\xaa E\xff"
+    texts = [None, b"", broken, *(b" ".join(characters[i::64]) for i in range(64))]
+    docs = spark.createDataFrame([(text,) for text in texts], "text binary")
+    text = docs.text.cast("string")
+    for row in docs.select(words_of(text), words_of(text, lower_all=True)).collect():
+        usual, lowered = ([word if word.isascii() else None for word in words] for words in row)
+        assert lowered == usual
+
+
 def test_grams_stay_within_a_text_and_a_short_text_is_one_gram():
     words = Words(pa.array(["a b c d", "", "b a"]))
     grams, counts = words.grams(words.ids(), 3)

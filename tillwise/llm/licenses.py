op2_license_scan: lower-case whole texts instead of translating each letter

Symptom: Both passes lower-cased A to Z with translate, which makes a string and a map lookup for every character.
Evidence: On 0.51 GB of documents the scan took 296 CPU s per GB, with 64 s of JVM CPU in the frequency pass and 82 s in the search.
Fix: When all template words are ASCII, Spark's lower is used, with a fixed locale and a guard for the Kelvin sign, so word counts and matches stay the same. Other templates still use translate.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 774 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6120 -> 1523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 76 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 337 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -46,8 +46,10 @@ def scan_licenses(
     rows each get their result. An empty table gives an empty result.
     """
     entries = [_entry(template, least_percent) for template in templates]
-    rows = pack(docs, words=words_of(F.col(text_col).cast("string")))
     vocabulary = sorted({word for entry in entries for word in entry["words"]})
+    # Words are only counted and compared with the vocabulary, so only its letters' case matters.
+    lower_all = all(word.isascii() for word in vocabulary)
+    rows = pack(docs, words=words_of(F.col(text_col).cast("string"), lower_all))
     postings = _postings(entries, _document_frequencies(rows, vocabulary))
 
     # Each step is a column that the next uses twice, so Spark computes it once for a row.

@@ -22,9 +22,18 @@ _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def words_of(text: ColumnOrName) -> Column:
-    """The words of a text, as an array."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def words_of(text: ColumnOrName, lower_all: bool = False) -> Column:
+    """The words of a text, as an array.
+
+    With ``lower_all``, letters beyond ASCII are lower-cased too, which is faster. The number of
+    words stays the same, and so does every word that is pure ASCII, before or after.
+    """
+    if lower_all:
+        # Only the Kelvin sign would become plain ASCII. The collation shuts out the JVM's locale.
+        guarded = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+        lowered = F.collate(F.lower(F.collate(guarded, "UNICODE")), "UTF8_BINARY")
+    else:
+        lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
