@@ -1,12 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm import corpus
 from tests.llm.corpus import documents, plain_words
 from tests.plan_shapes import assert_scalable, plan_of
-from tillwise.llm import queries, queries_sql
+from tillwise.llm import licenses, queries, queries_sql
 from tillwise.llm.license_templates import TEMPLATES, Template
 from tillwise.llm.licenses import DRIFT, scan_licenses
 
@@ -76,6 +77,23 @@ def test_other_letters_of_a_template_keep_their_case(spark):
     assert [len(row.matches) for row in found.orderBy("doc_id").collect()] == [1, 0]
 
 
+def test_a_document_without_a_key_word_casts_no_votes(spark, monkeypatch):
+    def no_votes(words, *_):
+        return F.raise_error(F.array_join(words, " ")).cast("array<bigint>")
+
+    monkeypatch.setattr(licenses, "_votes", no_votes)
+    texts = [None, "", "a copy of this documentation", "a copy of this documentation"]
+    found = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row[-2:] for row in found] == [(0, []), (0, []), (5, []), (5, [])]
+
+
+def test_a_match_may_lack_its_rarest_word_outside_the_key_phrases(spark):
+    docs = documents(spark, ["a b c d x", "a b c d x", "c d e"])
+    found = scan_licenses(docs, [Template("t", "t", "a b c d e", ("a b",))])
+    coverages = [[m.coverage for m in row.matches] for row in found.orderBy("doc_id").collect()]
+    assert coverages == [[0.8], [0.8], []]
+
+
 def test_odd_rows(spark):
     found = scan_licenses(corpus.odd_documents(spark)).collect()
     corpus.assert_rows_pass_through(found)

op2_license_scan: cast no votes in documents that cannot match

Symptom: The search looked up every word of every document in the index, though most documents lack a word that each licence's key phrases require.
Evidence: On 0.51 GB of documents the scan took 210 CPU s per GB; the search took 58 s of JVM CPU, against 44 s for the frequency pass over the same words.
Fix: A document is searched only if it holds the rarest key phrase word of some template, which every match must. Words and frequencies are still counted in all documents.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 774 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6120 -> 1523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 76 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 337 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,8 +5,9 @@ stand at their own place or up to `DRIFT` words later. So some words may be chan
 
 One pass counts in how many documents each licence word occurs. Each template then posts only its
 words of highest inverse document frequency: two more than a match may lack. Every match therefore
-has two posted words that agree on its start, and only such starts are verified. The frequencies
-decide how little work is left, never the result.
+has two posted words that agree on its start, and only such starts are verified. A document casts no
+votes if it lacks, for every template, the rarest word of its key phrases. The frequencies decide
+how little work is left, never the result.
 
 Only built-in Spark expressions are used, and documents are not shuffled.
 """
@@ -50,10 +51,12 @@ def scan_licenses(
     # Words are only counted and compared with the vocabulary, so only its letters' case matters.
     lower_all = all(word.isascii() for word in vocabulary)
     rows = pack(docs, words=words_of(F.col(text_col).cast("string"), lower_all))
-    postings = _postings(entries, _document_frequencies(rows, vocabulary))
+    frequencies = _document_frequencies(rows, vocabulary)
+    votes = _votes(F.col("words"), _postings(entries, frequencies), len(entries))
+    may_match = _has_key_word(F.col("words"), entries, frequencies)
 
     # Each step is a column that the next uses twice, so Spark computes it once for a row.
-    voted = rows.withColumn("votes", _votes(F.col("words"), postings, len(entries)))
+    voted = rows.withColumn("votes", F.when(may_match, votes).otherwise(F.array()))
     starts = F.array_distinct(F.filter("votes", lambda vote, i: F.get("votes", i + 1) == vote))
     verified = voted.withColumn("found", _verified(F.col("words"), starts, entries))
 
@@ -94,6 +97,13 @@ def _document_frequencies(rows: DataFrame, vocabulary: Sequence[str]) -> dict[st
     return dict(rows.select(F.explode_outer(held).alias("word")).groupBy("word").count().collect())
 
 
+def _has_key_word(words: Column, entries: Sequence[dict], frequencies: Mapping[str, int]) -> Column:
+    """Whether a document holds the rarest word of some template's key phrases, as a match must."""
+    required = ([w for phrase in entry["phrases"] for w in phrase["words"]] for entry in entries)
+    rarest = {min(each, key=lambda word: frequencies.get(word, 0)) for each in required}
+    return F.arrays_overlap(words, constant_array(sorted(rarest), "string"))
+
+
 def _postings(entries: Sequence[dict], frequencies: Mapping[str, int]) -> dict[str, list[int]]:
     """For each posted word, the votes that it casts when it is a document's word 0.
 
